@@ -66,15 +66,15 @@ def busiest_keys(graph: Graph, share: float = 0.01) -> DataFrame:
         F.count("*").alias("rows"),
         *[F.expr(f"approx_top_k_accumulate({name}, {TRACKED_KEYS}) AS {field}") for field, name in KEY_FIELDS.items()],
     )
-    merged = partial.agg(
+    # With a grouping key, a task without input yields no row. Without one it would yield a sketch that cannot be read.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("rows").alias("total_rows"),
         *[F.expr(f"approx_top_k_combine({field}, {TRACKED_KEYS}) AS {field}") for field in KEY_FIELDS],
     )
     most = min(int(2 / share), TRACKED_KEYS)
     tops = ", ".join(f"'{field}', approx_top_k_estimate({field}, {most})" for field in KEY_FIELDS)
     return (
-        merged.where("total_rows > 0")
-        .selectExpr("total_rows", f"stack({len(KEY_FIELDS)}, {tops}) AS (field, top)")
+        merged.selectExpr("total_rows", f"stack({len(KEY_FIELDS)}, {tops}) AS (field, top)")
         .selectExpr("field", "inline(top) AS (key_value, row_estimate)", "total_rows")
         .where(F.isnotnull("key_value") & (F.col("row_estimate") >= 0.75 * share * F.col("total_rows")))
     )

@@ -97,6 +97,30 @@ def routing_order_violations(graph: Graph) -> DataFrame:
     )
 
 
+def segment_queue_times(graph: Graph) -> DataFrame:
+    """How long work waits before each segment: from a work order's last event at one segment to its first at the next.
+
+    Segments follow each other in the order in which the work order reached them. If one is reached while the one
+    before is still busy, the handover counts as overlapped and not as a wait.
+    """
+    visits = graph.events_with([FOR_WORK_ORDER, AT_SEGMENT]).dropna().groupBy("work_order_id", "segment_id")
+    visits = save(visits.agg(F.min("occurred_at").alias("reached_at"), F.max("occurred_at").alias("left_at")))
+    handovers = OrderedGroups(visits.rows, "work_order_id", ["reached_at", "segment_id"], visits.row_count).with_next(
+        next_segment_id="segment_id", next_reached_at="reached_at"
+    )
+    return (
+        handovers.where("next_segment_id IS NOT NULL")
+        .withColumn("hours", seconds_between("left_at", "next_reached_at") / SECONDS_PER_HOUR)
+        .groupBy(F.col("next_segment_id").alias("segment_id"))
+        .agg(
+            F.count("*").alias("handovers"),
+            F.expr("count_if(hours < 0) AS overlapped"),
+            F.expr("avg(hours) FILTER (WHERE hours >= 0) AS mean_wait_hours"),
+            F.expr("max(hours) FILTER (WHERE hours >= 0) AS max_wait_hours"),
+        )
+    )
+
+
 def outsourced_receipt_status(graph: Graph) -> DataFrame:
     """Each outsourced goods receipt with its first issue and its first arrival in the warehouse."""
     moves = graph.event_edges(PRODUCES, USES).groupBy(F.col("target_id").alias("receipt_id")).agg(

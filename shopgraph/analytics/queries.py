@@ -53,6 +53,11 @@ def segment_cycle_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow.segment_cycle_times(open_graph(spark, data_dir))
 
 
+def segment_queue_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long work orders wait in front of each product segment, to find where work piles up."""
+    return flow.segment_queue_times(open_graph(spark, data_dir))
+
+
 def work_in_progress_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the work orders that were opened, closed and left open on each day."""
     return flow.work_in_progress_daily(open_graph(spark, data_dir))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shopgraph.extracts import bills, declared, masters, orders
 from shopgraph.extracts.orders import FORMAL_SCHEDULE, ITEM_WINDOW, NOT_DELETED, ORDER_WINDOW, DueWindow
 from shopgraph.graph.catalog import RELATIONS
-from shopgraph.operators.frames import union_all
+from shopgraph.operators.frames import report_frame, union_all
 from shopgraph.session import concurrently
 from shopgraph.sources.csv_files import export_csv, id_set, read_csv
 from shopgraph.sources.database import DEFAULT_READERS, Database
@@ -155,9 +155,8 @@ def run_job_file(
     jobs = declared.read_job_file(job_file)
     jobs = declared.select_jobs(jobs, only or jobs, with_dependencies)
     outcomes = declared.run_jobs(jobs, tables, output_folder, fail_on_empty)
-    report = [F.struct(F.lit(outcome.job_name), F.lit(outcome.rows_written).cast("bigint")) for outcome in outcomes]
-    counts = tables.spark.range(1, numPartitions=1).select(F.inline(F.array(*report)).alias("job_name", "rows_written"))
-    return counts.withColumn("is_empty", F.col("rows_written") == 0)
+    report = [(outcome.job_name, outcome.rows_written, outcome.rows_written == 0) for outcome in outcomes]
+    return report_frame(tables.spark, report, "job_name string, rows_written bigint, is_empty boolean")
 
 
 def run_declared_extracts(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:

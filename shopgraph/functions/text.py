@@ -14,12 +14,19 @@ from pyspark.sql import functions as F
 # What the planning database stores in a time column that was never set.
 ZERO_DATETIME = "0000-00-00 00:00:00"
 
+# The characters with Unicode's White_Space property, as escapes for a SQL string.
+_WHITE_SPACE = (
+    r"\u0009\u000A\u000B\u000C\u000D\u0020\u0085\u00A0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008"
+    r"\u2009\u200A\u2028\u2029\u202F\u205F\u3000"
+)
+
 
 def stripped(text: str) -> Column:
     """The text without surrounding white space, or null if it is blank."""
-    # Nearly every key starts and ends with visible ASCII. Testing two bytes is several times cheaper than a pattern.
-    is_clean = f"{text} >= '!' AND {text} < '~' AND substring(binary({text}), -1) BETWEEN X'21' AND X'7E'"
-    return F.expr(rf"IF({is_clean}, {text}, regexp_substr({text}, r'(?sU)\S(?:.*\S)?'))")
+    # Nearly every key starts and ends with visible ASCII. Testing two bytes is far cheaper than trimming a set.
+    last_byte = f"substring(binary({text}), -1)"
+    is_clean = f"{text} >= '!' AND {text} < '~' AND {last_byte} >= binary('!') AND {last_byte} <= binary('~')"
+    return F.expr(f"IF({is_clean}, {text}, nullif(btrim({text}, '{_WHITE_SPACE}'), ''))")
 
 
 def stripped_columns(**sources: str) -> list[Column]:

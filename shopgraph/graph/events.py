@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopgraph.functions.json_objects import json_members
@@ -58,9 +58,11 @@ def accepted_rows(raw: DataFrame) -> DataFrame:
         F.col("occurred_at").alias("time_text"),
         "attrs",
     )
+    # Folding all four tests into one value keeps the optimizer from stripping each field again for a filter of its own.
+    is_named = F.expr("event_id IS NOT NULL AND event_type IS NOT NULL AND thread_id IS NOT NULL")
     return (
-        cleaned.withColumn("occurred_at", computed_once(to_instant("time_text")))
-        .where(" AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_FIELDS))
+        cleaned.withColumn("occurred_at", computed_once(F.when(is_named, to_instant("time_text"))))
+        .where("occurred_at IS NOT NULL")
         .selectExpr(
             "* EXCEPT (time_text, doc_id)",
             f"IF(event_type = '{ISSUE_RECEIPT}', doc_id, NULL) AS produced_receipt_id",
@@ -76,43 +78,44 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     return raw.select("row_no", *FIELDS, reason.alias("reason")).where("reason IS NOT NULL")
 
 
-def folded_events(accepted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per event, or per event and further columns, with the values of its first row and a count of rows."""
-    return upsert.fold(accepted.withColumn("first_thread_id", F.col("thread_id")), ["event_id", *by], EVENT_POLICIES)
+def folded_events(accepted: DataFrame) -> DataFrame:
+    """One row per event, with the values of its first row and a count of its rows."""
+    return upsert.fold(accepted.withColumn("first_thread_id", F.col("thread_id")), ["event_id"], EVENT_POLICIES)
 
 
 def variants(accepted: DataFrame, relations: Sequence[EventRelation], hot_ids: Sequence[str]) -> DataFrame:
     """One row per event and distinct combination of targets on its rows, each with the columns of the whole event.
 
     ``is_first`` marks one row per event, and ``varies`` the few events that have several. Ordinary ids have a row or
-    two, so nothing is gained by combining before the shuffle, and one shuffle by id does all the work. ``hot_ids``,
-    such as the constant that a broken terminal sends, are instead aggregated across all tasks.
+    two, so nothing is gained by combining before the shuffle, and one window does all the work. ``hot_ids``, such as
+    the constant that a broken terminal sends, are instead aggregated across all tasks.
     """
     targets = [relation.column for relation in relations]
-    of_event = {
-        "event_type": F.min_by("event_type", "first_row_no"),
-        "occurred_at": F.min_by("occurred_at", "first_row_no"),
-        "first_thread_id": F.min_by("first_thread_id", "first_row_no"),
-        "accepted_rows": F.sum("accepted_rows"),
-        "first_row_no": F.min("first_row_no"),
-        "last_row_no": F.max("last_row_no"),
-        "variant_count": F.count("*"),
-    }
-    own = ["event_id", *targets, F.col("first_row_no").alias("variant_row_no")]
-    is_hot = F.col("event_id").isin(*hot_ids) if hot_ids else F.lit(False)
-
-    event = Window.partitionBy("event_id")
-    rows = folded_events(accepted.where(~is_hot).repartition("event_id"), targets)
-    rows = rows.select(*own, *[value.over(event).alias(name) for name, value in of_event.items()])
-    if hot_ids:
-        hot = folded_events(accepted.where(is_hot), targets)
-        one_per_hot_id = hot.groupBy("event_id").agg(*[value.alias(name) for name, value in of_event.items()])
-        rows = rows.unionByName(hot.select(*own).join(F.broadcast(one_per_hot_id), "event_id"))
-    return rows.selectExpr(
-        "* EXCEPT (variant_row_no, variant_count)",
-        "variant_row_no = first_row_no AS is_first",
-        "variant_count > 1 AS varies",
+    if not hot_ids:
+        return _variants_by_window(accepted, targets)
+    is_hot = F.col("event_id").isin(*hot_ids)
+    hot = accepted.where(is_hot)
+    combinations = hot.groupBy("event_id", *targets).agg(F.min("row_no").alias("row_no"), F.count("*").alias("rows"))
+    # The broadcast has one row per hot id, and those come from a sample of bounded size.
+    hot_variants = combinations.join(F.broadcast(folded_events(hot)), "event_id").selectExpr(
+        "* EXCEPT (row_no, rows)", "row_no = first_row_no AS is_first", "rows < accepted_rows AS varies"
     )
+    return _variants_by_window(accepted.where(~is_hot), targets).unionByName(hot_variants)
+
+
+def _variants_by_window(accepted: DataFrame, targets: Sequence[str]) -> DataFrame:
+    in_order = f"PARTITION BY xxhash64(event_id), event_id ORDER BY {', '.join(targets)}, row_no"
+    whole_event = f"OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    combination = f"struct({', '.join(targets)})"
+    rows = accepted.withColumn("first_thread_id", F.col("thread_id")).selectExpr(
+        "event_id",
+        *targets,
+        "row_no",
+        *[f"{policy.aggregate(name)} {whole_event} AS {name}" for name, policy in EVENT_POLICIES.items()],
+        f"first({combination}) {whole_event} <> last({combination}) {whole_event} AS varies",
+        f"lag({combination}) OVER ({in_order}) <=> {combination} AS is_repeat",
+    )
+    return rows.where("NOT is_repeat").selectExpr("* EXCEPT (row_no, is_repeat)", "row_no = first_row_no AS is_first")
 
 
 def _stacked(rows: DataFrame, relations: Sequence[EventRelation], tag: str, names: tuple[str, str]) -> DataFrame:

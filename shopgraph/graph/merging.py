@@ -71,8 +71,8 @@ def quarantine_events(txn: Transaction, raw: DataFrame) -> None:
 
 def log_event_rows(txn: Transaction, raw: DataFrame) -> Saved:
     """Keep the accepted rows for later checks, and return those that the store has not seen before."""
-    unseen = txn.merge(tables.EVENT_LOG, events.accepted_rows(raw)).drop(CHANGE)
-    return Saved(unseen, txn.added_rows(tables.EVENT_LOG))
+    txn.merge(tables.EVENT_LOG, events.accepted_rows(raw))
+    return Saved(txn.changes(tables.EVENT_LOG).drop(CHANGE), txn.added_rows(tables.EVENT_LOG))
 
 
 def batch_variants(accepted: Saved, relations: Sequence[EventRelation]) -> DataFrame:

@@ -91,6 +91,20 @@ def upsert_sales_order_nodes(spark: SparkSession, data_dir: str, graph_dir: str
     )
 
 
+def upsert_order_item_nodes(spark: SparkSession, data_dir: str, graph_dir: str | None = None) -> DataFrame:
+    """Load order items from their lines and merge amended parts, quantities and due dates over them."""
+    return _upsert_label(spark, data_dir, graph_dir, catalog.ORDER_ITEM).toDF(
+        "item_id", "line_no", "part_id", "qty_ordered", "due_date", "in_extract", "amendments"
+    )
+
+
+def upsert_bom_nodes(spark: SparkSession, data_dir: str, graph_dir: str | None = None) -> DataFrame:
+    """Load the headers of bills with the part that each is for, and merge hand-kept versions, sites and notes."""
+    return _upsert_label(spark, data_dir, graph_dir, catalog.BOM).toDF(
+        "bom_id", "version", "site_id", "note", "for_part_id", "in_extract", "amendments"
+    )
+
+
 def upsert_production_reports(spark: SparkSession, data_dir: str, graph_dir: str | None = None) -> DataFrame:
     """Merge production reports with their repeats and sparse corrections into one typed row each."""
     return _upsert_label(spark, data_dir, graph_dir, catalog.REPORT).selectExpr(
@@ -175,5 +189,5 @@ def link_next_events(spark: SparkSession, data_dir: str, graph_dir: str | None =
     """Replace all NEXT links by chaining every thread anew, and mark each link as designed or unspecified."""
     graph = DerivedGraph(Inputs.from_folder(spark, data_dir))
     with open_store(spark, graph_dir).transaction() as txn:
-        stored = txn.replace(tables.NEXT, links.with_cause(graph.links(), graph.rules()))
-    return stored.select("src_event_id", "dst_event_id", "cause")
+        txn.replace(tables.NEXT, links.with_cause(graph.links(), graph.rules()))
+    return txn.read(tables.NEXT).select("src_event_id", "dst_event_id", "cause")

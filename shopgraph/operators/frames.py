@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 
 def quoted(name: str) -> str:
@@ -54,9 +54,15 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT {columns} WHERE false")
 
 
+def report_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows, such as one per job or table, as literals in the plan. No Python worker is needed to read them."""
+    literals = F.array(*[F.struct(*map(F.lit, row)) for row in rows]).cast(ArrayType(StructType.fromDDL(schema)))
+    return spark.range(1, numPartitions=1).select(F.inline(literals))
+
+
 def names_frame(spark: SparkSession, column: str, names: Sequence[str]) -> DataFrame:
     """One row per name, for reports that must also list what has no rows."""
-    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias(column))
+    return report_frame(spark, [(name,) for name in names], f"{column} string")
 
 
 def computed_once(costly: Column) -> Column:
@@ -64,6 +70,15 @@ def computed_once(costly: Column) -> Column:
     return F.explode(F.array(costly))
 
 
+def aggregate_sorted(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``groupBy(keys).agg(...)`` for aggregates that hold text or structs, which Spark computes by sorting.
+
+    A sort is fast while the first eight bytes decide, and ids such as ``MO25-000123`` share theirs. Leading with a
+    hash of the keys forms the same groups and lets those bytes decide.
+    """
+    return rows.groupBy(F.xxhash64(*keys).alias("_key_hash"), *keys).agg(*aggregates).drop("_key_hash")
+
+
 def lowest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's lowest whole row by ``order``, nulls last. The remaining columns break ties.
 
@@ -71,5 +86,5 @@ def lowest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     """
     values = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
     ranking = ", ".join(f"isnull({quoted(name)}), {quoted(name)}" for name in values)
-    lowest = rows.groupBy(*keys).agg(F.expr(f"min(struct({ranking})) AS _lowest"))
+    lowest = aggregate_sorted(rows, keys, F.expr(f"min(struct({ranking})) AS _lowest"))
     return lowest.select(*[name if name in keys else f"_lowest.{quoted(name)}" for name in rows.columns])

@@ -98,9 +98,11 @@ class OrderedGroups:
 
     def _sample_cuts(self, row_count: int) -> list[tuple]:
         """The sorted places of sampled rows, for the keys that the sample shows to be hot."""
-        size = sample_size(self._rows.sparkSession)
+        size = sample_size(self._rows.sparkSession, row_count)
+        if not size:
+            return []
         draw = F.shiftrightunsigned(F.xxhash64(self._order[-1]), 1)
-        sample = self._rows.where(draw <= min(2**63 * size // max(row_count, 1), 2**63 - 1))
+        sample = self._rows.where(draw <= min(2**63 * size // row_count, 2**63 - 1))
         sample = sample.select(self._place.alias("place")).orderBy(F.xxhash64("place")).limit(4 * size)
         places = [tuple(row.place) for row in sample.collect()]
         counts = Counter(place[0] for place in places)
@@ -128,7 +130,8 @@ class OrderedGroups:
         return self._rows.withColumn("_slice", F.when(self._is_hot(), binary_search).otherwise(0))
 
     def _window(self) -> WindowSpec:
-        return Window.partitionBy(self._key, "_slice").orderBy(*self._order)
+        # The leading hash changes no group. It spares the sort most comparisons of long keys.
+        return Window.partitionBy(F.xxhash64(self._key, "_slice"), self._key, "_slice").orderBy(*self._order)
 
 
 def with_rank(rows: DataFrame, name: str, score: Column, tie_breaker: str) -> DataFrame:

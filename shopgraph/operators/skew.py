@@ -10,16 +10,22 @@ from pyspark.sql import functions as F
 
 # How many rows are sampled for each shuffle partition, and how often a key must occur among them to be hot.
 # Together they make a key hot from about a quarter of one partition's fair share.
-SAMPLES_PER_PARTITION = 16
-HOT_SAMPLE_COUNT = 4
+SAMPLES_PER_PARTITION = 32
+HOT_SAMPLE_COUNT = 8
 MAX_SAMPLES = 200_000
 
+# One task handles this many rows at once, so an input that small is not searched for hot keys.
+SINGLE_TASK_ROWS_SETTING = "spark.shopgraph.singleTaskRows"
+SINGLE_TASK_ROWS = 100_000
+
 # A filter of this many 64-bit key hashes is 64 MB before hashing, whatever the keys look like.
 MAX_BROADCAST_HASHES = 8_000_000
 
 
-def sample_size(spark: SparkSession) -> int:
-    """How many rows to look at to find hot keys. It follows the width of a shuffle, not the size of the data."""
+def sample_size(spark: SparkSession, row_count: int) -> int:
+    """How many rows to look at to find hot keys. It follows the width of a shuffle, and is 0 for a small input."""
+    if row_count <= int(spark.conf.get(SINGLE_TASK_ROWS_SETTING, str(SINGLE_TASK_ROWS))):
+        return 0
     partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     partitions = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
     return min(partitions * SAMPLES_PER_PARTITION, MAX_SAMPLES)
@@ -30,8 +36,10 @@ def hot_keys(keys: DataFrame, row_count: int) -> list:
 
     The answer only chooses between plans that give the same rows, so a wrong guess costs time and nothing else.
     """
-    size = sample_size(keys.sparkSession)
-    sample = keys.sample(min(1.0, size / max(row_count, 1)), seed=0).orderBy(F.rand(0)).limit(2 * size)
+    size = sample_size(keys.sparkSession, row_count)
+    if not size:
+        return []
+    sample = keys.sample(min(1.0, size / row_count), seed=0).orderBy(F.rand(0)).limit(2 * size)
     counts = Counter(key for (key,) in sample.collect() if key is not None)
     return sorted(key for key, count in counts.items() if count >= HOT_SAMPLE_COUNT)
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopgraph.operators.frames import quoted
+from shopgraph.operators.frames import aggregate_sorted, quoted
 
 # The column that says what a row does to a table, and its values. It is null for a row that changes nothing.
 CHANGE = "_change"
@@ -27,6 +27,10 @@ class Policy:
     # The value to keep when the key is already stored, in terms of the rows ``stored`` and ``new``.
     combine: str
 
+    def aggregate(self, column: str, order: str = "row_no") -> str:
+        """SQL for the column's value in a batch."""
+        return self.fold.format(column=quoted(column), order=order)
+
 
 FIRST_ROW = Policy("min_by({column}, {order})", "stored.{column}")
 LAST_ROW = Policy("max_by({column}, {order})", "new.{column}")
@@ -49,11 +53,8 @@ ROW_COUNT = Policy("count(row_no)", f"IF(new.first_row_no > stored.last_row_no,
 
 def fold(rows: DataFrame, keys: Sequence[str], policies: Mapping[str, Policy], order: str = "row_no") -> DataFrame:
     """One row per key, with one column per policy. Tasks fold their own rows first, so hot keys shuffle little."""
-    values = [
-        F.expr(f"{policy.fold.format(column=quoted(name), order=order)} AS {quoted(name)}")
-        for name, policy in policies.items()
-    ]
-    return rows.groupBy(*keys).agg(*values) if values else rows.select(*keys).distinct()
+    values = [F.expr(f"{policy.aggregate(name, order)} AS {quoted(name)}") for name, policy in policies.items()]
+    return aggregate_sorted(rows, keys, *values)
 
 
 def compare(

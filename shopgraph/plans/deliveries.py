@@ -72,8 +72,11 @@ def _apply(txn: Transaction, inputs: Inputs, delivery: Delivery) -> None:
             _start_over(txn, inputs)
         merge_inputs(txn, inputs.delivered_where(load_no <= delivery.load_no), merging.replace_links)
 
-    changes = _written_changes(txn) if is_routine or not txn.base.version else _compared_changes(txn)
-    txn.append(DELIVERY_LOG, _tally(txn, changes).withColumn("load_no", F.lit(delivery.load_no)))
+    tally = _tally_writes(txn) if is_routine or not txn.base.version else _tally_versions(txn)
+    counts = union_all([tally, names_frame(txn.spark, "table_name", tables.TABLE_NAMES)]).groupBy("table_name").agg(
+        *[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("row_count", "added", "removed")]
+    )
+    txn.append(DELIVERY_LOG, counts.withColumn("load_no", F.lit(delivery.load_no)))
     txn.marks.setdefault(FIRST_DELIVERY, delivery.load_no)
     txn.marks[LAST_DELIVERY] = delivery.load_no
 
@@ -86,25 +89,21 @@ def _start_over(txn: Transaction, inputs: Inputs) -> None:
         txn.clear(table)
 
 
-def _written_changes(txn: Transaction) -> DataFrame:
-    """Keys added and removed, read off the rows that the transaction wrote."""
-    written = tables.keys_by_table(txn.changes, CHANGE)
-    return written.selectExpr("table_name", f"{CHANGE} = '{INSERT}' AS is_added", f"{CHANGE} = '{DELETE}' AS is_removed")
-
-
-def _compared_changes(txn: Transaction) -> DataFrame:
-    """Keys added and removed, by comparing two versions. That is only needed after whole tables were replaced."""
-    before = tables.keys_by_table(txn.base.read).withColumn("is_new", F.lit(False))
-    after = tables.keys_by_table(txn.read).withColumn("is_new", F.lit(True))
-    versions = before.unionByName(after).groupBy("table_name", "key")
-    return versions.agg(F.expr("every(is_new) AS is_added"), F.expr("NOT any(is_new) AS is_removed")).drop("key")
+def _tally_writes(txn: Transaction) -> DataFrame:
+    """The previous counts, and what each row that the transaction wrote adds to them. The graph is not read again."""
+    previous = txn.read(DELIVERY_LOG).where(F.col("load_no") == txn.marks.get(LAST_DELIVERY))
+    written = tables.keys_by_table(txn.changes, CHANGE).selectExpr(
+        "table_name", f"int({CHANGE} = '{INSERT}') AS added", f"int({CHANGE} = '{DELETE}') AS removed"
+    )
+    return union_all([previous.select("table_name", "row_count"), written.selectExpr("*", "added - removed AS row_count")])
 
 
-def _tally(txn: Transaction, changes: DataFrame) -> DataFrame:
-    stored = tables.keys_by_table(txn.read).selectExpr("table_name", "true AS is_stored")
-    rows = union_all([stored, changes, names_frame(txn.spark, "table_name", tables.TABLE_NAMES)])
-    return rows.groupBy("table_name").agg(
-        F.count_if("is_stored").alias("row_count"),
-        F.count_if("is_added").alias("added"),
-        F.count_if("is_removed").alias("removed"),
+def _tally_versions(txn: Transaction) -> DataFrame:
+    """What each key adds to the counts, by comparing two versions. That is needed when whole tables were replaced."""
+    before = tables.keys_by_table(txn.base.read).withColumn("is_current", F.lit(0))
+    after = tables.keys_by_table(txn.read).withColumn("is_current", F.lit(1))
+    return before.unionByName(after).groupBy("table_name", "key").agg(
+        F.max("is_current").alias("row_count"),
+        F.min("is_current").alias("added"),
+        (1 - F.max("is_current")).alias("removed"),
     )

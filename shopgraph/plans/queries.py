@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from shopgraph.graph import events, tables
 from shopgraph.graph.model import StoredGraph, open_graph
 from shopgraph.plans import check_run, deliveries, event_store, import_folder
+from shopgraph.plans.export import export_tables
 from shopgraph.plans.load import load
 from shopgraph.session import concurrently
 from shopgraph.sources.csv_lines import parse_lines
-from shopgraph.sources.inputs import Inputs
+from shopgraph.sources.inputs import SCHEMAS, Inputs
 from shopgraph.sources.scratch import scratch_path
 from shopgraph.sources.store import Store, open_store
 
@@ -77,9 +79,18 @@ def event_store_lookup(
     return found.select("event_id", "occurred_at", "event_day", "thread_id")
 
 
+def _stored_graph(spark: SparkSession, data_dir: str, needed: Iterable[str] = SCHEMAS) -> StoredGraph:
+    """The graph that is stored in a folder. If the folder holds raw tables, the needed ones are loaded first."""
+    graph = open_graph(spark, data_dir)
+    return graph if isinstance(graph, StoredGraph) else load(graph.inputs.only(needed), open_store(spark))
+
+
 def run_graph_checks(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:
     """Check the graph stored in ``data_dir``, write the findings and count them. Raw tables there are loaded first."""
-    graph = open_graph(spark, data_dir)
-    if not isinstance(graph, StoredGraph):
-        graph = load(graph.inputs.only(check_run.CHECKED_INPUTS), open_store(spark))
+    graph = _stored_graph(spark, data_dir, check_run.CHECKED_INPUTS)
     return check_run.run_checks(graph, output_folder or scratch_path(spark, "findings"))
+
+
+def export_graph_tables(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:
+    """Write each table of the graph as plain Parquet for other tools, and list them with their columns and sizes."""
+    return export_tables(_stored_graph(spark, data_dir), output_folder or scratch_path(spark, "tables"))

@@ -14,12 +14,20 @@ from shopgraph.graph.catalog import (
     BOM_COMPONENT,
     CHECK_OUT,
     CONSUMES_CHILD_PART,
+    HAS_STEP,
     IN_THREAD,
     INCLUDES_COMPONENT,
     RECEIVE_OUTSOURCED,
+    STEP,
+    STEP_AT_CENTER,
+    STEP_OF_SEGMENT,
+    STEP_OF_WORK_ORDER,
+    Label,
+    Relation,
 )
 from shopgraph.graph.events import EVENT_COLUMNS
 from shopgraph.graph.model import Graph
+from shopgraph.operators.frames import aggregate_sorted
 from shopgraph.operators.ordered import OrderedGroups
 from shopgraph.operators.skew import balanced_join, with_match_flag
 
@@ -33,19 +41,36 @@ ALLOWED_ATTRS = {
 }
 
 
+def _unlinked(graph: Graph, label: Label, **required: Relation) -> DataFrame:
+    """The label's nodes that lack an edge of any required relation, with a flag per relation for lacking it."""
+    rows = graph.keys(label)
+    for flag, relation in required.items():
+        rows = with_match_flag(rows, graph.edges(relation, known=[label]), label.id_column, flag)
+    return rows.selectExpr(label.id_column, *[f"NOT {flag} AS {flag}" for flag in required]).where(" OR ".join(required))
+
+
 def unlinked_components(graph: Graph) -> DataFrame:
     """The bill components that lack an edge from a bill, or one to a part."""
-    components = graph.keys(BOM_COMPONENT)
-    for relation, flag in ((INCLUDES_COMPONENT, "has_bom"), (CONSUMES_CHILD_PART, "has_part")):
-        components = with_match_flag(components, graph.edges(relation, known=[BOM_COMPONENT]), "bom_component_id", flag)
-    return components.where("NOT (has_bom AND has_part)").selectExpr(
-        "bom_component_id", "NOT has_bom AS missing_bom", "NOT has_part AS missing_part"
+    return _unlinked(graph, BOM_COMPONENT, missing_bom=INCLUDES_COMPONENT, missing_part=CONSUMES_CHILD_PART)
+
+
+def unlinked_steps(graph: Graph) -> DataFrame:
+    """The steps that lack a schedule, work order, segment or work center, and so drop out of reports by that one."""
+    return _unlinked(
+        graph,
+        STEP,
+        missing_schedule=HAS_STEP,
+        missing_work_order=STEP_OF_WORK_ORDER,
+        missing_segment=STEP_OF_SEGMENT,
+        missing_work_center=STEP_AT_CENTER,
     )
 
 
 def unlinked_events(graph: Graph) -> DataFrame:
     """The events for which no row names a work order, or none names a segment."""
-    flagged = graph.event_rows().groupBy("event_id").agg(
+    flagged = aggregate_sorted(
+        graph.event_rows(),
+        ["event_id"],
         F.min_by("event_type", "row_no").alias("event_type"),
         F.expr("count(work_order_id) = 0 AS missing_work_order"),
         F.expr("count(segment_id) = 0 AS missing_segment"),
@@ -61,7 +86,7 @@ def undeclared_events(graph: Graph) -> DataFrame:
 def conflicting_events(graph: Graph) -> DataFrame:
     """The ids that were sent with more than one type, time or thread, which letting the first row win would hide.
 
-    Counting distinct values multiplies rows, so a cheap pass first finds the few ids whose rows differ at all.
+    Counting distinct values multiplies rows, so it is only done for the few ids whose rows differ at all.
     """
     fields = {"type_count": "event_type", "time_count": "occurred_at", "thread_count": "thread_id"}
     versions = graph.event_rows().groupBy("event_id", *fields.values()).count()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopgraph.extracts.orders import live_instructions
@@ -11,7 +11,7 @@ from shopgraph.functions.text import stripped
 from shopgraph.graph import catalog, edges, events, nodes
 from shopgraph.graph.catalog import FILE_RELATIONS, LABELS
 from shopgraph.graph.model import DerivedGraph
-from shopgraph.operators.frames import union_all
+from shopgraph.operators.frames import computed_once, union_all
 from shopgraph.sources.inputs import Inputs
 from shopgraph.sources.scratch import save
 
@@ -34,16 +34,19 @@ UNIQUE_LABELS = (
 
 def event_row_problems(raw: DataFrame) -> DataFrame:
     """``(row_no, field, problem)`` for each required field that is missing, unreadable time and padded key."""
-
-    def finding(applies: Column, field: str, problem: str) -> Column:
-        return F.when(applies, F.expr(f"struct('{field}' AS field, '{problem}' AS problem)"))
-
-    findings = [
-        *[finding(stripped(field).isNull(), field, "missing") for field in events.REQUIRED_FIELDS],
-        finding(stripped("occurred_at").isNotNull() & to_instant("occurred_at").isNull(), "occurred_at", "bad_time"),
-        *[finding(stripped(field) != F.col(field), field, "padded") for field in KEY_FIELDS],
+    is_bad_time = to_instant("occurred_at").isNull() & stripped("occurred_at").isNotNull()
+    tests = [
+        *[(field, "missing", stripped(field).isNull()) for field in events.REQUIRED_FIELDS],
+        ("occurred_at", "bad_time", is_bad_time),
+        *[(field, "padded", stripped(field) != F.col(field)) for field in KEY_FIELDS],
     ]
-    return raw.select("row_no", F.inline(F.array(*findings))).where("problem IS NOT NULL")
+    # Findings are joined into one text, which is empty for the clean majority, and only the rest is taken apart.
+    findings = F.concat_ws(" ", *[F.when(fails, f"{field}:{problem}") for field, problem, fails in tests])
+    return (
+        raw.select("row_no", computed_once(findings).alias("findings"))
+        .where("findings <> ''")
+        .selectExpr("row_no", "explode(str_to_map(findings, ' ', ':')) AS (field, problem)")
+    )
 
 
 def repeated_keys(inputs: Inputs) -> DataFrame:

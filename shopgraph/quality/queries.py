@@ -36,6 +36,11 @@ def check_bom_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph_checks.unlinked_components(open_graph(spark, data_dir))
 
 
+def check_step_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the production steps that are not tied to a schedule, a work order, a segment and a work center."""
+    return graph_checks.unlinked_steps(open_graph(spark, data_dir))
+
+
 def check_event_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the events that are tied to no work order or to no product segment."""
     return graph_checks.unlinked_events(open_graph(spark, data_dir))

@@ -16,6 +16,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     # Hash instead of sorting when every partition of a join's smaller side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The JVM never compiles a longer method, and interpreting one is slower than running the stage unfused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # The default, INT96, has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # No event is ever too late, so stream state is never evicted and must not live on the heap.
@@ -43,6 +45,8 @@ def build_session(app_name: str = "shopgraph", settings: Mapping[str, str] | Non
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Every micro-batch runs the same plans. Keeping their generated classes saves compiling them again.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(map=dict(settings or {}))
     )
     return apply_defaults(builder.getOrCreate())

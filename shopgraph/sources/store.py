@@ -129,9 +129,9 @@ class Transaction(Snapshot):
         policies: Mapping[str, Policy] | None = None,
         delete_when: str = "false",
         within: Sequence[str] = (),
-    ) -> DataFrame:
-        """Upsert rows with unique keys, and return those that changed the table."""
-        return self.write(table, self.compare(table, rows, policies, delete_when, within))
+    ) -> None:
+        """Upsert rows with unique keys."""
+        self.write(table, self.compare(table, rows, policies, delete_when, within))
 
     def compare(
         self,
@@ -153,25 +153,24 @@ class Transaction(Snapshot):
             rows, stored = batch.rows, narrowed_to(stored, batch.rows, table.key, batch.row_count)
         return upsert.compare(stored, rows, table.key, policies, delete_when)
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows whose keys are known to be new, and return them as stored."""
-        return self.write(table, upsert.as_change(rows, INSERT)).drop(CHANGE)
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows whose keys are known to be new."""
+        self.write(table, upsert.as_change(rows, INSERT))
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make the rows the whole table, and return them as stored. They may derive from the table itself."""
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Make the rows the whole table. They may derive from the table itself."""
         self.clear(table)
-        return self.append(table, rows)
+        self.append(table, rows)
 
     def clear(self, table: Table) -> None:
         """Empty the table in this version. Its files stay, for readers of earlier versions."""
         self.folders[table.name] = []
 
-    def write(self, table: Table, changes: DataFrame) -> DataFrame:
-        """Store the rows that carry a change, and return them as stored, with their lineage cut."""
+    def write(self, table: Table, changes: DataFrame) -> None:
+        """Store the rows that carry a change."""
         added = self._write_folder(table, changes)
         self.folders[table.name] = self.folders.get(table.name, []) + added
         self._written[table.name] = table
-        return self._scan(table, added).selectExpr(*table.columns, CHANGE)
 
     def changes(self, table: Table) -> DataFrame:
         """Everything that this transaction has written to the table."""

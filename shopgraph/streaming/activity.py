@@ -55,7 +55,8 @@ def hourly_output() -> StreamJob:
 
     def apply(txn: Transaction, rows: DataFrame) -> None:
         firsts = upsert.fold(rows, ["event_id"], dict.fromkeys([*_HOUR, "report_qty"], upsert.FIRST_ROW))
-        increments = txn.merge(COUNTED_EVENTS, firsts).groupBy(*_HOUR).agg(
+        txn.merge(COUNTED_EVENTS, firsts)
+        increments = txn.changes(COUNTED_EVENTS).groupBy(*_HOUR).agg(
             F.count("*").alias("event_count"), F.expr("coalesce(sum(report_qty), 0) AS report_qty")
         )
         txn.merge(HOURLY_OUTPUT, increments, {"event_count": upsert.SUM, "report_qty": upsert.SUM})
@@ -129,7 +130,8 @@ def receipt_matching(within: timedelta = timedelta(hours=72)) -> StreamJob:
         return moves.where("receipt_id IS NOT NULL")
 
     def apply(txn: Transaction, moves: DataFrame) -> None:
-        new = txn.merge(RECEIPT_MOVES, moves.distinct()).drop(CHANGE)
+        txn.merge(RECEIPT_MOVES, moves.distinct())
+        new = txn.changes(RECEIPT_MOVES).drop(CHANGE)
         earlier = narrowed_to(txn.base.read(RECEIPT_MOVES), new, ["receipt_id"], txn.added_rows(RECEIPT_MOVES))
         # A match is written by the batch that brings the later of its two rows, and so exactly once.
         matches = _matches(new, earlier.unionByName(new), within).unionByName(_matches(earlier, new, within))

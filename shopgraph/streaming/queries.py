@@ -25,8 +25,9 @@ def _replay(spark: SparkSession, job: StreamJob, data_dir: str, store_dir: str |
     return replay(job, Inputs.from_folder(spark, data_dir), open_store(spark, store_dir), batches)
 
 
-def _fixed_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    return save(open_graph(spark, data_dir).rules()).rows
+def fixed_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The trigger rules of a stored graph or a folder of raw tables, frozen for as long as a stream runs."""
+    return save(open_graph(spark, folder).rules()).rows
 
 
 def stream_ingest_events(
@@ -67,7 +68,7 @@ def stream_relink_next(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Keep every thread's chain of links right while events arrive late, twice or out of order."""
-    job = threads.follow_threads(partial(threads.relink, rules=_fixed_rules(spark, data_dir)))
+    job = threads.follow_threads(partial(threads.relink, rules=fixed_rules(spark, data_dir)))
     return _replay(spark, job, data_dir, store_dir, batches).read(threads.THREAD_LINKS)
 
 
@@ -75,7 +76,7 @@ def stream_thread_state(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Keep a board of each thread's latest event and the event types expected next."""
-    job = threads.follow_threads(partial(threads.update_board, rules=_fixed_rules(spark, data_dir)))
+    job = threads.follow_threads(partial(threads.update_board, rules=fixed_rules(spark, data_dir)))
     return _replay(spark, job, data_dir, store_dir, batches).read(threads.BOARD)
 
 

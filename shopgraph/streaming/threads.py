@@ -1,7 +1,7 @@
 """Streams that follow threads: their links, their latest events, and check-ins that nobody checked out.
 
 All three keep the events and thread memberships that they have seen, and work only on what a batch adds to those.
-Each therefore needs a store of its own, or they run as one job: ``follow_threads(relink, update_board, ...)``.
+Each therefore needs a store of its own, unless they run as the one job ``follow_everything``.
 """
 
 from __future__ import annotations
@@ -75,6 +75,11 @@ def follow_threads(*updates: Callable[[Transaction], None]) -> StreamJob:
     return StreamJob("shop_events", apply, lambda raw: events.accepted_rows(raw).select("row_no", *events.REQUIRED_FIELDS))
 
 
+def follow_everything(rules: DataFrame) -> StreamJob:
+    """One job that keeps the links, the board and the alerts."""
+    return follow_threads(partial(relink, rules=rules), partial(update_board, rules=rules), update_alerts)
+
+
 def relink(txn: Transaction, rules: DataFrame) -> None:
     """Link each new event to its successor, and turn its predecessor's link toward it. No other link is written."""
     tails = merging.reopened_tails(txn)
