@@ -12,7 +12,7 @@ import posixpath
 import re
 import tomllib
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 from functools import partial
 from graphlib import TopologicalSorter
 from pathlib import Path
@@ -74,6 +74,7 @@ class Job:
             settings["sql_file"] = folder / settings["sql_file"]
         sources = settings.pop("cte_from_csv", [])
         sources = [sources] if isinstance(sources, Mapping) else sources
+        _refuse_unknown(settings, [known.name for known in fields(cls)], "job settings")
         return cls(**settings, id_sources=[IdSource.declared(source) for source in sources])
 
     def query_text(self) -> str:
@@ -126,8 +127,8 @@ def select_jobs(jobs: Mapping[str, Job], names: Iterable[str], with_dependencies
     return {name: job for name, job in jobs.items() if name in chosen}
 
 
-def _refuse_unknown(names: Iterable[str], jobs: Mapping[str, Job], what: str) -> None:
-    if unknown := sorted(set(names) - set(jobs)):
+def _refuse_unknown(names: Iterable[str], known: Iterable[str], what: str) -> None:
+    if unknown := sorted(set(names) - set(known)):
         raise ValueError(f"Unknown {what}: {', '.join(unknown)}")
 
 

@@ -143,4 +143,4 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 def _contract(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     joined = balanced_join(rows, roots.withColumnRenamed("node", column), column, "left")
-    return joined.withColumn(column, F.coalesce("top", column)).drop("top")
+    return joined.withColumn(column, F.coalesce("top", column)).select(*rows.columns)

@@ -54,3 +54,8 @@ def assert_same_rows(actual: DataFrame | pyarrow.Table, expected: DataFrame | py
     for got_row, wanted_row in zip(got, wanted):
         assert all(map(_is_close, got_row, wanted_row)), f"{got_row} != {wanted_row} ({len(got)}, {len(wanted)} rows)"
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan of a frame, as adaptive execution left it if the frame has been collected."""
+    return result._jdf.queryExecution().executedPlan().toString()
