@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
+# Nearly all texts are flat objects of plain strings, whole numbers and literals. Such a text is certainly valid, and
+# needs none of the precautions below.
+_PLAIN_VALUE = r'"[^"\\\x00-\x1F]*+"|true|false|null|0|-?[1-9][0-9]{0,17}+'
+_PLAIN_OBJECT = rf'\A\{{(?:"\w++": ?(?:{_PLAIN_VALUE})(?:, ?(?=")|(?=\}})))*+\}}\z'
+
 # Spark's parser respells some numbers: 1.50 becomes 1.5 and 2e3 becomes 2000.0. Where that can happen, numbers pass
 # through it as strings that start with a Unicode noncharacter, and lose that mark afterwards.
 _MAY_BE_RESPELLED = r"[0-9][.eE]|-0(?![0-9])"
@@ -37,12 +42,18 @@ def json_members(text: str) -> Column:
         f"""CASE
             WHEN {text} IS NULL OR {text} = '' THEN NULL
             WHEN {text} = '{{}}' THEN array()
+            WHEN {text} RLIKE r'{_PLAIN_OBJECT}' THEN map_entries(from_json({text}, 'map<string,string>'))
             WHEN {text} RLIKE r'{_MAY_BE_RESPELLED}' THEN transform({_members(marked)}, member -> {unmarked})
             ELSE {_members(text)}
         END"""
     )
 
 
+def is_json_object(text: str) -> Column:
+    """Whether the text is exactly one JSON object. Plain objects are not parsed for this."""
+    return F.rlike(text, F.lit(_PLAIN_OBJECT)) | json_members(text).isNotNull()
+
+
 def last_member(members: Column, key: str) -> Column:
     """The value that an array from ``json_members`` gives last for a key, or null."""
     return F.try_element_at(F.filter(members, lambda member: member["key"] == key), F.lit(-1))["value"]

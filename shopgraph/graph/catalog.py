@@ -48,6 +48,10 @@ class Label:
     key_aliases: tuple[str, ...]
     properties: tuple[Property, ...]
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return (self.id_column, *(entry.name for entry in self.properties))
+
     @property
     def key_headers(self) -> tuple[str, ...]:
         return (*self.key_aliases, "id")
@@ -234,6 +238,7 @@ USES = EventRelation("USES", RECEIPT.name, "used_receipt_id")
 EVENT_RELATIONS = (IN_THREAD, FOR_WORK_ORDER, AT_SEGMENT, BY_AGENT, RECORDED_IN, PRODUCES, USES)
 # Those whose targets node files can describe as well. Until one does, the target is a stub: a node with only a key.
 STUB_RELATIONS = (FOR_WORK_ORDER, AT_SEGMENT, RECORDED_IN, PRODUCES, USES)
+STUB_LABELS = (WORK_ORDER, SEGMENT, SYSTEM, RECEIPT)
 
 # The event types that have a meaning of their own in loads and reports.
 CHECK_IN = "OperationCheckIn"

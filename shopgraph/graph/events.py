@@ -13,7 +13,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopgraph.functions.json_objects import json_members
+from shopgraph.functions.json_objects import is_json_object, json_members
 from shopgraph.functions.parsing import to_instant
 from shopgraph.functions.text import stripped, stripped_columns
 from shopgraph.graph.catalog import ISSUE_RECEIPT, RECEIVE_OUTSOURCED, STUB_RELATIONS, EventRelation
@@ -165,5 +165,5 @@ def attribute_patches(accepted: DataFrame, keys: Sequence[str] = ()) -> DataFram
 
 def unreadable_attrs(accepted: DataFrame) -> DataFrame:
     """The rows whose ``attrs`` is neither blank nor one JSON object."""
-    is_unreadable = json_members("attrs").isNull() & stripped("attrs").isNotNull()
+    is_unreadable = stripped("attrs").isNotNull() & ~is_json_object("attrs")
     return accepted.where(is_unreadable).select("row_no", "event_id", "attrs")

@@ -5,16 +5,17 @@ Every step can be repeated with the same input without changing anything.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopgraph.graph import design, edges, events, links, nodes, tables
-from shopgraph.graph.catalog import EVENT_RELATIONS, IN_THREAD, LABELS, STUB_RELATIONS, EventRelation, Label
+from shopgraph.graph.catalog import EVENT_RELATIONS, IN_THREAD, LABELS, STUB_LABELS, EventRelation, Label
 from shopgraph.graph.model import StoredGraph
 from shopgraph.operators import upsert
-from shopgraph.operators.frames import union_all
+from shopgraph.operators.frames import union_all, without_idle_tasks
 from shopgraph.operators.skew import hot_keys, narrowed_to
 from shopgraph.operators.upsert import CHANGE, INSERT
 from shopgraph.session import concurrently
@@ -35,19 +36,46 @@ def merge_design(txn: Transaction, inputs: Inputs) -> None:
 def merge_nodes(
     txn: Transaction, inputs: Inputs, labels: Sequence[Label] = LABELS, stubs: DataFrame | None = None
 ) -> None:
-    """Merge extracts over the stored nodes and node files over both, add stubs, and quarantine rejected lines."""
+    """Merge extracts over the stored nodes and node files over both, add stubs, and quarantine rejected lines.
 
-    def merge() -> None:
-        folded = nodes.folded_nodes(inputs, labels, stubs)
-        txn.merge(tables.NODES, folded, nodes.merge_policies(labels), within=[label.name for label in labels])
+    The inputs are read and shuffled once for all labels. Only the tables of labels that occur are then touched.
+    """
+
+    def merge_label(folded: DataFrame, label: Label) -> None:
+        txn.merge(tables.NODES[label], nodes.typed_nodes(folded, label), nodes.merge_policies(label))
 
-    concurrently(txn.spark, merge, lambda: txn.merge(tables.REJECTED_NODES, nodes.rejected_node_rows(inputs, labels)))
+    concurrently(
+        txn.spark,
+        lambda: _for_each_label(txn, nodes.folded_nodes(inputs, labels, stubs), labels, merge_label),
+        lambda: txn.merge(tables.REJECTED_NODES, nodes.rejected_node_rows(inputs, labels)),
+    )
 
 
 def insert_stubs(txn: Transaction, keys: DataFrame) -> None:
     """Add a node for each distinct ``(node_label, node_key)`` that events name and the store lacks."""
-    stubs = keys.selectExpr("node_label", "node_key", "false AS in_extract", "0 AS file_rows")
-    txn.merge(tables.NODES, stubs, within=[relation.target for relation in STUB_RELATIONS])
+
+    def insert(named: DataFrame, label: Label) -> None:
+        stubs = named.where(F.col("node_label") == label.name).withColumnRenamed("node_key", label.id_column)
+        txn.merge(tables.NODES[label], stubs.selectExpr(label.id_column, "false AS in_extract", "0 AS file_rows"))
+
+    _for_each_label(txn, keys, STUB_LABELS, insert)
+
+
+def _for_each_label(
+    txn: Transaction, rows: DataFrame, labels: Sequence[Label], write: Callable[[DataFrame, Label], None]
+) -> None:
+    """Compute rows with a ``node_label`` once, and write those of each label that occurs among them."""
+    if len(labels) == 1:
+        write(rows, labels[0])
+        return
+    counts = {label.name: F.expr(f"count_if(node_label = '{label.name}')") for label in labels}
+    saved = txn.scratch.save(rows, split_by="node_label", **counts)
+    writes = [
+        partial(write, without_idle_tasks(saved.rows, saved.measures[label.name]), label)
+        for label in labels
+        if saved.measures[label.name]
+    ]
+    concurrently(txn.spark, *writes)
 
 
 def merge_edges(txn: Transaction, inputs: Inputs, node_keys: DataFrame) -> None:
@@ -56,6 +84,7 @@ def merge_edges(txn: Transaction, inputs: Inputs, node_keys: DataFrame) -> None:
     Quarantined rows are tried again by every load, so an edge that came before its node appears once the node does.
     """
     waiting = txn.read(tables.REJECTED_EDGES).selectExpr(*edges.EDGE_ROW_COLUMNS, "reason <> 'unknown_type' AS is_listed")
+    node_keys = txn.scratch.save(node_keys).rows
     rows = txn.scratch.save(edges.with_reason(edges.edge_rows(inputs).unionByName(waiting), node_keys)).rows
     concurrently(
         txn.spark,

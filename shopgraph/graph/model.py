@@ -27,7 +27,7 @@ from shopgraph.graph.catalog import (
 )
 from shopgraph.graph.events import EVENT_COLUMNS
 from shopgraph.graph.extracted import IMPLIED_ENDS
-from shopgraph.operators.frames import matching, names_frame
+from shopgraph.operators.frames import matching, names_frame, union_all
 from shopgraph.operators.skew import balanced_join, hot_keys
 from shopgraph.sources.inputs import Inputs
 from shopgraph.sources.scratch import save
@@ -138,10 +138,6 @@ class Graph(ABC):
         return links.distinct_links(self.thread_links())
 
 
-def _typed_nodes(rows: DataFrame, label: Label, *also: str) -> DataFrame:
-    return rows.selectExpr(f"node_key AS {label.id_column}", *[entry.name for entry in label.properties], *also)
-
-
 def _named_edges(rows: DataFrame, relation: Relation) -> DataFrame:
     properties = ["seq"] if relation == HAS_SEGMENT else []
     return rows.selectExpr(
@@ -157,10 +153,11 @@ class DerivedGraph(Graph):
         self.inputs = inputs
 
     def nodes(self, label: Label) -> DataFrame:
-        return _typed_nodes(nodes.folded_nodes(self.inputs, [label], self._stubs([label])), label)
+        folded = nodes.folded_nodes(self.inputs, [label], self._stubs([label]))
+        return nodes.typed_nodes(folded, label).select(*label.columns)
 
     def described_nodes(self, label: Label) -> DataFrame:
-        return _typed_nodes(nodes.folded_nodes(self.inputs, [label]), label)
+        return nodes.typed_nodes(nodes.folded_nodes(self.inputs, [label]), label).select(*label.columns)
 
     def node_keys(self, labels: Sequence[Label]) -> DataFrame:
         described, stubs = nodes.described_keys(self.inputs, labels), self._stubs(labels)
@@ -239,14 +236,19 @@ class StoredGraph(Graph):
         self.snapshot = snapshot
 
     def nodes(self, label: Label) -> DataFrame:
-        return _typed_nodes(self.snapshot.read(tables.NODES, [label.name]), label)
-
-    def nodes_with_origin(self, label: Label) -> DataFrame:
-        """``nodes`` with ``in_extract``, and the number of ``file_rows`` that were merged into each."""
-        return _typed_nodes(self.snapshot.read(tables.NODES, [label.name]), label, "in_extract", "file_rows")
+        return self.snapshot.read(tables.NODES[label]).select(*label.columns)
 
     def node_keys(self, labels: Sequence[Label]) -> DataFrame:
-        return self.snapshot.read(tables.NODES, [label.name for label in labels]).select("node_label", "node_key")
+        # Nodes are never deleted, so superseded rows have the right keys too and need not be weeded out.
+        return union_all(
+            self.snapshot.history(tables.NODES[label]).selectExpr(
+                f"'{label.name}' AS node_label", f"{label.id_column} AS node_key"
+            )
+            for label in labels
+        ).distinct()
+
+    def keys(self, label: Label) -> DataFrame:
+        return self.nodes(label).select(label.id_column)
 
     def edges(self, relation: Relation, known: Collection[Label] = ()) -> DataFrame:
         return _named_edges(self.snapshot.read(tables.EDGES, [relation.type]), relation)

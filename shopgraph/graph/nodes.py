@@ -6,8 +6,9 @@ share, such as "second number", which keeps the shuffled rows narrow however man
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,55 +38,30 @@ _PROVENANCE = {
 }
 
 
-class _Slots:
-    """The assignment of some labels' properties to slots, and SQL that picks by a row's ``node_label``."""
-
-    def __init__(self, labels: Sequence[Label]):
-        self.labels = labels
-        self.properties: dict[str, dict[Label, Property]] = defaultdict(dict)
-        self.kinds: dict[str, str] = {}
-        for label in labels:
-            taken = Counter()
-            for entry in label.properties:
-                taken[entry.kind] += 1
-                slot = f"{entry.kind}_{taken[entry.kind]}"
-                self.properties[slot][label] = entry
-                self.kinds[slot] = entry.kind
-
-    def label_index(self) -> str:
-        """The position of the row's label among the labels, or -1."""
-        return f"int(array_position(array({_literals([label.name for label in self.labels])}), node_label)) - 1"
-
-    def first_cell(self, headers: dict[Label, tuple[str, ...]]) -> str:
-        """The row's first cell that is not missing among the headers of its label."""
-        cells = []
-        for rank in range(max(map(len, headers.values()))):
-            names = [dict(enumerate(headers.get(label, ()))).get(rank) for label in self.labels]
-            header = _literals(names) if len(names) == 1 else f"get(array({_literals(names)}), label_index)"
-            cells.append(f"nullif(cells[{header}], '')")
-        return f"coalesce({', '.join([*cells, 'string(NULL)'])})"
-
-    def by_property(self, prefix: str = "") -> dict[str, str]:
-        """For each property name, the slot column that holds it for the row's label."""
-        holders: dict[str, dict[str, list[str]]] = defaultdict(lambda: defaultdict(list))
-        for slot, properties in self.properties.items():
-            for label, entry in properties.items():
-                holders[entry.name][prefix + slot].append(label.name)
-        return {
-            name: "CASE "
-            + " ".join(f"WHEN node_label IN ({_literals(names)}) THEN {slot}" for slot, names in slots.items())
-            + " END"
-            for name, slots in holders.items()
-        }
+def _slots(label: Label) -> dict[str, Property]:
+    """The label's properties by slot."""
+    slots, taken = {}, Counter()
+    for entry in label.properties:
+        taken[entry.kind] += 1
+        slots[f"{entry.kind}_{taken[entry.kind]}"] = entry
+    return slots
+
+
+def _slot_kinds(labels: Sequence[Label]) -> dict[str, str]:
+    return {slot: entry.kind for label in labels for slot, entry in _slots(label).items()}
 
 
 def _literals(names: Sequence[str | None]) -> str:
     return ", ".join("NULL" if name is None else f"'{name}'" for name in names)
 
 
-def property_kinds(labels: Sequence[Label] = LABELS) -> dict[str, str]:
-    """The type of every property of the labels. A name has the same type under all labels."""
-    return {entry.name: entry.kind for label in labels for entry in label.properties}
+def _first_cell(headers_by_label: Sequence[Sequence[str]]) -> str:
+    """SQL for a row's first cell that is not missing among the headers at its ``label_index``."""
+    cells = []
+    for names in zip_longest(*headers_by_label):
+        header = _literals(names) if len(names) == 1 else f"get(array({_literals(names)}), label_index)"
+        cells.append(f"nullif(cells[{header}], '')")
+    return f"coalesce({', '.join([*cells, 'string(NULL)'])})"
 
 
 def parsed_node_rows(inputs: Inputs, labels: Sequence[Label] = LABELS) -> DataFrame:
@@ -93,30 +69,27 @@ def parsed_node_rows(inputs: Inputs, labels: Sequence[Label] = LABELS) -> DataFr
 
     Lines of unknown labels are included, as rejected, when all labels are asked for.
     """
-    slots, with_extracts = _Slots(labels), inputs.files_hold_extracts
-    rows = inputs["node_rows"]
-    if len(labels) < len(LABELS):
-        rows = rows.where(f"node_label IN ({_literals([label.name for label in labels])})")
-
-    cells = {"key_cell": slots.first_cell({label: label.key_headers for label in labels})}
-    for slot, properties in slots.properties.items():
-        headers = {label: entry.accepted_headers(with_extracts) for label, entry in properties.items()}
-        cells[f"cell_{slot}"] = slots.first_cell(headers)
-    rows = rows.selectExpr("*", f"{slots.label_index()} AS label_index")
+    with_extracts, names = inputs.files_hold_extracts, _literals([label.name for label in labels])
+    rows = inputs["node_rows"] if len(labels) == len(LABELS) else inputs["node_rows"].where(f"node_label IN ({names})")
+
+    cells = {"key_cell": _first_cell([label.key_headers for label in labels])}
+    for slot in _slot_kinds(labels):
+        entries = [_slots(label).get(slot) for label in labels]
+        cells[f"cell_{slot}"] = _first_cell([entry.accepted_headers(with_extracts) if entry else () for entry in entries])
+    rows = rows.selectExpr("*", f"int(array_position(array({names}), node_label)) - 1 AS label_index")
     rows = rows.selectExpr("*", *[f"{cell} AS {name}" for name, cell in cells.items()])
 
-    values, problems = {"node_key": stripped("key_cell")}, ""
-    for slot, kind in slots.kinds.items():
+    values = {"node_key": stripped("key_cell")}
+    problems = {"label_index < 0": "unknown_label", "node_key IS NULL": "blank_key"}
+    for slot, kind in _slot_kinds(labels).items():
         if kind in _READ_PER_LINE:
             values[slot] = _READ_PER_LINE[kind](f"cell_{slot}", fractions=with_extracts)
-            problem = "bad_date" if kind == DATE else "bad_time"
-            problems += f" WHEN cell_{slot} IS NOT NULL AND {slot} IS NULL THEN '{problem}'"
+            problems[f"cell_{slot} IS NOT NULL AND {slot} IS NULL"] = "bad_date" if kind == DATE else "bad_time"
         else:
             values[slot] = F.expr(f"cell_{slot}")
-    reason = f"CASE WHEN label_index < 0 THEN 'unknown_label' WHEN node_key IS NULL THEN 'blank_key'{problems} END"
-    return rows.withColumns(values).select(
-        "row_no", "node_label", "cells", *values, computed_once(F.expr(reason)).alias("reason")
-    )
+    cases = " ".join(f"WHEN {condition} THEN '{problem}'" for condition, problem in problems.items())
+    reason = computed_once(F.expr(f"CASE {cases} END")).alias("reason")
+    return rows.withColumns(values).select("row_no", "node_label", "cells", *values, reason)
 
 
 def rejected_node_rows(inputs: Inputs, labels: Sequence[Label] = LABELS) -> DataFrame:
@@ -127,18 +100,16 @@ def rejected_node_rows(inputs: Inputs, labels: Sequence[Label] = LABELS) -> Data
 
 def _node_sources(inputs: Inputs, labels: Sequence[Label]) -> list[DataFrame]:
     """The good lines of the node files and the rows of the extracts, all in slots. Only lines have a ``row_no``."""
-    slots = _Slots(labels)
     lines = parsed_node_rows(inputs, labels).where("reason IS NULL")
     sources = [lines.selectExpr("* EXCEPT (cells, reason)", "false AS in_extract")]
     for label in labels:
         extract = extracted_nodes(inputs, label)
         if extract is None:
             continue
-        supplied = set(extract.columns)
         values = [
-            f"CAST({entry.name} AS {entry.kind if entry.kind in _READ_PER_LINE else 'string'}) AS {slot}"
-            for slot, properties in slots.properties.items()
-            if (entry := properties.get(label)) and entry.name in supplied
+            f"CAST({entry.name} AS {entry.kind if entry.kind in _READ_PER_LINE else TEXT}) AS {slot}"
+            for slot, entry in _slots(label).items()
+            if entry.name in extract.columns
         ]
         sources.append(extract.selectExpr(f"'{label.name}' AS node_label", "node_key", "true AS in_extract", *values))
     return sources
@@ -149,57 +120,56 @@ def described_keys(inputs: Inputs, labels: Sequence[Label]) -> DataFrame:
     return union_all(source.select("node_label", "node_key") for source in _node_sources(inputs, labels))
 
 
-def folded_nodes(inputs: Inputs, labels: Sequence[Label] = LABELS, stubs: DataFrame | None = None) -> DataFrame:
-    """One row per node of the inputs or of ``stubs``, with the labels' typed properties.
+def folded_nodes(inputs: Inputs, labels: Sequence[Label], stubs: DataFrame | None = None) -> DataFrame:
+    """One row of slots per node of the inputs or of ``stubs``.
 
-    Extracts count as arriving before all node files, and each property takes the last value given. The struct
-    ``given`` tells for each number whether any was given, since a null is then meant to erase the stored value.
+    Extracts count as arriving before all node files, and each slot takes the last value given.
     """
-    slots = _Slots(labels)
     sources = _node_sources(inputs, labels)
     if stubs is not None:
         sources.append(stubs.selectExpr("node_label", "node_key", "false AS in_extract"))
-    policies = dict.fromkeys(slots.kinds, upsert.LAST_NON_NULL) | _PROVENANCE
-    folded = upsert.fold(union_all(sources), ["node_label", "node_key"], policies, f"coalesce(row_no, {-(2**63)})")
+    policies = dict.fromkeys(_slot_kinds(labels), upsert.LAST_NON_NULL) | _PROVENANCE
+    return upsert.fold(union_all(sources), ["node_label", "node_key"], policies, f"coalesce(row_no, {-(2**63)})")
 
-    numeric = {slot: kind for slot, kind in slots.kinds.items() if kind in _READ_PER_NODE}
-    typed = folded.withColumns(
-        {f"given_{slot}": F.isnotnull(slot) for slot in numeric}
-        | {slot: _READ_PER_NODE[kind](slot) for slot, kind in numeric.items()}
-    )
-    kinds = property_kinds(labels)
-    given = [f"{flag} AS {name}" for name, flag in slots.by_property("given_").items() if kinds[name] in _READ_PER_NODE]
-    return typed.selectExpr(
-        "node_label",
-        "node_key",
-        *[f"{value} AS {name}" for name, value in slots.by_property().items()],
-        f"struct({', '.join(given)}) AS given",
-        *_PROVENANCE,
+
+def typed_nodes(folded: DataFrame, label: Label) -> DataFrame:
+    """One label's rows of ``folded_nodes``, with its key and its properties named and typed.
+
+    The struct ``given`` tells for each number whether any was given, since a null is then meant to erase a stored one.
+    """
+    values, given = [], []
+    for slot, entry in _slots(label).items():
+        if entry.kind in _READ_PER_NODE:
+            values.append(_READ_PER_NODE[entry.kind](slot).alias(entry.name))
+            given.append(f"{slot} IS NOT NULL AS {entry.name}")
+        else:
+            values.append(F.expr(f"{slot} AS {entry.name}"))
+    return folded.where(f"node_label = '{label.name}'").select(
+        F.expr(f"node_key AS {label.id_column}"), *values, F.expr(f"struct({', '.join(given)}) AS given"), *_PROVENANCE
     )
 
 
-def merge_policies(labels: Sequence[Label] = LABELS) -> dict[str, Policy]:
-    """How the rows of ``folded_nodes`` combine with stored nodes."""
+def merge_policies(label: Label) -> Mapping[str, Policy]:
+    """How the rows of ``typed_nodes`` combine with stored nodes."""
     return _PROVENANCE | {
-        name: _LAST_GIVEN_NUMBER if kind in _READ_PER_NODE else upsert.LAST_NON_NULL
-        for name, kind in property_kinds(labels).items()
+        entry.name: _LAST_GIVEN_NUMBER if entry.kind in _READ_PER_NODE else upsert.LAST_NON_NULL
+        for entry in label.properties
     }
 
 
-def as_property_rows(stored: DataFrame) -> DataFrame:
-    """Nodes of any labels as one row per non-null property, plus one for the key, so that they fit one listing.
+def as_property_rows(typed: DataFrame, label: Label) -> DataFrame:
+    """Nodes as one row per non-null property, plus one for the key, so that all labels fit one listing.
 
     A value stands in ``text_value``, ``number_value`` or ``time_value``, depending on its kind.
     """
     columns = {"text_value": [TEXT], "number_value": [NUMBER, INTEGER], "time_value": [TIME, DATE]}
-    kinds = {"key": TEXT, **property_kinds()}
-    listings = []
-    for column, held in columns.items():
-        names = [name for name, kind in kinds.items() if kind in held]
-        values = ", ".join(f"CAST({name} AS {held[0]})" for name in names)
-        listed = stored.withColumn("key", F.col("node_key")).selectExpr(
-            "node_label", "node_key", f"posexplode(array({values})) AS (place, {column})"
-        )
-        name = f"array({_literals(names)})[place] AS property"
-        listings.append(listed.where(f"{column} IS NOT NULL").selectExpr("node_label", "node_key", name, column))
-    return union_all(listings)
+    listed = [("key", label.id_column, TEXT), *[(entry.name, entry.name, entry.kind) for entry in label.properties]]
+    values = []
+    for name, source, kind in listed:
+        values += [f"'{name}'", *[f"CAST({source if kind in held else 'NULL'} AS {held[0]})" for held in columns.values()]]
+    rows = typed.selectExpr(
+        f"'{label.name}' AS node_label",
+        f"{label.id_column} AS node_key",
+        f"stack({len(listed)}, {', '.join(values)}) AS (property, {', '.join(columns)})",
+    )
+    return rows.dropna("all", subset=list(columns))

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shopgraph.graph import catalog, events, links, merging, nodes, tables
-from shopgraph.graph.catalog import EVENT_RELATIONS, LABELS, STUB_RELATIONS, Label
+from shopgraph.graph.catalog import EVENT_RELATIONS, LABELS, STUB_LABELS, STUB_RELATIONS, Label
 from shopgraph.graph.model import DerivedGraph, StoredGraph
+from shopgraph.operators.frames import union_all
 from shopgraph.session import concurrently
 from shopgraph.sources.inputs import Inputs
 from shopgraph.sources.scratch import save
@@ -34,13 +35,13 @@ def load_static_nodes(spark: SparkSession, data_dir: str, graph_dir: str | None
     """Load the node files of all labels. Returns one row per node and property, its key counting as a property."""
     with open_store(spark, graph_dir).transaction() as txn:
         merging.merge_nodes(txn, Inputs.from_folder(spark, data_dir).only(["node_rows"]))
-    return nodes.as_property_rows(txn.read(tables.NODES))
+    return union_all(nodes.as_property_rows(txn.read(table), label) for label, table in tables.NODES.items())
 
 
 def _upsert_label(spark: SparkSession, data_dir: str, graph_dir: str | None, label: Label) -> DataFrame:
     with open_store(spark, graph_dir).transaction() as txn:
         merging.merge_nodes(txn, Inputs.from_folder(spark, data_dir), [label])
-    return StoredGraph(txn).nodes_with_origin(label)
+    return txn.read(tables.NODES[label]).select(*label.columns, "in_extract", "file_rows")
 
 
 def upsert_part_nodes(spark: SparkSession, data_dir: str, graph_dir: str | None = None) -> DataFrame:
@@ -121,8 +122,10 @@ def load_static_edges(spark: SparkSession, data_dir: str, graph_dir: str | None
     """Load all static relationships whose two nodes are stored or among the inputs, and quarantine the other rows."""
     inputs = Inputs.from_folder(spark, data_dir)
     with open_store(spark, graph_dir).transaction() as txn:
-        node_keys = DerivedGraph(inputs).node_keys(LABELS).union(StoredGraph(txn).node_keys(LABELS)).distinct()
-        merging.merge_edges(txn, inputs, txn.scratch.save(node_keys).rows)
+        node_keys = DerivedGraph(inputs).node_keys(LABELS)
+        if txn.base.version:
+            node_keys = node_keys.union(StoredGraph(txn).node_keys(LABELS)).distinct()
+        merging.merge_edges(txn, inputs, node_keys)
     return txn.read(tables.EDGES)
 
 
@@ -178,8 +181,8 @@ def create_stub_nodes(spark: SparkSession, data_dir: str, graph_dir: str | None
     named = mentions.groupBy("node_label", "node_key").agg(
         F.expr("sum(IF(varying_id IS NULL, mentions, 1)) AS event_count"), F.min("occurred_at").alias("first_seen_at")
     )
-    labels = [catalog.WORK_ORDER, catalog.SEGMENT, catalog.SYSTEM, catalog.RECEIPT]
-    stubs = save(named.join(nodes.described_keys(inputs, labels).distinct(), ["node_label", "node_key"], "left_anti"))
+    described = nodes.described_keys(inputs, STUB_LABELS).distinct()
+    stubs = save(named.join(described, ["node_label", "node_key"], "left_anti"))
     with open_store(spark, graph_dir).transaction() as txn:
         merging.insert_stubs(txn, stubs.rows)
     return stubs.rows

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from shopgraph.graph.catalog import EVENT_RELATIONS, LABELS, RELATIONS, EventRelation, Relation
 from shopgraph.graph.events import FIELDS
-from shopgraph.graph.nodes import property_kinds
 from shopgraph.operators.frames import union_all
 from shopgraph.sources.store import Table
 
@@ -24,14 +23,17 @@ def _log(name: str, columns: dict[str, str]) -> Table:
 
 _ROW_RANGE = {"first_row_no": "bigint", "last_row_no": "bigint"}
 
-# Each label and each relationship type is a table with folders of its own. They share a layout, so that one job can
-# merge all of them; a label's table is read with only that label's properties.
-NODES = Table(
-    "nodes",
-    _text("node_label", "node_key") | property_kinds() | {"in_extract": "boolean", "file_rows": "bigint"} | _ROW_RANGE,
-    key=["node_key", "node_label"],
-    split_by="node_label",
-)
+NODES = {
+    label: Table(
+        f"nodes/{label.name}",
+        _text(label.id_column)
+        | {entry.name: entry.kind for entry in label.properties}
+        | {"in_extract": "boolean", "file_rows": "bigint", **_ROW_RANGE},
+        key=[label.id_column],
+    )
+    for label in LABELS
+}
+# Each relationship type is a table with folders of its own. They share a layout, so one job merges all of them.
 EDGES = Table(
     "edges",
     _text("rel_type", "src_id", "dst_id") | {"seq": "bigint"},
@@ -74,7 +76,7 @@ MALFORMED_LINES = Table(
 )
 MISSING_HEADERS = Table("missing_headers", _text("file_name", "header_name"), key=["file_name", "header_name"])
 
-GRAPH_TABLES = (NODES, EDGES, EVENT_TYPES, RULES, EVENTS, EVENT_EDGES, NEXT, THREADS, AGENTS)
+GRAPH_TABLES = (*NODES.values(), EDGES, EVENT_TYPES, RULES, EVENTS, EVENT_EDGES, NEXT, THREADS, AGENTS)
 QUARANTINES = (REJECTED_EVENTS, UNREADABLE_ATTRS, REJECTED_NODES, REJECTED_EDGES)
 ALL_TABLES = (*GRAPH_TABLES, ATTRIBUTES, EVENT_LOG, *QUARANTINES)
 
@@ -102,7 +104,7 @@ def _name_by_type(relations: Sequence[Relation | EventRelation]) -> str:
 def keys_by_table(read: Callable[[Table], DataFrame], *also: str) -> DataFrame:
     """``(table_name, key)`` of every node and edge in the rows that ``read`` gives for the graph's tables."""
     names = {
-        NODES: "node_label",
+        **{table: f"'{label.name}'" for label, table in NODES.items()},
         EDGES: _name_by_type(list(RELATIONS.values())),
         EVENT_EDGES: _name_by_type(EVENT_RELATIONS),
         **{table: f"'{name}'" for name, table in SINGLE_TABLES.items()},

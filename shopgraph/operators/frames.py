@@ -9,6 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+# A task with fewer rows than this spends longer starting than working.
+MIN_ROWS_PER_TASK = 25_000
+
 
 def quoted(name: str) -> str:
     """A column name in a form that is safe in expressions, even if it holds dots or spaces."""
@@ -65,6 +68,12 @@ def names_frame(spark: SparkSession, column: str, names: Sequence[str]) -> DataF
     return report_frame(spark, [(name,) for name in names], f"{column} string")
 
 
+def without_idle_tasks(rows: DataFrame, row_count: int) -> DataFrame:
+    """A counted frame that is too small to keep all cores busy, in fewer partitions. Others are returned as they are."""
+    tasks = row_count // MIN_ROWS_PER_TASK + 1
+    return rows.coalesce(tasks) if tasks < rows.sparkSession.sparkContext.defaultParallelism else rows
+
+
 def computed_once(costly: Column) -> Column:
     """The same value, but a later filter on it reads the result instead of evaluating the expression again."""
     return F.explode(F.array(costly))

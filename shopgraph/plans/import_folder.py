@@ -24,6 +24,7 @@ from shopgraph.functions.text import empty_to_null
 from shopgraph.graph import catalog, events, tables
 from shopgraph.graph.catalog import LABELS, RELATIONS, Label, Relation
 from shopgraph.graph.extracted import extracted_edges
+from shopgraph.graph.model import StoredGraph
 from shopgraph.operators.frames import find_column, names_frame, quoted, union_all
 from shopgraph.session import concurrently
 from shopgraph.sources import files
@@ -151,14 +152,15 @@ def _edge_columns(relation: Relation, headers: list[str]) -> list[Column]:
 
 def account_for_rows(inputs: Inputs, graph: Snapshot, names: Sequence[str]) -> DataFrame:
     """For each label or relationship type: the lines read, those of them that were dropped, and the rows stored."""
+    stored_nodes = StoredGraph(graph).node_keys([label for label in LABELS if label.name in names])
     tallies = [names_frame(inputs.spark, "file_name", names)]
-    for lines, column, quarantine, table in (
-        (inputs["node_rows"], "node_label", tables.REJECTED_NODES, tables.NODES),
-        (inputs["edge_rows"], "rel_type", tables.REJECTED_EDGES, tables.EDGES),
+    for lines, column, quarantine, stored in (
+        (inputs["node_rows"], "node_label", tables.REJECTED_NODES, stored_nodes),
+        (inputs["edge_rows"], "rel_type", tables.REJECTED_EDGES, graph.read(tables.EDGES)),
     ):
         dropped = lines.join(graph.read(quarantine), ["row_no", column], "left_semi")
-        for rows, flag in ((lines, "is_read"), (dropped, "is_dropped"), (graph.read(table, names), "is_stored")):
-            tallies.append(rows.selectExpr(f"{column} AS file_name", f"true AS {flag}"))
+        for rows, flag in ((lines, "is_read"), (dropped, "is_dropped"), (stored, "is_stored")):
+            tallies.append(rows.where(F.col(column).isin(*names)).selectExpr(f"{column} AS file_name", f"true AS {flag}"))
     return union_all(tallies).groupBy("file_name").agg(
         F.count_if("is_read").alias("rows_read"),
         F.count_if("is_dropped").alias("rows_dropped"),

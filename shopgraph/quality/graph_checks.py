@@ -30,6 +30,7 @@ from shopgraph.graph.model import Graph
 from shopgraph.operators.frames import aggregate_sorted
 from shopgraph.operators.ordered import OrderedGroups
 from shopgraph.operators.skew import balanced_join, with_match_flag
+from shopgraph.sources.scratch import save
 
 # Attribute keys that would shadow an event's own fields, and the keys that each event type may carry.
 RESERVED_ATTRS = ("eventId", "eventType", "occurredAt", "threadId")
@@ -90,11 +91,11 @@ def conflicting_events(graph: Graph) -> DataFrame:
     """
     fields = {"type_count": "event_type", "time_count": "occurred_at", "thread_count": "thread_id"}
     versions = graph.event_rows().groupBy("event_id", *fields.values()).count()
-    conflicted = versions.groupBy("event_id").agg(F.sum("count").alias("accepted_rows"), F.count("*").alias("versions"))
+    differing = versions.groupBy("event_id").agg(F.expr("sum(count) > max(count) AS differs")).where("differs")
     return (
-        balanced_join(versions, conflicted.where("versions > 1"), "event_id")
-        .groupBy("event_id", "accepted_rows")
-        .agg(*[F.count_distinct(field).alias(name) for name, field in fields.items()])
+        balanced_join(versions, differing, "event_id", "left_semi")
+        .groupBy("event_id")
+        .agg(F.sum("count").alias("accepted_rows"), *[F.count_distinct(field).alias(name) for name, field in fields.items()])
     )
 
 
@@ -130,23 +131,24 @@ def attr_problems(graph: Graph, allowed: Mapping[str, Sequence[str]] = ALLOWED_A
     return rows.select("row_no", "event_id", finding.alias("finding"), key).where("finding IS NOT NULL")
 
 
-def _with_guarded_value(graph: Graph, rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add ``actual_value`` to rows with an ``event_id`` and a ``guard_key``: that attribute of that event."""
-    attributes = graph.attributes().toDF("event_id", "guard_key", "actual_value").join(rules, "guard_key", "left_semi")
-    return balanced_join(rows, attributes, ["event_id", "guard_key"], "left")
+def _guarded_rules(graph: Graph) -> tuple[DataFrame, DataFrame]:
+    """The rules with their guards' terms, and ``(event_id, guard_key, actual_value)`` for what those guards test."""
+    rules = save(design.with_guard_terms(graph.rules()), tested=F.collect_set("guard_key"))
+    attributes = graph.attributes(*rules.measures["tested"]).toDF("event_id", "guard_key", "actual_value")
+    return rules.rows, attributes
 
 
 def broken_guards(graph: Graph) -> DataFrame:
     """The designed steps that were taken although their rule's guard did not hold for the first event."""
-    rules = design.with_guard_terms(graph.rules()).where("guard IS NOT NULL")
-    guarded = graph.links().join(rules, ["from_type", "to_type"]).withColumnRenamed("src_event_id", "event_id")
+    rules, attributes = _guarded_rules(graph)
+    guarded = graph.links().join(rules.where("guard IS NOT NULL"), ["from_type", "to_type"])
     finding = """CASE
         WHEN guard_key IS NULL THEN 'unsupported'
         WHEN actual_value IS NULL THEN 'missing_key'
         WHEN actual_value <> guard_value THEN 'wrong_value'
     END"""
     return (
-        _with_guarded_value(graph, guarded, rules)
+        balanced_join(guarded.withColumnRenamed("src_event_id", "event_id"), attributes, ["event_id", "guard_key"], "left")
         .selectExpr("event_id AS src_event_id", "dst_event_id", "guard", f"{finding} AS finding", "actual_value")
         .where("finding IS NOT NULL")
     )
@@ -157,16 +159,18 @@ def missing_successors(graph: Graph) -> DataFrame:
 
     It is enough to compare each event with its thread's last event of the expected type, so nothing is sorted.
     """
-    rules, members = design.with_guard_terms(graph.rules()), graph.members(IN_THREAD)
+    rules, attributes = _guarded_rules(graph)
+    members = graph.members(IN_THREAD)
     latest = members.groupBy("thread_id", F.col("event_type").alias("to_type")).agg(
         F.expr("max(struct(occurred_at, event_id)) AS latest")
     )
-    expectations = members.join(rules.withColumnRenamed("from_type", "event_type"), "event_type")
+    supported = rules.where("guard IS NULL OR guard_key IS NOT NULL")
+    expectations = members.join(supported.withColumnRenamed("from_type", "event_type"), "event_type")
     unmet = balanced_join(expectations, latest, ["thread_id", "to_type"], "left").where(
         "latest IS NULL OR latest <= struct(occurred_at, event_id)"
     )
     return (
-        _with_guarded_value(graph, unmet.where("guard IS NULL OR guard_key IS NOT NULL"), rules)
+        balanced_join(unmet, attributes, ["event_id", "guard_key"], "left")
         .where("guard IS NULL OR actual_value = guard_value")
         .selectExpr("thread_id", *EVENT_COLUMNS, "to_type AS expected_type")
     )

@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shopgraph.operators.frames import without_idle_tasks
 from shopgraph.sources.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -59,18 +60,21 @@ class Scratch:
         """A path inside the folder."""
         return f"{self._folder.path}/{name}"
 
-    def save(self, frame: DataFrame, **measures: Column) -> Saved:
+    def save(self, frame: DataFrame, split_by: str | None = None, **measures: Column) -> Saved:
         """Compute a frame once and cut its lineage. ``measures`` are aggregates to evaluate in the same pass.
 
-        Unlike a checkpoint, a Parquet table lets each reader prune columns, and tells the planner its true size.
+        Unlike a checkpoint, a Parquet table tells the planner its true size, and lets each reader prune columns and
+        the values of ``split_by``.
         """
         path = self.path(uuid.uuid4().hex)
         observation = Observation()
         aggregates = [measure.alias(name) for name, measure in measures.items()]
         observed = frame.observe(observation, F.expr("count(*) AS _row_count"), *aggregates)
-        observed.write.options(**NO_SUCCESS_FILE).parquet(path)
+        observed.write.options(**NO_SUCCESS_FILE).parquet(path, partitionBy=split_by)
         figures = dict(observation.get)
-        return Saved(self.spark.read.schema(frame.schema).parquet(path), figures.pop("_row_count"), figures)
+        row_count = figures.pop("_row_count")
+        rows = self.spark.read.schema(frame.schema).parquet(path)
+        return Saved(without_idle_tasks(rows, row_count), row_count, figures)
 
 
 def save(frame: DataFrame, **measures: Column) -> Saved:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shopgraph.operators import upsert
-from shopgraph.operators.frames import empty_frame
+from shopgraph.operators.frames import empty_frame, without_idle_tasks
 from shopgraph.operators.skew import narrowed_to
 from shopgraph.operators.upsert import CHANGE, DELETE, INSERT, Policy
 from shopgraph.session import apply_defaults
@@ -86,6 +86,10 @@ class Snapshot:
             rows = rows.where(F.col(table.split_by).isin(*within))
         return rows.where(f"{CHANGE} <> '{DELETE}'").selectExpr(*table.columns)
 
+    def history(self, table: Table) -> DataFrame:
+        """All rows in the table's folders, including those that later writes update or delete."""
+        return self._scan(table, self.folders.get(table.name, []))
+
     def written_rows(self, table: Table) -> int:
         """An upper bound of the table's row count that is known without reading it. 0 means empty."""
         return sum(folder.row_count for folder in self.folders.get(table.name, []))
@@ -96,7 +100,8 @@ class Snapshot:
             return empty_frame(self.spark, schema)
         base = f"{self.store.root}/{table.name}"
         paths = [f"{base}/_write={folder.write_id}" for folder in folders]
-        return self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
+        rows = self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
+        return without_idle_tasks(rows, sum(folder.row_count for folder in folders))
 
     def _unsuperseded(self, table: Table, folders: Sequence[Folder]) -> DataFrame:
         """The folders' rows, less those whose key a later write updates or deletes."""

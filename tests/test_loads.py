@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 import pytest
 
-from shopgraph.graph import catalog, merging, nodes, queries, tables
+from shopgraph.graph import catalog, merging, queries, tables
 from shopgraph.graph.model import StoredGraph, open_graph
 from shopgraph.plans import event_store
 from shopgraph.plans.deliveries import load_deliveries
@@ -28,12 +28,6 @@ def links_in(store: Store) -> list[tuple]:
     return rows_of(store.read(tables.NEXT).select("src_event_id", "dst_event_id", "cause"))
 
 
-def test_a_property_name_has_one_type_under_all_labels():
-    kinds = nodes.property_kinds()
-    assert all(kinds[entry.name] == entry.kind for label in catalog.LABELS for entry in label.properties)
-    assert len({name.lower() for name in kinds}) == len(kinds)
-
-
 def test_later_lines_keep_replace_or_erase_stored_properties(spark, store):
     live = {"work_order_no": "W1", "schedule_type": 2, "is_mark_as_delete": "N", "request_quantity": 9.0}
     first = [node("WorkOrder", woId="W2", qtyPlanned="5", partId="", partNo=" P ", dueDate="2025-01-02 10:00:00")]

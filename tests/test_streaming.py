@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from shopgraph.definitions import definition
 from shopgraph.graph import tables
-from shopgraph.graph.catalog import CHECK_IN, CHECK_OUT, ISSUE_RECEIPT, RECEIVE_OUTSOURCED, STEP
+from shopgraph.graph.catalog import CHECK_IN, CHECK_OUT, ISSUE_RECEIPT, RECEIVE_OUTSOURCED, STEP, WORK_ORDER
 from shopgraph.graph.events import FIELDS
 from shopgraph.sources import files
 from shopgraph.sources.inputs import Inputs
@@ -125,8 +125,8 @@ def test_sparse_corrections_merge_across_batches(spark, tmp_path):
     feed = Feed(spark, tmp_path, ingest.node_upsert([STEP]))
     feed.send(node(STEP.name, id="K", isControl="Y", quantityPlanned="5", quantityCompleted="1"), node("Part", id="P"))
     feed.send(node(STEP.name, id="K", quantityPlanned="n/a"), node(STEP.name, id="K", isControl="N", expectEndDatetime="x"))
-    columns = ["node_key", "isControl", "quantityPlanned", "quantityCompleted"]
-    assert feed.stored(tables.NODES, *columns) == [("K", "Y", None, 1.0)]
+    columns = ["step_id", "isControl", "quantityPlanned", "quantityCompleted"]
+    assert feed.stored(tables.NODES[STEP], *columns) == [("K", "Y", None, 1.0)]
     assert feed.stored(tables.REJECTED_NODES, "reason") == [("bad_time",)]
 
 
@@ -142,7 +142,7 @@ def test_csv_files_stream_into_the_graph_with_stubs_and_links(spark, tmp_path):
     feed = Feed(spark, tmp_path, ingest.event_ingest(keep_links=True))
     feed.catch_up("csv")
     assert feed.stored(tables.NEXT, "src_event_id", "dst_event_id") == [("a", "b")]
-    assert feed.stored(tables.NODES, "node_label", "node_key") == [("WorkOrder", "007")]
+    assert feed.stored(tables.NODES[WORK_ORDER], "work_order_id", "status") == [("007", None)]
     assert feed.stored(tables.ATTRIBUTES) == [("a", "x", "1"), ("a", "y", "2")]
     assert feed.stored(tables.THREADS) + feed.stored(tables.AGENTS) == [("T",), ("A", "Operator", 1)]
     assert feed.stored(tables.REJECTED_EVENTS, "reason") == [("missing_thread_id",)]
