@@ -51,7 +51,9 @@ def active_threads(graph: Graph) -> DataFrame:
 def transition_quantiles(graph: Graph) -> DataFrame:
     """The median, 90th and 99th percentile of the wait between each pair of consecutive event types."""
     quantiles = F.percentile_approx(seconds_between("from_at", "to_at"), [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    pairs = graph.links().groupBy("from_type", "to_type").agg(F.count("*").alias("link_count"), quantiles.alias("waits"))
+    pairs = graph.links().groupBy("from_type", "to_type").agg(
+        F.count("*").alias("link_count"), quantiles.alias("waits")
+    )
     return pairs.selectExpr(
         "* EXCEPT (waits)", "waits[0] AS p50_seconds", "waits[1] AS p90_seconds", "waits[2] AS p99_seconds"
     )

@@ -37,7 +37,8 @@ def item_fulfilment(graph: Graph, salesorder: DataFrame, instructions: DataFrame
         .when(F.col("due_date") < today, "overdue")
         .otherwise("open")
     )
-    lines = order_lines(salesorder).selectExpr("item_id", "order_due_date AS due_date").join(per_item, "item_id", "left")
+    lines = order_lines(salesorder).selectExpr("item_id", "order_due_date AS due_date")
+    lines = lines.join(per_item, "item_id", "left")
     return lines.withColumn("item_state", state).fillna(0, ["work_orders", "finished_work_orders"])
 
 
@@ -86,7 +87,9 @@ def linked_order_groups(salesorder: DataFrame, instructions: DataFrame) -> DataF
     tallies = lines.selectExpr("order_no AS node", "0 AS led").union(work_order_leaders.selectExpr("leader", "1"))
     orders = tallies.groupBy("node").agg(F.sum("led").alias("led"))
     orders = save(connected_components(orders, links.toDF("one", "other"))).rows
-    groups = orders.groupBy("component").agg(F.count("*").alias("group_orders"), F.sum("led").alias("group_work_orders"))
+    groups = orders.groupBy("component").agg(
+        F.count("*").alias("group_orders"), F.sum("led").alias("group_work_orders")
+    )
     return balanced_join(orders, groups, "component").selectExpr(
         "node AS order_no", "component AS group_id", "group_orders", "group_work_orders"
     )

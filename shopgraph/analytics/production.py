@@ -21,6 +21,7 @@ from shopgraph.graph.catalog import (
     HAS_ROUTING,
     HAS_SEGMENT,
     OPERATOR,
+    PROCESS,
     PROCESS_DATA_BOX,
     REALIZES,
     REPORT,
@@ -33,6 +34,7 @@ from shopgraph.graph.catalog import (
     STEP_AT_CENTER,
     STEP_OF_SEGMENT,
     STEP_OF_WORK_ORDER,
+    WORK_ORDER,
     Relation,
 )
 from shopgraph.graph.model import Graph
@@ -66,7 +68,7 @@ def _report_month() -> Column:
 def order_reported_qty(graph: Graph, order_no: str | None = None) -> DataFrame:
     """Reported quantity per sales order and work order with steps. It counts once for each item that joins the two."""
     per_step = reports_along(graph, REPORT_ON_STEP).groupBy("step_id").agg(F.sum("qty").alias("qty"))
-    steps = balanced_join(graph.edges(STEP_OF_WORK_ORDER, known=[STEP_OF_WORK_ORDER.target]), per_step, "step_id", "left")
+    steps = balanced_join(graph.edges(STEP_OF_WORK_ORDER, known=[WORK_ORDER]), per_step, "step_id", "left")
     per_work_order = steps.groupBy("work_order_id").agg(_total("qty").alias("qty"))
     paths = graph.follow(matching(graph.edges(HAS_ITEM), sales_order_id=order_no), CREATES_WORK_ORDER)
     return (
@@ -83,12 +85,12 @@ def stale_steps(graph: Graph, as_of: datetime, days: int, limit: int) -> DataFra
     stale = save(graph.keys(STEP).join(reported, "step_id", "left_anti"))
     listed = stale.rows.orderBy("step_id").limit(limit)
 
-    work_orders = graph.follow(listed, STEP_OF_WORK_ORDER)
+    work_orders = graph.follow(listed, STEP_OF_WORK_ORDER).groupBy("step_id")
     segments = listed.join(graph.edges(STEP_OF_SEGMENT, known=[STEP, SEGMENT]), "step_id")
-    sequences = balanced_join(segments, graph.described_nodes(SEGMENT), "segment_id")
+    segments = balanced_join(segments, graph.described_nodes(SEGMENT), "segment_id").groupBy("step_id")
     return (
-        listed.join(work_orders.groupBy("step_id").agg(F.min("work_order_id").alias("work_order_no")), "step_id", "left")
-        .join(sequences.groupBy("step_id").agg(F.min("sequence").alias("seq")), "step_id", "left")
+        listed.join(work_orders.agg(F.min("work_order_id").alias("work_order_no")), "step_id", "left")
+        .join(segments.agg(F.min("sequence").alias("seq")), "step_id", "left")
         .withColumn("stale_total", F.lit(stale.row_count).cast("bigint"))
     )
 
@@ -174,7 +176,7 @@ def cycle_time_against_standard(graph: Graph) -> DataFrame:
         .agg(F.min("cycleTime").alias("cycleTime"))
     )
     standard = (
-        balanced_join(graph.edges(REALIZES, known=[SEGMENT, REALIZES.target]), per_process, "process_id")
+        balanced_join(graph.edges(REALIZES, known=[SEGMENT, PROCESS]), per_process, "process_id")
         .groupBy("segment_id")
         .agg(F.min("cycleTime").alias("standard_seconds"))
     )

@@ -1,6 +1,7 @@
 WITH served AS (
     SELECT item_id, work_order_id, min(occurred_at)::DATE AS finish
-    FROM live LEFT JOIN belongs ON target_id = work_order_id AND rel_type = 'RELATES_TO' AND event_type = 'CompleteWorkOrder'
+    FROM live
+    LEFT JOIN belongs ON target_id = work_order_id AND rel_type = 'RELATES_TO' AND event_type = 'CompleteWorkOrder'
     WHERE work_order_id IS NOT NULL GROUP BY 1, 2
 )
 SELECT *, CASE WHEN work_orders = 0 THEN 'unplanned' WHEN finished_on > due_date THEN 'late'

@@ -105,7 +105,11 @@ def thread_variants(graph: Graph) -> DataFrame:
     per_type = (
         graph.members(IN_THREAD)
         .groupBy("thread_id", "event_type")
-        .agg(F.expr(f"min({EVENT_IN_ORDER}) AS debut"), F.count("*").alias("events"), F.max("occurred_at").alias("until"))
+        .agg(
+            F.expr(f"min({EVENT_IN_ORDER}) AS debut"),
+            F.count("*").alias("events"),
+            F.max("occurred_at").alias("until"),
+        )
     )
     threads = per_type.groupBy("thread_id").agg(
         F.expr("array_join(sort_array(collect_list(debut)).event_type, '>') AS variant"),

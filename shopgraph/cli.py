@@ -174,7 +174,10 @@ def _extract(options: argparse.Namespace) -> None:
         print(*declared.read_job_file(options.jobs), sep="\n")
         return
     tables = _source(options, options.table)
-    _show(run_job_file(tables, options.jobs, options.output_folder, options.only, options.include_deps, options.fail_on_empty))
+    report = run_job_file(
+        tables, options.jobs, options.output_folder, options.only, options.include_deps, options.fail_on_empty
+    )
+    _show(report)
 
 
 def _work_orders(options: argparse.Namespace) -> None:

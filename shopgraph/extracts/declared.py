@@ -24,6 +24,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from shopgraph.operators.frames import drop_existing, quoted, select_existing
+from shopgraph.operators.skew import splittable
 from shopgraph.session import concurrently
 from shopgraph.sources.csv_files import id_set, read_csv, write_csv
 from shopgraph.sources.inputs import Inputs
@@ -156,8 +157,9 @@ def job_rows(job: Job, tables: Inputs, output_folder: str) -> DataFrame:
     words = set(re.findall(r"\w+", text.lower()))
     views = {name: tables[name] for name in tables.names if name.lower() in words}
     if job.id_sources:
-        columns = [(read_csv(tables.spark, resolve_path(ids.path, output_folder)), ids.column) for ids in job.id_sources]
-        views[job.id_sources[0].view] = id_set(columns, job.id_sources[0].view_column)
+        naming = job.id_sources[0]
+        files = [(read_csv(tables.spark, resolve_path(ids.path, output_folder)), ids.column) for ids in job.id_sources]
+        views[naming.view] = splittable(id_set(files, naming.view_column), naming.view_column)
     rows = run_sql(tables.spark, text, views, job.params)
     if job.drop_duplicate_rows:
         rows = rows.distinct()

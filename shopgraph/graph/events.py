@@ -141,7 +141,7 @@ def named_keys(accepted: DataFrame, relations: Sequence[EventRelation] = STUB_RE
 
 
 def with_targets(events: DataFrame, targets: Sequence[DataFrame]) -> DataFrame:
-    """Each event with every combination of one member from each ``(event_id, target)`` frame, or null if it has none."""
+    """Each event with every combination of one target from each frame, or null where a frame has none for it."""
     return reduce(lambda rows, members: balanced_join(rows, members, "event_id", "left"), targets, events)
 
 

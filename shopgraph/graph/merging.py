@@ -83,7 +83,7 @@ def merge_edges(txn: Transaction, inputs: Inputs, node_keys: DataFrame) -> None:
 
     Quarantined rows are tried again by every load, so an edge that came before its node appears once the node does.
     """
-    waiting = txn.read(tables.REJECTED_EDGES).selectExpr(*edges.EDGE_ROW_COLUMNS, "reason <> 'unknown_type' AS is_listed")
+    waiting = txn.read(tables.REJECTED_EDGES).selectExpr("* EXCEPT (reason)", "reason <> 'unknown_type' AS is_listed")
     node_keys = txn.scratch.save(node_keys).rows
     rows = txn.scratch.save(edges.with_reason(edges.edge_rows(inputs).unionByName(waiting), node_keys)).rows
     concurrently(

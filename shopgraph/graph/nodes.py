@@ -75,7 +75,8 @@ def parsed_node_rows(inputs: Inputs, labels: Sequence[Label] = LABELS) -> DataFr
     cells = {"key_cell": _first_cell([label.key_headers for label in labels])}
     for slot in _slot_kinds(labels):
         entries = [_slots(label).get(slot) for label in labels]
-        cells[f"cell_{slot}"] = _first_cell([entry.accepted_headers(with_extracts) if entry else () for entry in entries])
+        headers = [entry.accepted_headers(with_extracts) if entry else () for entry in entries]
+        cells[f"cell_{slot}"] = _first_cell(headers)
     rows = rows.selectExpr("*", f"int(array_position(array({names}), node_label)) - 1 AS label_index")
     rows = rows.selectExpr("*", *[f"{cell} AS {name}" for name, cell in cells.items()])
 
@@ -166,7 +167,8 @@ def as_property_rows(typed: DataFrame, label: Label) -> DataFrame:
     listed = [("key", label.id_column, TEXT), *[(entry.name, entry.name, entry.kind) for entry in label.properties]]
     values = []
     for name, source, kind in listed:
-        values += [f"'{name}'", *[f"CAST({source if kind in held else 'NULL'} AS {held[0]})" for held in columns.values()]]
+        values.append(f"'{name}'")
+        values.extend(f"CAST({source if kind in held else 'NULL'} AS {held[0]})" for held in columns.values())
     rows = typed.selectExpr(
         f"'{label.name}' AS node_label",
         f"{label.id_column} AS node_key",

@@ -1,4 +1,5 @@
-SELECT node_key AS bom_id, given['version'] AS version, given['siteId'] AS site_id, given['note'] AS note, part AS for_part_id,
+SELECT node_key AS bom_id, given['version'] AS version, given['siteId'] AS site_id, given['note'] AS note,
+       part AS for_part_id,
        headers IS NOT NULL AS in_extract, coalesce(lines, 0) AS amendments
 FROM (SELECT @strip(bom_id) AS node_key, min(nullif(for_part_id, '')) AS part, count(*) AS headers
       FROM {extract_boms} WHERE node_key IS NOT NULL GROUP BY 1)

@@ -39,7 +39,7 @@ def forecast_late_orders(instructions: DataFrame, salesorder: DataFrame, cutoff:
         terms = [F.col("features")[place] * float(weight) for place, weight in enumerate(model.coefficients)]
         scored = held_out.withColumn("late_score", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
 
-    scored = save(scored.select("work_order_id", "item_id", "is_late", "late_score", "label"), late_share=F.avg("label"))
+    scored = save(scored.drop("started", "features", "is_training"), late_share=F.avg("label"))
     has_both_outcomes = scored.measures["late_share"] not in (None, 0, 1)
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="late_score")
     area = evaluator.evaluate(scored.rows) if has_both_outcomes else None
@@ -57,7 +57,11 @@ def _examples(instructions: DataFrame, salesorder: DataFrame) -> DataFrame:
     spans = (
         finished.dropna(subset=["work_order_id", "item_id", "started", "ended"])
         .groupBy("work_order_id", "item_id")
-        .agg(F.min("started").alias("started"), F.max("ended").alias("ended"), F.max("request_quantity").alias("quantity"))
+        .agg(
+            F.min("started").alias("started"),
+            F.max("ended").alias("ended"),
+            F.max("request_quantity").alias("quantity"),
+        )
     )
     lines = order_lines(salesorder).where("order_due_date IS NOT NULL")
     days_left = seconds_between_times("started", "CAST(order_due_date + 1 AS timestamp_ntz)") / SECONDS_PER_DAY

@@ -72,13 +72,12 @@ def _situation(features: Sequence[str]) -> Column:
 def _most_frequent_successors(training: DataFrame) -> DataFrame:
     """``(situation, to_type)`` for every trusted situation of any level. Ties go to the lowest name."""
     levels = [
-        F.struct(_situation(features).alias("situation"), F.lit(MIN_EXAMPLES if len(features) > 1 else 1).alias("needed"))
-        for features in SITUATIONS
+        F.struct(_situation(features), F.lit(MIN_EXAMPLES if len(features) > 1 else 1)) for features in SITUATIONS
     ]
     return (
         training.groupBy(*SITUATIONS[0], "to_type")
         .count()
-        .select(F.inline(F.array(*levels)), "to_type", "count")
+        .select(F.inline(F.array(*levels)).alias("situation", "needed"), "to_type", "count")
         .groupBy("situation", "needed", "to_type")
         .agg(F.sum("count").alias("count"))
         .groupBy("situation", "needed")

@@ -50,7 +50,8 @@ def predict_late_work_orders(
 ) -> DataFrame:
     """Score at its start how likely a work order is to finish late. Reports the area under the ROC curve."""
     tables = Inputs.from_folder(spark, data_dir)
-    return _reported(forecast_late_orders(tables["kanban_produceinstruction"], tables["salesorder"], cutoff), report_path)
+    forecast = forecast_late_orders(tables["kanban_produceinstruction"], tables["salesorder"], cutoff)
+    return _reported(forecast, report_path)
 
 
 def detect_unusual_threads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,8 @@ def forecast_run_durations(graph: Graph, cutoff: datetime) -> Forecast:
     """Learn from the runs that were checked out before the cutoff, and predict the durations of the others."""
     check_in_rows = graph.event_rows().where(F.col("event_type") == CHECK_IN)
     check_ins = upsert.fold(check_in_rows, ["event_id"], dict.fromkeys(EFFECTS, upsert.FIRST_NON_NULL))
-    examples = balanced_join(runs(graph), check_ins.withColumnRenamed("event_id", "src_event_id"), "src_event_id", "left")
+    check_ins = check_ins.withColumnRenamed("event_id", "src_event_id")
+    examples = balanced_join(runs(graph), check_ins, "src_event_id", "left")
     examples = save(
         examples.select(
             F.col("src_event_id").alias("check_in_id"),

@@ -43,7 +43,8 @@ def unusual_threads(graph: Graph) -> DataFrame:
     """Every thread with its three surprises, their sum, the aspect that contributes most, and its rank from 1."""
     chain = links.successors(graph.members(IN_THREAD), graph.rough_event_count)
     steps = save(chain.drop("dst_event_id").fillna({"to_type": THREAD_END}), newest=F.max(F.unix_micros("from_at")))
-    may_go_on = (F.col("to_type") == THREAD_END) & (F.unix_micros(shifted("from_at", ENDED_AFTER)) > steps.measures["newest"])
+    is_recent = F.unix_micros(shifted("from_at", ENDED_AFTER)) > steps.measures["newest"]
+    may_go_on = (F.col("to_type") == THREAD_END) & is_recent
 
     waits = steps.rows.withColumn("value", F.log1p(seconds_between("from_at", "to_at")))
     surprises = union_all(
@@ -58,10 +59,7 @@ def unusual_threads(graph: Graph) -> DataFrame:
         F.count("is_event").alias("event_count"),
         *[F.expr(f"greatest(max(`{name}`) - ln(count(`{name}`)), 0) AS {name}_surprise") for name in ASPECTS],
     )
-    scored = threads.selectExpr(
-        "*",
-        f"{' + '.join(f'{name}_surprise' for name in ASPECTS)} AS unusual_score",
-    )
+    scored = threads.withColumn("unusual_score", sum(F.col(f"{name}_surprise") for name in ASPECTS))
     contributions = [F.expr(f"struct({name}_surprise AS surprise, '{name}' AS aspect)") for name in ASPECTS]
     scored = scored.withColumn("main_aspect", F.when(F.col("unusual_score") > 0, F.greatest(*contributions)["aspect"]))
     return with_rank(scored, "review_rank", F.col("unusual_score"), tie_breaker="thread_id")
@@ -89,7 +87,7 @@ def _quantities(graph: Graph, steps: DataFrame) -> DataFrame:
 def _value_surprises(rows: DataFrame, peers: Sequence[str], name: str) -> DataFrame:
     """How far each ``value`` lies from the median of its peers, by quartiles, which the outliers cannot move."""
     rows = rows.where("value IS NOT NULL")
-    norms = save(rows.groupBy(*peers).agg(F.percentile_approx("value", [0.25, 0.5, 0.75], 1000).alias("quartiles"))).rows
+    norms = rows.groupBy(*peers).agg(F.percentile_approx("value", [0.25, 0.5, 0.75], 1000).alias("quartiles"))
     spread = f"greatest((quartiles[2] - quartiles[0]) / {NORMAL_QUARTILE_RANGE}, {MIN_SPREAD})"
     surprise = f"{(TAIL_DEGREES + 1) / 2} * log1p(pow((value - quartiles[1]) / {spread}, 2) / {TAIL_DEGREES})"
-    return balanced_join(rows, norms, peers).select("thread_id", F.expr(surprise).alias(name))
+    return balanced_join(rows, save(norms).rows, peers).select("thread_id", F.expr(surprise).alias(name))

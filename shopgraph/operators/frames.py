@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +46,12 @@ def matching(frame: DataFrame, **values: str | None) -> DataFrame:
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+    frames = list(frames)
+    if len(frames) <= 1:
+        return frames[0]
+    # Each union analyses all that is below it, so halving is far quicker than a chain when there are dozens of frames.
+    half = len(frames) // 2
+    return union_all(frames[:half]).unionByName(union_all(frames[half:]), allowMissingColumns=True)
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
@@ -69,7 +73,7 @@ def names_frame(spark: SparkSession, column: str, names: Sequence[str]) -> DataF
 
 
 def without_idle_tasks(rows: DataFrame, row_count: int) -> DataFrame:
-    """A counted frame that is too small to keep all cores busy, in fewer partitions. Others are returned as they are."""
+    """A counted frame in fewer partitions if it is too small to keep all cores busy, and otherwise as it is."""
     tasks = row_count // MIN_ROWS_PER_TASK + 1
     return rows.coalesce(tasks) if tasks < rows.sparkSession.sparkContext.defaultParallelism else rows
 

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopgraph.operators.frames import quoted
+
 # How many rows are sampled for each shuffle partition, and how often a key must occur among them to be hot.
 # Together they make a key hot from about a quarter of one partition's fair share.
 SAMPLES_PER_PARTITION = 32
@@ -44,16 +46,20 @@ def hot_keys(keys: DataFrame, row_count: int) -> list:
     return sorted(key for key, count in counts.items() if count >= HOT_SAMPLE_COUNT)
 
 
-def balanced_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join whose hot partitions adaptive execution is able to split. The first key must be text.
+def splittable(side: DataFrame, key: str) -> DataFrame:
+    """The same rows, in a form that lets adaptive execution split the hot partitions of a join on a text key.
 
     Spark only splits a skewed join if both sides come straight from a shuffle. A side that was just grouped by the
     join key needs none, and the whole hot key then lands in one task. Passing the key through ``concat`` leaves its
-    value alone but hides that partitioning. Sides that turn out small are still broadcast.
+    value alone but hides that partitioning.
     """
+    return side.withColumn(key, F.expr(f"concat({quoted(key)})"))
+
+
+def balanced_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join in which no key ties up one task. Spark broadcasts a side that it measures to be small."""
     keys = [on] if isinstance(on, str) else list(on)
-    left, right = (side.withColumn(keys[0], F.concat(keys[0])) for side in (left, right))
-    return left.join(right, keys, how)
+    return splittable(left, keys[0]).join(splittable(right, keys[0]), keys, how)
 
 
 def with_match_flag(rows: DataFrame, others: DataFrame, key: str, flag: str) -> DataFrame:

@@ -95,7 +95,8 @@ def _tally_writes(txn: Transaction) -> DataFrame:
     written = tables.keys_by_table(txn.changes, CHANGE).selectExpr(
         "table_name", f"int({CHANGE} = '{INSERT}') AS added", f"int({CHANGE} = '{DELETE}') AS removed"
     )
-    return union_all([previous.select("table_name", "row_count"), written.selectExpr("*", "added - removed AS row_count")])
+    written = written.withColumn("row_count", F.expr("added - removed"))
+    return union_all([previous.select("table_name", "row_count"), written])
 
 
 def _tally_versions(txn: Transaction) -> DataFrame:

@@ -18,7 +18,13 @@ from shopgraph.sources.store import Store, Table
 
 EVENTS_BY_DAY = Table(
     "events_by_day",
-    {"event_id": "string", "event_type": "string", "occurred_at": "timestamp", "event_day": "date", "thread_id": "string"},
+    {
+        "event_id": "string",
+        "event_type": "string",
+        "occurred_at": "timestamp",
+        "event_day": "date",
+        "thread_id": "string",
+    },
     key=["event_id"],
     split_by="event_day",
     sorted_by=["event_type", "occurred_at"],

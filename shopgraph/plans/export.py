@@ -14,11 +14,11 @@ from shopgraph.session import concurrently
 
 
 def export_tables(graph: StoredGraph, output_folder: str) -> DataFrame:
-    """Overwrite one folder per table, all from the same version, and report each table's columns and row count."""
+    """Write one new folder per table, all from the same version, and report each table's columns and row count."""
 
     def export(name: str) -> tuple[str, str, int]:
         rows, observation = graph.table(name), Observation()
-        rows.observe(observation, F.count("*").alias("rows")).write.parquet(f"{output_folder}/{name}", mode="overwrite")
+        rows.observe(observation, F.count("*").alias("rows")).write.parquet(f"{output_folder}/{name}")
         return name, ", ".join(f"{column} {kind}" for column, kind in rows.dtypes), observation.get["rows"]
 
     exported = concurrently(graph.spark, *[partial(export, name) for name in TABLE_NAMES])

@@ -74,7 +74,12 @@ def write_extracts(
     edge_files = extracted_edges(planning)
     outputs = {f"nodes/n_{label.name}": rows.toDF(*map(camel_case, rows.columns)) for label, rows in node_files.items()}
     outputs |= {f"edges/{name}": pairs.toDF(*RELATIONS[name].file_headers) for name, pairs in edge_files.items()}
-    concurrently(planning.spark, *[partial(write_csv, rows, f"{folder}/{name}.csv") for name, rows in outputs.items()])
+    # A key's last line wins on loading, so the order of lines must not depend on how a shuffle happened to go.
+    writes = [
+        partial(write_csv, rows.sortWithinPartitions(*rows.columns), f"{folder}/{name}.csv")
+        for name, rows in outputs.items()
+    ]
+    concurrently(planning.spark, *writes)
     return [label.name for label in node_files] + list(edge_files)
 
 
@@ -160,8 +165,8 @@ def account_for_rows(inputs: Inputs, graph: Snapshot, names: Sequence[str]) -> D
     ):
         dropped = lines.join(graph.read(quarantine), ["row_no", column], "left_semi")
         for rows, flag in ((lines, "is_read"), (dropped, "is_dropped"), (stored, "is_stored")):
-            tallies.append(rows.where(F.col(column).isin(*names)).selectExpr(f"{column} AS file_name", f"true AS {flag}"))
-    return union_all(tallies).groupBy("file_name").agg(
+            tallies.append(rows.selectExpr(f"{column} AS file_name", f"true AS {flag}"))
+    return union_all(tallies).where(F.col("file_name").isin(*names)).groupBy("file_name").agg(
         F.count_if("is_read").alias("rows_read"),
         F.count_if("is_dropped").alias("rows_dropped"),
         F.count_if("is_stored").alias("rows_stored"),

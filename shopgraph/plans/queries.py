@@ -75,7 +75,10 @@ def event_store_lookup(
     written = open_store(spark, store_dir)
     event_store.store_events(open_graph(spark, data_dir), written)
     store = Store(spark, written.root)
-    found = event_store.find_by_id(store, event_id) if event_id else event_store.find_by_type(store, event_type, start, end)
+    if event_id is None:
+        found = event_store.find_by_type(store, event_type, start, end)
+    else:
+        found = event_store.find_by_id(store, event_id)
     return found.select("event_id", "occurred_at", "event_day", "thread_id")
 
 

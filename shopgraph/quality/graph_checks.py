@@ -47,7 +47,8 @@ def _unlinked(graph: Graph, label: Label, **required: Relation) -> DataFrame:
     rows = graph.keys(label)
     for flag, relation in required.items():
         rows = with_match_flag(rows, graph.edges(relation, known=[label]), label.id_column, flag)
-    return rows.selectExpr(label.id_column, *[f"NOT {flag} AS {flag}" for flag in required]).where(" OR ".join(required))
+    lacking = rows.selectExpr(label.id_column, *[f"NOT {flag} AS {flag}" for flag in required])
+    return lacking.where(" OR ".join(required))
 
 
 def unlinked_components(graph: Graph) -> DataFrame:
@@ -95,7 +96,10 @@ def conflicting_events(graph: Graph) -> DataFrame:
     return (
         balanced_join(versions, differing, "event_id", "left_semi")
         .groupBy("event_id")
-        .agg(F.sum("count").alias("accepted_rows"), *[F.count_distinct(field).alias(name) for name, field in fields.items()])
+        .agg(
+            F.sum("count").alias("accepted_rows"),
+            *[F.count_distinct(field).alias(name) for name, field in fields.items()],
+        )
     )
 
 
@@ -142,13 +146,14 @@ def broken_guards(graph: Graph) -> DataFrame:
     """The designed steps that were taken although their rule's guard did not hold for the first event."""
     rules, attributes = _guarded_rules(graph)
     guarded = graph.links().join(rules.where("guard IS NOT NULL"), ["from_type", "to_type"])
+    guarded = guarded.withColumnRenamed("src_event_id", "event_id")
     finding = """CASE
         WHEN guard_key IS NULL THEN 'unsupported'
         WHEN actual_value IS NULL THEN 'missing_key'
         WHEN actual_value <> guard_value THEN 'wrong_value'
     END"""
     return (
-        balanced_join(guarded.withColumnRenamed("src_event_id", "event_id"), attributes, ["event_id", "guard_key"], "left")
+        balanced_join(guarded, attributes, ["event_id", "guard_key"], "left")
         .selectExpr("event_id AS src_event_id", "dst_event_id", "guard", f"{finding} AS finding", "actual_value")
         .where("finding IS NOT NULL")
     )

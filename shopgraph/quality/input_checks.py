@@ -64,7 +64,7 @@ def repeated_keys(inputs: Inputs) -> DataFrame:
         "shop_events": (events.accepted_rows(inputs["shop_events"]), "Event", "event_id"),
     }
     offers = [
-        rows.select(F.lit(table).alias("input_table"), F.lit(label).alias("node_label"), stripped(key).alias("node_key"))
+        rows.select(F.lit(table), F.lit(label), stripped(key)).toDF("input_table", "node_label", "node_key")
         for table, (rows, label, key) in key_columns.items()
     ]
     lines = nodes.parsed_node_rows(inputs, UNIQUE_LABELS).where("reason IS NULL")

@@ -1,6 +1,7 @@
 WITH fields AS (
     FROM timed_rows UNPIVOT INCLUDE NULLS (
-        text FOR field IN (event_id, event_type, occurred_at, thread_id, work_order_id, product_segment_id, agent_id, doc_id))
+        text FOR field IN (event_id, event_type, occurred_at, thread_id, work_order_id, product_segment_id,
+                           agent_id, doc_id))
 )
 SELECT row_no, field,
        CASE WHEN @strip(text) IS NULL

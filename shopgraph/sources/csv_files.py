@@ -60,7 +60,7 @@ def write_csv(frame: DataFrame, path: str) -> int:
 
 
 def export_csv(frame: DataFrame, path: str, headers: Sequence[str] | None = None) -> DataFrame:
-    """Overwrite an output, by default under camelCase headers, and return its content typed and named like ``frame``."""
+    """Overwrite an output, by default under camelCase headers, and read it back with the frame's names and types."""
     headers = headers or [camel_case(name) for name in frame.columns]
     write_csv(frame.toDF(*headers), path)
     text = _reader(frame.sparkSession).schema(", ".join(f"{quoted(header)} string" for header in headers)).csv(path)

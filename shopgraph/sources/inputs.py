@@ -74,7 +74,7 @@ class Inputs:
     @classmethod
     def of(cls, spark: SparkSession, files_hold_extracts: bool = False, **frames: DataFrame) -> Inputs:
         """Inputs from frames that are already open."""
-        return cls(spark, {name: partial(frame.alias, name) for name, frame in frames.items()}, files_hold_extracts)
+        return cls(spark, {name: partial(frames.get, name) for name in frames}, files_hold_extracts)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Inputs:

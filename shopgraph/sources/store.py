@@ -154,7 +154,11 @@ class Transaction(Snapshot):
             return upsert.compare(None, rows, table.key, policies, delete_when)
         stored = self.read(table, within)
         if self.written_rows(table) >= MIN_ROWS_TO_NARROW:
-            batch = self.scratch.save(rows)
+            lead = F.col(table.key[0])
+            batch = self.scratch.save(rows, low=F.min(lead), high=F.max(lead))
+            if table.columns[table.key[0]] in ("string", "bigint"):
+                # Row numbers and most ids rise over time, so their range lets Parquet's statistics skip older files.
+                stored = stored.where(lead.isNull() | lead.between(batch.measures["low"], batch.measures["high"]))
             rows, stored = batch.rows, narrowed_to(stored, batch.rows, table.key, batch.row_count)
         return upsert.compare(stored, rows, table.key, policies, delete_when)
 

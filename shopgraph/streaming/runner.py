@@ -66,7 +66,8 @@ def replay(job: StreamJob, inputs: Inputs, store: Store, batches: int = REPLAY_B
     spark, rows = store.spark, inputs[job.source]
     with Scratch(spark) as scratch:
         staged = {scratch.path(f"part-{number}"): part for number, part in enumerate(_by_arrival(rows, batches))}
-        concurrently(spark, *[partial(part.write.options(**NO_SUCCESS_FILE).parquet, path) for path, part in staged.items()])
+        writes = [partial(part.write.options(**NO_SUCCESS_FILE).parquet, path) for path, part in staged.items()]
+        concurrently(spark, *writes)
         inbox = scratch.path("inbox")
         files.make_folder(spark, inbox)
         query = start(job, read_inbox(spark, job.source, inbox), store, scratch.path("checkpoint"))

@@ -67,12 +67,15 @@ _OF_LATER_EVENT = Policy(
 def follow_threads(*updates: Callable[[Transaction], None]) -> StreamJob:
     """A job that records which events each batch adds to which threads, and then runs the given updates."""
 
+    def prepare(raw: DataFrame) -> DataFrame:
+        return events.accepted_rows(raw).select("row_no", *events.REQUIRED_FIELDS)
+
     def apply(txn: Transaction, accepted: DataFrame) -> None:
         variants = merging.batch_variants(txn.scratch.save(accepted), [IN_THREAD])
         merging.merge_events_and_edges(txn, variants, [IN_THREAD])
         concurrently(txn.spark, *[partial(update, txn) for update in updates])
 
-    return StreamJob("shop_events", apply, lambda raw: events.accepted_rows(raw).select("row_no", *events.REQUIRED_FIELDS))
+    return StreamJob("shop_events", apply, prepare)
 
 
 def follow_everything(rules: DataFrame) -> StreamJob:
@@ -112,7 +115,10 @@ def update_alerts(txn: Transaction, within: timedelta = CHECK_OUT_WITHIN) -> Non
     txn.marks[EVENT_CLOCK] = max(newest, txn.marks.get(EVENT_CLOCK, newest))
 
     new_check_ins = arrivals.where(F.col("event_type") == CHECK_IN).select(
-        "thread_id", "event_id", F.col("occurred_at").alias("checked_in_at"), shifted("occurred_at", within).alias("deadline")
+        "thread_id",
+        "event_id",
+        F.col("occurred_at").alias("checked_in_at"),
+        shifted("occurred_at", within).alias("deadline"),
     )
     check_ins = txn.read(OPEN_CHECK_INS).unionByName(new_check_ins, allowMissingColumns=True)
     check_outs = merging.earlier_members(txn).unionByName(arrivals).where(F.col("event_type") == CHECK_OUT)
@@ -149,4 +155,5 @@ def _with_answered(check_ins: DataFrame, check_outs: DataFrame, within: timedelt
     )
     check_ins = check_ins.withColumn("period", period_no("checked_in_at", within))
     is_answered = "own > struct(checked_in_at AS occurred_at, event_id) OR following <= deadline"
-    return balanced_join(check_ins, offers, ["thread_id", "period"], "left").withColumn("is_answered", F.expr(is_answered))
+    offered = balanced_join(check_ins, offers, ["thread_id", "period"], "left")
+    return offered.withColumn("is_answered", F.expr(is_answered))

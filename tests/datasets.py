@@ -13,12 +13,12 @@ _AWKWARD_VALUES = {
     "salesorder": {
         "order_no": "CASE WHEN one_in(n, 3, 1) THEN 'SO-HOT' WHEN one_in(n, 20, 2) THEN NULL ELSE order_no END",
         "oid": "CASE WHEN one_in(n, 10, 3) THEN ' 000000000007' WHEN one_in(n, 25, 4) THEN NULL ELSE oid END",
-        "customer_code": "CASE WHEN one_in(n, 9, 5) THEN '' WHEN one_in(n, 9, 6) THEN e'a,\"b\"\\r\\n' ELSE customer_code END",
+        "customer_code": "IF(one_in(n, 9, 5), '', IF(one_in(n, 9, 6), e'a,\"b\"\\r\\n', customer_code))",
         "order_due_date": "IF(one_in(n, 15, 7), NULL, order_due_date)",
         "create_datetime": "IF(one_in(n, 5, 8), create_datetime + INTERVAL 250 MILLISECOND, create_datetime)",
     },
     "kanban_produceinstruction": {
-        "work_order_no": "CASE WHEN one_in(n, 3, 1) THEN 'MO-STANDING' WHEN one_in(n, 20, 2) THEN NULL ELSE work_order_no END",
+        "work_order_no": "IF(one_in(n, 3, 1), 'MO-STANDING', IF(one_in(n, 20, 2), NULL, work_order_no))",
         "order_oid": "IF(one_in(n, 10, 3), '000000000007', order_oid)",
         "request_quantity": "IF(one_in(n, 10, 4), NULL, request_quantity)",
     },

@@ -33,7 +33,7 @@ def inputs(spark: SparkSession, first_row_no: int = 1, **tables: Iterable[Mappin
 def event(event_id: str, clock: str, thread_id: str = "T", event_type: str = "Step", **fields: object) -> dict:
     """An event row on 7 October 2025."""
     occurred_at = f"2025-10-07T{clock}"
-    return {"event_id": event_id, "event_type": event_type, "occurred_at": occurred_at, "thread_id": thread_id, **fields}
+    return dict(event_id=event_id, event_type=event_type, occurred_at=occurred_at, thread_id=thread_id, **fields)
 
 
 def node(label: str, **cells: str | None) -> dict:

@@ -55,5 +55,6 @@ def test_findings_fail_the_check_of_a_loaded_graph(spark, shell, tmp_path, capsy
 
 def test_a_stream_catches_up_and_stops(spark, shell, tmp_path):
     table(spark, "shop_events", [event("a", "01:00Z")]).write.parquet(f"{tmp_path}/in")
-    assert shell(f"stream hourly-output --inbox {tmp_path}/in --store {tmp_path}/out --checkpoint {tmp_path}/progress") == 0
+    folders = f"--inbox {tmp_path}/in --store {tmp_path}/out --checkpoint {tmp_path}/progress"
+    assert shell(f"stream hourly-output {folders}") == 0
     assert Store(spark, f"{tmp_path}/out").read(HOURLY_OUTPUT).count() == 1

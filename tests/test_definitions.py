@@ -36,13 +36,11 @@ def comparisons(request, spark, small_dir) -> Iterator[dict[tuple[str, str], Fut
         assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
-    folders = {case["folder"]: request.getfixturevalue(case["folder"]) for case in selected}
+    cases = [(case["name"], case["folder"]) for case in selected]
+    folders = {folder: request.getfixturevalue(folder) for _, folder in cases}
     tables = folders | {"graph_dir": small_dir}
     pool = ThreadPoolExecutor(6)
-    yield {
-        (case["name"], case["folder"]): pool.submit(compare, case["name"], folders[case["folder"]], tables[case["folder"]])
-        for case in selected
-    }
+    yield {(name, folder): pool.submit(compare, name, folders[folder], tables[folder]) for name, folder in cases}
     pool.shutdown(cancel_futures=True)
 
 

@@ -34,7 +34,8 @@ def test_distinct_counts_are_within_three_percent(spark, data_dir):
 
 
 def test_quantiles_are_within_one_percent_of_the_ranks(spark, data_dir):
-    expected = exact("SELECT from_type, to_type, count(*), list(seconds ORDER BY seconds) FROM links GROUP BY 1, 2", data_dir)
+    query = "SELECT from_type, to_type, count(*), list(seconds ORDER BY seconds) FROM links GROUP BY 1, 2"
+    expected = exact(query, data_dir)
     estimated = rows_of(queries.approx_transition_quantiles(spark, data_dir))
     assert [row[:3] for row in estimated] == [row[:3] for row in expected]
     for row, (*_, count, waits) in zip(estimated, expected):

@@ -122,7 +122,8 @@ def test_unique_work_orders_are_written_in_order_with_nulls_last(tmp_path, instr
 
 
 @pytest.mark.parametrize(
-    ("content", "error"), [(None, FileNotFoundError), ("oid\n01\n", ValueError), ('salesOrderItemId\n" "\n', ValueError)]
+    ("content", "error"),
+    [(None, FileNotFoundError), ("oid\n01\n", ValueError), ('salesOrderItemId\n" "\n', ValueError)],
 )
 def test_unique_work_orders_need_ids(tmp_path, instructions, content, error):
     if content:

@@ -28,7 +28,8 @@ def apply(spark, function, values) -> list:
 def test_stripping_removes_exactly_unicode_white_space(spark):
     edges = [*WHITE_SPACE, "", "\x00", "\x1c", "\u200b", "\ufeff", "~", "à", "備", "🔧"]
     values = [left + middle + right for left in edges for right in edges for middle in ("", "a b")]
-    assert apply(spark, text.stripped, [None, *values]) == [None, *[value.strip(WHITE_SPACE) or None for value in values]]
+    expected = [value.strip(WHITE_SPACE) or None for value in values]
+    assert apply(spark, text.stripped, [None, *values]) == [None, *expected]
 
 
 @pytest.mark.parametrize(
@@ -72,7 +73,13 @@ def test_stripping_removes_exactly_unicode_white_space(spark):
                 "\u30002025-10-07T01:02:03.9999999999Z": datetime(2025, 10, 7, 1, 2, 3, 999999),
                 "2025-10-07T00:00:00.5-18:00": datetime(2025, 10, 7, 18, 0, 0, 500000),
             },
-            ["2025-10-07 01:00:00Z", "2025-09-31T08:15:00Z", "2025-10-07T00:00:60Z", "2025-10-07T00:00+18:01", "2025-10-07"],
+            [
+                "2025-10-07 01:00:00Z",
+                "2025-09-31T08:15:00Z",
+                "2025-10-07T00:00:60Z",
+                "2025-10-07T00:00+18:01",
+                "2025-10-07",
+            ],
         ),
         (
             lambda code: text.decoded(code, {"M": "Make", "S": "OutSource"}),

@@ -49,7 +49,8 @@ def test_run_durations_beat_the_median(spark, medium_dir, tmp_path):
     held_out = links_where(f"{is_run} AND to_at >= '2025-12-01'", "src_event_id, dst_event_id, seconds", medium_dir)
     assert [row[:3] for row in rows] == held_out
 
-    median = statistics.median(row[0] for row in links_where(f"{is_run} AND to_at < '2025-12-01'", "seconds", medium_dir))
+    training = links_where(f"{is_run} AND to_at < '2025-12-01'", "seconds", medium_dir)
+    median = statistics.median(seconds for (seconds,) in training)
     error = statistics.mean(abs(math.log1p(predicted) - math.log1p(actual)) for *_, actual, predicted in rows)
     baseline = statistics.mean(abs(math.log1p(median) - math.log1p(actual)) for *_, actual, _ in rows)
     assert error < 0.8 * baseline
@@ -68,7 +69,8 @@ def test_late_work_orders_score_higher(spark, medium_dir, tmp_path):
 
 def test_models_answer_without_any_history(spark):
     cutoff = datetime(2025, 1, 1)
-    graph = DerivedGraph(inputs(spark, shop_events=[event("a", "01:00Z", "T", CHECK_IN), event("b", "01:01Z", "T", CHECK_OUT)]))
+    run = [event("a", "01:00Z", "T", CHECK_IN), event("b", "01:01Z", "T", CHECK_OUT)]
+    graph = DerivedGraph(inputs(spark, shop_events=run))
     assert rows_of(forecast_next_types(graph, cutoff).predictions) == [("a", "b", CHECK_IN, CHECK_OUT, None)]
     assert rows_of(forecast_run_durations(graph, cutoff).predictions) == [("a", "b", 60.0, 0.0)]
 

@@ -12,7 +12,7 @@ from shopgraph.plans import event_store
 from shopgraph.plans.deliveries import load_deliveries
 from shopgraph.plans.import_folder import read_import_folder
 from shopgraph.plans.load import load
-from shopgraph.plans.queries import export_graph_tables, run_graph_checks
+from shopgraph.plans.queries import export_graph_tables, load_extract_folder, run_graph_checks
 from shopgraph.sources.inputs import Inputs
 from shopgraph.sources.store import Store
 from tests.comparison import assert_same_rows, final_plan, rows_of
@@ -37,7 +37,8 @@ def test_later_lines_keep_replace_or_erase_stored_properties(spark, store):
         node("WorkOrder", workOrderId="W2", status="never seen", dueDate="2025-02-30"),
         node("WorkOrder", workOrderId=" ", id="W3"),
     ]
-    for batch in (inputs(spark, node_rows=first, kanban_produceinstruction=[live]), inputs(spark, 10, node_rows=second)):
+    batches = inputs(spark, node_rows=first, kanban_produceinstruction=[live]), inputs(spark, 10, node_rows=second)
+    for batch in batches:
         with store.transaction() as txn:
             merging.merge_nodes(txn, batch, [catalog.WORK_ORDER])
     assert rows_of(StoredGraph(txn).nodes(catalog.WORK_ORDER).drop("startDate", "workOrderNo")) == [
@@ -175,6 +176,16 @@ def test_a_hand_kept_import_folder_loads(spark, store, tmp_path):
     assert links_in(store) == [("E1", "E2", "triggers")]
 
 
+def test_extracting_and_loading_again_changes_nothing(spark, awkward_dir, store, tmp_path):
+    def run() -> tuple[list[tuple], dict]:
+        account = rows_of(load_extract_folder(spark, awkward_dir, f"{tmp_path}/import", store.root))
+        # The quarantine of edges is written anew by every load, so its rows are compared instead of its folders.
+        waiting = {tables.REJECTED_EDGES.name: rows_of(store.read(tables.REJECTED_EDGES))}
+        return account, store.snapshot().folders | waiting
+
+    assert run() == run()
+
+
 def test_relinking_under_changed_rules_leaves_no_older_link(spark, store, tmp_path):
     def relink(**contents) -> list[tuple]:
         for name, rows in contents.items():

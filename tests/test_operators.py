@@ -73,7 +73,8 @@ def test_a_balanced_join_to_an_aggregate_splits_the_hot_partition(spark, set_con
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
         }
     )
-    rows = spark.range(200_000, numPartitions=8).selectExpr("IF(id % 2 = 0, 'hot', string(id)) AS key", "md5(string(id))")
+    numbers = spark.range(200_000, numPartitions=8)
+    rows = numbers.selectExpr("IF(id % 2 = 0, 'hot', string(id)) AS key", "md5(string(id))")
     joined = balanced_join(rows, rows.groupBy("key").count(), "key")
     assert joined.toArrow().num_rows == 200_000
     assert "skew=true" in final_plan(joined)
@@ -194,7 +195,8 @@ def test_similar_sets_misses_no_pair(spark, dice, threshold):
 
 def test_overlap_counts_with_equal_and_touching_intervals(spark, dice):
     night_of_clock_change = datetime(2025, 3, 9)
-    spans = [[night_of_clock_change + timedelta(hours=hour) for hour in sorted(dice.sample(range(9), 2))] for _ in range(300)]
+    hours = [night_of_clock_change + timedelta(hours=hour) for hour in range(9)]
+    spans = [sorted(dice.sample(hours, 2)) for _ in range(300)]
     rows = [(dice.choice("aaab"), f"s{number}", *span) for number, span in enumerate(spans)]
     expected = [
         (group, name, start, end, sum(other[0] == group and other[2] < end and start < other[3] for other in rows) - 1)

@@ -21,7 +21,9 @@ from shopgraph.sources.scratch import Scratch, shared_folder
 from tests.comparison import assert_same_rows, final_plan, rows_of
 from tests.rows import frame, table
 
-AWKWARD_TEXTS = [None, "", " a ", "007", "NULL", '"', 'a,"b"', "a\r\nb", "\n", "\\", '\\"', "#", "\x00", "備註", "x" * 70_000]
+AWKWARD_TEXTS = [
+    None, "", " a ", "007", "NULL", '"', 'a,"b"', "a\r\nb", "\n", "\\", '\\"', "#", "\x00", "備註", "x" * 70_000,
+]
 
 
 def test_any_text_survives_a_csv_file(spark, tmp_path):

@@ -104,7 +104,7 @@ def test_receipts_match_once_whichever_side_comes_first(spark, tmp_path):
     ],
     ids=["hourly output", "sessions"],
 )
-def test_a_stop_within_a_batch_loses_and_doubles_nothing(spark, tmp_path, monkeypatch, job, totals, count, is_published):
+def test_a_stop_loses_and_doubles_nothing(spark, tmp_path, monkeypatch, job, totals, count, is_published):
     publish = files.publish_text
 
     def stop(*arguments) -> None:
@@ -124,7 +124,9 @@ def test_a_stop_within_a_batch_loses_and_doubles_nothing(spark, tmp_path, monkey
 def test_sparse_corrections_merge_across_batches(spark, tmp_path):
     feed = Feed(spark, tmp_path, ingest.node_upsert([STEP]))
     feed.send(node(STEP.name, id="K", isControl="Y", quantityPlanned="5", quantityCompleted="1"), node("Part", id="P"))
-    feed.send(node(STEP.name, id="K", quantityPlanned="n/a"), node(STEP.name, id="K", isControl="N", expectEndDatetime="x"))
+    feed.send(
+        node(STEP.name, id="K", quantityPlanned="n/a"), node(STEP.name, id="K", isControl="N", expectEndDatetime="x")
+    )
     columns = ["step_id", "isControl", "quantityPlanned", "quantityCompleted"]
     assert feed.stored(tables.NODES[STEP], *columns) == [("K", "Y", None, 1.0)]
     assert feed.stored(tables.REJECTED_NODES, "reason") == [("bad_time",)]
