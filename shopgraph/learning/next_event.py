@@ -1,7 +1,7 @@
 """Which event type comes next.
 
 The model is a table of the most frequent successor for each situation, backing off to a coarser situation where
-training saw too few examples. Training is one aggregation, and its size follows the situations, not the events.
+the evidence is too thin. Training is one aggregation, and its size follows the situations, not the events.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopgraph.functions.clock import as_utc
@@ -23,8 +23,8 @@ FLAGS = ("isFinalSegment", "isOutsourced", "verdict")
 QUANTITY = "reportQty"
 # Quantities fall into this many classes per doubling.
 QUANTITY_CLASSES = 6
-# A situation with attributes is only trusted from this many training examples on.
-MIN_EXAMPLES = 8
+# A situation with attributes is only trusted if its commonest successor leads by this many standard errors.
+MIN_LEAD = 2.0
 
 # What describes a situation, from the finest to the coarsest. The last two alone are the baseline.
 SITUATIONS = (("from_type", *FLAGS, "quantity_class"), ("from_type", *FLAGS), ("from_type",), ())
@@ -71,17 +71,18 @@ def _situation(features: Sequence[str]) -> Column:
 
 def _most_frequent_successors(training: DataFrame) -> DataFrame:
     """``(situation, to_type)`` for every trusted situation of any level. Ties go to the lowest name."""
-    levels = [
-        F.struct(_situation(features), F.lit(MIN_EXAMPLES if len(features) > 1 else 1)) for features in SITUATIONS
-    ]
-    return (
+    levels = [F.struct(_situation(features), F.lit(MIN_LEAD if len(features) > 1 else 0.0)) for features in SITUATIONS]
+    counts = (
         training.groupBy(*SITUATIONS[0], "to_type")
         .count()
-        .select(F.inline(F.array(*levels)).alias("situation", "needed"), "to_type", "count")
-        .groupBy("situation", "needed", "to_type")
+        .select(F.inline(F.array(*levels)).alias("situation", "needed_lead"), "to_type", "count")
+        .groupBy("situation", "needed_lead", "to_type")
         .agg(F.sum("count").alias("count"))
-        .groupBy("situation", "needed")
-        .agg(F.expr("min_by(to_type, struct(-count, to_type)) AS to_type"), F.sum("count").alias("seen"))
-        .where("seen >= needed")
-        .select("situation", "to_type")
     )
+    # A situation has one row per event type here.
+    by_frequency = Window.partitionBy("situation").orderBy(F.desc("count"), "to_type")
+    ranked = counts.withColumns(
+        {"place": F.row_number().over(by_frequency), "second": F.lead("count", default=0).over(by_frequency)}
+    )
+    trusted = ranked.where("place = 1 AND count - second >= needed_lead * sqrt(count + second)")
+    return trusted.select("situation", "to_type")

@@ -1,6 +1,6 @@
 """How long an operation will take, as known at its check-in.
 
-The logarithm of the duration is modelled as an overall median plus one effect for the segment and one for the agent.
+The logarithm of the duration is modelled as an overall median plus effects for the thread, the segment and the agent.
 Each effect is the median of what the terms before it leave unexplained, shrunk toward zero when it rests on few runs.
 Unseen segments and agents thus fall back to the overall figure, and fitting is one aggregation per term.
 """
@@ -20,8 +20,8 @@ from shopgraph.operators import upsert
 from shopgraph.operators.skew import balanced_join
 from shopgraph.sources.scratch import save
 
-# Each term's column, and the number of runs at which its effect counts half.
-EFFECTS = {"segment_id": 0.5, "agent_id": 5.0}
+# Each term's column, and the number of runs at which its effect counts half. Only standing threads have enough.
+EFFECTS = {"thread_id": 50.0, "segment_id": 0.5, "agent_id": 5.0}
 MEDIAN_ACCURACY = 1000
 
 
