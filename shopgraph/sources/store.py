@@ -154,12 +154,7 @@ class Transaction(Snapshot):
             return upsert.compare(None, rows, table.key, policies, delete_when)
         stored = self.read(table, within)
         if self.written_rows(table) >= MIN_ROWS_TO_NARROW:
-            lead = F.col(table.key[0])
-            batch = self.scratch.save(rows, low=F.min(lead), high=F.max(lead))
-            if table.columns[table.key[0]] in ("string", "bigint"):
-                # Row numbers and most ids rise over time, so their range lets Parquet's statistics skip older files.
-                stored = stored.where(lead.isNull() | lead.between(batch.measures["low"], batch.measures["high"]))
-            rows, stored = batch.rows, narrowed_to(stored, batch.rows, table.key, batch.row_count)
+            rows, stored = self._narrow(table, rows, stored)
         return upsert.compare(stored, rows, table.key, policies, delete_when)
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -201,6 +196,19 @@ class Transaction(Snapshot):
             rows = self._unsuperseded(table, folders[start:]) if start else upsert.as_change(self.read(table), INSERT)
             self.folders[name] = folders[:start] + self._write_folder(table, rows)
 
+    def _narrow(self, table: Table, rows: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Save a batch, and cut the stored rows down to those that can match it.
+
+        Row numbers, times and most ids rise from batch to batch. The batch's range of the first key column therefore
+        lets Parquet's statistics skip older files altogether.
+        """
+        lead, is_instant = F.col(table.key[0]), table.columns[table.key[0]] == "timestamp"
+        measured = F.unix_micros(lead) if is_instant else lead
+        batch = self.scratch.save(rows, low=F.min(measured), high=F.max(measured))
+        bounds = [F.lit(batch.measures[end]) for end in ("low", "high")]
+        in_range = lead.isNull() | lead.between(*map(F.timestamp_micros, bounds) if is_instant else bounds)
+        return batch.rows, narrowed_to(stored.where(in_range), batch.rows, table.key, batch.row_count)
+
     def _added_folders(self, table: Table) -> list[Folder]:
         earlier = self.base.folders.get(table.name, [])
         return [folder for folder in self.folders.get(table.name, []) if folder not in earlier]

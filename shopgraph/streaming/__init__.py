@@ -2,4 +2,5 @@
 
 Terminals can be offline for weeks, so no row is ever too late and no job has a watermark. A late row can also retract
 a result, which an append-only sink cannot express. Each micro-batch is therefore merged into the store as one version.
+All state lives in those tables, so rows that are delivered again change nothing, even under a new checkpoint.
 """

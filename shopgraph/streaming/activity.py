@@ -21,13 +21,15 @@ _HOUR = {"hour_start": "timestamp", "source_system": "string", "event_type": "st
 COUNTED_EVENTS = Table("counted_events", {"event_id": "string", **_HOUR, "report_qty": "double"}, key=["event_id"])
 HOURLY_OUTPUT = Table("hourly_output", {**_HOUR, "event_count": "bigint", "report_qty": "double"}, key=list(_HOUR))
 
+_ACTIVITY = {"occurred_at": "timestamp", "agent_id": "string", "event_id": "string"}
+ACTIVITIES = Table("agent_activities", _ACTIVITY, key=list(_ACTIVITY))
 SESSIONS = Table(
     "agent_sessions",
     {"agent_id": "string", "session_start": "timestamp", "session_end": "timestamp", "activity_count": "bigint"},
     key=["agent_id", "session_start"],
 )
 
-_MOVE = {"receipt_id": "string", "is_issue": "boolean", "event_id": "string", "occurred_at": "timestamp"}
+_MOVE = {"occurred_at": "timestamp", "receipt_id": "string", "is_issue": "boolean", "event_id": "string"}
 _MATCH = {
     "receipt_id": "string",
     "issue_event_id": "string",
@@ -67,16 +69,17 @@ def hourly_output() -> StreamJob:
 def agent_sessions(gap: timedelta = timedelta(minutes=60)) -> StreamJob:
     """Group each agent's activities into sessions that end at a pause of ``gap`` or more.
 
-    The stream's state drops resent activities. New ones then only need the stored sessions' ends and counts.
+    Activities are only kept to recognise resent ones. New ones are joined to the stored sessions' ends and counts.
     """
 
     def prepare(raw: DataFrame) -> DataFrame:
-        return accepted_rows(raw).select("agent_id", "event_id", "occurred_at").dropna().dropDuplicates()
+        return accepted_rows(raw).select(*_ACTIVITY).dropna()
 
     def apply(txn: Transaction, activities: DataFrame) -> None:
+        txn.merge(ACTIVITIES, activities.distinct())
         # Activities within one period of the gap's length always share a session. Reducing them to one span per period
         # bounds an agent's rows by the calendar, however busy the agent is.
-        spans = activities.groupBy("agent_id", period_no("occurred_at", gap).alias("period")).agg(
+        spans = txn.changes(ACTIVITIES).groupBy("agent_id", period_no("occurred_at", gap).alias("period")).agg(
             F.min("occurred_at").alias("session_start"),
             F.max("occurred_at").alias("session_end"),
             F.count("*").alias("activity_count"),

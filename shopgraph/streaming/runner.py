@@ -50,8 +50,6 @@ def start(job: StreamJob, arrivals: DataFrame, store: Store, checkpoint: str, **
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         mark = f"stream:{store.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
         if batch_id <= store.snapshot().marks.get(mark, -1):
-            # Stateful operators in the stream only save their state when the batch is evaluated.
-            batch.write.format("noop").mode("append").save()
             return
         with store.transaction() as txn:
             job.apply(txn, batch)

@@ -161,3 +161,11 @@ def test_thread_tables_do_not_depend_on_how_the_stream_is_cut(spark, awkward_dir
     }
     for name, result in results.items():
         assert_same_rows(result, run_sql(definition(name), awkward_dir))
+
+
+@pytest.mark.parametrize("name", ["stream_agent_sessions", "stream_hourly_output", "stream_receipt_matching"])
+def test_a_second_backfill_of_a_large_store_changes_nothing(spark, small_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr("shopgraph.sources.store.MIN_ROWS_TO_NARROW", 1)
+    for batches in (2, 1):
+        result = getattr(queries, name)(spark, small_dir, str(tmp_path), batches)
+        assert_same_rows(result, run_sql(definition(name), small_dir))
