@@ -44,7 +44,7 @@ def item_fulfilment(graph: Graph, salesorder: DataFrame, instructions: DataFrame
 
 def lot_to_customer_trace(graph: Graph, salesorder: DataFrame, instructions: DataFrame) -> DataFrame:
     """Every warehouse lot with the work orders, sales orders and customers that a recall of it would reach."""
-    lots = graph.attribute("lotId", "lot_id").withColumn("lot_id", stripped("lot_id")).dropna()
+    lots = graph.attribute_values(lot_id="lotId").withColumn("lot_id", stripped("lot_id")).dropna()
     made_by = balanced_join(graph.event_targets(FOR_WORK_ORDER), lots, "event_id").drop("event_id").distinct()
     lines = salesorder.select(*stripped_columns(item_id="oid", order_no="order_no", customer_code="customer_code"))
     lines = lines.dropna(subset=["item_id", "order_no"]).distinct()

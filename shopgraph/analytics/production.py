@@ -213,7 +213,7 @@ def reported_qty_reconciliation(graph: Graph, tolerance: float = 0.001) -> DataF
     reports = graph.follow(on_work_orders.select("report_id", "qty", "work_order_id").distinct(), REPORT_FOR_SEGMENT)
 
     check_outs = graph.events_with([FOR_WORK_ORDER, AT_SEGMENT], event_type=CHECK_OUT).dropna()
-    quantities = graph.attribute("reportQty", "qty").withColumn("qty", to_number("qty"))
+    quantities = graph.attribute_values(qty="reportQty").withColumn("qty", to_number("qty"))
     check_outs = balanced_join(check_outs, quantities, "event_id", "left")
 
     columns = ["work_order_id", "segment_id", "qty"]

@@ -54,6 +54,6 @@ def is_json_object(text: str) -> Column:
     return F.rlike(text, F.lit(_PLAIN_OBJECT)) | json_members(text).isNotNull()
 
 
-def last_member(members: Column, key: str) -> Column:
-    """The value that an array from ``json_members`` gives last for a key, or null."""
-    return F.try_element_at(F.filter(members, lambda member: member["key"] == key), F.lit(-1))["value"]
+def last_member(members: Column | str, key: str) -> Column:
+    """The last member with a key in an array from ``json_members``, or null. Its ``value`` may be null too."""
+    return F.try_element_at(F.filter(members, lambda member: member["key"] == key), F.lit(-1))

@@ -6,14 +6,14 @@ tie it to further threads, work orders and so on, and can patch its attributes.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopgraph.functions.json_objects import is_json_object, json_members
+from shopgraph.functions.json_objects import is_json_object, json_members, last_member
 from shopgraph.functions.parsing import to_instant
 from shopgraph.functions.text import stripped, stripped_columns
 from shopgraph.graph.catalog import ISSUE_RECEIPT, RECEIVE_OUTSOURCED, STUB_RELATIONS, EventRelation
@@ -151,18 +151,23 @@ def agents(accepted: DataFrame) -> DataFrame:
     return upsert.fold(accepted.where("agent_id IS NOT NULL"), ["agent_id"], policies)
 
 
-def attribute_patches(accepted: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """``(event_id, attr_key, attr_value)`` with the last value given for all or some keys. Null means "remove"."""
-    if keys:
-        # Text that neither spells a wanted key nor escapes anything cannot hold one, and need not be parsed.
-        accepted = accepted.where(reduce(or_, [F.contains("attrs", F.lit(text)) for text in (*keys, "\\")]))
+def attribute_patches(accepted: DataFrame) -> DataFrame:
+    """``(event_id, attr_key, attr_value)`` with the last value given for each key. Null means "remove the key"."""
     members = accepted.select("event_id", "row_no", F.posexplode(json_members("attrs")).alias("place", "member"))
     members = members.selectExpr("event_id", "row_no", "place", "member.key AS attr_key", "member.value AS attr_value")
-    if keys:
-        members = members.where(F.col("attr_key").isin(*keys))
     return upsert.fold(members, ["event_id", "attr_key"], {"attr_value": upsert.LAST_ROW}, "struct(row_no, place)")
 
 
+def attribute_values(accepted: DataFrame, keys: Mapping[str, str]) -> DataFrame:
+    """``event_id`` and, under each name, the merged attribute with that key. This shuffles one row per event."""
+    # Text that neither spells a wanted key nor escapes anything cannot hold one, and need not be parsed.
+    may_hold_one = reduce(or_, [F.contains("attrs", F.lit(text)) for text in (*keys.values(), "\\")])
+    parsed = accepted.where(may_hold_one).select("event_id", "row_no", json_members("attrs").alias("members"))
+    given = parsed.withColumns({name: last_member("members", key) for name, key in keys.items()})
+    merged = upsert.fold(given, ["event_id"], dict.fromkeys(keys, upsert.LAST_NON_NULL))
+    return merged.selectExpr("event_id", *[f"{name}.value AS {name}" for name in keys])
+
+
 def unreadable_attrs(accepted: DataFrame) -> DataFrame:
     """The rows whose ``attrs`` is neither blank nor one JSON object."""
     is_unreadable = stripped("attrs").isNotNull() & ~is_json_object("attrs")

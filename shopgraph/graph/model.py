@@ -27,7 +27,7 @@ from shopgraph.graph.catalog import (
 )
 from shopgraph.graph.events import EVENT_COLUMNS
 from shopgraph.graph.extracted import IMPLIED_ENDS
-from shopgraph.operators.frames import matching, names_frame, union_all
+from shopgraph.operators.frames import aggregate_sorted, matching, names_frame, union_all
 from shopgraph.operators.skew import balanced_join, hot_keys
 from shopgraph.sources.inputs import Inputs
 from shopgraph.sources.scratch import save
@@ -75,8 +75,12 @@ class Graph(ABC):
         """One row per edge from an event: ``rel_type``, the event's id, type and time, and ``target_id``."""
 
     @abstractmethod
-    def attributes(self, *keys: str) -> DataFrame:
-        """``(event_id, attr_key, attr_value)`` for all attributes, or for those with the given keys."""
+    def attributes(self) -> DataFrame:
+        """``(event_id, attr_key, attr_value)`` for every attribute of every event."""
+
+    @abstractmethod
+    def attribute_values(self, **keys: str) -> DataFrame:
+        """``event_id`` and some attributes as columns: ``qty="reportQty"``. Events without any may be left out."""
 
     @abstractmethod
     def agents(self) -> DataFrame:
@@ -125,10 +129,6 @@ class Graph(ABC):
         chosen = matching(self.events().select(*EVENT_COLUMNS), **only)
         return events.with_targets(chosen, [self.event_targets(relation) for relation in relations])
 
-    def attribute(self, key: str, name: str) -> DataFrame:
-        """``event_id`` and, under ``name``, the text of one attribute, for the events that have it."""
-        return self.attributes(key).selectExpr("event_id", f"attr_value AS {name}")
-
     def thread_links(self) -> DataFrame:
         """One row per thread and pair of neighbours in it, with both events' ids, types and times."""
         return links.thread_links(self.members(IN_THREAD), self.rough_event_count)
@@ -204,8 +204,11 @@ class DerivedGraph(Graph):
         combined = events.with_targets(varying.select(*EVENT_COLUMNS).distinct(), targets)
         return rows.where("NOT varies").drop("varies").unionByName(combined)
 
-    def attributes(self, *keys: str) -> DataFrame:
-        return events.attribute_patches(self._accepted, keys).where("attr_value IS NOT NULL")
+    def attributes(self) -> DataFrame:
+        return events.attribute_patches(self._accepted).where("attr_value IS NOT NULL")
+
+    def attribute_values(self, **keys: str) -> DataFrame:
+        return events.attribute_values(self._accepted, keys)
 
     def agents(self) -> DataFrame:
         return events.agents(self._accepted)
@@ -268,9 +271,13 @@ class StoredGraph(Graph):
     def event_edges(self, *relations: EventRelation) -> DataFrame:
         return self.snapshot.read(tables.EVENT_EDGES, [relation.type for relation in relations])
 
-    def attributes(self, *keys: str) -> DataFrame:
-        rows = self.snapshot.read(tables.ATTRIBUTES)
-        return rows.where(F.col("attr_key").isin(*keys)) if keys else rows
+    def attributes(self) -> DataFrame:
+        return self.snapshot.read(tables.ATTRIBUTES)
+
+    def attribute_values(self, **keys: str) -> DataFrame:
+        key, value = F.col("attr_key"), F.col("attr_value")
+        values = [F.max(F.when(key == wanted, value)).alias(name) for name, wanted in keys.items()]
+        return aggregate_sorted(self.attributes().where(key.isin(*keys.values())), ["event_id"], *values)
 
     def agents(self) -> DataFrame:
         return self.snapshot.read(tables.AGENTS)

@@ -56,9 +56,8 @@ def forecast_next_types(graph: Graph, cutoff: datetime) -> Forecast:
 
 
 def _examples(graph: Graph) -> DataFrame:
-    attributes = graph.attributes(*FLAGS, QUANTITY).groupBy(F.col("event_id").alias("src_event_id")).agg(
-        *[F.expr(f"max(attr_value) FILTER (WHERE attr_key = '{key}') AS {key}") for key in (*FLAGS, QUANTITY)]
-    )
+    attributes = graph.attribute_values(**{key: key for key in (*FLAGS, QUANTITY)})
+    attributes = attributes.withColumnRenamed("event_id", "src_event_id")
     quantity_class = F.floor(F.log2(to_number(QUANTITY)) * QUANTITY_CLASSES).alias("quantity_class")
     return balanced_join(graph.links(), attributes, "src_event_id", "left").select(
         "src_event_id", "dst_event_id", "from_type", "to_type", "to_at", *FLAGS, quantity_class

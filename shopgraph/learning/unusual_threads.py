@@ -77,7 +77,7 @@ def _order_surprises(steps: DataFrame, rules: DataFrame) -> DataFrame:
 def _quantities(graph: Graph, steps: DataFrame) -> DataFrame:
     """The signed logarithm of each reported quantity, with the thread and segment of its event."""
     quantity = to_number("text")
-    values = graph.attribute("reportQty", "text").withColumn("value", F.signum(quantity) * F.log1p(F.abs(quantity)))
+    values = graph.attribute_values(text="reportQty").withColumn("value", F.signum(quantity) * F.log1p(F.abs(quantity)))
     segments = graph.event_targets(AT_SEGMENT).groupBy("event_id").agg(F.min("segment_id").alias("segment_id"))
     values = values.join(segments, "event_id", "left").fillna({"segment_id": ""})
     in_threads = balanced_join(steps.selectExpr("thread_id", "src_event_id AS event_id"), values, "event_id")

@@ -30,7 +30,7 @@ from shopgraph.graph.model import Graph
 from shopgraph.operators.frames import aggregate_sorted
 from shopgraph.operators.ordered import OrderedGroups
 from shopgraph.operators.skew import balanced_join, with_match_flag
-from shopgraph.sources.scratch import save
+from shopgraph.sources.scratch import Saved, save
 
 # Attribute keys that would shadow an event's own fields, and the keys that each event type may carry.
 RESERVED_ATTRS = ("eventId", "eventType", "occurredAt", "threadId")
@@ -135,17 +135,24 @@ def attr_problems(graph: Graph, allowed: Mapping[str, Sequence[str]] = ALLOWED_A
     return rows.select("row_no", "event_id", finding.alias("finding"), key).where("finding IS NOT NULL")
 
 
-def _guarded_rules(graph: Graph) -> tuple[DataFrame, DataFrame]:
-    """The rules with their guards' terms, and ``(event_id, guard_key, actual_value)`` for what those guards test."""
-    rules = save(design.with_guard_terms(graph.rules()), tested=F.collect_set("guard_key"))
-    attributes = graph.attributes(*rules.measures["tested"]).toDF("event_id", "guard_key", "actual_value")
-    return rules.rows, attributes
+def _guarded_rules(graph: Graph) -> Saved:
+    """The rules with their guards' terms, and the attribute keys that those test."""
+    return save(design.with_guard_terms(graph.rules()), tested=F.collect_set("guard_key"))
+
+
+def _with_actual_value(graph: Graph, rows: DataFrame, rules: Saved) -> DataFrame:
+    """Add ``actual_value`` to rows with an ``event_id`` and a ``guard_key``: that attribute of that event."""
+    tested = {f"tested_{number}": key for number, key in enumerate(rules.measures["tested"])}
+    if tested:
+        rows = balanced_join(rows, graph.attribute_values(**tested), "event_id", "left")
+    values = [F.when(F.col("guard_key") == key, F.col(name)) for name, key in tested.items()]
+    return rows.withColumn("actual_value", F.coalesce(*values, F.lit(None).cast("string")))
 
 
 def broken_guards(graph: Graph) -> DataFrame:
     """The designed steps that were taken although their rule's guard did not hold for the first event."""
-    rules, attributes = _guarded_rules(graph)
-    guarded = graph.links().join(rules.where("guard IS NOT NULL"), ["from_type", "to_type"])
+    rules = _guarded_rules(graph)
+    guarded = graph.links().join(rules.rows.where("guard IS NOT NULL"), ["from_type", "to_type"])
     guarded = guarded.withColumnRenamed("src_event_id", "event_id")
     finding = """CASE
         WHEN guard_key IS NULL THEN 'unsupported'
@@ -153,7 +160,7 @@ def broken_guards(graph: Graph) -> DataFrame:
         WHEN actual_value <> guard_value THEN 'wrong_value'
     END"""
     return (
-        balanced_join(guarded, attributes, ["event_id", "guard_key"], "left")
+        _with_actual_value(graph, guarded, rules)
         .selectExpr("event_id AS src_event_id", "dst_event_id", "guard", f"{finding} AS finding", "actual_value")
         .where("finding IS NOT NULL")
     )
@@ -164,18 +171,18 @@ def missing_successors(graph: Graph) -> DataFrame:
 
     It is enough to compare each event with its thread's last event of the expected type, so nothing is sorted.
     """
-    rules, attributes = _guarded_rules(graph)
+    rules = _guarded_rules(graph)
     members = graph.members(IN_THREAD)
     latest = members.groupBy("thread_id", F.col("event_type").alias("to_type")).agg(
         F.expr("max(struct(occurred_at, event_id)) AS latest")
     )
-    supported = rules.where("guard IS NULL OR guard_key IS NOT NULL")
+    supported = rules.rows.where("guard IS NULL OR guard_key IS NOT NULL")
     expectations = members.join(supported.withColumnRenamed("from_type", "event_type"), "event_type")
     unmet = balanced_join(expectations, latest, ["thread_id", "to_type"], "left").where(
         "latest IS NULL OR latest <= struct(occurred_at, event_id)"
     )
     return (
-        balanced_join(unmet, attributes, ["event_id", "guard_key"], "left")
+        _with_actual_value(graph, unmet, rules)
         .where("guard IS NULL OR actual_value = guard_value")
         .selectExpr("thread_id", *EVENT_COLUMNS, "to_type AS expected_type")
     )

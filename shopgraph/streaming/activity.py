@@ -45,7 +45,7 @@ def hourly_output() -> StreamJob:
     """Count events and sum their quantities per hour, system and type. Only an id's first accepted row counts."""
 
     def prepare(raw: DataFrame) -> DataFrame:
-        rows = accepted_rows(raw).withColumn("quantity", last_member(json_members("attrs"), "reportQty"))
+        rows = accepted_rows(raw).withColumn("quantity", last_member(json_members("attrs"), "reportQty")["value"])
         return rows.select(
             "row_no",
             "event_id",

@@ -42,7 +42,7 @@ def stream_ingest_events(
         .selectExpr(*EVENT_COLUMNS, "first_thread_id AS thread_id")
         .join(edges, "event_id")
         .join(attributes, "event_id", "left")
-        .join(graph.attribute("reportQty", "report_qty"), "event_id", "left")
+        .join(graph.attribute_values(report_qty="reportQty"), "event_id", "left")
         .fillna(0, ["attr_count"])
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shopgraph.operators.frames import MIN_ROWS_PER_TASK
 from shopgraph.session import concurrently
 from shopgraph.sources import files
 from shopgraph.sources.inputs import SCHEMAS, Inputs
@@ -61,26 +62,32 @@ def start(job: StreamJob, arrivals: DataFrame, store: Store, checkpoint: str, **
 
 def replay(job: StreamJob, inputs: Inputs, store: Store, batches: int = REPLAY_BATCHES) -> Snapshot:
     """Backfill a store by feeding an archived table through a streaming job in arrival order."""
-    spark, rows = store.spark, inputs[job.source]
+    spark = store.spark
     with Scratch(spark) as scratch:
-        staged = {scratch.path(f"part-{number}"): part for number, part in enumerate(_by_arrival(rows, batches))}
-        writes = [partial(part.write.options(**NO_SUCCESS_FILE).parquet, path) for path, part in staged.items()]
-        concurrently(spark, *writes)
+        staged = _stage_batches(inputs[job.source], batches, scratch)
         inbox = scratch.path("inbox")
         files.make_folder(spark, inbox)
         query = start(job, read_inbox(spark, job.source, inbox), store, scratch.path("checkpoint"))
         try:
-            for number, path in enumerate(staged):
-                files.move(spark, path, f"{inbox}/{number}")
+            for number, folder in enumerate(staged):
+                files.move(spark, folder, f"{inbox}/{number}")
                 query.processAllAvailable()
         finally:
             query.stop()
     return store.snapshot()
 
 
-def _by_arrival(rows: DataFrame, parts: int) -> list[DataFrame]:
-    """All rows, in successive ranges of ``row_no`` that hold about equally many."""
-    fractions = [number / parts for number in range(1, parts)]
-    cuts = rows.agg(F.percentile_approx("row_no", fractions, 100)).first()[0] if fractions else None
-    bounds = [-(2**63), *sorted(set(cuts or [])), 2**63]
-    return [rows.where(F.col("row_no").between(low, high - 1)) for low, high in pairwise(bounds) if low < high]
+def _stage_batches(rows: DataFrame, batches: int, scratch: Scratch) -> list[str]:
+    """Write all rows to folders that hold successive ranges of ``row_no``, in enough files to occupy every core."""
+    starts = F.percentile_approx("row_no", [number / batches for number in range(batches)], 100)
+    row_count, starts = rows.agg(F.count("*"), starts).first()
+    bounds = sorted({-(2**63), *(starts or [])[1:], 2**63})
+    per_file = max(row_count // batches // scratch.spark.sparkContext.defaultParallelism, MIN_ROWS_PER_TASK)
+
+    def stage(low: int, high: int) -> str:
+        folder = scratch.path(f"from_{low}")
+        batch = rows.where(F.col("row_no").between(low, high - 1))
+        batch.write.options(maxRecordsPerFile=per_file, **NO_SUCCESS_FILE).parquet(folder)
+        return folder
+
+    return concurrently(scratch.spark, *[partial(stage, low, high) for low, high in pairwise(bounds)])

@@ -131,4 +131,4 @@ def test_json_members_invert_serialisation(spark, objects):
 def test_long_json_is_read_whole(spark):
     remark = 'gauge 1.50" over; ' * 50_000
     value = json.dumps({"remark": "first", "qty": 1.5})[:-1] + f', "remark": {json.dumps(remark)}}}'
-    assert apply(spark, lambda column: last_member(json_members(column), "remark"), [value]) == [remark]
+    assert apply(spark, lambda column: last_member(json_members(column), "remark")["value"], [value]) == [remark]
