@@ -62,10 +62,9 @@ def expected_next(graph: Graph, thread_id: str | None = None) -> DataFrame:
         .selectExpr("thread_id", "event.event_id AS src_event_id", "event.event_type AS from_type")
         .join(design.expected_types(graph.rules()), "from_type")
     )
-    followed = balanced_join(last, graph.thread_links().select("src_event_id", "to_type"), "src_event_id", "left")
-    return followed.selectExpr(
-        "thread_id", "from_type AS current_type", "expected_next", "to_type AS actual_next"
-    ).distinct()
+    successor_types = graph.thread_links().select("src_event_id", "to_type").distinct()
+    followed = balanced_join(last, successor_types, "src_event_id", "left")
+    return followed.selectExpr("thread_id", "from_type AS current_type", "expected_next", "to_type AS actual_next")
 
 
 def transition_conformance(graph: Graph) -> DataFrame:

@@ -84,8 +84,11 @@ def merge_edges(txn: Transaction, inputs: Inputs, node_keys: DataFrame) -> None:
     Quarantined rows are tried again by every load, so an edge that came before its node appears once the node does.
     """
     waiting = txn.read(tables.REJECTED_EDGES).selectExpr("* EXCEPT (reason)", "reason <> 'unknown_type' AS is_listed")
-    node_keys = txn.scratch.save(node_keys).rows
-    rows = txn.scratch.save(edges.with_reason(edges.edge_rows(inputs).unionByName(waiting), node_keys)).rows
+    offered = edges.edge_rows(inputs).unionByName(waiting)
+    if txn.base.is_large(*tables.NODES.values()):
+        ends = txn.scratch.save(edges.with_keys(offered).selectExpr("explode(array(src_key, dst_key)) AS node_key"))
+        node_keys = narrowed_to(node_keys, ends.rows, ["node_key"], ends.row_count)
+    rows = txn.scratch.save(edges.with_reason(offered, txn.scratch.save(node_keys).rows)).rows
     concurrently(
         txn.spark,
         lambda: txn.merge(tables.EDGES, edges.folded_edges(rows.where("reason IS NULL"))),

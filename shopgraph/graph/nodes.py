@@ -27,7 +27,7 @@ from shopgraph.sources.inputs import Inputs
 _READ_PER_LINE = {DATE: to_date, TIME: to_time}
 _READ_PER_NODE = {NUMBER: to_number, INTEGER: to_integer}
 
-_LAST_GIVEN_NUMBER = Policy(upsert.LAST_NON_NULL.fold, "IF(new.given.{column}, new.{column}, stored.{column})")
+_LAST_GIVEN = Policy(upsert.LAST_NON_NULL.fold, "IF(new.given.{column}, new.{column}, stored.{column})")
 
 # Where a node comes from: whether an extract holds it, and which lines of node files were merged into it.
 _PROVENANCE = {
@@ -136,26 +136,19 @@ def folded_nodes(inputs: Inputs, labels: Sequence[Label], stubs: DataFrame | Non
 def typed_nodes(folded: DataFrame, label: Label) -> DataFrame:
     """One label's rows of ``folded_nodes``, with its key and its properties named and typed.
 
-    The struct ``given`` tells for each number whether any was given, since a null is then meant to erase a stored one.
+    The struct ``given`` tells for each property whether any text was given, since a null then erases a stored value.
     """
-    values, given = [], []
-    for slot, entry in _slots(label).items():
-        if entry.kind in _READ_PER_NODE:
-            values.append(_READ_PER_NODE[entry.kind](slot).alias(entry.name))
-            given.append(f"{slot} IS NOT NULL AS {entry.name}")
-        else:
-            values.append(F.expr(f"{slot} AS {entry.name}"))
+    slots = _slots(label)
+    values = [_READ_PER_NODE.get(entry.kind, F.expr)(slot).alias(entry.name) for slot, entry in slots.items()]
+    given = ", ".join(f"{slot} IS NOT NULL AS {entry.name}" for slot, entry in slots.items())
     return folded.where(f"node_label = '{label.name}'").select(
-        F.expr(f"node_key AS {label.id_column}"), *values, F.expr(f"struct({', '.join(given)}) AS given"), *_PROVENANCE
+        F.expr(f"node_key AS {label.id_column}"), *values, F.expr(f"struct({given}) AS given"), *_PROVENANCE
     )
 
 
 def merge_policies(label: Label) -> Mapping[str, Policy]:
     """How the rows of ``typed_nodes`` combine with stored nodes."""
-    return _PROVENANCE | {
-        entry.name: _LAST_GIVEN_NUMBER if entry.kind in _READ_PER_NODE else upsert.LAST_NON_NULL
-        for entry in label.properties
-    }
+    return _PROVENANCE | {entry.name: _LAST_GIVEN for entry in label.properties}
 
 
 def as_property_rows(typed: DataFrame, label: Label) -> DataFrame:

@@ -94,6 +94,10 @@ class Snapshot:
         """An upper bound of the table's row count that is known without reading it. 0 means empty."""
         return sum(folder.row_count for folder in self.folders.get(table.name, []))
 
+    def is_large(self, *tables: Table) -> bool:
+        """Whether the tables hold so much that they should be filtered by a batch's keys before a join with it."""
+        return sum(map(self.written_rows, tables)) >= MIN_ROWS_TO_NARROW
+
     def _scan(self, table: Table, folders: Sequence[Folder]) -> DataFrame:
         schema = f"{table.schema}, {CHANGE} string, _write string"
         if not folders:
@@ -153,7 +157,7 @@ class Transaction(Snapshot):
         if not self.written_rows(table):
             return upsert.compare(None, rows, table.key, policies, delete_when)
         stored = self.read(table, within)
-        if self.written_rows(table) >= MIN_ROWS_TO_NARROW:
+        if self.is_large(table):
             rows, stored = self._narrow(table, rows, stored)
         return upsert.compare(stored, rows, table.key, policies, delete_when)
 

@@ -143,6 +143,14 @@ def test_deliveries_resume_after_a_stop(spark, store, monkeypatch):
     assert links_in(store) == [("a", "b", "unspecified"), ("b", "c", "unspecified")]
 
 
+def test_deliveries_to_a_large_store_end_where_a_whole_load_does(spark, small_dir, graph_dir, store, monkeypatch):
+    monkeypatch.setattr("shopgraph.sources.store.MIN_ROWS_TO_NARROW", 1)
+    load_deliveries(Inputs.from_folder(spark, small_dir), store)
+    whole = Store(spark, graph_dir)
+    for stored in tables.ALL_TABLES:
+        assert_same_rows(store.read(stored), whole.read(stored))
+
+
 def test_a_delivery_with_older_rows_gives_what_a_whole_load_would(spark, store):
     rows = [event("a", "05:00Z", load_no=2), event("a", "01:00Z"), event("b", "02:00Z")]
     assert link_log(load_deliveries(inputs(spark, shop_events=rows), store)) == [(1, 1, 1, 0), (2, 1, 1, 1)]
