@@ -14,7 +14,8 @@ from shopgraph.sources.scratch import Scratch
 
 # Joins between two saves. More of them mean fewer passes and longer plans.
 JUMPS_PER_PASS = 3
-LEVELS_PER_PASS = 5
+# Levels are only pushed along longer chains while there are at most this many of those per edge.
+MAX_CHAINS_PER_EDGE = 8
 
 _STRETCH = "top, lowest, landing, depth, product, ending"
 
@@ -99,26 +100,40 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
 def deepest_levels(edges: DataFrame) -> DataFrame:
     """``(node, level)``: the longest chain of ``(parent, child)`` edges down to each node. Null on or below a cycle.
 
-    The nodes with a chain of n + 1 are the children of those with a chain of n. These sets only shrink, and what is
-    left once they stop shrinking is reached from a cycle. No pairs of nodes are ever formed.
+    Levels are known up to a ceiling, and each pass raises it by pushing them down along chains of one length, the
+    *stride*. Once no node lies just below the ceiling, those on it will always be, so a cycle feeds them. The stride
+    doubles for as long as that does not multiply the chains, as it would through a part with many parents and children.
     """
     scratch = Scratch(edges.sparkSession)
-    edges = scratch.save(edges).rows
-    reached = edges.selectExpr("parent AS node", "0 AS level").distinct()
-    found, level = [reached], 0
+    chains = scratch.save(edges)
+    affordable = MAX_CHAINS_PER_EDGE * chains.row_count
+    ends = chains.rows.selectExpr("stack(2, parent, 0, child, 1) AS (node, level)")
+    levels, stride, ceiling, may_double = _highest(ends), 1, 1, True
     while True:
-        steps = []
-        for level in range(level + 1, level + 1 + LEVELS_PER_PASS):
-            below = balanced_join(edges, reached.selectExpr("node AS parent"), "parent", "left_semi")
-            reached = below.selectExpr("child AS node").distinct().withColumn("level", F.lit(level))
-            steps.append(reached)
-        saved = scratch.save(
-            union_all(steps), last=F.count_if(F.col("level") == level), before=F.count_if(F.col("level") == level - 1)
+        pushed = balanced_join(chains.rows, levels.withColumnRenamed("node", "parent"), "parent")
+        ceiling += stride
+        raised = scratch.save(
+            _highest(levels.union(pushed.select("child", F.col("level") + stride))),
+            is_open=F.expr(f"any(level = {ceiling}) AND any(level = {ceiling - 1})"),
         )
-        found.append(saved.rows)
-        if saved.measures["last"] in (0, saved.measures["before"]):
-            return union_all(found).groupBy("node").agg(F.nullif(F.max("level"), F.lit(level)).alias("level"))
-        reached = saved.rows.where(F.col("level") == level)
+        levels = raised.rows
+        if not raised.measures["is_open"]:
+            return levels.withColumn("level", F.nullif("level", F.lit(ceiling)))
+        may_double = may_double and _joinable_pairs(chains.rows) <= affordable
+        if may_double:
+            doubled = balanced_join(chains.rows.toDF("parent", "via"), chains.rows.toDF("via", "child"), "via")
+            chains, stride = scratch.save(doubled.select("parent", "child").distinct()), 2 * stride
+
+
+def _highest(levels: DataFrame) -> DataFrame:
+    return levels.groupBy("node").agg(F.max("level").alias("level"))
+
+
+def _joinable_pairs(chains: DataFrame) -> float:
+    """How many pairs of chains fit end to end, counted without forming them."""
+    ends = chains.selectExpr("stack(2, parent, 1D, 0D, child, 0D, 1D) AS (node, leaving, arriving)")
+    through = ends.groupBy("node").agg(F.expr("sum(leaving) * sum(arriving) AS pairs"))
+    return through.agg(F.sum("pairs")).first()[0]
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:

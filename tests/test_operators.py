@@ -7,7 +7,7 @@ import random
 from collections import defaultdict
 from datetime import datetime, timedelta
 from fractions import Fraction
-from itertools import combinations, groupby
+from itertools import combinations, groupby, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -164,6 +164,16 @@ def test_closure_and_levels_with_shortcuts_and_cycles(spark, dice):
     assert dict(rows_of(hierarchy.deepest_levels(rows))) == levels | dict.fromkeys(cyclic)
 
 
+@pytest.mark.parametrize(("length", "fan"), [(500, 0), (3, 3000)], ids=["long chain", "hub"])
+def test_levels_need_neither_a_pass_per_level_nor_all_pairs(spark, length, fan):
+    expected = {f"p{level}": level for level in range(length + 1)}
+    edges = list(pairwise(expected))
+    for number in range(fan):
+        edges += [(f"above{number}", "p2"), ("p2", f"below{number}")]
+        expected |= {f"above{number}": 0, f"below{number}": 3}
+    assert dict(rows_of(hierarchy.deepest_levels(frame(spark, "parent string, child string", edges)))) == expected
+
+
 def test_components_of_a_long_path_a_star_and_loners(spark, dice):
     names = [f"n{number}" for number in range(260)]
     dice.shuffle(names)
