@@ -5,7 +5,8 @@ Every step can be repeated with the same input without changing anything.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -33,62 +34,78 @@ def merge_design(txn: Transaction, inputs: Inputs) -> None:
         txn.merge(tables.RULES, rules, design.RULE_POLICIES)
 
 
-def merge_nodes(
-    txn: Transaction, inputs: Inputs, labels: Sequence[Label] = LABELS, stubs: DataFrame | None = None
-) -> None:
-    """Merge extracts over the stored nodes and node files over both, add stubs, and quarantine rejected lines.
+@dataclass(frozen=True)
+class NodeBatch:
+    """One row per ``(node_label, node_key)``, and the part of those rows for each label that occurs."""
 
-    The inputs are read and shuffled once for all labels. Only the tables of labels that occur are then touched.
-    """
+    rows: DataFrame
+    by_label: Mapping[Label, DataFrame]
+
+
+def node_batch(txn: Transaction, rows: DataFrame, labels: Sequence[Label]) -> NodeBatch:
+    """Compute the rows of several labels once, so that each label's table can be merged without repeating that."""
+    if len(labels) == 1:
+        return NodeBatch(rows, {labels[0]: rows})
+    is_of = {label: f"node_label = '{label.name}'" for label in labels}
+    counts = {label.name: F.expr(f"count_if({is_of[label]})") for label in labels}
+    saved = txn.scratch.save(rows, split_by="node_label", **counts)
+    by_label = {
+        label: without_idle_tasks(saved.rows.where(is_of[label]), saved.measures[label.name])
+        for label in labels
+        if saved.measures[label.name]
+    }
+    return NodeBatch(saved.rows, by_label)
 
-    def merge_label(folded: DataFrame, label: Label) -> None:
-        txn.merge(tables.NODES[label], nodes.typed_nodes(folded, label), nodes.merge_policies(label))
 
+def merge_nodes(txn: Transaction, inputs: Inputs, labels: Sequence[Label] = LABELS) -> None:
+    """Merge extracts over the stored nodes and node files over both, and quarantine rejected lines."""
     concurrently(
         txn.spark,
-        lambda: _for_each_label(txn, nodes.folded_nodes(inputs, labels, stubs), labels, merge_label),
-        lambda: txn.merge(tables.REJECTED_NODES, nodes.rejected_node_rows(inputs, labels)),
+        lambda: merge_folded_nodes(txn, node_batch(txn, nodes.folded_nodes(inputs, labels), labels)),
+        lambda: quarantine_nodes(txn, inputs, labels),
     )
 
 
-def insert_stubs(txn: Transaction, keys: DataFrame) -> None:
-    """Add a node for each distinct ``(node_label, node_key)`` that events name and the store lacks."""
+def merge_folded_nodes(txn: Transaction, folded: NodeBatch) -> None:
+    """Merge rows of ``nodes.folded_nodes`` into their labels' tables."""
 
-    def insert(named: DataFrame, label: Label) -> None:
-        stubs = named.where(F.col("node_label") == label.name).withColumnRenamed("node_key", label.id_column)
-        txn.merge(tables.NODES[label], stubs.selectExpr(label.id_column, "false AS in_extract", "0 AS file_rows"))
+    def merge(label: Label, rows: DataFrame) -> None:
+        txn.merge(tables.NODES[label], nodes.typed_nodes(rows, label), nodes.merge_policies(label))
 
-    _for_each_label(txn, keys, STUB_LABELS, insert)
+    concurrently(txn.spark, *[partial(merge, label, rows) for label, rows in folded.by_label.items()])
 
 
-def _for_each_label(
-    txn: Transaction, rows: DataFrame, labels: Sequence[Label], write: Callable[[DataFrame, Label], None]
-) -> None:
-    """Compute rows with a ``node_label`` once, and write those of each label that occurs among them."""
-    if len(labels) == 1:
-        write(rows, labels[0])
-        return
-    counts = {label.name: F.expr(f"count_if(node_label = '{label.name}')") for label in labels}
-    saved = txn.scratch.save(rows, split_by="node_label", **counts)
-    writes = [
-        partial(write, without_idle_tasks(saved.rows, saved.measures[label.name]), label)
-        for label in labels
-        if saved.measures[label.name]
-    ]
-    concurrently(txn.spark, *writes)
+def quarantine_nodes(txn: Transaction, inputs: Inputs, labels: Sequence[Label] = LABELS) -> None:
+    """Set aside the lines of node files that load nothing, with the reason."""
+    txn.merge(tables.REJECTED_NODES, nodes.rejected_node_rows(inputs, labels))
+
 
+def insert_stubs(txn: Transaction, keys: DataFrame) -> None:
+    """Add a node for each distinct ``(node_label, node_key)`` that events name and the store lacks."""
+
+    def insert(label: Label, named: DataFrame) -> None:
+        stubs = named.selectExpr(f"node_key AS {label.id_column}", "false AS in_extract", "0 AS file_rows")
+        txn.merge(tables.NODES[label], stubs)
+
+    batch = node_batch(txn, keys, STUB_LABELS)
+    concurrently(txn.spark, *[partial(insert, label, named) for label, named in batch.by_label.items()])
 
-def merge_edges(txn: Transaction, inputs: Inputs, node_keys: DataFrame) -> None:
-    """Add the edges between the given nodes, and quarantine the other rows.
+
+def merge_edges(txn: Transaction, inputs: Inputs, new_nodes: DataFrame) -> None:
+    """Add the edges whose ends are stored or among the saved ``new_nodes``, and quarantine the other rows.
 
     Quarantined rows are tried again by every load, so an edge that came before its node appears once the node does.
     """
     waiting = txn.read(tables.REJECTED_EDGES).selectExpr("* EXCEPT (reason)", "reason <> 'unknown_type' AS is_listed")
     offered = edges.edge_rows(inputs).unionByName(waiting)
-    if txn.base.is_large(*tables.NODES.values()):
-        ends = txn.scratch.save(edges.with_keys(offered).selectExpr("explode(array(src_key, dst_key)) AS node_key"))
-        node_keys = narrowed_to(node_keys, ends.rows, ["node_key"], ends.row_count)
-    rows = txn.scratch.save(edges.with_reason(offered, txn.scratch.save(node_keys).rows)).rows
+    node_keys = new_nodes.select("node_label", "node_key")
+    if stored_labels := [label for label in LABELS if txn.base.written_rows(tables.NODES[label])]:
+        stored = StoredGraph(txn.base).node_keys(stored_labels)
+        if txn.base.is_large(*tables.NODES.values()):
+            ends = txn.scratch.save(edges.with_keys(offered).selectExpr("explode(array(src_key, dst_key)) AS node_key"))
+            stored = narrowed_to(stored, ends.rows, ["node_key"], ends.row_count)
+        node_keys = txn.scratch.save(node_keys.unionByName(stored).distinct()).rows
+    rows = txn.scratch.save(edges.with_reason(offered, node_keys)).rows
     concurrently(
         txn.spark,
         lambda: txn.merge(tables.EDGES, edges.folded_edges(rows.where("reason IS NULL"))),
@@ -132,11 +149,6 @@ def merge_events_and_edges(
     concurrently(txn.spark, add_edges, lambda: txn.write(tables.EVENTS, rows.where("is_first")))
 
 
-def merge_threads(txn: Transaction, accepted: DataFrame) -> None:
-    """Add the threads that the rows name."""
-    txn.merge(tables.THREADS, accepted.select("thread_id").distinct())
-
-
 def merge_agents(txn: Transaction, accepted: DataFrame) -> None:
     """Add the agents that the rows name. A stored role never changes."""
     txn.merge(tables.AGENTS, events.agents(accepted))
@@ -152,6 +164,23 @@ def merge_attributes(txn: Transaction, accepted: DataFrame) -> None:
     )
 
 
+def merge_traces(txn: Transaction, accepted: Saved, relink: Callable[[Transaction], None] | None) -> None:
+    """Merge everything that accepted rows say about events, threads and agents. ``relink`` then updates NEXT."""
+
+    def merge_and_link() -> None:
+        merge_events_and_edges(txn, batch_variants(accepted, EVENT_RELATIONS))
+        if relink:
+            relink(txn)
+
+    concurrently(
+        txn.spark,
+        merge_and_link,
+        lambda: merge_attributes(txn, accepted.rows),
+        lambda: merge_agents(txn, accepted.rows),
+        lambda: txn.merge(tables.THREADS, accepted.rows.select("thread_id").distinct()),
+    )
+
+
 def replace_links(txn: Transaction) -> None:
     """Chain all stored threads anew under the stored rules."""
     graph = StoredGraph(txn)
@@ -165,10 +194,14 @@ def thread_arrivals(txn: Transaction) -> DataFrame:
     return added.selectExpr("target_id AS thread_id", *events.EVENT_COLUMNS)
 
 
+def in_grown_threads(txn: Transaction, rows: DataFrame) -> DataFrame:
+    """At least those rows whose ``thread_id`` this transaction has added events to."""
+    return narrowed_to(rows, thread_arrivals(txn), ["thread_id"], txn.added_rows(tables.EVENT_EDGES))
+
+
 def earlier_members(txn: Transaction) -> DataFrame:
-    """What threads held before this transaction: at least those threads that it has added events to."""
-    stored = StoredGraph(txn.base).members(IN_THREAD)
-    return narrowed_to(stored, thread_arrivals(txn), ["thread_id"], txn.added_rows(tables.EVENT_EDGES))
+    """What the threads that have grown held before this transaction."""
+    return in_grown_threads(txn, StoredGraph(txn.base).members(IN_THREAD))
 
 
 def reopened_tails(txn: Transaction) -> Saved:

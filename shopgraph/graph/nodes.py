@@ -134,14 +134,14 @@ def folded_nodes(inputs: Inputs, labels: Sequence[Label], stubs: DataFrame | Non
 
 
 def typed_nodes(folded: DataFrame, label: Label) -> DataFrame:
-    """One label's rows of ``folded_nodes``, with its key and its properties named and typed.
+    """Rows of ``folded_nodes`` that all have one label, with its key and its properties named and typed.
 
     The struct ``given`` tells for each property whether any text was given, since a null then erases a stored value.
     """
     slots = _slots(label)
     values = [_READ_PER_NODE.get(entry.kind, F.expr)(slot).alias(entry.name) for slot, entry in slots.items()]
     given = ", ".join(f"{slot} IS NOT NULL AS {entry.name}" for slot, entry in slots.items())
-    return folded.where(f"node_label = '{label.name}'").select(
+    return folded.select(
         F.expr(f"node_key AS {label.id_column}"), *values, F.expr(f"struct({given}) AS given"), *_PROVENANCE
     )
 

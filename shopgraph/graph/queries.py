@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shopgraph.graph import catalog, events, links, merging, nodes, tables
 from shopgraph.graph.catalog import EVENT_RELATIONS, LABELS, STUB_LABELS, STUB_RELATIONS, Label
-from shopgraph.graph.model import DerivedGraph, StoredGraph
+from shopgraph.graph.model import DerivedGraph
 from shopgraph.operators.frames import union_all
 from shopgraph.session import concurrently
 from shopgraph.sources.inputs import Inputs
@@ -122,10 +122,7 @@ def load_static_edges(spark: SparkSession, data_dir: str, graph_dir: str | None
     """Load all static relationships whose two nodes are stored or among the inputs, and quarantine the other rows."""
     inputs = Inputs.from_folder(spark, data_dir)
     with open_store(spark, graph_dir).transaction() as txn:
-        node_keys = DerivedGraph(inputs).node_keys(LABELS)
-        if txn.base.version:
-            node_keys = node_keys.union(StoredGraph(txn).node_keys(LABELS)).distinct()
-        merging.merge_edges(txn, inputs, node_keys)
+        merging.merge_edges(txn, inputs, txn.scratch.save(DerivedGraph(inputs).node_keys(LABELS)).rows)
     return txn.read(tables.EDGES)
 
 

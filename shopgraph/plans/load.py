@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from shopgraph.graph import events, merging
-from shopgraph.graph.catalog import EVENT_RELATIONS, LABELS
+from shopgraph.graph import events, merging, nodes
+from shopgraph.graph.catalog import LABELS
 from shopgraph.graph.model import StoredGraph
 from shopgraph.session import concurrently
 from shopgraph.sources.inputs import Inputs
@@ -27,33 +27,27 @@ def merge_inputs(txn: Transaction, inputs: Inputs, relink: Callable[[Transaction
     Nodes that only events name are created before edges are resolved. Otherwise a second, identical load would find
     edges that the first had dropped.
     """
+    steps = [lambda: merging.merge_design(txn, inputs), lambda: merging.quarantine_nodes(txn, inputs)]
     if "shop_events" not in inputs:
-        concurrently(txn.spark, lambda: _merge_static(txn, inputs), lambda: merging.merge_design(txn, inputs))
+        concurrently(txn.spark, *steps, lambda: _merge_static(txn, inputs))
         relink(txn)
         return
 
     raw = inputs["shop_events"]
     accepted, *_ = concurrently(
-        txn.spark,
-        lambda: merging.log_event_rows(txn, raw),
-        lambda: merging.quarantine_events(txn, raw),
-        lambda: merging.merge_design(txn, inputs),
+        txn.spark, lambda: merging.log_event_rows(txn, raw), lambda: merging.quarantine_events(txn, raw), *steps
     )
-
-    def merge_traces() -> None:
-        merging.merge_events_and_edges(txn, merging.batch_variants(accepted, EVENT_RELATIONS))
-        relink(txn)
-
     concurrently(
         txn.spark,
-        merge_traces,
+        lambda: merging.merge_traces(txn, accepted, relink),
         lambda: _merge_static(txn, inputs, events.named_keys(accepted.rows)),
-        lambda: merging.merge_attributes(txn, accepted.rows),
-        lambda: merging.merge_threads(txn, accepted.rows),
-        lambda: merging.merge_agents(txn, accepted.rows),
     )
 
 
 def _merge_static(txn: Transaction, inputs: Inputs, stubs: DataFrame | None = None) -> None:
-    merging.merge_nodes(txn, inputs, LABELS, stubs)
-    merging.merge_edges(txn, inputs, StoredGraph(txn).node_keys(LABELS))
+    folded = merging.node_batch(txn, nodes.folded_nodes(inputs, LABELS, stubs), LABELS)
+    concurrently(
+        txn.spark,
+        lambda: merging.merge_edges(txn, inputs, folded.rows),
+        lambda: merging.merge_folded_nodes(txn, folded),
+    )

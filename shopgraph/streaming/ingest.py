@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopgraph.graph import events, merging
-from shopgraph.graph.catalog import EVENT_RELATIONS, Label
+from shopgraph.graph.catalog import Label
 from shopgraph.session import concurrently
 from shopgraph.sources.inputs import Inputs
 from shopgraph.sources.store import Transaction
@@ -20,19 +20,10 @@ def event_ingest(keep_links: bool = False) -> StreamJob:
 
     def apply(txn: Transaction, raw: DataFrame) -> None:
         accepted = merging.log_event_rows(txn, raw)
-
-        def merge_traces() -> None:
-            merging.merge_events_and_edges(txn, merging.batch_variants(accepted, EVENT_RELATIONS))
-            if keep_links:
-                merging.patch_links(txn)
-
         concurrently(
             txn.spark,
-            merge_traces,
-            lambda: merging.merge_attributes(txn, accepted.rows),
+            lambda: merging.merge_traces(txn, accepted, merging.patch_links if keep_links else None),
             lambda: merging.insert_stubs(txn, events.named_keys(accepted.rows)),
-            lambda: merging.merge_threads(txn, accepted.rows),
-            lambda: merging.merge_agents(txn, accepted.rows),
             lambda: merging.quarantine_events(txn, raw),
         )
 

@@ -18,6 +18,7 @@ from shopgraph.graph import design, events, links, merging
 from shopgraph.graph.catalog import CHECK_IN, CHECK_OUT, IN_THREAD
 from shopgraph.graph.links import EVENT_IN_ORDER
 from shopgraph.operators import upsert
+from shopgraph.operators.frames import union_all
 from shopgraph.operators.skew import balanced_join
 from shopgraph.operators.upsert import CHANGE, DELETE, INSERT, UPDATE, Policy
 from shopgraph.session import concurrently
@@ -120,7 +121,10 @@ def update_alerts(txn: Transaction, within: timedelta = CHECK_OUT_WITHIN) -> Non
         F.col("occurred_at").alias("checked_in_at"),
         shifted("occurred_at", within).alias("deadline"),
     )
-    check_ins = txn.read(OPEN_CHECK_INS).unionByName(new_check_ins, allowMissingColumns=True)
+    # A standing alert can only change if its thread has grown.
+    stored = txn.read(OPEN_CHECK_INS)
+    alerts = merging.in_grown_threads(txn, stored.where("is_overdue"))
+    check_ins = union_all([alerts, stored.where("NOT is_overdue"), new_check_ins])
     check_outs = merging.earlier_members(txn).unionByName(arrivals).where(F.col("event_type") == CHECK_OUT)
 
     change = f"""CASE

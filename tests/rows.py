@@ -1,4 +1,4 @@
-"""Building small input tables by hand."""
+"""Building small input tables by hand. All such rows, the broken ones included, are made up for the tests."""
 
 from __future__ import annotations
 
