@@ -14,12 +14,11 @@ RUNTIME_DEFAULTS = {
     # Split a join partition that holds a hot key, even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Hash instead of sorting when every partition of a join's smaller side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM never compiles a longer method, and interpreting one is slower than running the stage unfused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # The default, INT96, has no statistics, so time filters could not skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 MAX_CONCURRENT_ACTIONS = 8

@@ -7,17 +7,14 @@ import uuid
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from shopgraph.operators.frames import without_idle_tasks
 from shopgraph.sources.files import OwnFolder
+from shopgraph.sources.parquet import write_measured
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Nothing looks for a _SUCCESS file in scratch or stored folders.
-NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a one-machine session can do without the setting."""
@@ -67,12 +64,7 @@ class Scratch:
         the values of ``split_by``.
         """
         path = self.path(uuid.uuid4().hex)
-        observation = Observation()
-        aggregates = [measure.alias(name) for name, measure in measures.items()]
-        observed = frame.observe(observation, F.expr("count(*) AS _row_count"), *aggregates)
-        observed.write.options(**NO_SUCCESS_FILE).parquet(path, partitionBy=split_by)
-        figures = dict(observation.get)
-        row_count = figures.pop("_row_count")
+        row_count, figures = write_measured(frame, path, measures, split_by)
         rows = self.spark.read.schema(frame.schema).parquet(path)
         return Saved(without_idle_tasks(rows, row_count), row_count, figures)
 

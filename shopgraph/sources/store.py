@@ -20,7 +20,7 @@ from dataclasses import asdict, dataclass, field
 from itertools import count
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopgraph.operators import upsert
@@ -29,7 +29,8 @@ from shopgraph.operators.skew import narrowed_to
 from shopgraph.operators.upsert import CHANGE, DELETE, INSERT, Policy
 from shopgraph.session import apply_defaults
 from shopgraph.sources import files
-from shopgraph.sources.scratch import NO_SUCCESS_FILE, Scratch, scratch_path
+from shopgraph.sources.parquet import write_measured
+from shopgraph.sources.scratch import Scratch, scratch_path
 
 # Keys of updated and deleted rows are broadcast to readers up to this measured size, and shuffled beyond it.
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -229,13 +230,10 @@ class Transaction(Snapshot):
             rows = rows.hint("rebalance", table.split_by).sortWithinPartitions(table.split_by, *table.sorted_by)
         key_text = f"concat_ws('', {', '.join(f'string({key})' for key in table.key)})"
         key_bytes = f"IF({CHANGE} = '{INSERT}', 0, octet_length({key_text}) + {BROADCAST_ROW_OVERHEAD_BYTES})"
-        observation = Observation()
-        rows = rows.observe(observation, F.expr("count(*) AS row_count"), F.expr(f"sum({key_bytes}) AS key_bytes"))
-        rows.write.options(**NO_SUCCESS_FILE, **table.write_options).parquet(
-            f"{self.store.root}/{table.name}/_write={write_id}", partitionBy=table.split_by
-        )
-        figures = observation.get
-        return [Folder(write_id, figures["row_count"], figures["key_bytes"])] if figures["row_count"] else []
+        path = f"{self.store.root}/{table.name}/_write={write_id}"
+        measures = {"key_bytes": F.expr(f"sum({key_bytes})")}
+        row_count, figures = write_measured(rows, path, measures, table.split_by, table.write_options)
+        return [Folder(write_id, row_count, figures["key_bytes"])] if row_count else []
 
 
 class Store:

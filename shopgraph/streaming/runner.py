@@ -15,7 +15,8 @@ from shopgraph.operators.frames import MIN_ROWS_PER_TASK
 from shopgraph.session import concurrently
 from shopgraph.sources import files
 from shopgraph.sources.inputs import SCHEMAS, Inputs
-from shopgraph.sources.scratch import NO_SUCCESS_FILE, Scratch
+from shopgraph.sources.parquet import write_measured
+from shopgraph.sources.scratch import Scratch
 from shopgraph.sources.store import Snapshot, Store, Transaction
 
 REPLAY_BATCHES = 3
@@ -87,7 +88,7 @@ def _stage_batches(rows: DataFrame, batches: int, scratch: Scratch) -> list[str]
     def stage(low: int, high: int) -> str:
         folder = scratch.path(f"from_{low}")
         batch = rows.where(F.col("row_no").between(low, high - 1))
-        batch.write.options(maxRecordsPerFile=per_file, **NO_SUCCESS_FILE).parquet(folder)
+        write_measured(batch, folder, options={"maxRecordsPerFile": per_file})
         return folder
 
     return concurrently(scratch.spark, *[partial(stage, low, high) for low, high in pairwise(bounds)])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow.parquet
 import pytest
 
 from shopgraph.operators import upsert
@@ -34,6 +35,16 @@ def test_writes_show_together_and_only_after_the_block(spark, tmp_path):
     assert rows_of(before.read(VALUES)) == []
 
 
+def test_stored_instants_have_statistics_and_the_sessions_format_stays(spark, tmp_path):
+    setting, moments = "spark.sql.parquet.outputTimestampType", Table("moments", {"moment": "timestamp"}, ["moment"])
+    before = spark.conf.get(setting)
+    with Store(spark, str(tmp_path)).transaction() as txn:
+        txn.append(moments, spark.sql("SELECT timestamp_micros(1) AS moment"))
+    [part] = tmp_path.rglob("*.parquet")
+    assert pyarrow.parquet.read_metadata(part).row_group(0).column(0).statistics.max_raw == 1
+    assert spark.conf.get(setting) == before
+
+
 def test_a_failed_block_publishes_nothing(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     with pytest.raises(KeyboardInterrupt), store.transaction() as txn:
