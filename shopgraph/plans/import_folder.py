@@ -7,11 +7,13 @@
     event/e_eventType.csv, event/e_triggers.csv, event/e_event.csv
 
 Any of them may be absent, and each may be one file or a folder of parts. Case and underscores in names do not matter.
+Cells can hold line breaks, so a file cannot be split among tasks: deliver a large table as a folder of parts.
 """
 
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
@@ -35,8 +37,8 @@ from shopgraph.sources.store import Snapshot
 
 logger = logging.getLogger(__name__)
 
-# A line's row_no packs the number of its load, that of its file and its place in the file.
-_PLACE_BITS, _FILE_BITS, _LOAD_BITS = 31, 18, 14
+# A line's row_no packs the number of its load, that of its part file and its place in that file.
+_PLACE_BITS, _PART_BITS, _LOAD_BITS = 31, 18, 14
 
 # For each design and event file: the input that it fills, and the headers that each column is read from.
 _EVENT_FILES = {
@@ -95,22 +97,29 @@ def read_import_folder(spark: SparkSession, folder: str, load_no: int = 1) -> In
     found = _recognised_files(spark, folder)
     frames = concurrently(spark, *[partial(read_csv, spark, path) for path in found])
 
-    lines: dict[str, list[DataFrame]] = {}
-    first_file_no = load_no << _FILE_BITS
+    sources: dict[str, list[tuple[DataFrame, list[Column]]]] = defaultdict(list)
     for frame, (name, columns_of) in zip(frames, found.values()):
-        parts = sorted(path.rsplit("/", 1)[-1] for path in frame.inputFiles())
-        arrival = [_row_no(parts, first_file_no).alias("row_no"), F.lit(load_no).alias("load_no")]
-        lines.setdefault(name, []).append(frame.select(*arrival, *columns_of(frame.columns)))
-        first_file_no += len(parts)
-    saved = concurrently(spark, *[partial(save, union_all(parts)) for parts in lines.values()])
-    return Inputs.of(spark, files_hold_extracts=True, **{name: table.rows for name, table in zip(lines, saved)})
-
-
-def _row_no(parts: Sequence[str], first_file_no: int) -> Column:
-    """A number that rises from line to line. One task reads each part, from its first line to its last."""
-    part_no = F.greatest(F.array_position(F.lit(list(parts)), F.col("_metadata.file_name")) - 1, F.lit(0))
-    place = F.monotonically_increasing_id().bitwiseAND(2**_PLACE_BITS - 1)
-    return F.shiftleft(part_no + first_file_no, _PLACE_BITS) + place
+        sources[name].append((frame, columns_of(frame.columns)))
+    numbered = concurrently(spark, *[partial(_numbered_lines, listed, load_no) for listed in sources.values()])
+    return Inputs.of(spark, files_hold_extracts=True, **dict(zip(sources, numbered)))
+
+
+def _numbered_lines(sources: Sequence[tuple[DataFrame, list[Column]]], load_no: int) -> DataFrame:
+    """The chosen columns of all files, saved with a ``row_no`` that rises from part to part and from line to line."""
+    # One task reads each part from its first line to its last, so a counter per task keeps the lines in order.
+    place = F.monotonically_increasing_id().bitwiseAND(2**_PLACE_BITS - 1).alias("place")
+    lines, parts = [], []
+    for number, (frame, columns) in enumerate(sources):
+        lines.append(frame.select(*columns, place, F.expr(f"concat('{number}:', _metadata.file_name) AS part")))
+        parts += sorted(f"{number}:{path.rsplit('/', 1)[-1]}" for path in frame.inputFiles())
+    if len(parts) > 2**_PART_BITS:
+        raise ValueError(f"One load takes at most {2**_PART_BITS} files of a kind; split the folder into several loads")
+
+    listing = lines[0].sparkSession.tvf.posexplode(F.split(F.lit("/".join(parts)), "/")).toDF("part_no", "part")
+    row_no = f"shiftleft({load_no << _PART_BITS}L + part_no, {_PLACE_BITS}) + place"
+    numbered = union_all(lines).join(F.broadcast(listing), "part", "left")
+    columns = [f"{row_no} AS row_no", f"{load_no} AS load_no", "* EXCEPT (part, part_no, place)"]
+    return save(numbered.selectExpr(*columns)).rows
 
 
 def _recognised_files(spark: SparkSession, folder: str) -> dict[str, tuple[str, Callable[[list[str]], list[Column]]]]:

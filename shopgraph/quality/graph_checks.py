@@ -169,7 +169,7 @@ def broken_guards(graph: Graph) -> DataFrame:
 def missing_successors(graph: Graph) -> DataFrame:
     """The events that call for a follow-up which never comes later in their thread.
 
-    It is enough to compare each event with its thread's last event of the expected type, so nothing is sorted.
+    It is enough to compare each event with its thread's last event of the expected type, so no thread is put in order.
     """
     rules = _guarded_rules(graph)
     members = graph.members(IN_THREAD)

@@ -11,10 +11,11 @@ from pyspark.sql import SparkSession
 
 # These affect speed and memory only. No result depends on them, or on the session's time zone.
 RUNTIME_DEFAULTS = {
-    # Split a join partition that holds a hot key, even when that costs the next step a shuffle.
+    # Split a join partition that holds a hot key early, and even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     # Hash instead of sorting when every partition of a join's smaller side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM never compiles a longer method, and interpreting one is slower than running the stage unfused.

@@ -160,7 +160,7 @@ def test_a_delivery_with_older_rows_gives_what_a_whole_load_would(spark, store):
 def test_a_hand_kept_import_folder_loads(spark, store, tmp_path):
     contents = {
         "nodes/n_Part.csv": '\ufeffpartNo,partName,partType\r\n007,first,Make\r\n007,"側板, ""new""",\r\n',
-        "nodes/n_SalesOrderItem.csv/b.csv": "salesOrderItemId,requiredQuantity\nI1,2\n",
+        "nodes/n_SalesOrderItem.csv/b 第二.csv": "salesOrderItemId,requiredQuantity\nI1,2\n",
         "nodes/n_SalesOrderItem.csv/a.csv": "salesOrderItemId,requiredQuantity\nI1,1\n",
         "nodes/n_Operator.csv": "operatorId,name,employeeNo",
         "edges/r_SalesOrderItem_requiredPart_Part.csv": "salesOrderItemId,PartId\nI1,007\nI1,7\n",
