@@ -18,7 +18,7 @@ from shopgraph.functions.parsing import to_instant
 from shopgraph.functions.text import stripped, stripped_columns
 from shopgraph.graph.catalog import ISSUE_RECEIPT, RECEIVE_OUTSOURCED, STUB_RELATIONS, EventRelation
 from shopgraph.operators import upsert
-from shopgraph.operators.frames import computed_once
+from shopgraph.operators.frames import with_computed
 from shopgraph.operators.skew import balanced_join
 
 # The fields of an event file. A row is only accepted with the first four.
@@ -61,7 +61,7 @@ def accepted_rows(raw: DataFrame) -> DataFrame:
     # Folding all four tests into one value keeps the optimizer from stripping each field again for a filter of its own.
     is_named = F.expr("event_id IS NOT NULL AND event_type IS NOT NULL AND thread_id IS NOT NULL")
     return (
-        cleaned.withColumn("occurred_at", computed_once(F.when(is_named, to_instant("time_text"))))
+        with_computed(cleaned, "occurred_at", F.when(is_named, to_instant("time_text")))
         .where("occurred_at IS NOT NULL")
         .selectExpr(
             "* EXCEPT (time_text, doc_id)",

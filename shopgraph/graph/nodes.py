@@ -18,7 +18,7 @@ from shopgraph.functions.text import stripped
 from shopgraph.graph.catalog import DATE, INTEGER, LABELS, NUMBER, TEXT, TIME, Label, Property
 from shopgraph.graph.extracted import extracted_nodes
 from shopgraph.operators import upsert
-from shopgraph.operators.frames import computed_once, union_all
+from shopgraph.operators.frames import union_all, with_computed
 from shopgraph.operators.upsert import Policy
 from shopgraph.sources.inputs import Inputs
 
@@ -89,8 +89,8 @@ def parsed_node_rows(inputs: Inputs, labels: Sequence[Label] = LABELS) -> DataFr
         else:
             values[slot] = F.expr(f"cell_{slot}")
     cases = " ".join(f"WHEN {condition} THEN '{problem}'" for condition, problem in problems.items())
-    reason = computed_once(F.expr(f"CASE {cases} END")).alias("reason")
-    return rows.withColumns(values).select("row_no", "node_label", "cells", *values, reason)
+    rows = with_computed(rows.withColumns(values), "reason", F.expr(f"CASE {cases} END"))
+    return rows.select("row_no", "node_label", "cells", *values, "reason")
 
 
 def rejected_node_rows(inputs: Inputs, labels: Sequence[Label] = LABELS) -> DataFrame:

@@ -16,7 +16,8 @@ planned_work_orders AS (
 ),
 order_lines AS (
     SELECT *, @strip(oid) AS item_id FROM salesorder WHERE item_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY order_due_date, order_qty, order_no, product_no) = 1
+    QUALIFY row_number() OVER (PARTITION BY item_id
+                               ORDER BY order_due_date, order_qty, order_no, product_no, seq_no) = 1
 ),
 positions AS (
     SELECT bom_uuid, parent_uuid, @strip(part_no) AS part_id, @number(quantity) AS per_parent

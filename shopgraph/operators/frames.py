@@ -78,9 +78,12 @@ def without_idle_tasks(rows: DataFrame, row_count: int) -> DataFrame:
     return rows.coalesce(tasks) if tasks < rows.sparkSession.sparkContext.defaultParallelism else rows
 
 
-def computed_once(costly: Column) -> Column:
-    """The same value, but a later filter on it reads the result instead of evaluating the expression again."""
-    return F.explode(F.array(costly))
+def with_computed(rows: DataFrame, name: str, costly: Column) -> DataFrame:
+    """``withColumn``, but a later filter reads the column instead of evaluating its expression a second time.
+
+    Filters are pushed below projections but not below generators, so the value passes through a one-row ``explode``.
+    """
+    return rows.withColumn(name, costly).withColumn(name, F.explode(F.array(name)))
 
 
 def aggregate_sorted(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

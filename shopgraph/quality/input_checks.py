@@ -11,7 +11,7 @@ from shopgraph.functions.text import stripped
 from shopgraph.graph import catalog, edges, events, nodes
 from shopgraph.graph.catalog import FILE_RELATIONS, LABELS
 from shopgraph.graph.model import DerivedGraph
-from shopgraph.operators.frames import computed_once, union_all
+from shopgraph.operators.frames import union_all
 from shopgraph.sources.inputs import Inputs
 from shopgraph.sources.scratch import save
 
@@ -42,10 +42,8 @@ def event_row_problems(raw: DataFrame) -> DataFrame:
     ]
     # Findings are joined into one text, which is empty for the clean majority, and only the rest is taken apart.
     findings = F.concat_ws(" ", *[F.when(fails, f"{field}:{problem}") for field, problem, fails in tests])
-    return (
-        raw.select("row_no", computed_once(findings).alias("findings"))
-        .where("findings <> ''")
-        .selectExpr("row_no", "explode(str_to_map(findings, ' ', ':')) AS (field, problem)")
+    return raw.withColumn("findings", findings).selectExpr(
+        "row_no", "explode(str_to_map(nullif(findings, ''), ' ', ':')) AS (field, problem)"
     )
 
 
