@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from shopgraph.operators.frames import quoted
 
@@ -23,14 +24,21 @@ SINGLE_TASK_ROWS = 100_000
 # A filter of this many 64-bit key hashes is 64 MB before hashing, whatever the keys look like.
 MAX_BROADCAST_HASHES = 8_000_000
 
+# In a many-to-many join, one cell pairs about this many rows of a key with as many of the other side.
+CELL_ROWS = 500
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
+
 
 def sample_size(spark: SparkSession, row_count: int) -> int:
     """How many rows to look at to find hot keys. It follows the width of a shuffle, and is 0 for a small input."""
     if row_count <= int(spark.conf.get(SINGLE_TASK_ROWS_SETTING, str(SINGLE_TASK_ROWS))):
         return 0
-    partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    partitions = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(partitions * SAMPLES_PER_PARTITION, MAX_SAMPLES)
+    return min(shuffle_width(spark) * SAMPLES_PER_PARTITION, MAX_SAMPLES)
 
 
 def hot_keys(keys: DataFrame, row_count: int) -> list:
@@ -47,13 +55,14 @@ def hot_keys(keys: DataFrame, row_count: int) -> list:
 
 
 def splittable(side: DataFrame, key: str) -> DataFrame:
-    """The same rows, in a form that lets adaptive execution split the hot partitions of a join on a text key.
+    """The same rows, in a form that lets adaptive execution split the hot partitions of a join on a text or integer.
 
     Spark only splits a skewed join if both sides come straight from a shuffle. A side that was just grouped by the
-    join key needs none, and the whole hot key then lands in one task. Passing the key through ``concat`` leaves its
-    value alone but hides that partitioning.
+    join key needs none, and the whole hot key then lands in one task. Passing the key through an expression that
+    leaves its value alone hides that partitioning.
     """
-    return side.withColumn(key, F.expr(f"concat({quoted(key)})"))
+    is_integer = isinstance(side.schema[key].dataType, IntegralType)
+    return side.withColumn(key, F.expr(f"{quoted(key)} ^ 0Y" if is_integer else f"concat({quoted(key)})"))
 
 
 def balanced_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -62,6 +71,33 @@ def balanced_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], ho
     return splittable(left, keys[0]).join(splittable(right, keys[0]), keys, how)
 
 
+def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], cell_rows: int = CELL_ROWS) -> DataFrame:
+    """An inner equi-join for keys that have many rows on both sides, balanced by the size of its output.
+
+    Adaptive execution only sees a join's input, which for such a key can be tiny. Here each key gets a grid with a
+    line per ``cell_rows`` of its left rows and a column per as many right rows. A left row goes to all cells of one
+    line and a right row to all cells of one column, so each pair meets exactly once. Both sides are read twice.
+    """
+    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
+    grids = sides.groupBy(*keys).agg(
+        F.expr(f"ceil(count_if(_is_left) / {cell_rows}) AS _lines"),
+        F.expr(f"ceil(count_if(NOT _is_left) / {cell_rows}) AS _columns"),
+    )
+    cell = [*keys, "_line", "_column"]
+
+    def in_cells(side: DataFrame, chosen: str, every: str) -> DataFrame:
+        placed = balanced_join(side, grids.where("_lines > 0 AND _columns > 0"), keys).selectExpr(
+            "* EXCEPT (_lines, _columns)",
+            f"pmod(xxhash64({', '.join(map(quoted, side.columns))}), {chosen}s) AS {chosen}",
+            f"explode(sequence(0, {every}s - 1)) AS {every}",
+        )
+        # With a stated number of partitions, adaptive execution cannot merge the small inputs into one task again.
+        return placed.repartition(shuffle_width(side.sparkSession), *cell)
+
+    pairs = in_cells(left, "_line", "_column").join(in_cells(right, "_column", "_line"), cell)
+    return pairs.drop("_line", "_column")
+
+
 def with_match_flag(rows: DataFrame, others: DataFrame, key: str, flag: str) -> DataFrame:
     """Add whether each row's key occurs among ``others``. No row is added or lost."""
     present = others.select(key).dropna().distinct().withColumn(flag, F.lit(True))

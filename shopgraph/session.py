@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -24,6 +27,10 @@ RUNTIME_DEFAULTS = {
 
 MAX_CONCURRENT_ACTIONS = 8
 
+_overrides_lock = threading.Lock()
+_override_users: Counter[tuple[SparkSession, str]] = Counter()
+_owners_values: dict[tuple[SparkSession, str], str] = {}
+
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Set those of ``RUNTIME_DEFAULTS`` that the session's owner has left unset."""
@@ -33,6 +40,27 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def overridden(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Hold a setting that Spark only offers per session at one value, for as long as any thread is inside the block.
+
+    The owner's value is put back when the last of them leaves, so what the owner runs afterwards is not affected.
+    """
+    with _overrides_lock:
+        if not _override_users[spark, name]:
+            _owners_values[spark, name] = spark.conf.get(name)
+            spark.conf.set(name, value)
+        _override_users[spark, name] += 1
+    try:
+        yield
+    finally:
+        with _overrides_lock:
+            _override_users[spark, name] -= 1
+            if not _override_users[spark, name]:
+                del _override_users[spark, name]
+                spark.conf.set(name, _owners_values.pop((spark, name)))
+
+
 def build_session(app_name: str = "shopgraph", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Master and sizing come from ``spark-submit`` or ``settings``."""
     builder = (

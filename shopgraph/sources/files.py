@@ -14,6 +14,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path as an absolute, escaped URI that names its file system, so that it means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _locate(spark, path)
@@ -53,15 +59,20 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file that appears whole or not at all. An existing file is never replaced."""
-    draft = f"{path}.{uuid.uuid4().hex}.draft"
-    system, location = _locate(spark, draft)
-    stream = system.create(location, False)
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, over an earlier one if there is any."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, True)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file that appears whole or not at all. An existing file is never replaced."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_bytes(spark, draft, text.encode())
     move(spark, draft, path)
 
 

@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-import threading
-from collections import Counter
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from shopgraph.session import overridden
+
+# Spark's default format for instants has no statistics, so time filters could not skip row groups.
 _TIMESTAMP_FORMAT = "spark.sql.parquet.outputTimestampType"
 # Nothing looks for a _SUCCESS file in these folders.
 _NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
-_lock = threading.Lock()
-_running_writes: Counter[SparkSession] = Counter()
-_owners_formats: dict[SparkSession, str] = {}
-
 
 def write_measured(
     frame: DataFrame,
@@ -31,29 +27,7 @@ def write_measured(
     observation = Observation()
     aggregates = [measure.alias(name) for name, measure in (measures or {}).items()]
     writer = frame.observe(observation, F.expr("count(*) AS _row_count"), *aggregates).write
-    with _instants_as_microseconds(frame.sparkSession):
+    with overridden(frame.sparkSession, _TIMESTAMP_FORMAT, "TIMESTAMP_MICROS"):
         writer.options(**_NO_SUCCESS_FILE, **(options or {})).parquet(path, partitionBy=split_by)
     figures = dict(observation.get)
     return figures.pop("_row_count"), figures
-
-
-@contextmanager
-def _instants_as_microseconds(spark: SparkSession) -> Iterator[None]:
-    """Spark's default format for instants has no statistics, so time filters could not skip row groups.
-
-    The format can only be chosen for a whole session. It is therefore put back when the last running write ends, and
-    what the session's owner writes afterwards is not affected.
-    """
-    with _lock:
-        if not _running_writes[spark]:
-            _owners_formats[spark] = spark.conf.get(_TIMESTAMP_FORMAT)
-            spark.conf.set(_TIMESTAMP_FORMAT, "TIMESTAMP_MICROS")
-        _running_writes[spark] += 1
-    try:
-        yield
-    finally:
-        with _lock:
-            _running_writes[spark] -= 1
-            if not _running_writes[spark]:
-                del _running_writes[spark]
-                spark.conf.set(_TIMESTAMP_FORMAT, _owners_formats.pop(spark))

@@ -15,6 +15,15 @@ from shopgraph.sources.parquet import write_measured
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# For rows that can be megabytes of text or hashes. Dictionaries do not help those, and sizes count from the first row.
+_HEAVY_ROW_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(16 * 1024 * 1024),
+    "parquet.page.size.row.check.min": "1",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a one-machine session can do without the setting."""
@@ -40,11 +49,12 @@ class Scratch:
     """A private folder for one job.
 
     As a context manager it is removed when the block ends. Otherwise it lasts until the application ends, which is
-    what a lazy result that reads from it needs.
+    what a lazy result that reads from it needs. With ``heavy_rows``, each row may be large or costly to work on.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, heavy_rows: bool = False):
         self.spark = spark
+        self._heavy_rows = heavy_rows
         self._folder = OwnFolder(spark, shared_folder(spark))
 
     def __enter__(self) -> Scratch:
@@ -64,9 +74,10 @@ class Scratch:
         the values of ``split_by``.
         """
         path = self.path(uuid.uuid4().hex)
-        row_count, figures = write_measured(frame, path, measures, split_by)
+        options = _HEAVY_ROW_OPTIONS if self._heavy_rows else None
+        row_count, figures = write_measured(frame, path, measures, split_by, options)
         rows = self.spark.read.schema(frame.schema).parquet(path)
-        return Saved(without_idle_tasks(rows, row_count), row_count, figures)
+        return Saved(rows if self._heavy_rows else without_idle_tasks(rows, row_count), row_count, figures)
 
 
 def save(frame: DataFrame, **measures: Column) -> Saved:
