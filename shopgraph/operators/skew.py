@@ -26,6 +26,7 @@ MAX_BROADCAST_HASHES = 8_000_000
 
 # In a many-to-many join, one cell pairs about this many rows of a key with as many of the other side.
 CELL_ROWS = 500
+GRID_CELL = ("_line", "_column")
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -71,19 +72,36 @@ def balanced_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], ho
     return splittable(left, keys[0]).join(splittable(right, keys[0]), keys, how)
 
 
+def sparse_join(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
+    """A left join on a key that most rows lack. Those rows are passed around it, and ``rows`` is read twice."""
+    joined = balanced_join(rows.where(F.isnotnull(key)), details, key, "left")
+    return rows.where(F.isnull(key)).unionByName(joined, allowMissingColumns=True)
+
+
 def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], cell_rows: int = CELL_ROWS) -> DataFrame:
     """An inner equi-join for keys that have many rows on both sides, balanced by the size of its output.
 
-    Adaptive execution only sees a join's input, which for such a key can be tiny. Here each key gets a grid with a
-    line per ``cell_rows`` of its left rows and a column per as many right rows. A left row goes to all cells of one
-    line and a right row to all cells of one column, so each pair meets exactly once. Both sides are read twice.
+    Adaptive execution only sees a join's input, which for such a key can be tiny.
     """
-    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
-    grids = sides.groupBy(*keys).agg(
-        F.expr(f"ceil(count_if(_is_left) / {cell_rows}) AS _lines"),
-        F.expr(f"ceil(count_if(NOT _is_left) / {cell_rows}) AS _columns"),
+    left, right = grid_cells(left, right, keys, cell_rows)
+    return left.join(right, [*keys, *GRID_CELL]).drop(*GRID_CELL)
+
+
+def grid_cells(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], cell_size: int, row_size: str = "1"
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with the columns ``GRID_CELL``, in which any two of their rows with one key agree exactly once.
+
+    Each key gets a grid with a line per ``cell_size`` of its left rows and a column per as much of its right rows. A
+    left row goes to all cells of one line and a right row to all cells of one column. Both sides are read twice.
+    """
+    quoted_keys = list(map(quoted, keys))
+    sizes = left.selectExpr(*quoted_keys, f"{row_size} AS _left", "0 AS _right").union(
+        right.selectExpr(*quoted_keys, "0", row_size)
+    )
+    grids = sizes.groupBy(*keys).agg(
+        F.expr(f"ceil(sum(_left) / {cell_size}) AS _lines"), F.expr(f"ceil(sum(_right) / {cell_size}) AS _columns")
     )
-    cell = [*keys, "_line", "_column"]
 
     def in_cells(side: DataFrame, chosen: str, every: str) -> DataFrame:
         placed = balanced_join(side, grids.where("_lines > 0 AND _columns > 0"), keys).selectExpr(
@@ -92,10 +110,9 @@ def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], cell_rows:
             f"explode(sequence(0, {every}s - 1)) AS {every}",
         )
         # With a stated number of partitions, adaptive execution cannot merge the small inputs into one task again.
-        return placed.repartition(shuffle_width(side.sparkSession), *cell)
+        return placed.repartition(shuffle_width(side.sparkSession), *keys, *GRID_CELL)
 
-    pairs = in_cells(left, "_line", "_column").join(in_cells(right, "_column", "_line"), cell)
-    return pairs.drop("_line", "_column")
+    return in_cells(left, *GRID_CELL), in_cells(right, *reversed(GRID_CELL))
 
 
 def with_match_flag(rows: DataFrame, others: DataFrame, key: str, flag: str) -> DataFrame:
