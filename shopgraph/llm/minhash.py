@@ -3,10 +3,12 @@
 1. One-permutation hashing fills a signature from a single hash per shingle, and optimal densification fills its empty
    bins (Shrivastava, ICML 2017). Bands of the signature name buckets.
 2. Documents with equal sets become one node, so any number of exact copies costs as much as one text.
-3. In each bucket, nodes are compared with its centre only. This star has as many edges as the bucket has members.
-4. A star misses two members that resemble each other but not the centre. So in a bucket that still spans several
-   components, every member outside the largest becomes a centre too, unless a count of its shingles proves that it
-   can have no further link. The components are thus those that comparing all pairs in all buckets would give.
+3. Each bucket's centre is the member that meets the most nodes in all its buckets, and so the likeliest original. The
+   buckets with one centre form a star, whose members are compared with that centre only.
+4. A star misses two members that resemble each other but not the centre. So in a star that still spans several
+   components, every member outside the largest takes a turn as the centre, unless a count of its shingles proves that
+   it can have no further link. Those turns run in cells of bounded size, which emit only the links that unite
+   components. The components thus hold all that comparing all pairs in all buckets would find.
 
 Every link is confirmed on the full sets of 64-bit shingle hashes.
 """
@@ -21,17 +23,23 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from shopgraph.llm.arrays import lists_of, run_offsets, small_batches
+from shopgraph.llm.arrays import flattened, lists_of, offsets_of, run_offsets, small_batches
 from shopgraph.llm.components import components, with_component
 from shopgraph.llm.runtime import Steps, prepare, save_result, texts_of, unused_name, with_lookup
 from shopgraph.llm.words import run_hashes, scrambled, word_hashes
-from shopgraph.operators.skew import balanced_join, grid_join
+from shopgraph.operators.skew import GRID_CELL, balanced_join, grid_cells
+from shopgraph.session import concurrently
 from shopgraph.sources.scratch import Saved
 
+# A cell holds about this many shingles of members and as many of outsiders. A row counts as a few more than it has.
+CELL_SHINGLES = 200_000
+_ROW_SHINGLES = 50
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -54,10 +62,19 @@ class MinHash:
         band_misses = 1 - self.threshold**self.band_rows
         return math.ceil(math.log(self.miss_chance, band_misses)) if band_misses else 1
 
+    @cached_property
+    def _share(self) -> Fraction:
+        """How much of the sum of two sets' sizes they must have in common."""
+        threshold = Fraction(self.threshold).limit_denominator(10_000)
+        return threshold / (1 + threshold)
+
     def is_similar(self, common: str, size: str, other_size: str) -> str:
         """SQL for whether two sets with so many common shingles reach the threshold, in exact integers."""
-        share = Fraction(self.threshold).limit_denominator(10_000)
-        return f"{share.denominator + share.numerator}L * {common} >= {share.numerator}L * ({size} + {other_size})"
+        return f"{self._share.denominator}L * {common} >= {self._share.numerator}L * ({size} + {other_size})"
+
+    def reaches(self, common: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
+        """The same test on arrays."""
+        return self._share.denominator * common >= self._share.numerator * both_sizes
 
     def shingles(self, text: bytes) -> np.ndarray:
         """The sorted, distinct hashes of a text's shingles. A text with fewer words than a shingle is a single one."""
@@ -132,24 +149,22 @@ def _saved_groups(docs: DataFrame, settings: MinHash) -> Saved:
 
 def _components_of_nodes(steps: Steps, texts: DataFrame, nodes: DataFrame, settings: MinHash) -> DataFrame:
     members = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
-    # Where documents meet because of a passage that they share, the smallest has the least else and resembles most.
-    centres = members.groupBy("bucket").agg(
-        F.expr("min_by(node, shiftleft(size, 32) + pmod(node, 4294967296)) AS centre"), F.count("*").alias("members")
+    crowds = members.groupBy("bucket").agg(F.expr("count(*) - 1 AS others")).where("others > 0")
+    met = steps.save(balanced_join(members, crowds, "bucket")).rows
+    compared = steps.save(met.groupBy("node").agg(F.sum("others").alias("meetings")))
+    wanted = with_lookup(texts, compared.rows.selectExpr("node AS doc_id"), "node", compared.row_count, "left_semi")
+    sets, stars = concurrently(
+        steps.spark, lambda: steps.save(_sets(wanted, settings)).rows, lambda: steps.save(_stars(met, compared.rows)).rows
     )
-    met = steps.save(balanced_join(members, centres.where("members > 1").drop("members"), "bucket")).rows
-
-    compared = steps.save(met.selectExpr("node AS doc_id").distinct())
-    sets = steps.save(_sets(with_lookup(texts, compared.rows, "node", compared.row_count, "left_semi"), settings)).rows
-    stars = met.where("node <> centre").selectExpr("node AS one", "centre AS other")
     found = components(steps, steps.save(_confirmed(stars, sets, settings)).rows)
 
-    unsettled = steps.save(_in_divided_buckets(with_component(met.drop("centre"), found)))
+    unsettled = steps.save(_in_divided_stars(with_component(stars, found)))
     if not unsettled.row_count:
         return found
     hopeful = steps.save(_with_enough_in_common(unsettled.rows, sets, settings))
     if not hopeful.row_count:
         return found
-    missed = steps.save(_confirmed(_stars_of_outsiders(hopeful.rows, settings), sets, settings))
+    missed = steps.save(_links_of_outsiders(steps.save(_with_outsiders(hopeful.rows, sets)).rows, settings))
     return components(steps, missed.rows.union(found)) if missed.row_count else found
 
 
@@ -178,22 +193,29 @@ def _sets(texts: DataFrame, settings: MinHash) -> DataFrame:
     return texts.mapInArrow(shingle, "node bigint, shingles array<bigint>")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, settings: MinHash) -> DataFrame:
-    """The distinct ``(one, other)`` whose full sets reach the threshold."""
-    with_one = balanced_join(pairs.distinct(), sets.toDF("one", "ones"), "one")
-    with_both = balanced_join(with_one, sets.toDF("other", "others"), "other")
-    is_link = settings.is_similar("size(array_intersect(ones, others))", "size(ones)", "size(others)")
-    return with_both.where(is_link).select("one", "other")
+def _stars(met: DataFrame, compared: DataFrame) -> DataFrame:
+    """Each ``centre`` with every ``node`` in its buckets, itself included."""
+    busiest = F.expr("min(struct(-meetings, node)).node AS centre")
+    centres = balanced_join(met, compared, "node").groupBy("bucket").agg(busiest)
+    return balanced_join(met, centres, "bucket").select("centre", "node", "size").distinct()
 
 
-def _in_divided_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that span several components."""
-    spans = members.groupBy("bucket").agg(F.expr("min(component) < max(component) AS is_divided"))
-    return balanced_join(members, spans.where("is_divided"), "bucket", "left_semi")
+def _confirmed(stars: DataFrame, sets: DataFrame, settings: MinHash) -> DataFrame:
+    """The edges ``(one, other)`` of the stars whose full sets reach the threshold."""
+    with_own = balanced_join(stars.where("node <> centre"), sets, "node")
+    with_both = balanced_join(with_own, sets.toDF("centre", "central"), "centre")
+    is_link = settings.is_similar("size(array_intersect(shingles, central))", "size(shingles)", "size(central)")
+    return with_both.where(is_link).selectExpr("node AS one", "centre AS other")
+
+
+def _in_divided_stars(members: DataFrame) -> DataFrame:
+    """The members of stars that span several components."""
+    spans = members.groupBy("centre").agg(F.expr("min(component) < max(component) AS is_divided"))
+    return balanced_join(members, spans.where("is_divided"), "centre", "left_semi")
 
 
 def _with_enough_in_common(members: DataFrame, sets: DataFrame, settings: MinHash) -> DataFrame:
-    """The members that could still link to another component, with their number of ``shared`` shingles.
+    """The members that could still link to another component.
 
     A node has no more in common with a node of another component than its shingles that occur in any other. That
     rules out the crowds of documents that meet in a bucket only because of boilerplate, without pairing them.
@@ -206,16 +228,46 @@ def _with_enough_in_common(members: DataFrame, sets: DataFrame, settings: MinHas
     return counted.where(settings.is_similar("shared", "size", "shared"))
 
 
-def _stars_of_outsiders(members: DataFrame, settings: MinHash) -> DataFrame:
-    """Pair each member outside its bucket's largest component with the bucket's members in other components."""
-    parts = members.groupBy("bucket", "component").count()
-    largest = parts.groupBy("bucket").agg(F.expr("max(struct(count, component)).component AS largest"))
-    marked = balanced_join(members, largest, "bucket").selectExpr(
-        "bucket", "struct(node, component, size, shared, component <> largest AS is_outsider) AS one"
+def _with_outsiders(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The members with their sets, and whether each ``is_outsider`` to its star's largest component."""
+    parts = members.groupBy("centre", "component").count()
+    largest = parts.groupBy("centre").agg(
+        F.expr("max(struct(count, component)).component AS largest"), F.count("*").alias("parts")
     )
-    pairs = grid_join(marked, marked.where("one.is_outsider").toDF("bucket", "other"), ["bucket"])
-    return (
-        pairs.where("NOT one.is_outsider OR one.component < other.component")
-        .where(settings.is_similar("least(one.shared, other.shared)", "one.size", "other.size"))
-        .selectExpr("one.node AS one", "other.node AS other")
+    marked = balanced_join(members, largest.where("parts > 1"), "centre")
+    return balanced_join(marked, sets, "node").selectExpr(
+        "centre", "node", "component", "size", "shingles", "component <> largest AS is_outsider"
     )
+
+
+def _links_of_outsiders(members: DataFrame, settings: MinHash) -> DataFrame:
+    """Enough ``(one, other)`` links between components to unite all that any outsider of a star links."""
+
+    def unite(some: pa.Table, outsiders: pa.Table) -> pa.Table:
+        links = _uniting_links(some, outsiders, settings) if some.num_rows and outsiders.num_rows else []
+        return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["one", "other"])
+
+    sides = grid_cells(members, members.where("is_outsider"), ["centre"], CELL_SHINGLES, f"size + {_ROW_SHINGLES}")
+    # Naming the columns anew lets Spark tell the two sides apart.
+    some, outsiders = (side.toDF(*side.columns).groupBy("centre", *GRID_CELL) for side in sides)
+    return some.cogroup(outsiders).applyInArrow(unite, "one bigint, other bigint")
+
+
+def _uniting_links(members: pa.Table, outsiders: pa.Table, settings: MinHash) -> list[tuple[int, int]]:
+    """Compare each outsider of a cell with its members on their full sets, and keep the links that unite anything."""
+    both, count = pa.concat_tables([members, outsiders], promote_options="default"), members.num_rows
+    sizes = pc.list_value_length(both["shingles"]).to_numpy().astype(np.int64)
+    offsets, labels = offsets_of(sizes), both["component"].to_numpy().copy()
+    distinct, numbers = np.unique(flattened(both["shingles"]), return_inverse=True)
+    is_held, links = np.zeros(len(distinct), np.int32), []
+    for row in range(count, both.num_rows):
+        if (labels[:count] == labels[row]).all():
+            continue
+        own = numbers[offsets[row] : offsets[row + 1]]
+        is_held[own] = 1
+        common = np.add.reduceat(is_held.take(numbers[: offsets[count]]), offsets[:count])
+        is_held[own] = 0
+        for label in np.setdiff1d(labels[:count][settings.reaches(common, sizes[:count] + sizes[row])], labels[row]):
+            links.append((labels[row], label))
+            labels[labels == label] = labels[row]
+    return links
