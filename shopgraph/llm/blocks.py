@@ -27,6 +27,12 @@ _ROW_BYTES = 64
 # The words whose hash is divisible by this stand for all words when the vocabulary's size is estimated.
 _VOCABULARY_SAMPLING = 256
 
+# A position takes one byte, its head: the number of a frequent word, or one of these marks. A lone word occurs once in
+# its block. Those are numbered last and in order, so they need no number, and only rare words have theirs written out.
+_LONE, _RARE = 254, 255
+# The columns that place the words, without the words themselves.
+LAYOUT = ("block_id", "documents", "lengths", "heads", "rare", "word_count")
+
 
 def pack_integers(values: np.ndarray | Sequence[int]) -> bytes:
     """Unsigned 32-bit integers, compressed. Bytes of equal significance are put together first, which shrinks most."""
@@ -73,7 +79,11 @@ class Block:
 
     def positions(self) -> np.ndarray:
         """The index into ``words`` at every position."""
-        return unpack_integers(self.row["positions"][0].as_py())
+        heads = np.frombuffer(zstandard.decompress(self.row["heads"][0].as_py()), np.uint8)
+        positions, lone, words = heads.astype(np.uint32), np.flatnonzero(heads == _LONE), self.row["word_count"][0].as_py()
+        positions[heads == _RARE] = unpack_integers(self.row["rare"][0].as_py())
+        positions[lone] = np.arange(words - len(lone), words)
+        return positions
 
 
 def blocks_in(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
@@ -102,7 +112,7 @@ def save_blocks(steps: Steps, texts: DataFrame, split: Callable[[bytes], list[by
             yield _block_row(pending, split)
 
     schema = (
-        f"documents array<{texts.drop('text').schema.simpleString()}>, lengths binary, positions binary, "
+        f"documents array<{texts.drop('text').schema.simpleString()}>, lengths binary, heads binary, rare binary, "
         "word_lengths binary, word_bytes binary, sampled_words array<bigint>, position_count bigint, word_count bigint"
     )
     return steps.save(
@@ -118,11 +128,11 @@ def _block_row(batches: Sequence[pa.RecordBatch], split: Callable[[bytes], list[
     numbered = [np.fromiter(map(numbers.__getitem__, split(text)), np.uint32) for text in texts]
     positions = np.concatenate(numbered)
 
-    # Giving frequent words the small numbers lets the positions compress to about a byte and a half each.
-    by_frequency = np.argsort(-np.bincount(positions), kind="stable")
-    renumbered = np.empty(len(by_frequency), np.uint32)
-    renumbered[by_frequency] = np.arange(len(by_frequency))
+    counts = np.bincount(positions)
+    by_frequency = np.argsort(-counts, kind="stable")
     words = np.array(list(numbers), object)[by_frequency].tolist()
+    renumbered = np.argsort(by_frequency).astype(np.uint32)
+    heads = np.where(counts == 1, _LONE, np.where(renumbered < _LONE, renumbered, _RARE)).astype(np.uint8)[positions]
 
     documents = pa.concat_batches([batch.drop_columns("text") for batch in batches]).to_struct_array()
     hashes = word_hashes(words).view(np.int64)
@@ -130,7 +140,8 @@ def _block_row(batches: Sequence[pa.RecordBatch], split: Callable[[bytes], list[
         {
             "documents": list_column(offsets_of([len(documents)]), documents),
             "lengths": [pack_integers(list(map(len, numbered)))],
-            "positions": [pack_integers(renumbered[positions])],
+            "heads": [zstandard.compress(heads.tobytes(), 1)],
+            "rare": [pack_integers(renumbered[positions[heads == _RARE]])],
             **{name: [packed] for name, packed in pack_words(words).items()},
             "sampled_words": lists_of([hashes[hashes % _VOCABULARY_SAMPLING == 0]]),
             "position_count": [len(positions)],

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from shopgraph.llm.arrays import list_column, offsets_of, ranges, run_offsets, slices
 from shopgraph.llm.blocks import (
+    LAYOUT,
     Block,
     blocks_in,
     pack_integers,
@@ -53,10 +54,16 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
 
 
 def encode(
-    docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    ranks: Mapping[bytes, int],
+    pattern: str = SPLIT_PATTERN,
+    and_decode: bool = False,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Each row's ``doc_id`` and the ``ids`` of its text. Each match of ``pattern``, which has no groups, is one word.
 
+    ``and_decode`` adds what ``decode`` would, in the same Python worker instead of a second one beside it.
+
     There are no special tokens. A null or empty text has no ids, and bytes that are no valid UTF-8 count as the
     replacement character. Rows with a null or repeated id are encoded like any other. An empty input gives no rows.
     """
@@ -65,18 +72,23 @@ def encode(
     if pre_tokens.groups:
         raise ValueError("The split pattern must not capture groups")
     id_type = np.min_scalar_type(max(ranks.values()))
+    token_bytes = _broadcast_token_bytes(spark, ranks) if and_decode else None
 
     def split(text: bytes) -> list[bytes]:
         return list(map(str.encode, pre_tokens.findall(text.decode(errors="replace"))))
 
     def reassemble(block: pa.Table, replies: pa.Table) -> pa.Table:
-        return _reassembled(Block(block), replies, id_type)
+        encoded = _reassembled(Block(block), replies, id_type)
+        if not and_decode:
+            return encoded
+        return encoded.append_column("decoded", [_joined(lists, token_bytes.value) for lists in encoded["ids"].chunks])
 
     blocks = save_blocks(Steps(spark), texts_of(docs), split, block_bytes).rows
     shards = max(spark.sparkContext.defaultParallelism, rough_vocabulary_size(blocks) // WORDS_PER_SHARD)
     replies = _encoded_words(_words_by_shard(blocks, shards), spark.sparkContext.broadcast(dict(ranks)), id_type)
-    layouts = blocks.select("block_id", "documents", "lengths", "positions").groupBy("block_id")
-    return layouts.cogroup(replies.groupBy("block_id")).applyInArrow(reassemble, "doc_id bigint, ids array<int>")
+    layouts = blocks.select(*LAYOUT).groupBy("block_id")
+    schema = "doc_id bigint, ids array<int>" + ", decoded binary" * and_decode
+    return layouts.cogroup(replies.groupBy("block_id")).applyInArrow(reassemble, schema)
 
 
 def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
@@ -85,23 +97,29 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     The table from id to bytes is as small as the vocabulary, so it is broadcast and joined inside each task. Tokens
     then never leave their row, and need no shuffle to be put in order again.
     """
-    by_id = {rank: token for token, rank in ranks.items()}
-    table = prepare(encoded.sparkSession).sparkContext.broadcast([by_id.get(rank) for rank in range(max(by_id) + 1)])
+    token_bytes = _broadcast_token_bytes(prepare(encoded.sparkSession), ranks)
 
     @F.arrow_udf("binary")
-    def joined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token_bytes = pa.array(table.value, pa.binary())
-        for lists in batches:
-            lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-            yield pa.concat_arrays([_joined_bytes(lists[part], lengths[part], token_bytes) for part in slices(lengths)])
+    def decoded(lists: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_joined(lists[part], token_bytes.value) for part in slices(_lengths(lists))])
+
+    return encoded.withColumn("decoded", decoded(F.col("ids").cast("array<int>")))
+
+
+def _broadcast_token_bytes(spark: SparkSession, ranks: Mapping[bytes, int]) -> Broadcast:
+    by_id = {rank: token for token, rank in ranks.items()}
+    return spark.sparkContext.broadcast(pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary()))
+
 
-    return encoded.withColumn("decoded", joined(F.col("ids").cast("array<int>")))
+def _lengths(lists: pa.ListArray) -> np.ndarray:
+    return pc.list_value_length(lists).fill_null(0).to_numpy()
 
 
-def _joined_bytes(lists: pa.ListArray, lengths: np.ndarray, token_bytes: pa.Array) -> pa.Array:
+def _joined(lists: pa.ListArray, token_bytes: pa.Array) -> pa.Array:
+    """Each list's ids looked up in the table, and their bytes put end to end."""
     ids = lists.flatten()
     known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(token_bytes))), ids, None)
-    joined = pc.binary_join(list_column(offsets_of(lengths), token_bytes.take(known)), b"")
+    joined = pc.binary_join(list_column(offsets_of(_lengths(lists)), token_bytes.take(known)), b"")
     return pc.if_else(lists.is_valid(), joined, None)
 
 

@@ -81,8 +81,8 @@ def score_with_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document by byte-level BPE and decode it again. Returns its length and the digests of both forms."""
     ranks = byte_bpe.read_ranks(spark, tokenizer_file(BYTE_RANKS, tokenizer_dir))
-    encoded = byte_bpe.encode(read_table(spark, data_dir, "documents"), ranks)
-    return with_token_digests(byte_bpe.decode(encoded, ranks)).drop("ids")
+    decoded = byte_bpe.encode(read_table(spark, data_dir, "documents"), ranks, and_decode=True)
+    return with_token_digests(decoded).drop("ids")
 
 
 def with_token_digests(decoded: DataFrame) -> DataFrame:
