@@ -46,7 +46,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id`` and byte-level BPE ``ids``, with their number and digests of them and of their decoding."""
     ranks = byte_bpe.read_ranks(spark, tokenizer_file(BYTE_RANKS))
-    return with_token_digests(byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks))
+    return with_token_digests(byte_bpe.encode(docs, ranks, and_decode=True))
 
 
 STAGES = [
