@@ -62,13 +62,13 @@ def slices(sizes: np.ndarray, max_size: int = SLICE_BYTES) -> Iterator[slice]:
         start = stop
 
 
-def text_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[slice]:
+def text_slices(texts: pa.Array | pa.ChunkedArray, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """``slices`` of a column of texts by their bytes."""
-    return slices(pc.binary_length(texts).fill_null(0).to_numpy())
+    return slices(pc.binary_length(texts).fill_null(0).to_numpy(), max_bytes)
 
 
-def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterator[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in non-empty batches that hold a bounded amount of ``text``."""
     for batch in batches:
-        for part in text_slices(batch["text"]):
+        for part in text_slices(batch["text"], max_bytes):
             yield batch[part]

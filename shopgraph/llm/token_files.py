@@ -11,11 +11,8 @@ picks new names, and Spark commits the manifest from the attempts that succeeded
 
 from __future__ import annotations
 
-import os
 import uuid
-from array import array
-from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -25,23 +22,20 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from shopgraph.llm.arrays import list_column, small_batches
 from shopgraph.llm.prefix_sums import with_prefix_sums
 from shopgraph.llm.runtime import Steps, prepare, read_vocabulary_file, texts_of
 from shopgraph.llm.token_format import TokenFile, TokenFileWriter
+from shopgraph.llm.word_cache import CachingEncoder, workers_encoder
 from shopgraph.operators.skew import shuffle_width
 from shopgraph.sources import files
 
 FILE_BYTES = 256 * 1024 * 1024
 FILE_DOCUMENTS = 1_000_000
-# A Python worker remembers the ids of at most this many words.
-MAX_REMEMBERED_WORDS = 1_000_000
+# A block holds the ids of about this much text.
+BLOCK_TEXT_BYTES = 1024 * 1024
 
-# Made-up text with every kind of white space, to see whether a tokenizer's ids depend on it.
-_PROBE = " It's 12 34,\tan éx.\n\nNew  line \r\n!\x0b?\x0cend "
-_WORDS_PER_CALL = 10_000
 _MANIFEST = "file_name string, first_doc_id bigint, last_doc_id bigint, n_documents bigint, n_tokens bigint"
 
 
@@ -64,7 +58,8 @@ def write_token_files(
     data_uri = files.full_uri(spark, f"{folder}/data")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _write_range(small_batches(batches), data_uri, _encoder(definition.value, end_id), file_bytes)
+        blocks = small_batches(batches, min(BLOCK_TEXT_BYTES, file_bytes))
+        return _write_range(blocks, data_uri, workers_encoder(definition.value), end_id, file_bytes)
 
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     in_order = texts_of(docs).repartitionByRange(*order).sortWithinPartitions(*order)
@@ -107,58 +102,19 @@ def read_document(folder_uri: str, doc_id: int) -> np.ndarray:
         return TokenFile(stream).document(doc_id)
 
 
-class _Encoder:
-    """A tokenizer. If it drops white space, a text's ids are those of its words, which are then remembered."""
-
-    def __init__(self, definition: str, end_id: int):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._end = array("I", [end_id]).tobytes()
-        self._known: dict[bytes, bytes] = {}
-        vocabulary = self._tokenizer.get_vocab()
-        self.bits = max(1, end_id, *vocabulary.values()).bit_length()
-        whole, *parts = self._ids([_PROBE.encode(), *_PROBE.encode().split()])
-        self._goes_by_word = whole == b"".join(parts) and all(token.split() == [token] for token in vocabulary)
-
-    def documents(self, texts: Sequence[bytes]) -> list[bytes]:
-        """Each text's ids and the end id, as 32-bit integers."""
-        if not self._goes_by_word:
-            return [ids + self._end for ids in self._ids(texts)]
-        if len(self._known) > MAX_REMEMBERED_WORDS:
-            self._known.clear()
-        split = [text.split() for text in texts]
-        new = list(set(chain.from_iterable(split)).difference(self._known))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            words = new[start : start + _WORDS_PER_CALL]
-            self._known.update(zip(words, self._ids(words)))
-        return [b"".join(map(self._known.__getitem__, words)) + self._end for words in split]
-
-    def _ids(self, texts: Sequence[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: str, end_id: int) -> _Encoder:
-    """The worker's encoder, which outlives a task. Spark already runs a task per core, so it starts no threads."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return _Encoder(definition, end_id)
-
-
 def _write_range(
-    batches: Iterator[pa.RecordBatch], data_uri: str, encoder: _Encoder, file_bytes: int
+    batches: Iterator[pa.RecordBatch], data_uri: str, encoder: CachingEncoder, end_id: int, file_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """Write a task's batches as one block each, and give a manifest row per file. Names sort as the documents do."""
     system, path = FileSystem.from_uri(data_uri)
     for number, first in enumerate(batches):
         name = f"{TaskContext.get().partitionId():08d}-{number:06d}-{uuid.uuid4().hex}.tokens"
         with system.open_output_stream(f"{path}/{name}") as stream:
-            writer = TokenFileWriter(stream, encoder.bits)
+            writer = TokenFileWriter(stream, max(1, end_id, encoder.highest_id).bit_length())
             for batch in chain([first], batches):
-                encoded = [np.frombuffer(ids, np.uint32) for ids in encoder.documents(batch["text"].to_pylist())]
-                writer.add_block(batch["doc_id"].to_pylist(), list(map(len, encoded)), np.concatenate(encoded))
+                offsets, ids = encoder.encode(batch["text"].to_pylist())
+                lengths = (np.diff(offsets) + 1).tolist()
+                writer.add_block(batch["doc_id"].to_pylist(), lengths, np.insert(ids, offsets[1:], end_id))
                 if stream.tell() >= file_bytes or len(writer.lengths) >= FILE_DOCUMENTS:
                     break
             writer.finish()

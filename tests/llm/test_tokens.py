@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -17,16 +17,25 @@ from shopgraph.llm import byte_bpe
 from shopgraph.llm.queries import BYTE_RANKS, WORD_TOKENIZER, tokenizer_file
 from shopgraph.llm.token_files import read_document, read_token_files, write_token_files
 from shopgraph.llm.token_format import TokenFile, TokenFileWriter, pack, unpack
+from shopgraph.llm.word_cache import CachingEncoder
 from tests.comparison import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents
 from tests.rows import frame
 
+AWKWARD_PIECES = [*"aAJjΣİ.,' \n7", "\u030c", "\u0338", "'S", "<|endoftext|>", "<|ENDOFTEXT|>"]
+
+
+@pytest.fixture(scope="module")
+def word_tokenizer() -> tuple[Tokenizer, CachingEncoder]:
+    library = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
+    return library, CachingEncoder(library.to_str())
+
 
 @pytest.fixture(scope="module")
 def rows() -> list[tuple]:
     """Odd and random texts, a repeated row and one without an id, in the order in which files hold them."""
     dice = random.Random(7)
-    signs = [*"abcdeSTU  \n\t'.,-07éß́  中🙂", "'s", "'ll", " the", "ing"]
+    signs = [*"abcdeSTU  \n\t'.,-07éß\u0301\u00a0\u2028中🙂", "'s", "'ll", " the", "ing"]
     texts = ODD_TEXTS + ["".join(dice.choices(signs, k=dice.randrange(4000))) for _ in range(200)]
     numbered = list(zip(range(-50, 10**6, 7), texts))
     return [*numbered, numbered[-1], (None, "no id")]
@@ -83,11 +92,20 @@ def test_any_document_of_a_file_is_read_alone_and_an_unfinished_file_is_refused(
         pack(np.array([128], np.uint32), 7)
 
 
+@given(st.lists(st.lists(st.sampled_from(AWKWARD_PIECES) | st.text(max_size=3)).map("".join), min_size=1, max_size=4))
+@settings(max_examples=500, deadline=None)
+def test_remembered_pieces_give_the_ids_of_whole_texts(word_tokenizer, texts):
+    library, encoder = word_tokenizer
+    offsets, ids = encoder.encode([text.encode() for text in texts])
+    assert encoder.goes_by_pieces
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [library.encode(text).ids for text in texts]
+
+
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_files_hold_the_librarys_ids_in_order_of_the_documents(spark, rows, tmp_path, set_conf, name):
     set_conf({"spark.sql.adaptive.coalescePartitions.enabled": str(name == WORD_TOKENIZER)})
     folder, library = tmp_path / "token files", Tokenizer.from_file(tokenizer_file(name))
-    manifest = write_token_files(documents(spark, rows), str(folder), tokenizer_file(name), end_id=2, file_bytes=1)
+    manifest = write_token_files(documents(spark, rows), str(folder), tokenizer_file(name), 2, file_bytes=200_000)
     lists = [(*library.encode(text or "", add_special_tokens=False).ids, 2) for _, text in rows]
     expected = list(zip([doc_id for doc_id, _ in rows], accumulate(map(len, lists), initial=0), lists))
 
