@@ -80,7 +80,8 @@ class Block:
     def positions(self) -> np.ndarray:
         """The index into ``words`` at every position."""
         heads = np.frombuffer(zstandard.decompress(self.row["heads"][0].as_py()), np.uint8)
-        positions, lone, words = heads.astype(np.uint32), np.flatnonzero(heads == _LONE), self.row["word_count"][0].as_py()
+        positions, words = heads.astype(np.uint32), self.row["word_count"][0].as_py()
+        lone = np.flatnonzero(heads == _LONE)
         positions[heads == _RARE] = unpack_integers(self.row["rare"][0].as_py())
         positions[lone] = np.arange(words - len(lone), words)
         return positions

@@ -154,7 +154,9 @@ def _components_of_nodes(steps: Steps, texts: DataFrame, nodes: DataFrame, setti
     compared = steps.save(met.groupBy("node").agg(F.sum("others").alias("meetings")))
     wanted = with_lookup(texts, compared.rows.selectExpr("node AS doc_id"), "node", compared.row_count, "left_semi")
     sets, stars = concurrently(
-        steps.spark, lambda: steps.save(_sets(wanted, settings)).rows, lambda: steps.save(_stars(met, compared.rows)).rows
+        steps.spark,
+        lambda: steps.save(_sets(wanted, settings)).rows,
+        lambda: steps.save(_stars(met, compared.rows)).rows,
     )
     found = components(steps, steps.save(_confirmed(stars, sets, settings)).rows)
 

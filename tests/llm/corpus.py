@@ -18,9 +18,9 @@ ODD_TEXTS = [
     "",
     " \t\r\n\x0b\x0c",
     "one",
-    "  Two joined WORDS here \x1c\x85 ",
+    "  Two\u00a0joined WORDS\u2003here \x1c\x85 ",
     "It's 12,345 o'clock!!\n\n\n  indented\r\n",
-    "ÉCOLE école école ΟΔΟΣ İstanbul 日本語のテキスト 🙂🙂 \x00",
+    "ÉCOLE école e\u0301cole ΟΔΟΣ İstanbul 日本語のテキスト 🙂🙂 \x00",
     "<|endoftext|> and<|startoftext|>",
     "x" * 30_000,
     "again " * 3000,

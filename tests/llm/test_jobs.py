@@ -84,7 +84,8 @@ def test_each_stages_decisions_take_effect(spark):
     story, other = prose(dice, 200), prose(dice, 100)
     texts = [" ".join(words) for words in (story, story[:-3], other + story[:60], story[100:170], ["12", "34"])]
     docs = documents(spark, [*[(n, text, "en", "web") for n, text in enumerate(texts)], (5, None), (None, None)])
-    docs = docs.withColumns({"n_chars": F.length("text"), **dict.fromkeys(["score", "n_removed", "epoch"], F.lit("own"))})
+    clashing = dict.fromkeys(["score", "n_removed", "epoch"], F.lit("own"))
+    docs = docs.withColumns({"n_chars": F.length("text"), **clashing})
 
     kept = []
     for _, stage in corpus_pipeline.STAGES[:-1]:

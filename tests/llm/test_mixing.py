@@ -29,7 +29,7 @@ def targets_by_rounds(sizes: dict[str | None, int]) -> dict[str | None, float]:
 
 def test_each_source_gives_exactly_its_target_however_rows_are_partitioned(spark, set_conf):
     dice = random.Random(17)
-    sources = dice.choices(["hot", "", "B", "a", "é", "￿", "🙂", None], [12, 1, 4, 1, 6, 1, 3, 2], k=400)
+    sources = dice.choices(["hot", "", "B", "a", "é", "\uffff", "🙂", None], [12, 1, 4, 1, 6, 1, 3, 2], k=400)
     texts = ODD_TEXTS + [" ".join(prose(dice, dice.randrange(80))) for _ in sources]
     rows = [(doc_id, text, None, source) for doc_id, (text, source) in enumerate(zip(texts, sources))]
     rows.append((999, " ", None, "wordless"))

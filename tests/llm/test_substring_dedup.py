@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import random
 
-import pytest
-
 from shopgraph.llm.substring_dedup import remove_repeats, repeated_spans
 from tests.comparison import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
@@ -34,7 +32,8 @@ def test_overlapping_excerpts_loops_and_a_passage_in_a_third_of_the_documents(sp
     for length in [49, 50, 51] * 5 + [dice.randrange(20, 400) for _ in range(70)]:
         at = dice.randrange(len(book) - length)
         texts.append(prose(dice, dice.randrange(40)) + book[at : at + length] + prose(dice, dice.randrange(40)))
-    texts += [["again"] * length for length in (30, 49, 50, 200)] + [["tick", "tock"] * 90, hot * 3, ["tock", "tick"] * 40]
+    texts += [["again"] * length for length in (30, 49, 50, 200)]
+    texts += [["tick", "tock"] * 90, hot * 3, ["tock", "tick"] * 40]
     texts = [" ".join(words) for words in texts] + ODD_TEXTS * 2 + [" ".join(prose(dice, 40_000))] * 2
     dice.shuffle(texts)
     assert removed_by_spark(spark, texts, 50) == by_brute_force(texts, 50)

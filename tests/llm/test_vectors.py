@@ -41,7 +41,7 @@ def test_neighbours_equal_brute_force_across_many_tiles_with_ties(spark):
     for query_id in range(0, 900, 10):
         scores = (matrix * matrix[query_id]).sum(axis=1)
         best = [vec_id for vec_id in np.argsort(-scores, kind="stable").tolist() if vec_id != query_id][:7]
-        expected += [(query_id, rank, vec_id, pytest.approx(scores[vec_id], 1e-12)) for rank, vec_id in enumerate(best, 1)]
+        expected += [(query_id, rank, it, pytest.approx(scores[it], 1e-12)) for rank, it in enumerate(best, 1)]
     assert rows_of(found) == [*expected, (2000, 1, 2001, 5.0), (2001, 1, 2000, 5.0)]
 
 
@@ -74,7 +74,7 @@ def test_groups_equal_brute_force_with_a_dense_cluster_copies_and_a_chain(spark)
 
     is_link = (units(matrix) @ units(matrix).T >= 0.9) & ~np.eye(len(matrix), dtype=bool)
     lowest = lowest_reachable(range(len(matrix)), np.argwhere(is_link).tolist())
-    expected = [(vec_id, int(is_link[vec_id].sum()), lowest[vec_id], vec_id == lowest[vec_id]) for vec_id in sorted(lowest)]
+    expected = [(vec_id, int(is_link[vec_id].sum()), low, vec_id == low) for vec_id, low in sorted(lowest.items())]
     alone = [(vec_id, 0, vec_id, True) for vec_id in (None, *range(5000, 5006), 6000)]
 
     usable = list(enumerate(matrix.tolist()))
