@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +14,9 @@ from shopgraph.graph.model import Graph
 HLL_PRECISION = 14
 # Quantiles are off by at most 1/2000 of the ranks.
 QUANTILE_ACCURACY = 2000
-# Frequent-item sketches of this size miscount by less than 1/2000 of the rows.
-TRACKED_KEYS = 6000
+# A frequent-item sketch that tracks n keys miscounts by less than 3/n of the rows. Spark allows none above a million.
+MIN_TRACKED_KEYS = 6000
+MAX_TRACKED_KEYS = 1_000_000
 # Sketches are merged in this many groups first, so that no task receives one from every input split.
 MERGE_GROUPS = 64
 
@@ -62,21 +65,31 @@ def transition_quantiles(graph: Graph) -> DataFrame:
 def busiest_keys(graph: Graph, share: float = 0.01) -> DataFrame:
     """The threads, work orders, segments and agents on at least ``share`` of the rows, from one pass over them.
 
-    No such key is missed. Keys down to three quarters of that share may be listed too.
+    No such key is missed. Keys down to three quarters of that share may be listed too. The sketches are sized by
+    ``share``, and for one that is too small for any sketch the keys are counted exactly.
     """
+    tracked = max(MIN_TRACKED_KEYS, math.ceil(16 / share))
+    counts = _sketched_counts(graph, tracked, int(2 / share)) if tracked <= MAX_TRACKED_KEYS else _exact_counts(graph)
+    return counts.where(F.isnotnull("key_value") & (F.col("row_estimate") >= 0.75 * share * F.col("total_rows")))
+
+
+def _sketched_counts(graph: Graph, tracked: int, most: int) -> DataFrame:
     partial = graph.event_rows().groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS))).agg(
         F.count("*").alias("rows"),
-        *[F.expr(f"approx_top_k_accumulate({name}, {TRACKED_KEYS}) AS {field}") for field, name in KEY_FIELDS.items()],
+        *[F.expr(f"approx_top_k_accumulate({name}, {tracked}) AS {field}") for field, name in KEY_FIELDS.items()],
     )
     # With a grouping key, a task without input yields no row. Without one it would yield a sketch that cannot be read.
     merged = partial.groupBy(F.lit("all")).agg(
         F.sum("rows").alias("total_rows"),
-        *[F.expr(f"approx_top_k_combine({field}, {TRACKED_KEYS}) AS {field}") for field in KEY_FIELDS],
+        *[F.expr(f"approx_top_k_combine({field}, {tracked}) AS {field}") for field in KEY_FIELDS],
     )
-    most = min(int(2 / share), TRACKED_KEYS)
     tops = ", ".join(f"'{field}', approx_top_k_estimate({field}, {most})" for field in KEY_FIELDS)
-    return (
-        merged.selectExpr("total_rows", f"stack({len(KEY_FIELDS)}, {tops}) AS (field, top)")
-        .selectExpr("field", "inline(top) AS (key_value, row_estimate)", "total_rows")
-        .where(F.isnotnull("key_value") & (F.col("row_estimate") >= 0.75 * share * F.col("total_rows")))
-    )
+    listed = merged.selectExpr("total_rows", f"stack({len(KEY_FIELDS)}, {tops}) AS (field, top)")
+    return listed.selectExpr("field", "inline(top) AS (key_value, row_estimate)", "total_rows")
+
+
+def _exact_counts(graph: Graph) -> DataFrame:
+    values = ", ".join(f"'{field}', {name}" for field, name in KEY_FIELDS.items())
+    keys = graph.event_rows().selectExpr(f"stack({len(KEY_FIELDS)}, {values}) AS (field, key_value)")
+    total = F.lit(graph.event_rows().count()).cast("bigint")
+    return keys.groupBy("field", "key_value").agg(F.count("*").alias("row_estimate"), total.alias("total_rows"))

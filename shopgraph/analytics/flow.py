@@ -11,15 +11,23 @@ from shopgraph.graph.catalog import (
     CHECK_IN,
     CHECK_OUT,
     COMPLETE_WORK_ORDER,
+    CREATES_WORK_ORDER,
     FOR_WORK_ORDER,
+    HAS_ROUTING,
+    HAS_SEGMENT,
+    PART,
     PRODUCES,
     RECEIPT,
+    REQUIRED_PART,
+    ROUTING,
     SEGMENT,
     USES,
+    EventRelation,
 )
 from shopgraph.graph.model import Graph
+from shopgraph.operators.frames import matching
 from shopgraph.operators.ordered import OrderedGroups
-from shopgraph.operators.skew import balanced_join
+from shopgraph.operators.skew import balanced_join, grid_join
 from shopgraph.sources.scratch import save
 
 
@@ -140,3 +148,43 @@ def outsourced_receipt_status(graph: Graph) -> DataFrame:
         .selectExpr("receipt_id", "vendorId AS vendor_id", "produced_at", "used_at", f"{state} AS receipt_state")
         .withColumn("lead_hours", seconds_between("produced_at", "used_at") / SECONDS_PER_HOUR)
     )
+
+
+def routing_completeness(graph: Graph) -> DataFrame:
+    """Each completed work order against its part's current routing: the segments skipped, and those worked besides.
+
+    Of several current routings, the one with the most worked segments counts, and of those the lowest.
+    """
+    is_closing = F.col("event_type").isin(CHECK_OUT, COMPLETE_WORK_ORDER)
+    members = save(graph.event_edges(FOR_WORK_ORDER, AT_SEGMENT).where(is_closing)).rows
+
+    def targets(relation: EventRelation, event_type: str) -> DataFrame:
+        chosen = matching(members, rel_type=relation.type, event_type=event_type)
+        return chosen.selectExpr("event_id", f"target_id AS {relation.column}")
+
+    completed = targets(FOR_WORK_ORDER, COMPLETE_WORK_ORDER).select("work_order_id").distinct()
+    check_outs = balanced_join(targets(FOR_WORK_ORDER, CHECK_OUT), completed, "work_order_id", "left_semi")
+    worked = save(grid_join(check_outs, targets(AT_SEGMENT, CHECK_OUT), ["event_id"]).drop("event_id").distinct()).rows
+
+    parts = graph.follow(completed, CREATES_WORK_ORDER, REQUIRED_PART).select("work_order_id", "part_id").distinct()
+    current = graph.described_nodes(ROUTING).where("isCurrentRouting = 'Y'").select("routing_id")
+    routings = balanced_join(graph.edges(HAS_ROUTING, known=[PART, ROUTING]), current, "routing_id", "left_semi")
+    candidates = balanced_join(parts, routings, "part_id").drop("part_id").distinct()
+    planned = graph.follow(candidates, HAS_SEGMENT, optional=True)
+    done = worked.withColumn("is_worked", F.lit(True))
+    marked = save(planned.join(done, ["work_order_id", "segment_id"], "left")).rows
+
+    scored = marked.groupBy("work_order_id", "routing_id").agg(F.count("is_worked").alias("hits"))
+    best = scored.groupBy("work_order_id").agg(F.expr("min(struct(-hits, routing_id)).routing_id AS routing_id"))
+    due = marked.join(best, ["work_order_id", "routing_id"], "left_semi")
+    besides = worked.join(due, ["work_order_id", "segment_id"], "left_anti")
+    besides = balanced_join(besides, best, "work_order_id", "left_semi")
+
+    def listed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("work_order_id").agg(F.sort_array(F.collect_list("segment_id")).alias(name))
+
+    counts = worked.groupBy("work_order_id").agg(F.count("*").alias("worked_count"))
+    for detail in (counts, best, listed(due.where("is_worked IS NULL"), "skipped"), listed(besides, "off_routing")):
+        completed = completed.join(detail, "work_order_id", "left")
+    lists = [f"IF(routing_id IS NULL, NULL, coalesce({it}, array())) AS {it}" for it in ("skipped", "off_routing")]
+    return completed.selectExpr("work_order_id", "coalesce(worked_count, 0) AS worked_count", "routing_id", *lists)

@@ -13,8 +13,10 @@ from shopgraph.functions.clock import utc_day
 from shopgraph.functions.text import stripped, stripped_columns
 from shopgraph.graph.catalog import FOR_WORK_ORDER
 from shopgraph.graph.model import Graph
+from shopgraph.operators.frames import union_all
 from shopgraph.operators.hierarchy import connected_components
-from shopgraph.operators.skew import balanced_join
+from shopgraph.operators.skew import balanced_join, grid_join
+from shopgraph.session import concurrently
 from shopgraph.sources.scratch import save
 
 
@@ -49,7 +51,10 @@ def lot_to_customer_trace(graph: Graph, salesorder: DataFrame, instructions: Dat
     lines = salesorder.select(*stripped_columns(item_id="oid", order_no="order_no", customer_code="customer_code"))
     lines = lines.dropna(subset=["item_id", "order_no"]).distinct()
     buyers = balanced_join(item_work_orders(instructions), lines, "item_id").drop("item_id").distinct()
-    reached = balanced_join(made_by, buyers, "work_order_id", "left")
+    # A standing work order has both many lots and many buyers.
+    made_by, buyers = concurrently(graph.spark, lambda: save(made_by).rows, lambda: save(buyers).rows)
+    unsold = balanced_join(made_by, buyers.select("work_order_id").distinct(), "work_order_id", "left_anti")
+    reached = union_all([grid_join(made_by, buyers, ["work_order_id"]), unsold])
     return reached.select("lot_id", "work_order_id", "order_no", "customer_code")
 
 

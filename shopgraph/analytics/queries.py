@@ -1,7 +1,7 @@
 """The reports, run on a folder.
 
 ``data_dir`` holds the raw tables. Reports that only need the graph also accept the folder of a stored graph, which
-saves them deriving it.
+saves them deriving it. The others need rows that a graph does not keep, and refuse a folder without their tables.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from shopgraph.sources.inputs import Inputs
 # The moment that "recent" and "overdue" are measured from unless another is given, so that a report can be repeated.
 AS_OF = datetime(2026, 1, 1)
 
+_ORDER_BOOK = ("salesorder", "kanban_produceinstruction")
+
 
 def thread_timeline(spark: SparkSession, data_dir: str, thread_id: str | None = None) -> DataFrame:
     """List the events of every thread, or of one, in the order in which they happened."""
@@ -68,6 +70,11 @@ def routing_order_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow.routing_order_violations(open_graph(spark, data_dir))
 
 
+def routing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the operations that completed work orders skipped, and the work they did outside their routing."""
+    return flow.routing_completeness(open_graph(spark, data_dir))
+
+
 def outsourced_receipt_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each outsourced goods receipt whether and how quickly its goods reached the warehouse."""
     return flow.outsourced_receipt_status(open_graph(spark, data_dir))
@@ -137,58 +144,58 @@ def schedule_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_item_fulfilment(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Tell for each order line whether it is unplanned, open, overdue, on time or late."""
-    tables = Inputs.from_folder(spark, data_dir)
+    tables = Inputs.from_folder(spark, data_dir, *_ORDER_BOOK, "shop_events")
     instructions = tables["kanban_produceinstruction"]
     return orders.item_fulfilment(DerivedGraph(tables), tables["salesorder"], instructions, as_of.date())
 
 
 def lot_to_customer_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace every warehouse lot to the orders and customers that a recall would reach."""
-    tables = Inputs.from_folder(spark, data_dir)
+    tables = Inputs.from_folder(spark, data_dir, *_ORDER_BOOK, "shop_events")
     return orders.lot_to_customer_trace(DerivedGraph(tables), tables["salesorder"], tables["kanban_produceinstruction"])
 
 
 def work_order_status_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the work orders on whose status the planning database and the shop floor disagree."""
-    tables = Inputs.from_folder(spark, data_dir)
+    tables = Inputs.from_folder(spark, data_dir, "kanban_produceinstruction", "shop_events")
     return orders.status_mismatches(DerivedGraph(tables), tables["kanban_produceinstruction"])
 
 
 def linked_order_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the sales orders that share work orders, to show what one delay can touch."""
-    tables = Inputs.from_folder(spark, data_dir)
+    tables = Inputs.from_folder(spark, data_dir, *_ORDER_BOOK)
     return orders.linked_order_groups(tables["salesorder"], tables["kanban_produceinstruction"])
 
 
 def bom_explosion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explode every bill of materials through all levels, with quantities per finished product."""
-    return bills.explosion(Inputs.from_folder(spark, data_dir)["bom"])
+    return bills.explosion(Inputs.from_folder(spark, data_dir, "bom")["bom"])
 
 
 def bom_unrooted_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the rows of bills that belong to no product, because of a missing parent or a cycle."""
-    return bills.unrooted_positions(Inputs.from_folder(spark, data_dir)["bom"])
+    return bills.unrooted_positions(Inputs.from_folder(spark, data_dir, "bom")["bom"])
 
 
 def bom_where_used(spark: SparkSession, data_dir: str) -> DataFrame:
     """List for every part the assemblies and products that contain it at any level."""
-    return bills.where_used(Inputs.from_folder(spark, data_dir)["bom"])
+    return bills.where_used(Inputs.from_folder(spark, data_dir, "bom")["bom"])
 
 
 def bom_low_level_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each part the deepest level at which any product uses it."""
-    return bills.low_level_codes(Inputs.from_folder(spark, data_dir)["bom"])
+    return bills.low_level_codes(Inputs.from_folder(spark, data_dir, "bom")["bom"])
 
 
 def material_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the order book into gross monthly requirements for bottom-level materials."""
-    tables = Inputs.from_folder(spark, data_dir)
+    tables = Inputs.from_folder(spark, data_dir, "bom", "salesorder")
     return bills.material_requirements(tables["bom"], tables["salesorder"])
 
 
 def similar_boms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find products and assemblies that share at least seven tenths of their direct components."""
-    return bills.similar_bills(Inputs.from_folder(spark, data_dir)["bom"])
+    return bills.similar_bills(Inputs.from_folder(spark, data_dir, "bom")["bom"])
 
 
 def approx_active_threads(spark: SparkSession, data_dir: str) -> DataFrame:

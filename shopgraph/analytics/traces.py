@@ -23,7 +23,8 @@ from shopgraph.graph.events import EVENT_COLUMNS
 from shopgraph.graph.links import DESIGNED, EVENT_IN_ORDER
 from shopgraph.graph.model import Graph
 from shopgraph.operators.frames import matching
-from shopgraph.operators.skew import balanced_join
+from shopgraph.operators.skew import balanced_join, sparse_join
+from shopgraph.sources.scratch import save
 
 
 def timeline(graph: Graph, thread_id: str | None = None) -> DataFrame:
@@ -36,13 +37,13 @@ def timeline(graph: Graph, thread_id: str | None = None) -> DataFrame:
 def event_context(graph: Graph, event_id: str | None = None) -> DataFrame:
     """Every event, or one, with who did it, where and for what. Several targets give one row per combination."""
     rows = graph.events_with([BY_AGENT, RECORDED_IN, FOR_WORK_ORDER, AT_SEGMENT, PRODUCES, USES], event_id=event_id)
-    receipts = graph.described_nodes(RECEIPT)
+    receipts = save(graph.described_nodes(RECEIPT).select("receipt_id", "status")).rows
+    for role in ("produced", "used"):
+        rows = sparse_join(rows, receipts.toDF(f"{role}_receipt_id", f"{role}_status"), f"{role}_receipt_id")
     details = [
         graph.agents().select("agent_id", "agent_role"),
         graph.described_nodes(SYSTEM).selectExpr("system_name", "type AS system_type"),
         graph.described_nodes(SEGMENT).selectExpr("segment_id", "sequence AS segment_seq"),
-        receipts.selectExpr("receipt_id AS produced_receipt_id", "status AS produced_status"),
-        receipts.selectExpr("receipt_id AS used_receipt_id", "status AS used_status"),
     ]
     for detail in details:
         rows = balanced_join(rows, detail, detail.columns[0], "left")
@@ -55,15 +56,7 @@ def event_context(graph: Graph, event_id: str | None = None) -> DataFrame:
 
 def expected_next(graph: Graph, thread_id: str | None = None) -> DataFrame:
     """The types that each thread's last event should trigger. Something can only have followed it in another thread."""
-    last = (
-        matching(graph.members(IN_THREAD), thread_id=thread_id)
-        .groupBy("thread_id")
-        .agg(F.expr(f"max({EVENT_IN_ORDER}) AS event"))
-        .selectExpr("thread_id", "event.event_id AS src_event_id", "event.event_type AS from_type")
-        .join(design.expected_types(graph.rules()), "from_type")
-    )
-    successor_types = graph.thread_links().select("src_event_id", "to_type").distinct()
-    followed = balanced_join(last, successor_types, "src_event_id", "left")
+    followed = graph.thread_ends(thread_id).join(design.expected_types(graph.rules()), "from_type")
     return followed.selectExpr("thread_id", "from_type AS current_type", "expected_next", "to_type AS actual_next")
 
 

@@ -19,13 +19,15 @@ from shopgraph.extracts import declared
 from shopgraph.extracts.orders import FORMAL_SCHEDULE, NOT_DELETED, DueWindow
 from shopgraph.extracts.queries import run_job_file, write_unique_work_orders
 from shopgraph.graph.catalog import LABELS
-from shopgraph.graph.model import StoredGraph
+from shopgraph.graph.merging import patch_links
+from shopgraph.graph.model import stored_graph
 from shopgraph.jobs import JOBS
+from shopgraph.plans import import_files
 from shopgraph.plans.check_run import run_checks
 from shopgraph.plans.deliveries import load_deliveries
-from shopgraph.plans.import_folder import read_import_folder
 from shopgraph.plans.load import load
 from shopgraph.session import build_session
+from shopgraph.sources.csv_records import read_folders
 from shopgraph.sources.database import Database, Split
 from shopgraph.sources.inputs import Inputs
 from shopgraph.sources.store import Store
@@ -43,6 +45,7 @@ _STREAMS: dict[str, Callable[[], runner.StreamJob]] = {
     "sessions": activity.agent_sessions,
     "receipts": activity.receipt_matching,
 }
+_CSV_FORMATS = {"csv": import_files.HAND_KEPT_FOLDER, "terminal-csv": import_files.TERMINAL_FILES}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -98,8 +101,10 @@ def _parser() -> argparse.ArgumentParser:
 
     add = command("load", _load, reads_source=True)
     add("--graph", required=True, help="the folder of the stored graph")
-    add("--import-folder", help="load this folder of CSV files instead of the source")
-    add("--load-no", type=int, default=1, help="the import folder's place among those loaded into this graph")
+    add("--import-folder", nargs="+", help="load these folders of CSV files instead of the source")
+    add("--with-extracts", action="store_true", help="also read what only the planning database's extracts hold")
+    add("--terminal-folder", help="load this folder of offline terminals' exports instead of the source")
+    add("--output", help="write the whole report to this new Parquet folder instead of showing its first rows")
     add("--incremental", action="store_true", help="apply only the deliveries that the graph lacks, one by one")
 
     add = command("check", _check)
@@ -108,8 +113,11 @@ def _parser() -> argparse.ArgumentParser:
 
     add = command("stream", _stream)
     add("job", choices=[*_STREAMS, "threads"])
-    add("--inbox", required=True, help="the folder in which files arrive")
-    add("--format", choices=["parquet", "csv", "json"], default="parquet")
+    add("--inbox", required=True, help="the folder in which files arrive; for csv, an import folder or a pattern")
+    add(
+        "--format", choices=["parquet", "json", *_CSV_FORMATS], default="parquet",
+        help="csv reads the files of import folders, and terminal-csv reads files of any name as events",
+    )
     add("--store", required=True, help="the folder of the tables to keep current")
     add("--checkpoint", required=True, help="a shared folder for the stream's progress")
     add("--rules-from", help="for the threads job: a stored graph or folder of raw tables with the trigger rules")
@@ -117,8 +125,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _show(result: DataFrame) -> None:
-    result.show(SHOWN_ROWS, truncate=False)
+def _show(result: DataFrame, output: str | None = None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(SHOWN_ROWS, truncate=False)
 
 
 def _source(options: argparse.Namespace, own_tables: Sequence[str] | None = None) -> Inputs:
@@ -161,11 +172,7 @@ def _run(options: argparse.Namespace) -> None:
         if name not in defaults:
             raise ValueError(f"{options.job} has no parameter {name!r}")
         settings[name] = _parsed_like(defaults[name], text)
-    result = job(build_session(), options.data_dir, **settings)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        _show(result)
+    _show(job(build_session(), options.data_dir, **settings), options.output)
 
 
 def _extract(options: argparse.Namespace) -> None:
@@ -190,23 +197,27 @@ def _work_orders(options: argparse.Namespace) -> None:
 
 
 def _load(options: argparse.Namespace) -> None:
-    """Merge raw tables, the planning database or an import folder into a stored graph."""
+    """Merge raw tables, the planning database, import folders or terminals' exports into a stored graph."""
     spark = build_session()
-    folder = options.import_folder
-    inputs = read_import_folder(spark, folder, options.load_no) if folder else _source(options)
     store = Store(spark, options.graph)
-    if options.incremental:
-        _show(load_deliveries(inputs, store).orderBy(["load_no", "table_name"], ascending=[False, True]))
+    if options.import_folder:
+        file_format = import_files.EXTRACT_FOLDER if options.with_extracts else import_files.HAND_KEPT_FOLDER
+        _, graph = import_files.load_files(read_folders(spark, *options.import_folder), file_format, store)
+    elif options.terminal_folder:
+        lines = import_files.read_terminal_folder(spark, options.terminal_folder)
+        _, graph = import_files.load_files(lines, import_files.TERMINAL_FILES, store, patch_links)
+    elif options.incremental:
+        log = load_deliveries(_source(options), store)
+        _show(log.orderBy(["load_no", "table_name"], ascending=[False, True]), options.output)
+        return
     else:
-        _show(load(inputs, store).table_counts().orderBy("table_name"))
+        graph = load(_source(options), store)
+    _show(graph.table_counts().orderBy("table_name"), options.output)
 
 
 def _check(options: argparse.Namespace) -> int:
     """Check a stored graph and write the findings."""
-    snapshot = Store(build_session(), options.graph).snapshot()
-    if not snapshot.version:
-        raise FileNotFoundError(f"No graph is stored in {options.graph}")
-    summary = run_checks(StoredGraph(snapshot), options.output_folder)
+    summary = run_checks(stored_graph(build_session(), options.graph), options.output_folder)
     _show(summary.orderBy("check_name"))
     return 0 if summary.where("NOT passed").isEmpty() else 1
 
@@ -220,6 +231,12 @@ def _stream(options: argparse.Namespace) -> None:
         job = threads.follow_everything(fixed_rules(spark, options.rules_from))
     else:
         raise ValueError("The threads job needs --rules-from")
-    arrivals = runner.read_inbox(spark, job.source, options.inbox, options.format)
+    store = Store(spark, options.store)
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    runner.start(job, arrivals, Store(spark, options.store), options.checkpoint, **trigger).awaitTermination()
+    if options.format in _CSV_FORMATS:
+        job = ingest.from_csv_files(job, _CSV_FORMATS[options.format])
+        query = runner.watch_csv_files(job, options.inbox, store, options.checkpoint, **trigger)
+    else:
+        arrivals = runner.read_inbox(spark, job.source, options.inbox, options.format)
+        query = runner.start(job, arrivals, store, options.checkpoint, **trigger)
+    query.awaitTermination()

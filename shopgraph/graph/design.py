@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from shopgraph.functions.text import empty_to_null, stripped, stripped_columns
 from shopgraph.operators import upsert
 
-TYPE_POLICIES = dict.fromkeys(["label_zh_tw", "description"], upsert.LAST_NON_NULL)
+TYPE_COLUMNS = ("event_type", "label_zh_tw", "description")
+RULE_COLUMNS = ("from_type", "to_type", "guard", "guard_zh", "notes")
+
+TYPE_POLICIES = upsert.last_given(*TYPE_COLUMNS[1:])
 # A rule's last row restates it whole, so that it can also clear a guard.
-RULE_POLICIES = dict.fromkeys(["guard", "guard_zh", "notes"], upsert.LAST_ROW)
+RULE_POLICIES = upsert.of_last_row(*RULE_COLUMNS[2:])
 
 _SUPPORTED_GUARD = r"\A([A-Za-z0-9_]+)=([A-Za-z0-9_]+)\z"
 
@@ -28,7 +31,7 @@ def event_types(rows: DataFrame) -> DataFrame:
 
 def rules(rows: DataFrame, types: DataFrame) -> DataFrame:
     """One rule per pair of declared types. Its guard, the guard's wording and its notes are never null."""
-    texts = [F.expr(f"coalesce({name}, '') AS {name}") for name in RULE_POLICIES]
+    texts = [F.expr(f"coalesce({name}, '') AS {name}") for name in RULE_COLUMNS[2:]]
     cleaned = rows.select("row_no", *stripped_columns(from_type="from_type", to_type="to_type"), *texts)
     for end in ("from_type", "to_type"):
         cleaned = cleaned.join(types.selectExpr(f"event_type AS {end}"), end, "left_semi")

@@ -12,16 +12,22 @@ from shopgraph.graph.extracted import extracted_edges
 from shopgraph.operators import upsert
 from shopgraph.operators.frames import union_all
 from shopgraph.operators.skew import balanced_join
-from shopgraph.sources.inputs import Inputs
+from shopgraph.sources.inputs import Inputs, origin_columns
 
 EDGE_ROW_COLUMNS = ("row_no", "rel_type", "src_id", "dst_id", "seq")
+EDGE_POLICIES = upsert.of_first_row("seq")
+# Rows that were rejected for these reasons can still yield an edge once their nodes arrive.
+CURABLE_REASONS = ("both_unknown", "source_unknown", "target_unknown")
 
 
 def file_edge_rows(inputs: Inputs) -> DataFrame:
-    """The lines of the edge files. ``is_listed`` tells whether files may supply the line's relationship type."""
-    listed = RELATIONS.values() if inputs.files_hold_extracts else FILE_RELATIONS
-    types = ", ".join(f"'{relation.type}'" for relation in listed)
-    return inputs["edge_rows"].selectExpr(*EDGE_ROW_COLUMNS, f"rel_type IN ({types}) AS is_listed")
+    """The lines of the edge files. ``is_listed`` tells whether they may supply the line's relationship type.
+
+    An import folder stands in for the planning database, so its lines may supply every type.
+    """
+    origin = origin_columns(inputs["edge_rows"])
+    types = ", ".join(f"'{relation.type}'" for relation in (RELATIONS.values() if origin else FILE_RELATIONS))
+    return inputs["edge_rows"].selectExpr(*EDGE_ROW_COLUMNS, *origin, f"rel_type IN ({types}) AS is_listed")
 
 
 def edge_rows(inputs: Inputs, relation: Relation | None = None) -> DataFrame:
@@ -54,11 +60,12 @@ def with_reason(rows: DataFrame, node_keys: DataFrame) -> DataFrame:
         WHEN src_found IS NULL THEN 'source_unknown'
         WHEN dst_found IS NULL THEN 'target_unknown'
     END"""
-    return rows.selectExpr(*EDGE_ROW_COLUMNS, "src_key", "dst_key", f"{reason} AS reason")
+    return rows.selectExpr("* EXCEPT (is_listed, src_label, src_found, dst_label, dst_found)", f"{reason} AS reason")
 
 
 def folded_edges(rows: DataFrame) -> DataFrame:
     """One edge per type and pair of keys. A routing's first row for a segment fixes its ``seq``, even to null."""
     keyed = rows.selectExpr("row_no", "rel_type", "src_key AS src_id", "dst_key AS dst_id", "seq")
-    typed = keyed.withColumn("seq", F.when(F.col("rel_type") == HAS_SEGMENT.type, to_integer("seq")))
-    return upsert.fold(typed, ["rel_type", "src_id", "dst_id"], {"seq": upsert.FIRST_ROW})
+    has_seq = F.col("rel_type") == HAS_SEGMENT.type
+    typed = keyed.withColumns({"seq": F.when(has_seq, to_integer("seq")), "row_no": F.when(has_seq, F.col("row_no"))})
+    return upsert.fold(typed, ["rel_type", "src_id", "dst_id"], EDGE_POLICIES)

@@ -7,6 +7,7 @@ tie it to further threads, work orders and so on, and can patch its attributes.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
 from operator import or_
 
@@ -20,6 +21,7 @@ from shopgraph.graph.catalog import ISSUE_RECEIPT, RECEIVE_OUTSOURCED, STUB_RELA
 from shopgraph.operators import upsert
 from shopgraph.operators.frames import with_computed
 from shopgraph.operators.skew import balanced_join
+from shopgraph.sources.inputs import origin_columns
 
 # The fields of an event file. A row is only accepted with the first four.
 REQUIRED_FIELDS = ("event_id", "event_type", "occurred_at", "thread_id")
@@ -30,6 +32,8 @@ FIELDS = (
 )
 
 EVENT_COLUMNS = ("event_id", "event_type", "occurred_at")
+_LOGGED_ROWS = "coalesce(stored.logged_rows, 0) + new.logged_rows"
+
 EVENT_POLICIES = {
     "event_type": upsert.FIRST_NON_NULL,
     "occurred_at": upsert.FIRST_NON_NULL,
@@ -38,12 +42,29 @@ EVENT_POLICIES = {
     "first_row_no": upsert.FIRST_ROW_NO,
     "last_row_no": upsert.LAST_ROW_NO,
 }
+# For rows that the event log shows to be new. They can be counted whatever their numbers, and one that is older than an
+# event's stored rows restates its type and time.
+LOGGED_EVENT_POLICIES = {
+    **EVENT_POLICIES,
+    **upsert.of_first_row("event_type", "occurred_at", "first_thread_id"),
+    "accepted_rows": replace(upsert.ROW_COUNT, combine=f"greatest({upsert.ROW_COUNT.combine}, {_LOGGED_ROWS})"),
+    "logged_rows": replace(upsert.ROW_COUNT, combine=_LOGGED_ROWS),
+}
+AGENT_POLICIES = upsert.of_first_row("agent_role")
+ATTRIBUTE_POLICIES = upsert.of_last_row("attr_value")
 
 
 def accepted_rows(raw: DataFrame) -> DataFrame:
     """The rows with an id, a type, a thread and a readable time. Fields are stripped, and blank ones are null."""
+    return parsed_rows(raw).where("occurred_at IS NOT NULL").drop("line_hash", "rejected")
+
+
+def parsed_rows(raw: DataFrame) -> DataFrame:
+    """All rows, cleaned. One that is not accepted has no ``occurred_at``, and its raw fields in ``rejected``."""
     cleaned = raw.select(
         "row_no",
+        *origin_columns(raw),
+        F.struct(*FIELDS).alias("line"),
         *stripped_columns(
             event_id="event_id",
             event_type="event_type",
@@ -60,22 +81,20 @@ def accepted_rows(raw: DataFrame) -> DataFrame:
     )
     # Folding all four tests into one value keeps the optimizer from stripping each field again for a filter of its own.
     is_named = F.expr("event_id IS NOT NULL AND event_type IS NOT NULL AND thread_id IS NOT NULL")
-    return (
-        with_computed(cleaned, "occurred_at", F.when(is_named, to_instant("time_text")))
-        .where("occurred_at IS NOT NULL")
-        .selectExpr(
-            "* EXCEPT (time_text, doc_id)",
-            f"IF(event_type = '{ISSUE_RECEIPT}', doc_id, NULL) AS produced_receipt_id",
-            f"IF(event_type = '{RECEIVE_OUTSOURCED}', doc_id, NULL) AS used_receipt_id",
-        )
+    return with_computed(cleaned, "occurred_at", F.when(is_named, to_instant("time_text"))).selectExpr(
+        "* EXCEPT (time_text, doc_id, line)",
+        f"IF(event_type = '{ISSUE_RECEIPT}', doc_id, NULL) AS produced_receipt_id",
+        f"IF(event_type = '{RECEIVE_OUTSOURCED}', doc_id, NULL) AS used_receipt_id",
+        "xxhash64(line) AS line_hash",
+        "IF(occurred_at IS NULL, line, NULL) AS rejected",
     )
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
-    """The other rows as they came, with a ``reason``: ``missing_<field>`` or ``bad_time``."""
+    """The rows that are not accepted, as they came, with a ``reason``: ``missing_<field>`` or ``bad_time``."""
     missing = [F.when(stripped(name).isNull(), f"missing_{name}") for name in REQUIRED_FIELDS]
     reason = F.coalesce(*missing, F.when(to_instant("occurred_at").isNull(), "bad_time"))
-    return raw.select("row_no", *FIELDS, reason.alias("reason")).where("reason IS NOT NULL")
+    return raw.select("row_no", *FIELDS, *origin_columns(raw), reason.alias("reason")).where("reason IS NOT NULL")
 
 
 def folded_events(accepted: DataFrame) -> DataFrame:
@@ -147,15 +166,14 @@ def with_targets(events: DataFrame, targets: Sequence[DataFrame]) -> DataFrame:
 
 def agents(accepted: DataFrame) -> DataFrame:
     """One row per agent. The first row that names it fixes its role for good, even to null."""
-    policies = {"agent_role": upsert.FIRST_ROW, "first_row_no": upsert.FIRST_ROW_NO}
-    return upsert.fold(accepted.where("agent_id IS NOT NULL"), ["agent_id"], policies)
+    return upsert.fold(accepted.where("agent_id IS NOT NULL"), ["agent_id"], AGENT_POLICIES)
 
 
 def attribute_patches(accepted: DataFrame) -> DataFrame:
     """``(event_id, attr_key, attr_value)`` with the last value given for each key. Null means "remove the key"."""
     members = accepted.select("event_id", "row_no", F.posexplode(json_members("attrs")).alias("place", "member"))
     members = members.selectExpr("event_id", "row_no", "place", "member.key AS attr_key", "member.value AS attr_value")
-    return upsert.fold(members, ["event_id", "attr_key"], {"attr_value": upsert.LAST_ROW}, "struct(row_no, place)")
+    return upsert.fold(members, ["event_id", "attr_key"], ATTRIBUTE_POLICIES, "struct(row_no, place)")
 
 
 def attribute_values(accepted: DataFrame, keys: Mapping[str, str]) -> DataFrame:
@@ -171,4 +189,4 @@ def attribute_values(accepted: DataFrame, keys: Mapping[str, str]) -> DataFrame:
 def unreadable_attrs(accepted: DataFrame) -> DataFrame:
     """The rows whose ``attrs`` is neither blank nor one JSON object."""
     is_unreadable = stripped("attrs").isNotNull() & ~is_json_object("attrs")
-    return accepted.where(is_unreadable).select("row_no", "event_id", "attrs")
+    return accepted.where(is_unreadable).select("row_no", "event_id", "attrs", *origin_columns(accepted))

@@ -47,13 +47,15 @@ def with_cause(links: DataFrame, rules: DataFrame) -> DataFrame:
     return links.join(designed, ["from_type", "to_type"], "left").fillna({"cause": UNSPECIFIED})
 
 
-def reopened_tails(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+def reopened_tails(stored: DataFrame, arrivals: DataFrame, departures: DataFrame | None = None) -> DataFrame:
     """The part of each thread that newly arrived members can relink, with ``is_new`` marking those.
 
     It runs from the last stored event before the thread's earliest arrival to its end. The rest of the history
     collapses into that one event before the shuffle, so a long thread is not sorted again for every batch.
+    ``departures`` are stored members that arrive anew at another time. Their old places are reopened too.
     """
-    earliest = arrivals.groupBy("thread_id").agg(F.min("occurred_at").alias("reopened_at"))
+    touched = arrivals if departures is None else arrivals.unionByName(departures)
+    earliest = touched.groupBy("thread_id").agg(F.min("occurred_at").alias("reopened_at"))
     tails = (
         balanced_join(stored, earliest, "thread_id")
         .groupBy("thread_id", F.expr("IF(occurred_at >= reopened_at, event_id, NULL)"))

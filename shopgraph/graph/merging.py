@@ -1,6 +1,7 @@
 """The steps that merge inputs into a stored graph. Batch loads and streams are both composed of them.
 
-Every step can be repeated with the same input without changing anything.
+Every step can be repeated with the same input without changing anything. Which row decides a value goes by ``row_no``,
+not by when it is merged, so rows may be merged in any order.
 """
 
 from __future__ import annotations
@@ -17,12 +18,12 @@ from shopgraph.graph.catalog import EVENT_RELATIONS, IN_THREAD, LABELS, STUB_LAB
 from shopgraph.graph.model import StoredGraph
 from shopgraph.operators import upsert
 from shopgraph.operators.frames import union_all, without_idle_tasks
-from shopgraph.operators.skew import hot_keys, narrowed_to
-from shopgraph.operators.upsert import CHANGE, INSERT
+from shopgraph.operators.skew import balanced_join, hot_keys, narrowed_to
+from shopgraph.operators.upsert import CHANGE, INSERT, UPDATE
 from shopgraph.session import concurrently
-from shopgraph.sources.inputs import Inputs
+from shopgraph.sources.inputs import ORIGIN, Inputs
 from shopgraph.sources.scratch import Saved
-from shopgraph.sources.store import Transaction
+from shopgraph.sources.store import Table, Transaction
 
 
 def merge_design(txn: Transaction, inputs: Inputs) -> None:
@@ -58,12 +59,21 @@ def node_batch(txn: Transaction, rows: DataFrame, labels: Sequence[Label]) -> No
 
 
 def merge_nodes(txn: Transaction, inputs: Inputs, labels: Sequence[Label] = LABELS) -> None:
-    """Merge extracts over the stored nodes and node files over both, and quarantine rejected lines."""
+    """Merge extracts and node files into the stored nodes, and quarantine rejected lines. Files beat extracts."""
+    parsed = parse_nodes(txn, inputs, labels)
+    merge_folded_nodes(txn, node_batch(txn, nodes.folded_nodes(inputs, labels, parsed=parsed), labels))
+
+
+def parse_nodes(txn: Transaction, inputs: Inputs, labels: Sequence[Label] = LABELS) -> DataFrame:
+    """Parse the lines of the node files once, mark those not seen before, and set aside those that load nothing."""
+    compared = txn.compare(tables.NODE_LOG, nodes.parsed_node_rows(inputs, labels))
+    parsed = txn.scratch.save(compared).rows
     concurrently(
         txn.spark,
-        lambda: merge_folded_nodes(txn, node_batch(txn, nodes.folded_nodes(inputs, labels), labels)),
-        lambda: quarantine_nodes(txn, inputs, labels),
+        lambda: txn.write(tables.NODE_LOG, parsed),
+        lambda: txn.merge(tables.REJECTED_NODES, parsed.where("reason IS NOT NULL").drop(CHANGE)),
     )
+    return parsed.withColumn("is_new_line", F.isnotnull(CHANGE))
 
 
 def merge_folded_nodes(txn: Transaction, folded: NodeBatch) -> None:
@@ -75,13 +85,8 @@ def merge_folded_nodes(txn: Transaction, folded: NodeBatch) -> None:
     concurrently(txn.spark, *[partial(merge, label, rows) for label, rows in folded.by_label.items()])
 
 
-def quarantine_nodes(txn: Transaction, inputs: Inputs, labels: Sequence[Label] = LABELS) -> None:
-    """Set aside the lines of node files that load nothing, with the reason."""
-    txn.merge(tables.REJECTED_NODES, nodes.rejected_node_rows(inputs, labels))
-
-
-def insert_stubs(txn: Transaction, keys: DataFrame) -> None:
-    """Add a node for each distinct ``(node_label, node_key)`` that events name and the store lacks."""
+def insert_stubs(txn: Transaction, keys: DataFrame) -> DataFrame:
+    """Add a node for each distinct ``(node_label, node_key)`` that the store lacks. Returns all the keys, saved."""
 
     def insert(label: Label, named: DataFrame) -> None:
         stubs = named.selectExpr(f"node_key AS {label.id_column}", "false AS in_extract", "0 AS file_rows")
@@ -89,27 +94,31 @@ def insert_stubs(txn: Transaction, keys: DataFrame) -> None:
 
     batch = node_batch(txn, keys, STUB_LABELS)
     concurrently(txn.spark, *[partial(insert, label, named) for label, named in batch.by_label.items()])
+    return batch.rows
 
 
 def merge_edges(txn: Transaction, inputs: Inputs, new_nodes: DataFrame) -> None:
     """Add the edges whose ends are stored or among the saved ``new_nodes``, and quarantine the other rows.
 
-    Quarantined rows are tried again by every load, so an edge that came before its node appears once the node does.
+    Rows that only lacked a node are tried again by every load, so such an edge appears once its node does.
     """
-    waiting = txn.read(tables.REJECTED_EDGES).selectExpr("* EXCEPT (reason)", "reason <> 'unknown_type' AS is_listed")
-    offered = edges.edge_rows(inputs).unionByName(waiting)
+    waiting = txn.read(tables.REJECTED_EDGES).where(F.col("reason").isin(*edges.CURABLE_REASONS))
+    retried = waiting.selectExpr("* EXCEPT (reason)", "true AS is_listed", "true AS was_waiting")
+    offered = union_all([edges.edge_rows(inputs), retried])
     node_keys = new_nodes.select("node_label", "node_key")
     if stored_labels := [label for label in LABELS if txn.base.written_rows(tables.NODES[label])]:
         stored = StoredGraph(txn.base).node_keys(stored_labels)
-        if txn.base.is_large(*tables.NODES.values()):
+        if txn.is_large(*tables.NODES.values()):
             ends = txn.scratch.save(edges.with_keys(offered).selectExpr("explode(array(src_key, dst_key)) AS node_key"))
             stored = narrowed_to(stored, ends.rows, ["node_key"], ends.row_count)
         node_keys = txn.scratch.save(node_keys.unionByName(stored).distinct()).rows
     rows = txn.scratch.save(edges.with_reason(offered, node_keys)).rows
+    resolved = edges.folded_edges(rows.where("reason IS NULL"))
+    judged = rows.where("reason IS NOT NULL OR was_waiting").dropDuplicates(list(tables.REJECTED_EDGES.key))
     concurrently(
         txn.spark,
-        lambda: txn.merge(tables.EDGES, edges.folded_edges(rows.where("reason IS NULL"))),
-        lambda: txn.replace(tables.REJECTED_EDGES, rows.where("reason IS NOT NULL").distinct()),
+        lambda: txn.merge(tables.EDGES, resolved, edges.EDGE_POLICIES),
+        lambda: txn.merge(tables.REJECTED_EDGES, judged, {"reason": upsert.LAST_ROW}, "reason IS NULL"),
     )
 
 
@@ -119,9 +128,16 @@ def quarantine_events(txn: Transaction, raw: DataFrame) -> None:
 
 
 def log_event_rows(txn: Transaction, raw: DataFrame) -> Saved:
-    """Keep the accepted rows for later checks, and return those that the store has not seen before."""
-    txn.merge(tables.EVENT_LOG, events.accepted_rows(raw))
-    return Saved(txn.changes(tables.EVENT_LOG).drop(CHANGE), txn.added_rows(tables.EVENT_LOG))
+    """Parse event rows into the log, and return the accepted ones that the store has not seen before."""
+    txn.merge(tables.EVENT_LOG, events.parsed_rows(raw))
+    txn.expect_batch(txn.added_rows(tables.EVENT_LOG))
+    accepted = txn.changes(tables.EVENT_LOG).where("occurred_at IS NOT NULL").drop(CHANGE, "line_hash", "rejected")
+    return Saved(accepted, txn.added_rows(tables.EVENT_LOG))
+
+
+def _quarantine_logged(txn: Transaction) -> None:
+    rejected = txn.changes(tables.EVENT_LOG).where("occurred_at IS NULL")
+    quarantine_events(txn, rejected.select("row_no", "rejected.*", *ORIGIN))
 
 
 def batch_variants(accepted: Saved, relations: Sequence[EventRelation]) -> DataFrame:
@@ -130,97 +146,145 @@ def batch_variants(accepted: Saved, relations: Sequence[EventRelation]) -> DataF
 
 
 def merge_events_and_edges(
-    txn: Transaction, variants: DataFrame, relations: Sequence[EventRelation] = EVENT_RELATIONS
+    txn: Transaction,
+    variants: DataFrame,
+    relations: Sequence[EventRelation] = EVENT_RELATIONS,
+    event_table: Table = tables.EVENTS,
+    edge_table: Table = tables.EVENT_EDGES,
 ) -> None:
-    """Merge events, whose stored type and time win, and add their edges of the given relations.
+    """Merge events, whose stored type and time win, and add their edges of the given relations."""
+    rows = txn.scratch.save(txn.compare(event_table, variants, events.EVENT_POLICIES)).rows
+    concurrently(
+        txn.spark,
+        lambda: _add_event_edges(txn, rows, relations, edge_table),
+        lambda: txn.write(event_table, rows.where("is_first")),
+    )
 
-    A new event whose rows agree cannot repeat an edge. That is nearly every event, so its edges are written without
-    being shuffled. Only the edges of the others are made distinct and looked up.
-    """
-    rows = txn.scratch.save(txn.compare(tables.EVENTS, variants, events.EVENT_POLICIES)).rows
-    is_plain = f"{CHANGE} <=> '{INSERT}' AND NOT varies"
 
-    def add_edges() -> None:
-        certain = upsert.as_change(events.edges_of(rows.where(is_plain), relations), INSERT)
-        doubtful = events.edges_of(rows.where(f"NOT ({is_plain})"), relations).distinct()
-        checked = txn.compare(tables.EVENT_EDGES, doubtful, within=[relation.type for relation in relations])
-        txn.write(tables.EVENT_EDGES, certain.unionByName(checked))
+def _merge_logged_events(txn: Transaction, accepted: Saved) -> None:
+    """Merge newly logged rows. One that precedes all stored rows of its event restates the event, edges included."""
+    variants = batch_variants(accepted, EVENT_RELATIONS)
+    counted = variants.selectExpr("*", "accepted_rows AS logged_rows", "first_row_no AS first_in_batch")
+    is_restated = f"is_first AND {CHANGE} = '{UPDATE}' AND first_row_no = first_in_batch"
+    compared = txn.compare(tables.EVENTS, counted, events.LOGGED_EVENT_POLICIES)
+    saved = txn.scratch.save(compared, restated=F.expr(f"count_if({is_restated})"))
+    if count := saved.measures["restated"]:
+        restated = saved.rows.where(is_restated).select(*events.EVENT_COLUMNS)
+        stored = txn.lookup(tables.EVENT_EDGES, Saved(restated.select("event_id"), count))
+        moved = balanced_join(stored.select(*tables.EVENT_EDGES.key), restated, "event_id")
+        txn.write(tables.EVENT_EDGES, upsert.as_change(moved, UPDATE))
+    concurrently(
+        txn.spark,
+        lambda: _add_event_edges(txn, saved.rows, EVENT_RELATIONS, tables.EVENT_EDGES),
+        lambda: txn.write(tables.EVENTS, saved.rows.where("is_first")),
+    )
 
-    concurrently(txn.spark, add_edges, lambda: txn.write(tables.EVENTS, rows.where("is_first")))
 
+def _add_event_edges(txn: Transaction, compared: DataFrame, relations: Sequence[EventRelation], table: Table) -> None:
+    """Add the edges that the table lacks.
 
-def merge_agents(txn: Transaction, accepted: DataFrame) -> None:
-    """Add the agents that the rows name. A stored role never changes."""
-    txn.merge(tables.AGENTS, events.agents(accepted))
+    A new event whose rows agree cannot repeat an edge. That is nearly every event, so its edges are written without
+    being shuffled. Only the edges of the others are made distinct and looked up.
+    """
+    is_plain = f"{CHANGE} <=> '{INSERT}' AND NOT varies"
+    certain = upsert.as_change(events.edges_of(compared.where(is_plain), relations), INSERT)
+    doubtful = events.edges_of(compared.where(f"NOT ({is_plain})"), relations).distinct()
+    checked = txn.compare(table, doubtful, within=[relation.type for relation in relations if table.split_by])
+    txn.write(table, certain.unionByName(checked))
 
 
 def merge_attributes(txn: Transaction, accepted: DataFrame) -> None:
     """Patch the stored attributes, and set aside the rows whose ``attrs`` cannot be read."""
-    patches = events.attribute_patches(accepted)
     concurrently(
         txn.spark,
-        lambda: txn.merge(tables.ATTRIBUTES, patches, {"attr_value": upsert.LAST_ROW}, "attr_value IS NULL"),
+        lambda: txn.merge(tables.ATTRIBUTES, events.attribute_patches(accepted), events.ATTRIBUTE_POLICIES),
         lambda: txn.merge(tables.UNREADABLE_ATTRS, events.unreadable_attrs(accepted)),
     )
 
 
-def merge_traces(txn: Transaction, accepted: Saved, relink: Callable[[Transaction], None] | None) -> None:
-    """Merge everything that accepted rows say about events, threads and agents. ``relink`` then updates NEXT."""
+def merge_traces(txn: Transaction, accepted: Saved, relink: Callable[[Transaction], None]) -> None:
+    """Merge all that the rows just logged say about events, threads and agents. ``relink`` then updates NEXT."""
 
     def merge_and_link() -> None:
-        merge_events_and_edges(txn, batch_variants(accepted, EVENT_RELATIONS))
-        if relink:
-            relink(txn)
+        _merge_logged_events(txn, accepted)
+        relink(txn)
 
     concurrently(
         txn.spark,
         merge_and_link,
         lambda: merge_attributes(txn, accepted.rows),
-        lambda: merge_agents(txn, accepted.rows),
+        lambda: txn.merge(tables.AGENTS, events.agents(accepted.rows), events.AGENT_POLICIES),
         lambda: txn.merge(tables.THREADS, accepted.rows.select("thread_id").distinct()),
+        lambda: _quarantine_logged(txn),
     )
 
 
 def replace_links(txn: Transaction) -> None:
     """Chain all stored threads anew under the stored rules."""
     graph = StoredGraph(txn)
-    pairs = links.distinct_links(links.thread_links(graph.members(IN_THREAD), graph.rough_event_count))
-    txn.replace(tables.NEXT, links.with_cause(pairs, graph.rules()))
+    txn.replace(tables.NEXT, links.with_cause(links.distinct_links(graph.thread_links()), graph.rules()))
 
 
-def thread_arrivals(txn: Transaction) -> DataFrame:
-    """The events that this transaction has added to threads, one row per thread and event."""
-    added = txn.changes(tables.EVENT_EDGES).where(F.col("rel_type") == IN_THREAD.type)
-    return added.selectExpr("target_id AS thread_id", *events.EVENT_COLUMNS)
+@dataclass(frozen=True)
+class GrownThreads:
+    """What a transaction has done to the threads in a table of event edges."""
+
+    txn: Transaction
+    table: Table = tables.EVENT_EDGES
 
+    def arrivals(self, *changes: str) -> DataFrame:
+        """One row per thread and event that was added to it or restated, or only those with the given changes."""
+        written = self.txn.changes(self.table)
+        return _as_members(written.where(F.col(CHANGE).isin(*changes)) if changes else written)
 
-def in_grown_threads(txn: Transaction, rows: DataFrame) -> DataFrame:
-    """At least those rows whose ``thread_id`` this transaction has added events to."""
-    return narrowed_to(rows, thread_arrivals(txn), ["thread_id"], txn.added_rows(tables.EVENT_EDGES))
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """At least those rows whose ``thread_id`` has arrivals."""
+        return narrowed_to(rows, self.arrivals(), ["thread_id"], self.txn.added_rows(self.table))
 
+    def earlier_members(self) -> DataFrame:
+        """What the threads with arrivals held before. Of a large table, only the pages that hold them are read."""
+        if not self.txn.is_large(self.table):
+            return self.narrow(_as_members(self.txn.base.read(self.table)))
+        threads = Saved(self.arrivals().selectExpr("thread_id AS target_id"), self.txn.added_rows(self.table))
+        return _as_members(self.txn.base.lookup(self.table, threads))
 
-def earlier_members(txn: Transaction) -> DataFrame:
-    """What the threads that have grown held before this transaction."""
-    return in_grown_threads(txn, StoredGraph(txn.base).members(IN_THREAD))
+    def reopened_tails(self) -> Saved:
+        """``links.reopened_tails``, in which ``is_gone`` marks the old places of restated events."""
+        stored, arrivals = self.earlier_members(), self.arrivals()
+        if not self.txn.has_superseded(self.table):
+            return self.txn.scratch.save(links.reopened_tails(stored, arrivals).withColumn("is_gone", F.lit(False)))
+        member = ["thread_id", "event_id"]
+        moved = self.arrivals(UPDATE).selectExpr(*member, "true AS has_moved")
+        tails = links.reopened_tails(stored, arrivals, stored.join(moved, member, "left_semi"))
+        is_gone = "has_moved IS NOT NULL AND NOT is_new AS is_gone"
+        return self.txn.scratch.save(tails.join(moved, member, "left").selectExpr("* EXCEPT (has_moved)", is_gone))
 
 
-def reopened_tails(txn: Transaction) -> Saved:
-    """``links.reopened_tails`` for the events that this transaction has added to threads."""
-    return txn.scratch.save(links.reopened_tails(earlier_members(txn), thread_arrivals(txn)))
+def _as_members(event_edges: DataFrame) -> DataFrame:
+    in_threads = event_edges.where(F.col("rel_type") == IN_THREAD.type)
+    return in_threads.selectExpr("target_id AS thread_id", *events.EVENT_COLUMNS)
 
 
 def patch_links(txn: Transaction) -> None:
-    """Bring the stored links up to date with the events that this transaction has added to threads.
+    """Bring the stored links up to date with the events that this transaction has added to threads or restated.
 
-    Each reopened tail is chained with and without its new events. The difference adjusts every pair's count of
-    threads, and a pair that no thread yields any more is deleted.
+    Each reopened tail is chained as it was and as it is. The difference adjusts every pair's count of threads, and a
+    pair that no thread yields any more is deleted. A store whose threads were never chained is chained whole.
     """
-    tails = reopened_tails(txn)
+    if not txn.written_rows(tables.NEXT):
+        replace_links(txn)
+        return
+    tails = GrownThreads(txn).reopened_tails()
     chains = concurrently(
         txn.spark,
-        lambda: links.thread_links(tails.rows, tails.row_count).withColumn("step", F.lit(1)),
+        lambda: links.thread_links(tails.rows.where("NOT is_gone"), tails.row_count).withColumn("step", F.lit(1)),
         lambda: links.thread_links(tails.rows.where("NOT is_new"), tails.row_count).withColumn("step", F.lit(-1)),
     )
     steps = union_all(chains).groupBy(*links.LINK_COLUMNS).agg(F.sum("step").alias("thread_count"))
     changed = links.with_cause(steps.where("thread_count <> 0"), txn.read(tables.RULES))
-    txn.merge(tables.NEXT, changed, {"thread_count": upsert.SUM}, "thread_count <= 0")
+    described = [name for name in tables.NEXT.columns if name not in tables.NEXT.key]
+    policies = dict.fromkeys(described, upsert.LAST_ROW) | {"thread_count": upsert.SUM}
+    if txn.has_superseded(tables.EVENT_EDGES):
+        # A pair can go with its old times and come back with new ones.
+        changed = upsert.fold(changed, tables.NEXT.key, policies, "thread_count")
+    txn.merge(tables.NEXT, changed, policies, "thread_count <= 0")

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopgraph.functions.text import stripped
+from shopgraph.functions.text import stripped, stripped_columns
 from shopgraph.graph import design, edges, events, links, nodes, tables
 from shopgraph.graph.catalog import (
     EVENT_RELATIONS,
@@ -28,8 +28,8 @@ from shopgraph.graph.catalog import (
 from shopgraph.graph.events import EVENT_COLUMNS
 from shopgraph.graph.extracted import IMPLIED_ENDS
 from shopgraph.operators.frames import aggregate_sorted, matching, names_frame, union_all
-from shopgraph.operators.skew import balanced_join, hot_keys
-from shopgraph.sources.inputs import Inputs
+from shopgraph.operators.skew import balanced_join, hot_keys, narrowed_to
+from shopgraph.sources.inputs import SCHEMAS, Inputs, origin_columns
 from shopgraph.sources.scratch import save
 from shopgraph.sources.store import Snapshot, Store
 
@@ -86,6 +86,13 @@ class Graph(ABC):
     def agents(self) -> DataFrame:
         """One row per agent that events name: ``agent_id``, ``agent_role`` and ``first_row_no``."""
 
+    @abstractmethod
+    def thread_ends(self, thread_id: str | None = None) -> DataFrame:
+        """The ``from_type`` of the last event of every thread, or of one, with each ``to_type`` that it links to.
+
+        Such a link can only come from another thread that shares the event. Without one, ``to_type`` is null.
+        """
+
     @property
     @abstractmethod
     def rough_event_count(self) -> int:
@@ -127,7 +134,7 @@ class Graph(ABC):
     def events_with(self, relations: Sequence[EventRelation], **only: str | None) -> DataFrame:
         """Events with every combination of their targets, null for having none. ``only`` selects by id or type."""
         chosen = matching(self.events().select(*EVENT_COLUMNS), **only)
-        return events.with_targets(chosen, [self.event_targets(relation) for relation in relations])
+        return save(events.with_targets(chosen, [self.event_targets(relation) for relation in relations])).rows
 
     def thread_links(self) -> DataFrame:
         """One row per thread and pair of neighbours in it, with both events' ids, types and times."""
@@ -145,6 +152,17 @@ def _named_edges(rows: DataFrame, relation: Relation) -> DataFrame:
     )
 
 
+def _last_events(members: DataFrame) -> DataFrame:
+    last = members.groupBy("thread_id").agg(F.expr(f"max({links.EVENT_IN_ORDER}) AS event"))
+    return last.selectExpr("thread_id", "event.event_id AS src_event_id", "event.event_type AS from_type")
+
+
+def _with_next_types(last: DataFrame, pairs: DataFrame) -> DataFrame:
+    wanted = balanced_join(pairs, last.select("src_event_id").distinct(), "src_event_id", "left_semi")
+    followed = balanced_join(last, wanted.select("src_event_id", "to_type").distinct(), "src_event_id", "left")
+    return followed.drop("src_event_id")
+
+
 class DerivedGraph(Graph):
     """The graph that loading some inputs would give. Nothing is stored, and a report pays only for what it reads."""
 
@@ -166,17 +184,17 @@ class DerivedGraph(Graph):
     def edges(self, relation: Relation, known: Collection[Label] = ()) -> DataFrame:
         offered = edges.with_keys(edges.edge_rows(self.inputs, relation)).dropna(subset=["src_key", "dst_key"])
         rows = _named_edges(edges.folded_edges(offered), relation)
-        implied = () if self.inputs.files_hold_extracts else IMPLIED_ENDS.get(relation, ())
+        implied = () if origin_columns(self.inputs["edge_rows"]) else IMPLIED_ENDS.get(relation, ())
         for end in (relation.source, relation.target):
             if end not in (*known, *implied):
                 rows = balanced_join(rows, self.keys(end), end.id_column, "left_semi").select(*rows.columns)
         return rows
 
     def event_types(self) -> DataFrame:
-        return design.event_types(self.inputs["event_types"])
+        return design.event_types(self.inputs["event_types"]).select(*design.TYPE_COLUMNS)
 
     def rules(self) -> DataFrame:
-        return design.rules(self.inputs["trigger_rules"], self.event_types())
+        return design.rules(self.inputs["trigger_rules"], self.event_types()).select(*design.RULE_COLUMNS)
 
     def event_rows(self) -> DataFrame:
         return self._accepted
@@ -201,11 +219,11 @@ class DerivedGraph(Graph):
         rows = save(matching(self.event_variants(relations), **only).select(*EVENT_COLUMNS, *columns, "varies")).rows
         varying = rows.where("varies")
         targets = [varying.select("event_id", column).dropna().distinct() for column in columns]
-        combined = events.with_targets(varying.select(*EVENT_COLUMNS).distinct(), targets)
+        combined = save(events.with_targets(varying.select(*EVENT_COLUMNS).distinct(), targets)).rows
         return rows.where("NOT varies").drop("varies").unionByName(combined)
 
     def attributes(self) -> DataFrame:
-        return events.attribute_patches(self._accepted).where("attr_value IS NOT NULL")
+        return events.attribute_patches(self._accepted).where("attr_value IS NOT NULL").drop("last_row_no")
 
     def attribute_values(self, **keys: str) -> DataFrame:
         return events.attribute_values(self._accepted, keys)
@@ -213,6 +231,26 @@ class DerivedGraph(Graph):
     def agents(self) -> DataFrame:
         return events.agents(self._accepted)
 
+    def thread_ends(self, thread_id: str | None = None) -> DataFrame:
+        members = save((self if thread_id is None else self._around(thread_id)).members(IN_THREAD))
+        last = save(_last_events(matching(members.rows, thread_id=thread_id))).rows
+        # Only the few threads that share another's last event are put in order.
+        ends = last.groupBy(F.col("src_event_id").alias("event_id")).agg(
+            F.expr("IF(count(*) = 1, min(thread_id), NULL) AS sole_thread")
+        )
+        sharing = balanced_join(members.rows, ends, "event_id").where("NOT thread_id <=> sole_thread")
+        chained = save(balanced_join(members.rows, sharing.select("thread_id").distinct(), "thread_id", "left_semi"))
+        return _with_next_types(last, links.thread_links(chained.rows, chained.row_count))
+
+    def _around(self, thread_id: str) -> DerivedGraph:
+        """A graph of all rows of the events that lie in a thread, or in any thread that shares an event with it."""
+        raw = self.inputs["shop_events"].select("*", *stripped_columns(event="event_id", thread="thread_id"))
+        reached = raw.where(F.col("thread") == thread_id)
+        for key in ("event", "thread", "event"):
+            keys = save(reached.select(key).distinct())
+            reached = narrowed_to(raw.dropna(subset=key), keys.rows, [key], keys.row_count)
+        return DerivedGraph(Inputs.of(self.spark, shop_events=save(reached.drop("event", "thread")).rows))
+
     @cached_property
     def rough_event_count(self) -> int:
         return self.inputs["shop_events"].count()
@@ -257,22 +295,22 @@ class StoredGraph(Graph):
         return _named_edges(self.snapshot.read(tables.EDGES, [relation.type]), relation)
 
     def event_types(self) -> DataFrame:
-        return self.snapshot.read(tables.EVENT_TYPES)
+        return self.snapshot.read(tables.EVENT_TYPES).select(*design.TYPE_COLUMNS)
 
     def rules(self) -> DataFrame:
-        return self.snapshot.read(tables.RULES)
+        return self.snapshot.read(tables.RULES).select(*design.RULE_COLUMNS)
 
     def event_rows(self) -> DataFrame:
-        return self.snapshot.read(tables.EVENT_LOG)
+        return self.snapshot.read(tables.EVENT_LOG).where("occurred_at IS NOT NULL").drop("line_hash", "rejected")
 
     def events(self) -> DataFrame:
-        return self.snapshot.read(tables.EVENTS)
+        return self.snapshot.read(tables.EVENTS).drop("logged_rows")
 
     def event_edges(self, *relations: EventRelation) -> DataFrame:
         return self.snapshot.read(tables.EVENT_EDGES, [relation.type for relation in relations])
 
     def attributes(self) -> DataFrame:
-        return self.snapshot.read(tables.ATTRIBUTES)
+        return self.snapshot.read(tables.ATTRIBUTES).where("attr_value IS NOT NULL").drop("last_row_no")
 
     def attribute_values(self, **keys: str) -> DataFrame:
         key, value = F.col("attr_key"), F.col("attr_value")
@@ -283,7 +321,27 @@ class StoredGraph(Graph):
         return self.snapshot.read(tables.AGENTS)
 
     def links(self) -> DataFrame:
-        return self.snapshot.read(tables.NEXT).drop("cause")
+        was_chained = tables.NEXT.name in self.snapshot.folders
+        return self.snapshot.read(tables.NEXT).drop("cause") if was_chained else super().links()
+
+    def thread_ends(self, thread_id: str | None = None) -> DataFrame:
+        last = save(_last_events(matching(self.members(IN_THREAD), thread_id=thread_id)))
+        return _with_next_types(last.rows, narrowed_to(self.links(), last.rows, ["src_event_id"], last.row_count))
+
+    def event_summaries(self) -> DataFrame:
+        """Each event with its ``edge_count``, its ``attr_count`` and its ``report_qty`` as text."""
+        edge_counts = self.event_edges(*EVENT_RELATIONS).groupBy("event_id").agg(F.count("*").alias("edge_count"))
+        attributes = self.attributes().groupBy("event_id").agg(
+            F.count("*").alias("attr_count"), F.expr("max(IF(attr_key = 'reportQty', attr_value, NULL)) AS report_qty")
+        )
+        with_edges = self.events().join(edge_counts, "event_id")
+        return with_edges.join(attributes, "event_id", "left").fillna(0, ["attr_count"])
+
+    def with_origin(self, rows: DataFrame) -> DataFrame:
+        """Add to rows of ``events`` the folder, file and line of their first row, or nulls if it came from no file."""
+        origins = self.event_rows().where("file_path IS NOT NULL")
+        keyed = origins.selectExpr("event_id", "row_no AS first_row_no", *origin_columns(origins))
+        return rows.join(keyed, ["event_id", "first_row_no"], "left")
 
     @property
     def rough_event_count(self) -> int:
@@ -296,16 +354,30 @@ class StoredGraph(Graph):
             for kind in kinds:
                 if kind.name == name:
                     return read(kind)
-        return self.snapshot.read(tables.SINGLE_TABLES[name])
+        stored = tables.SINGLE_TABLES[name]
+        own_readers = {tables.EVENT_TYPES: self.event_types, tables.RULES: self.rules, tables.EVENTS: self.events}
+        return own_readers[stored]() if stored in own_readers else self.snapshot.read(stored)
 
     def table_counts(self) -> DataFrame:
         """``(table_name, row_count)`` for each of the graph's tables, empty ones included."""
-        rows = tables.keys_by_table(self.snapshot.read).selectExpr("table_name", "1L AS row_count")
+        rows = tables.named_rows(self.snapshot.read, self.snapshot.written_rows, "1L AS row_count")
         zeros = names_frame(self.spark, "table_name", tables.TABLE_NAMES).withColumn("row_count", F.lit(0))
         return rows.unionByName(zeros).groupBy("table_name").agg(F.sum("row_count").alias("row_count"))
 
 
 def open_graph(spark: SparkSession, folder: str) -> Graph:
-    """The graph that is stored in a folder, or else the one that the folder's raw tables describe."""
+    """The graph that is stored in a folder, or else the one that its raw tables describe. Neither is an error."""
+    if Store(spark, folder).snapshot().version:
+        return stored_graph(spark, folder)
+    inputs = Inputs.from_folder(spark, folder)
+    if not any(name in inputs for name in SCHEMAS):
+        raise FileNotFoundError(f"{folder} holds neither a stored graph nor any raw table")
+    return DerivedGraph(inputs)
+
+
+def stored_graph(spark: SparkSession, folder: str) -> StoredGraph:
+    """The latest version of the graph that a folder must hold."""
     snapshot = Store(spark, folder).snapshot()
-    return StoredGraph(snapshot) if snapshot.version else DerivedGraph(Inputs.from_folder(spark, folder))
+    if not any(table.name in snapshot.folders for table in (*tables.GRAPH_TABLES, tables.ATTRIBUTES)):
+        raise FileNotFoundError(f"No graph is stored in {folder}")
+    return StoredGraph(snapshot)

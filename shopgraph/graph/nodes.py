@@ -20,19 +20,19 @@ from shopgraph.graph.extracted import extracted_nodes
 from shopgraph.operators import upsert
 from shopgraph.operators.frames import union_all, with_computed
 from shopgraph.operators.upsert import Policy
-from shopgraph.sources.inputs import Inputs
+from shopgraph.sources.inputs import Inputs, origin_columns
 
 # Dates and times are read line by line, because an unreadable one rejects its line. Numbers are read after the last
 # given text has been chosen, so that an unreadable one erases the value before it.
 _READ_PER_LINE = {DATE: to_date, TIME: to_time}
 _READ_PER_NODE = {NUMBER: to_number, INTEGER: to_integer}
 
-_LAST_GIVEN = Policy(upsert.LAST_NON_NULL.fold, "IF(new.given.{column}, new.{column}, stored.{column})")
+VALUE_COLUMNS = {"text_value": [TEXT], "number_value": [NUMBER, INTEGER], "time_value": [TIME, DATE]}
 
 # Where a node comes from: whether an extract holds it, and which lines of node files were merged into it.
 _PROVENANCE = {
     "in_extract": upsert.GREATEST,
-    "file_rows": upsert.ROW_COUNT,
+    "file_rows": Policy("count_if(is_new_line)", upsert.SUM.combine),
     "first_row_no": upsert.FIRST_ROW_NO,
     "last_row_no": upsert.LAST_ROW_NO,
 }
@@ -67,7 +67,7 @@ def _first_cell(headers_by_label: Sequence[Sequence[str]]) -> str:
 def parsed_node_rows(inputs: Inputs, labels: Sequence[Label] = LABELS) -> DataFrame:
     """The labels' lines with their ``node_key``, their slots, and the ``reason`` for which a line is rejected, if any.
 
-    Lines of unknown labels are included, as rejected, when all labels are asked for.
+    A rejected line keeps its ``cells``, as JSON. Lines of unknown labels are included when all labels are asked for.
     """
     with_extracts, names = inputs.files_hold_extracts, _literals([label.name for label in labels])
     rows = inputs["node_rows"] if len(labels) == len(LABELS) else inputs["node_rows"].where(f"node_label IN ({names})")
@@ -90,19 +90,17 @@ def parsed_node_rows(inputs: Inputs, labels: Sequence[Label] = LABELS) -> DataFr
             values[slot] = F.expr(f"cell_{slot}")
     cases = " ".join(f"WHEN {condition} THEN '{problem}'" for condition, problem in problems.items())
     rows = with_computed(rows.withColumns(values), "reason", F.expr(f"CASE {cases} END"))
-    return rows.select("row_no", "node_label", "cells", *values, "reason")
+    cells_if_rejected = "IF(reason IS NULL, NULL, to_json(cells)) AS cells"
+    columns = ["row_no", "load_no", "node_label", *values, "reason", *origin_columns(rows)]
+    return rows.selectExpr(*columns, cells_if_rejected)
 
 
-def rejected_node_rows(inputs: Inputs, labels: Sequence[Label] = LABELS) -> DataFrame:
-    """The lines that load nothing, with their cells as JSON and the reason."""
-    rejected = parsed_node_rows(inputs, labels).where("reason IS NOT NULL")
-    return rejected.selectExpr("row_no", "node_label", "to_json(cells) AS cells", "reason")
-
-
-def _node_sources(inputs: Inputs, labels: Sequence[Label]) -> list[DataFrame]:
+def _node_sources(inputs: Inputs, labels: Sequence[Label], parsed: DataFrame | None = None) -> list[DataFrame]:
     """The good lines of the node files and the rows of the extracts, all in slots. Only lines have a ``row_no``."""
-    lines = parsed_node_rows(inputs, labels).where("reason IS NULL")
-    sources = [lines.selectExpr("* EXCEPT (cells, reason)", "false AS in_extract")]
+    if parsed is None:
+        parsed = parsed_node_rows(inputs, labels).withColumn("is_new_line", F.lit(True))
+    columns = ["row_no", "node_label", "node_key", *_slot_kinds(labels), "is_new_line", "false AS in_extract"]
+    sources = [parsed.where("reason IS NULL").selectExpr(*columns)]
     for label in labels:
         extract = extracted_nodes(inputs, label)
         if extract is None:
@@ -121,50 +119,68 @@ def described_keys(inputs: Inputs, labels: Sequence[Label]) -> DataFrame:
     return union_all(source.select("node_label", "node_key") for source in _node_sources(inputs, labels))
 
 
-def folded_nodes(inputs: Inputs, labels: Sequence[Label], stubs: DataFrame | None = None) -> DataFrame:
+def folded_nodes(
+    inputs: Inputs, labels: Sequence[Label], stubs: DataFrame | None = None, parsed: DataFrame | None = None
+) -> DataFrame:
     """One row of slots per node of the inputs or of ``stubs``.
 
-    Extracts count as arriving before all node files, and each slot takes the last value given.
+    Extracts count as arriving before all node files, and each slot takes the last value given. ``parsed`` are the node
+    files' lines if they are at hand, with ``is_new_line`` marking those that a store has not counted yet.
     """
-    sources = _node_sources(inputs, labels)
+    sources = _node_sources(inputs, labels, parsed)
     if stubs is not None:
         sources.append(stubs.selectExpr("node_label", "node_key", "false AS in_extract"))
-    policies = dict.fromkeys(_slot_kinds(labels), upsert.LAST_NON_NULL) | _PROVENANCE
+    policies = upsert.last_given(*_slot_kinds(labels)) | _PROVENANCE
     return upsert.fold(union_all(sources), ["node_label", "node_key"], policies, f"coalesce(row_no, {-(2**63)})")
 
 
 def typed_nodes(folded: DataFrame, label: Label) -> DataFrame:
-    """Rows of ``folded_nodes`` that all have one label, with its key and its properties named and typed.
-
-    The struct ``given`` tells for each property whether any text was given, since a null then erases a stored value.
-    """
+    """Rows of ``folded_nodes`` that all have one label, with its key and its properties named and typed."""
     slots = _slots(label)
     values = [_READ_PER_NODE.get(entry.kind, F.expr)(slot).alias(entry.name) for slot, entry in slots.items()]
-    given = ", ".join(f"{slot} IS NOT NULL AS {entry.name}" for slot, entry in slots.items())
-    return folded.select(
-        F.expr(f"node_key AS {label.id_column}"), *values, F.expr(f"struct({given}) AS given"), *_PROVENANCE
-    )
+    deciding = [F.expr(f"{slot}_row_no AS {entry.name}_row_no") for slot, entry in slots.items()]
+    return folded.select(F.expr(f"node_key AS {label.id_column}"), *values, *deciding, *_PROVENANCE)
 
 
 def merge_policies(label: Label) -> Mapping[str, Policy]:
     """How the rows of ``typed_nodes`` combine with stored nodes."""
-    return _PROVENANCE | {entry.name: _LAST_GIVEN for entry in label.properties}
+    return _PROVENANCE | upsert.last_given(*[entry.name for entry in label.properties])
 
 
-def as_property_rows(typed: DataFrame, label: Label) -> DataFrame:
-    """Nodes as one row per non-null property, plus one for the key, so that all labels fit one listing.
+def given_values(inputs: Inputs) -> DataFrame:
+    """One row per good line of the node files and ``property`` that it gives, with the typed ``value`` as a struct.
+
+    The struct has a field for each kind. All of them are null for a number that cannot be read.
+    """
+    entries = []
+    for slot, kind in _slot_kinds(LABELS).items():
+        names = [f"'{label.name}', '{_slots(label)[slot].name}'" for label in LABELS if slot in _slots(label)]
+        as_text, as_time = ("NULL", slot) if kind in _READ_PER_LINE else (slot, "NULL")
+        entries.append(f"map({', '.join(names)})[node_label], '{kind}', string({as_text}), CAST({as_time} AS {TIME})")
+    stacked = f"stack({len(entries)}, {', '.join(entries)}) AS (property, kind, cell, time)"
+    lines = parsed_node_rows(inputs).where("reason IS NULL")
+    given = lines.selectExpr("node_label", "node_key", "row_no", "load_no", stacked)
+    given = given.dropna("all", subset=["cell", "time"])
+    readers = {"text": (TEXT, F.col), "number": (NUMBER, to_number), "integer": (INTEGER, to_integer)}
+    fields = [F.when(F.col("kind") == kind, read("cell")).alias(name) for name, (kind, read) in readers.items()]
+    return given.withColumn("value", F.struct(*fields, "time")).drop("kind", "cell", "time")
+
+
+def stacked_properties(listed: Sequence[tuple[str, str, str]]) -> str:
+    """SQL that makes one row of each ``(property, expression, kind)``, so that properties of all kinds fit one listing.
 
     A value stands in ``text_value``, ``number_value`` or ``time_value``, depending on its kind.
     """
-    columns = {"text_value": [TEXT], "number_value": [NUMBER, INTEGER], "time_value": [TIME, DATE]}
-    listed = [("key", label.id_column, TEXT), *[(entry.name, entry.name, entry.kind) for entry in label.properties]]
     values = []
     for name, source, kind in listed:
         values.append(f"'{name}'")
-        values.extend(f"CAST({source if kind in held else 'NULL'} AS {held[0]})" for held in columns.values())
-    rows = typed.selectExpr(
-        f"'{label.name}' AS node_label",
-        f"{label.id_column} AS node_key",
-        f"stack({len(listed)}, {', '.join(values)}) AS (property, {', '.join(columns)})",
-    )
-    return rows.dropna("all", subset=list(columns))
+        values.extend(f"CAST({source if kind in held else 'NULL'} AS {held[0]})" for held in VALUE_COLUMNS.values())
+    return f"stack({len(listed)}, {', '.join(values)}) AS (property, {', '.join(VALUE_COLUMNS)})"
+
+
+def as_property_rows(typed: DataFrame, label: Label) -> DataFrame:
+    """Nodes as one row per non-null property, plus one for the key."""
+    listed = [("key", label.id_column, TEXT), *[(entry.name, entry.name, entry.kind) for entry in label.properties]]
+    node = [f"'{label.name}' AS node_label", f"{label.id_column} AS node_key"]
+    rows = typed.selectExpr(*node, stacked_properties(listed))
+    return rows.dropna("all", subset=list(VALUE_COLUMNS))

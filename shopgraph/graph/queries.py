@@ -11,14 +11,15 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shopgraph.graph import catalog, events, links, merging, nodes, tables
-from shopgraph.graph.catalog import EVENT_RELATIONS, LABELS, STUB_LABELS, STUB_RELATIONS, Label
-from shopgraph.graph.model import DerivedGraph
+from shopgraph.graph import catalog, design, events, history, links, merging, nodes, tables
+from shopgraph.graph.catalog import EVENT_RELATIONS, IN_THREAD, LABELS, STUB_LABELS, STUB_RELATIONS, Label
+from shopgraph.graph.model import DerivedGraph, Graph, StoredGraph, open_graph
 from shopgraph.operators.frames import union_all
+from shopgraph.operators.skew import balanced_join
 from shopgraph.session import concurrently
 from shopgraph.sources.inputs import Inputs
 from shopgraph.sources.scratch import save
-from shopgraph.sources.store import open_store
+from shopgraph.sources.store import Transaction, open_store
 
 logger = logging.getLogger(__name__)
 
@@ -27,8 +28,8 @@ def load_process_design(spark: SparkSession, data_dir: str, graph_dir: str | Non
     """Load event types and trigger rules. Returns each type with the rules that leave it, or nulls if none does."""
     with open_store(spark, graph_dir).transaction() as txn:
         merging.merge_design(txn, Inputs.from_folder(spark, data_dir))
-    rules = txn.read(tables.RULES).withColumnRenamed("from_type", "event_type")
-    return txn.read(tables.EVENT_TYPES).join(rules, "event_type", "left")
+    graph = StoredGraph(txn)
+    return graph.event_types().join(graph.rules().withColumnRenamed("from_type", "event_type"), "event_type", "left")
 
 
 def load_static_nodes(spark: SparkSession, data_dir: str, graph_dir: str | None = None) -> DataFrame:
@@ -123,7 +124,7 @@ def load_static_edges(spark: SparkSession, data_dir: str, graph_dir: str | None
     inputs = Inputs.from_folder(spark, data_dir)
     with open_store(spark, graph_dir).transaction() as txn:
         merging.merge_edges(txn, inputs, txn.scratch.save(DerivedGraph(inputs).node_keys(LABELS)).rows)
-    return txn.read(tables.EDGES)
+    return txn.read(tables.EDGES).drop("first_row_no")
 
 
 def load_events(spark: SparkSession, data_dir: str, graph_dir: str | None = None) -> DataFrame:
@@ -154,7 +155,7 @@ def load_agents(spark: SparkSession, data_dir: str, graph_dir: str | None = None
     """Create the agents that events name, each with the role first seen. Returns them with their number of events."""
     accepted = events.accepted_rows(Inputs.from_folder(spark, data_dir)["shop_events"])
     with open_store(spark, graph_dir).transaction() as txn:
-        merging.merge_agents(txn, accepted)
+        txn.merge(tables.AGENTS, events.agents(accepted))
     event_counts = accepted.groupBy("agent_id").agg(F.count_distinct("event_id").alias("event_count"))
     return txn.read(tables.AGENTS).join(event_counts, "agent_id")
 
@@ -163,7 +164,7 @@ def merge_event_attrs(spark: SparkSession, data_dir: str, graph_dir: str | None
     """Patch each event's open attributes from all of its rows: the last value wins, and a JSON null removes a key."""
     with open_store(spark, graph_dir).transaction() as txn:
         merging.merge_attributes(txn, events.accepted_rows(Inputs.from_folder(spark, data_dir)["shop_events"]))
-    return txn.read(tables.ATTRIBUTES)
+    return StoredGraph(txn).attributes()
 
 
 def create_stub_nodes(spark: SparkSession, data_dir: str, graph_dir: str | None = None) -> DataFrame:
@@ -186,8 +187,42 @@ def create_stub_nodes(spark: SparkSession, data_dir: str, graph_dir: str | None
 
 
 def link_next_events(spark: SparkSession, data_dir: str, graph_dir: str | None = None) -> DataFrame:
-    """Replace all NEXT links by chaining every thread anew, and mark each link as designed or unspecified."""
-    graph = DerivedGraph(Inputs.from_folder(spark, data_dir))
+    """Replace all NEXT links by chaining every thread anew, and mark each link as designed or unspecified.
+
+    The threads are those of the store and of ``data_dir`` together, and a stored event keeps its type and time. If
+    neither holds events, the stored links keep their pairs. Rules in ``data_dir`` take the place of the stored ones.
+    """
+    given = open_graph(spark, data_dir)
     with open_store(spark, graph_dir).transaction() as txn:
-        txn.replace(tables.NEXT, links.with_cause(graph.links(), graph.rules()))
+        stored = StoredGraph(txn)
+        pairs, _ = concurrently(spark, lambda: _chained(given, stored), lambda: _adopt_design(txn, given))
+        txn.replace(tables.NEXT, links.with_cause(pairs, stored.rules()))
     return txn.read(tables.NEXT).select("src_event_id", "dst_event_id", "cause")
+
+
+def _adopt_design(txn: Transaction, given: Graph) -> None:
+    if isinstance(given, StoredGraph):
+        if given.snapshot.written_rows(tables.RULES):
+            txn.merge(tables.EVENT_TYPES, given.snapshot.read(tables.EVENT_TYPES))
+            txn.replace(tables.RULES, given.snapshot.read(tables.RULES))
+        return
+    merging.merge_design(txn, given.inputs.only(["event_types"]))
+    if "trigger_rules" in given.inputs:
+        declared = given.event_types() if "event_types" in given.inputs else txn.read(tables.EVENT_TYPES)
+        txn.replace(tables.RULES, design.rules(given.inputs["trigger_rules"], declared))
+
+
+def _chained(given: Graph, stored: StoredGraph) -> DataFrame:
+    if not stored.snapshot.written_rows(tables.EVENT_EDGES):
+        return links.distinct_links(given.thread_links()) if given.rough_event_count else stored.links()
+    known = stored.events().selectExpr("event_id", "event_type AS known_type", "occurred_at AS known_at")
+    offered = balanced_join(given.members(IN_THREAD), known, "event_id", "left").selectExpr(
+        "thread_id", "event_id", "coalesce(known_type, event_type)", "coalesce(known_at, occurred_at)"
+    )
+    members = save(stored.members(IN_THREAD).union(offered).distinct())
+    return links.distinct_links(links.thread_links(members.rows, members.row_count))
+
+
+def node_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every value that each property has had in the node files, with the rows that set and that ended it."""
+    return history.property_changes(Inputs.from_folder(spark, data_dir, "node_rows"))

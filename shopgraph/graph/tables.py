@@ -7,8 +7,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from shopgraph.graph.catalog import EVENT_RELATIONS, LABELS, RELATIONS, EventRelation, Relation
+from shopgraph.graph.design import RULE_COLUMNS, TYPE_COLUMNS
 from shopgraph.graph.events import FIELDS
 from shopgraph.operators.frames import union_all
+from shopgraph.sources.inputs import ORIGIN
 from shopgraph.sources.store import Table
 
 
@@ -16,9 +18,14 @@ def _text(*names: str) -> dict[str, str]:
     return dict.fromkeys(names, "string")
 
 
-def _log(name: str, columns: dict[str, str]) -> Table:
-    """A table of input lines. The whole line is the key, so loading it again adds nothing."""
-    return Table(name, {"row_no": "bigint", **columns}, key=["row_no", *columns])
+def _set_by(*names: str) -> dict[str, str]:
+    """For each column, the number of the row that decided it. An older row that comes later then changes nothing."""
+    return {f"{name}_row_no": "bigint" for name in names}
+
+
+def _log(name: str, line: dict[str, str], **more: str) -> Table:
+    """A table of input lines. A line's number and content are its key, so loading it again adds nothing."""
+    return Table(name, {"row_no": "bigint", **line, **more, **ORIGIN}, key=["row_no", *line])
 
 
 _ROW_RANGE = {"first_row_no": "bigint", "last_row_no": "bigint"}
@@ -28,6 +35,7 @@ NODES = {
         f"nodes/{label.name}",
         _text(label.id_column)
         | {entry.name: entry.kind for entry in label.properties}
+        | _set_by(*[entry.name for entry in label.properties])
         | {"in_extract": "boolean", "file_rows": "bigint", **_ROW_RANGE},
         key=[label.id_column],
     )
@@ -36,22 +44,28 @@ NODES = {
 # Each relationship type is a table with folders of its own. They share a layout, so one job merges all of them.
 EDGES = Table(
     "edges",
-    _text("rel_type", "src_id", "dst_id") | {"seq": "bigint"},
+    _text("rel_type", "src_id", "dst_id") | {"seq": "bigint", "first_row_no": "bigint"},
     key=["src_id", "dst_id", "rel_type"],
     split_by="rel_type",
 )
 
-EVENT_TYPES = Table("event_types", _text("event_type", "label_zh_tw", "description"), key=["event_type"])
-RULES = Table("rules", _text("from_type", "to_type", "guard", "guard_zh", "notes"), key=["from_type", "to_type"])
+EVENT_TYPES = Table("event_types", _text(*TYPE_COLUMNS) | _set_by(*TYPE_COLUMNS[1:]), key=["event_type"])
+RULES = Table("rules", _text(*RULE_COLUMNS) | {"last_row_no": "bigint"}, key=["from_type", "to_type"])
 
 _EVENT = _text("event_id", "event_type") | {"occurred_at": "timestamp"}
-EVENTS = Table("events", _EVENT | _text("first_thread_id") | {"accepted_rows": "bigint"} | _ROW_RANGE, key=["event_id"])
-# An event's type and time never change, so edges and links carry them, and traces are read without a join.
+EVENTS = Table(
+    "events",
+    _EVENT | _text("first_thread_id") | {"accepted_rows": "bigint", **_ROW_RANGE, "logged_rows": "bigint"},
+    key=["event_id"],
+    sorted_by=["event_id"],
+)
+# Edges and links carry their events' types and times, so that traces are read without a join.
 EVENT_EDGES = Table(
     "event_edges",
     _text("rel_type") | _EVENT | _text("target_id"),
     key=["event_id", "target_id", "rel_type"],
     split_by="rel_type",
+    sorted_by=["target_id"],
 )
 NEXT = Table(
     "next",
@@ -59,26 +73,35 @@ NEXT = Table(
     | {"from_at": "timestamp", "to_at": "timestamp", "thread_count": "bigint"},
     key=["src_event_id", "dst_event_id"],
 )
-ATTRIBUTES = Table("event_attributes", _text("event_id", "attr_key", "attr_value"), key=["event_id", "attr_key"])
+# A removed attribute stays with a null value, so that a row older than its removal cannot bring it back.
+ATTRIBUTES = Table(
+    "event_attributes",
+    _text("event_id", "attr_key", "attr_value") | {"last_row_no": "bigint"},
+    key=["event_id", "attr_key"],
+)
 THREADS = Table("threads", _text("thread_id"), key=["thread_id"])
 AGENTS = Table("agents", _text("agent_id", "agent_role") | {"first_row_no": "bigint"}, key=["agent_id"])
 
+# Every event row as it was parsed. One that is not accepted has no time, and keeps its fields as they came.
 EVENT_LOG = _log(
     "event_log",
-    _EVENT | _text(*[relation.column for relation in EVENT_RELATIONS], "agent_role", "attrs"),
+    {"line_hash": "bigint"},
+    **_EVENT,
+    **_text(*[relation.column for relation in EVENT_RELATIONS], "agent_role", "attrs"),
+    rejected=f"struct<{', '.join(f'{field}: string' for field in FIELDS)}>",
 )
-REJECTED_EVENTS = _log("rejected_events", _text(*FIELDS, "reason"))
+NODE_LOG = _log("node_log", _text("node_label", "node_key"))
+REJECTED_EVENTS = _log("rejected_events", _text(*FIELDS), reason="string")
 UNREADABLE_ATTRS = _log("unreadable_attrs", _text("event_id", "attrs"))
-REJECTED_NODES = _log("rejected_nodes", _text("node_label", "cells", "reason"))
-REJECTED_EDGES = _log("rejected_edges", _text("rel_type", "src_id", "dst_id", "seq", "reason"))
-MALFORMED_LINES = Table(
-    "malformed_lines", _text("file_name", "line_text") | {"line_no": "bigint"}, key=["file_name", "line_no"]
-)
-MISSING_HEADERS = Table("missing_headers", _text("file_name", "header_name"), key=["file_name", "header_name"])
+REJECTED_NODES = _log("rejected_nodes", _text("node_label", "cells"), reason="string")
+REJECTED_EDGES = _log("rejected_edges", _text("rel_type", "src_id", "dst_id", "seq"), reason="string")
+MALFORMED_LINES = Table("malformed_lines", ORIGIN | _text("line_text", "reason"), key=[*ORIGIN, "line_text"])
+_FINDING = _text("folder_name", "file_path", "finding", "header_name")
+FILE_FINDINGS = Table("file_findings", _FINDING | {"line_count": "bigint"}, key=list(_FINDING))
 
 GRAPH_TABLES = (*NODES.values(), EDGES, EVENT_TYPES, RULES, EVENTS, EVENT_EDGES, NEXT, THREADS, AGENTS)
-QUARANTINES = (REJECTED_EVENTS, UNREADABLE_ATTRS, REJECTED_NODES, REJECTED_EDGES)
-ALL_TABLES = (*GRAPH_TABLES, ATTRIBUTES, EVENT_LOG, *QUARANTINES)
+QUARANTINES = (REJECTED_EVENTS, UNREADABLE_ATTRS, REJECTED_NODES, REJECTED_EDGES, MALFORMED_LINES, FILE_FINDINGS)
+ALL_TABLES = (*GRAPH_TABLES, ATTRIBUTES, EVENT_LOG, NODE_LOG, *QUARANTINES)
 
 # The graph's tables that are stored on their own, by the names under which they are reported.
 SINGLE_TABLES = {
@@ -101,15 +124,16 @@ def _name_by_type(relations: Sequence[Relation | EventRelation]) -> str:
     return f"map({names})[rel_type]"
 
 
-def keys_by_table(read: Callable[[Table], DataFrame], *also: str) -> DataFrame:
-    """``(table_name, key)`` of every node and edge in the rows that ``read`` gives for the graph's tables."""
-    names = {
-        **{table: f"'{label.name}'" for label, table in NODES.items()},
-        EDGES: _name_by_type(list(RELATIONS.values())),
-        EVENT_EDGES: _name_by_type(EVENT_RELATIONS),
-        **{table: f"'{name}'" for name, table in SINGLE_TABLES.items()},
-    }
-    return union_all(
-        read(table).selectExpr(f"{name} AS table_name", f"array({', '.join(table.key)}) AS key", *also)
-        for table, name in names.items()
-    )
+# For each stored table of the graph, SQL for the name of the table that a row is reported in.
+NAME_OF_ROW = {
+    **{table: f"'{label.name}'" for label, table in NODES.items()},
+    EDGES: _name_by_type(list(RELATIONS.values())),
+    EVENT_EDGES: _name_by_type(EVENT_RELATIONS),
+    **{table: f"'{name}'" for name, table in SINGLE_TABLES.items()},
+}
+
+
+def named_rows(read: Callable[[Table], DataFrame], size: Callable[[Table], int], *also: str) -> DataFrame:
+    """The ``table_name`` of each row that ``read`` gives for the graph's tables. Those of ``size`` 0 are not opened."""
+    opened = [table for table in NAME_OF_ROW if size(table)] or [EVENTS]
+    return union_all(read(table).selectExpr(f"{NAME_OF_ROW[table]} AS table_name", *also) for table in opened)

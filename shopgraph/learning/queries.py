@@ -27,7 +27,7 @@ def _reported(forecast: Forecast, report_path: str | None) -> DataFrame:
     report = json.dumps(forecast.quality)
     logger.info("Held-out quality: %s", report)
     if report_path:
-        files.publish_text(forecast.predictions.sparkSession, report_path, report)
+        files.write_bytes(forecast.predictions.sparkSession, report_path, report.encode())
     return forecast.predictions
 
 
@@ -49,7 +49,7 @@ def predict_late_work_orders(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 11, 1), report_path: str | None = None
 ) -> DataFrame:
     """Score at its start how likely a work order is to finish late. Reports the area under the ROC curve."""
-    tables = Inputs.from_folder(spark, data_dir)
+    tables = Inputs.from_folder(spark, data_dir, "kanban_produceinstruction", "salesorder")
     forecast = forecast_late_orders(tables["kanban_produceinstruction"], tables["salesorder"], cutoff)
     return _reported(forecast, report_path)
 

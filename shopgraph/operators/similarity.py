@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopgraph.operators.ordered import OrderedGroups
-from shopgraph.operators.skew import balanced_join
+from shopgraph.operators.skew import balanced_join, grid_join
 from shopgraph.sources.scratch import Scratch
 
+# Sets up to this size are matched by pairs of items. Larger ones would have too many pairs.
+MAX_PAIRED_SIZE = 40
+
 
 def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
     """Pairs of owners whose sets have a Jaccard similarity of at least ``threshold``, none missed.
@@ -29,36 +32,48 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     items = scratch.save(balanced_join(items, frequencies, "item"))
 
     ranked = OrderedGroups(items.rows, "set_id", ["frequency", "item"], items.row_count).with_position("position")
-    overlaps = _count_shared(_candidates(ranked, threshold), items.rows)
+    overlaps = _count_shared(candidate_pairs(scratch.save(ranked).rows, threshold), items.rows)
     overlaps = overlaps.where(_at_least("shared", threshold, "both_sizes - shared"))
     copies = owners.groupBy("set_id", "size").count().where("count > 1")
     copies = copies.selectExpr("set_id AS set_a", "set_id AS set_b", "2 * size AS both_sizes", "size AS shared")
 
-    pairs = balanced_join(overlaps.unionByName(copies), owners.selectExpr("set_id AS set_a", "owner AS a"), "set_a")
-    pairs = balanced_join(pairs, owners.selectExpr("set_id AS set_b", "owner AS b"), "set_b")
+    halves = balanced_join(overlaps.unionByName(copies), owners.selectExpr("set_id AS set_a", "owner AS a"), "set_a")
+    pairs = grid_join(scratch.save(halves).rows, owners.selectExpr("set_id AS set_b", "owner AS b"), ["set_b"])
     return pairs.where("set_a <> set_b OR a < b").selectExpr(
         "least(a, b) AS owner_a", "greatest(a, b) AS owner_b", "shared", "shared / (both_sizes - shared) AS similarity"
     )
 
 
-def _at_least(amount: str, share: Fraction, whole: str) -> str:
+def _at_least(amount: str | int, share: Fraction, whole: str) -> str:
     """SQL for ``amount >= share * whole`` in integers, so that a pair exactly at the threshold is kept."""
     return f"({amount}) * {share.denominator} >= {share.numerator} * ({whole})"
 
 
-def _candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of sets that could still be similar if the rare item that they share is the first they have in common.
+def candidate_pairs(ranked: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs of sets that could still be similar if the rare items that they share are the first they have in common.
 
     Items are ranked rarest first, and at most the items from the first common one onward can be shared. An item that
-    is in very many sets ranks last and therefore pairs nothing.
+    is in very many sets ranks last and therefore pairs nothing. Small sets may consist of common items only, so they
+    must share two of their first items (Wang, Li and Feng, SIGMOD 2012), which far fewer do by chance.
     """
     needed = threshold / (1 + threshold)
-    usable = ranked.where("frequency > 1").withColumn("rest", F.expr("size - position + 1"))
+    usable = ranked.where("frequency > 1").selectExpr("set_id", "size", "item", "size - position + 1 AS rest")
+    singles = usable.selectExpr("xxhash64(item) AS signature", "size", "set_id", "rest", "false AS is_pair")
+    can_match_small = _at_least(MAX_PAIRED_SIZE, threshold, "size")
+    leading = usable.where(can_match_small).where(_at_least("rest + 1", threshold, "size"))
+    pairs = (
+        leading.join(leading.selectExpr("set_id", "item AS earlier", "rest AS earlier_rest"), "set_id")
+        .where("earlier_rest > rest")
+        .selectExpr("xxhash64(earlier, item)", "size", "set_id", "rest + 1", "true")
+    )
+    signatures = singles.union(pairs)
+    goes_by_pairs = f"size <= {MAX_PAIRED_SIZE} AND NOT {_at_least(1, 2 * needed, 'size')}"
+    smaller = signatures.where(f"is_pair = ({goes_by_pairs}) AND {_at_least('rest', 2 * needed, 'size')}")
+    larger = signatures.where(_at_least("rest", threshold, "size"))
     described = "struct(size, set_id, rest)"
-    smaller = usable.where(_at_least("rest", 2 * needed, "size")).selectExpr("item", f"{described} AS a")
-    larger = usable.where(_at_least("rest", threshold, "size")).selectExpr("item", f"{described} AS b")
+    sides = smaller.selectExpr("signature", f"{described} AS a"), larger.selectExpr("signature", f"{described} AS b")
     return (
-        balanced_join(smaller, larger, "item")
+        grid_join(*sides, ["signature"])
         .where(f"a < b AND {_at_least('least(a.rest, b.rest)', needed, 'a.size + b.size')}")
         .selectExpr("a.set_id AS set_a", "b.set_id AS set_b", "a.size + b.size AS both_sizes")
         .distinct()

@@ -44,11 +44,38 @@ GREATEST = Policy("max({column})", "greatest(stored.{column}, new.{column})")
 SUM = Policy("sum({column})", "stored.{column} + new.{column}")
 
 # The first and last ``row_no`` of a key's rows, to be named first_row_no and last_row_no, and how many rows there
-# were. The count only adds up when a batch lies wholly after the stored rows. Any other batch is taken to repeat them,
-# so that loading a file again, or again with more lines, counts no row twice.
-FIRST_ROW_NO = Policy("min(row_no)", "coalesce(stored.{column}, new.{column})")
+# were. The count only adds up when a batch lies wholly before or after the stored rows. Any other batch is taken to
+# repeat them, so that loading a file again, or again with more lines, counts no row twice.
+FIRST_ROW_NO = Policy("min(row_no)", "least(stored.{column}, new.{column})")
 LAST_ROW_NO = Policy("max(row_no)", GREATEST.combine)
-ROW_COUNT = Policy("count(row_no)", f"IF(new.first_row_no > stored.last_row_no, {SUM.combine}, {GREATEST.combine})")
+_IS_APART = "new.first_row_no > stored.last_row_no OR new.last_row_no < stored.first_row_no"
+ROW_COUNT = Policy("count(row_no)", f"IF({_IS_APART}, {SUM.combine}, {GREATEST.combine})")
+
+
+def of_first_row(*columns: str) -> dict[str, Policy]:
+    """Policies under which the row with the lowest ``row_no`` decides, in whichever batch it comes."""
+    earlier = Policy(FIRST_ROW.fold, "IF(new.first_row_no < stored.first_row_no, new.{column}, stored.{column})")
+    return dict.fromkeys(columns, earlier) | {"first_row_no": FIRST_ROW_NO}
+
+
+def of_last_row(*columns: str) -> dict[str, Policy]:
+    """Policies under which the row with the highest ``row_no`` decides, in whichever batch it comes."""
+    later = Policy(LAST_ROW.fold, "IF(new.last_row_no < stored.last_row_no, stored.{column}, new.{column})")
+    return dict.fromkeys(columns, later) | {"last_row_no": LAST_ROW_NO}
+
+
+def last_given(*columns: str) -> dict[str, Policy]:
+    """Policies under which each column takes the last value given for it, in whichever batch that comes.
+
+    ``<column>_row_no`` remembers the deciding row, even if its value was then read as null.
+    """
+    policies = {}
+    for column in columns:
+        number = f"{column}_row_no"
+        is_later = f"new.{number} >= coalesce(stored.{number}, new.{number})"
+        policies[column] = Policy(LAST_NON_NULL.fold, f"IF({is_later}, new.{{column}}, stored.{{column}})")
+        policies[number] = Policy(f"max(IF({quoted(column)} IS NULL, NULL, {{order}}))", GREATEST.combine)
+    return policies
 
 
 def fold(rows: DataFrame, keys: Sequence[str], policies: Mapping[str, Policy], order: str = "row_no") -> DataFrame:
@@ -87,6 +114,19 @@ def compare(
     return merged.selectExpr(*columns, f"{change} AS {CHANGE}")
 
 
+def difference(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a table and of what should replace it, each with the ``CHANGE`` that leads from one to the other."""
+    before, after = (frame.select(F.struct(*stored.columns).alias("row")) for frame in (stored, rows))
+    same_key = " AND ".join(f"stored.row.{quoted(key)} <=> new.row.{quoted(key)}" for key in keys)
+    change = f"""CASE
+        WHEN stored.row IS NULL THEN '{INSERT}'
+        WHEN new.row IS NULL THEN '{DELETE}'
+        WHEN stored.row <> new.row THEN '{UPDATE}'
+    END"""
+    matched = before.alias("stored").join(after.alias("new"), F.expr(same_key), "full")
+    return matched.selectExpr("coalesce(new.row, stored.row) AS kept", f"{change} AS {CHANGE}").select("kept.*", CHANGE)
+
+
 def as_change(rows: DataFrame, change: str) -> DataFrame:
     """Mark all rows with one change, for callers that already know what they do to the table."""
     return rows.withColumn(CHANGE, F.lit(change))

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from itertools import groupby
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopgraph.graph import merging, tables
-from shopgraph.operators.frames import names_frame, union_all
+from shopgraph.graph.model import StoredGraph
+from shopgraph.operators.frames import union_all
 from shopgraph.operators.upsert import CHANGE, DELETE, INSERT
 from shopgraph.plans.load import merge_inputs
 from shopgraph.sources.inputs import DELIVERED_SCHEMAS, Inputs
@@ -21,90 +19,49 @@ DELIVERY_LOG = Table(
     key=["load_no", "table_name"],
 )
 
-# The store's marks for the numbers of the first and the latest delivery that it holds.
-FIRST_DELIVERY, LAST_DELIVERY = "first_delivery", "last_delivery"
-
-
-@dataclass(frozen=True)
-class Delivery:
-    """One value of ``load_no``. It is *in order* if all its rows arrived after those of earlier deliveries."""
-
-    load_no: int
-    is_in_order: bool
+# The store's marks for the deliveries that it holds, in the order applied, and the version that the last one made.
+DELIVERIES, DELIVERED_VERSION = "deliveries", "delivered_version"
 
 
-def list_deliveries(inputs: Inputs) -> list[Delivery]:
-    """The deliveries among the inputs, ascending."""
-    rows = union_all(inputs[name].selectExpr(f"'{name}' AS input", "load_no", "row_no") for name in DELIVERED_SCHEMAS)
-    # One row per delivery and input, however large the deliveries are.
-    spans = rows.groupBy("load_no", "input").agg(F.min("row_no").alias("low"), F.max("row_no").alias("high")).collect()
-    deliveries, highest = [], {}
-    for load_no, parts in groupby(sorted(spans), key=lambda span: span.load_no):
-        is_in_order = True
-        for span in parts:
-            is_in_order &= span.low >= highest.get(span.input, span.low)
-            highest[span.input] = max(span.high, highest.get(span.input, span.high))
-        deliveries.append(Delivery(load_no, is_in_order))
-    return deliveries
+def list_deliveries(inputs: Inputs) -> list[int]:
+    """The values of ``load_no`` among the inputs, ascending."""
+    numbers = union_all(inputs[name].select("load_no") for name in DELIVERED_SCHEMAS).distinct()
+    return sorted(load_no for (load_no,) in numbers.collect())
 
 
 def load_deliveries(inputs: Inputs, store: Store) -> DataFrame:
     """Apply the deliveries that the store does not hold yet, each as one version, and return the log of all of them.
 
-    The planning database and the designed process are loaded with the first delivery.
+    The planning database and the designed process are loaded with the first delivery. A delivery may hold rows older
+    than stored ones, or come after one with a higher number. The graph is then still the one that a whole load would
+    give, only the keys and threads concerned are redone, and the log tells what changed when it was applied.
     """
-    for delivery in list_deliveries(inputs):
-        done = store.snapshot().marks.get(LAST_DELIVERY)
-        if done is None or delivery.load_no > done:
+    for load_no in list_deliveries(inputs):
+        if load_no not in store.snapshot().marks.get(DELIVERIES, []):
             with store.transaction() as txn:
-                _apply(txn, inputs, delivery)
+                _apply(txn, inputs.delivered_where(F.col("load_no") == load_no), load_no)
     return store.read(DELIVERY_LOG)
 
 
-def _apply(txn: Transaction, inputs: Inputs, delivery: Delivery) -> None:
-    load_no = F.col("load_no")
-    is_routine = LAST_DELIVERY in txn.marks and delivery.is_in_order
-    if is_routine:
-        delivered = inputs.only(DELIVERED_SCHEMAS).delivered_where(load_no == delivery.load_no)
-        merge_inputs(txn, delivered, merging.patch_links)
+def _apply(txn: Transaction, delivered: Inputs, load_no: int) -> None:
+    if DELIVERIES in txn.marks:
+        merge_inputs(txn, delivered.only(DELIVERED_SCHEMAS), merging.patch_links)
     else:
-        if not delivery.is_in_order:
-            _start_over(txn, inputs)
-        merge_inputs(txn, inputs.delivered_where(load_no <= delivery.load_no), merging.replace_links)
-
-    tally = _tally_writes(txn) if is_routine or not txn.base.version else _tally_versions(txn)
-    counts = union_all([tally, names_frame(txn.spark, "table_name", tables.TABLE_NAMES)]).groupBy("table_name").agg(
-        *[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("row_count", "added", "removed")]
-    )
-    txn.append(DELIVERY_LOG, counts.withColumn("load_no", F.lit(delivery.load_no)))
-    txn.marks.setdefault(FIRST_DELIVERY, delivery.load_no)
-    txn.marks[LAST_DELIVERY] = delivery.load_no
+        merge_inputs(txn, delivered, merging.replace_links)
 
-
-def _start_over(txn: Transaction, inputs: Inputs) -> None:
-    """Rows that arrived before stored ones can change which row is a key's first, so the graph is built again."""
-    if list_deliveries(inputs)[0].load_no > txn.marks[FIRST_DELIVERY]:
-        raise ValueError("A delivery holds rows older than stored ones; load it together with all earlier deliveries")
-    for table in tables.ALL_TABLES:
-        txn.clear(table)
-
-
-def _tally_writes(txn: Transaction) -> DataFrame:
-    """The previous counts, and what each row that the transaction wrote adds to them. The graph is not read again."""
-    previous = txn.read(DELIVERY_LOG).where(F.col("load_no") == txn.marks.get(LAST_DELIVERY))
-    written = tables.keys_by_table(txn.changes, CHANGE).selectExpr(
+    written = tables.named_rows(txn.changes, txn.added_rows, CHANGE).selectExpr(
         "table_name", f"int({CHANGE} = '{INSERT}') AS added", f"int({CHANGE} = '{DELETE}') AS removed"
     )
-    written = written.withColumn("row_count", F.expr("added - removed"))
-    return union_all([previous.select("table_name", "row_count"), written])
+    tally = union_all([_counts_before(txn), written.withColumn("row_count", F.expr("added - removed"))])
+    counts = tally.groupBy("table_name").agg(
+        *[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("row_count", "added", "removed")]
+    )
+    txn.append(DELIVERY_LOG, counts.withColumn("load_no", F.lit(load_no)))
+    txn.marks |= {DELIVERIES: [*txn.marks.get(DELIVERIES, []), load_no], DELIVERED_VERSION: txn.version}
 
 
-def _tally_versions(txn: Transaction) -> DataFrame:
-    """What each key adds to the counts, by comparing two versions. That is needed when whole tables were replaced."""
-    before = tables.keys_by_table(txn.base.read).withColumn("is_current", F.lit(0))
-    after = tables.keys_by_table(txn.read).withColumn("is_current", F.lit(1))
-    return before.unionByName(after).groupBy("table_name", "key").agg(
-        F.max("is_current").alias("row_count"),
-        F.min("is_current").alias("added"),
-        (1 - F.max("is_current")).alias("removed"),
-    )
+def _counts_before(txn: Transaction) -> DataFrame:
+    """Each table's rows before a delivery. The log knows them, unless another job has written to the store since."""
+    if txn.marks.get(DELIVERED_VERSION) != txn.base.version:
+        return StoredGraph(txn.base).table_counts()
+    return txn.read(DELIVERY_LOG).where(F.col("load_no") == txn.marks[DELIVERIES][-1]).select("table_name", "row_count")

@@ -27,6 +27,7 @@ EVENTS_BY_DAY = Table(
     },
     key=["event_id"],
     split_by="event_day",
+    is_gathered=True,
     sorted_by=["event_type", "occurred_at"],
     write_options={"parquet.bloom.filter.enabled#event_id": "true", "parquet.bloom.filter.adaptive.enabled": "true"},
 )

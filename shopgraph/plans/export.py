@@ -11,15 +11,26 @@ from shopgraph.graph.model import StoredGraph
 from shopgraph.graph.tables import TABLE_NAMES
 from shopgraph.operators.frames import report_frame
 from shopgraph.session import concurrently
+from shopgraph.sources import files
 
+ATTRIBUTES_NAME = "EventAttribute"
 
-def export_tables(graph: StoredGraph, output_folder: str) -> DataFrame:
-    """Write one new folder per table, all from the same version, and report each table's columns and row count."""
-
-    def export(name: str) -> tuple[str, str, int]:
-        rows, observation = graph.table(name), Observation()
-        rows.observe(observation, F.count("*").alias("rows")).write.parquet(f"{output_folder}/{name}")
-        return name, ", ".join(f"{column} {kind}" for column, kind in rows.dtypes), observation.get["rows"]
 
-    exported = concurrently(graph.spark, *[partial(export, name) for name in TABLE_NAMES])
-    return report_frame(graph.spark, exported, "table_name string, table_schema string, row_count bigint")
+def export_tables(graph: StoredGraph, output_folder: str) -> DataFrame:
+    """Write every table and the events' attributes, all of one version, and report their columns, sizes and folders.
+
+    Each export goes to the next of ``export-0001``, ``export-0002`` and so on, so earlier ones stay whole for whoever
+    is reading them.
+    """
+    earlier = [name for name in files.list_names(graph.spark, output_folder) if name.removeprefix("export-").isdigit()]
+    run = f"export-{max((int(name.removeprefix('export-')) for name in earlier), default=0) + 1:04d}"
+
+    def export(name: str) -> tuple[str, str, int, str]:
+        rows, observation = graph.attributes() if name == ATTRIBUTES_NAME else graph.table(name), Observation()
+        rows.observe(observation, F.count("*").alias("rows")).write.parquet(f"{output_folder}/{run}/{name}")
+        columns = ", ".join(f"{column} {kind}" for column, kind in rows.dtypes)
+        return name, columns, observation.get["rows"], f"{run}/{name}"
+
+    exported = concurrently(graph.spark, *[partial(export, name) for name in (*TABLE_NAMES, ATTRIBUTES_NAME)])
+    schema = "table_name string, table_schema string, row_count bigint, folder string"
+    return report_frame(graph.spark, exported, schema)

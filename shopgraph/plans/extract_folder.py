@@ -1,62 +1,25 @@
-"""Import folders: the graph's inputs as CSV files, partly extracted and partly kept by hand.
-
-::
-
-    nodes/n_<Label>.csv
-    edges/<TYPE>.csv   or   edges/r_<Source>_<type>_<Target>.csv
-    event/e_eventType.csv, event/e_triggers.csv, event/e_event.csv
-
-Any of them may be absent, and each may be one file or a folder of parts. Case and underscores in names do not matter.
-Cells can hold line breaks, so a file cannot be split among tasks: deliver a large table as a folder of parts.
-"""
+"""The planning database's extracts as an import folder, and an account of what loading that folder did."""
 
 from __future__ import annotations
 
-import logging
-from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopgraph.extracts import bills, masters, orders
 from shopgraph.extracts.orders import ITEM_WINDOW, ORDER_WINDOW, DueWindow
-from shopgraph.functions.text import empty_to_null
-from shopgraph.graph import catalog, events, tables
-from shopgraph.graph.catalog import LABELS, RELATIONS, Label, Relation
+from shopgraph.graph import catalog, tables
+from shopgraph.graph.catalog import LABELS, RELATIONS
 from shopgraph.graph.extracted import extracted_edges
 from shopgraph.graph.model import StoredGraph
-from shopgraph.operators.frames import find_column, names_frame, quoted, union_all
+from shopgraph.operators.frames import names_frame, union_all
 from shopgraph.session import concurrently
-from shopgraph.sources import files
-from shopgraph.sources.csv_files import camel_case, read_csv, write_csv
+from shopgraph.sources.csv_files import camel_case, write_csv
 from shopgraph.sources.inputs import Inputs
-from shopgraph.sources.scratch import save
 from shopgraph.sources.store import Snapshot
 
-logger = logging.getLogger(__name__)
-
-# A line's row_no packs the number of its load, that of its part file and its place in that file.
-_PLACE_BITS, _PART_BITS, _LOAD_BITS = 31, 18, 14
-
-# For each design and event file: the input that it fills, and the headers that each column is read from.
-_EVENT_FILES = {
-    "e_eventType": (
-        "event_types",
-        {
-            "event_type": ["name", "eventType"],
-            "event_type_zh_tw": ["label_zh_tw", "eventType_zh_tw"],
-            "description": ["description"],
-        },
-    ),
-    "e_triggers": (
-        "trigger_rules",
-        {"from_type": ["fromType"], "to_type": ["toType"], **{name: [name] for name in ("guard", "guard_zh", "notes")}},
-    ),
-    "e_event": ("shop_events", {field: [camel_case(field)] for field in events.FIELDS}),
-}
-
 
 def write_extracts(
     planning: Inputs, folder: str, order_window: DueWindow = ORDER_WINDOW, item_window: DueWindow = ITEM_WINDOW
@@ -77,93 +40,11 @@ def write_extracts(
     outputs = {f"nodes/n_{label.name}": rows.toDF(*map(camel_case, rows.columns)) for label, rows in node_files.items()}
     outputs |= {f"edges/{name}": pairs.toDF(*RELATIONS[name].file_headers) for name, pairs in edge_files.items()}
     # A key's last line wins on loading, so the order of lines must not depend on how a shuffle happened to go.
-    writes = [
-        partial(write_csv, rows.sortWithinPartitions(*rows.columns), f"{folder}/{name}.csv")
-        for name, rows in outputs.items()
-    ]
+    writes = [partial(write_csv, rows.orderBy(*rows.columns), f"{folder}/{name}.csv") for name, rows in outputs.items()]
     concurrently(planning.spark, *writes)
     return [label.name for label in node_files] + list(edge_files)
 
 
-def read_import_folder(spark: SparkSession, folder: str, load_no: int = 1) -> Inputs:
-    """The folder's files as inputs, read as text and by header name. Number successive folders by ``load_no``.
-
-    The lines are parsed once and saved, which also fixes their ``row_no`` for all later steps.
-    """
-    if not files.exists(spark, folder):
-        raise FileNotFoundError(folder)
-    if not 0 <= load_no < 2**_LOAD_BITS:
-        raise ValueError(f"load_no must lie between 0 and {2**_LOAD_BITS - 1}")
-    found = _recognised_files(spark, folder)
-    frames = concurrently(spark, *[partial(read_csv, spark, path) for path in found])
-
-    sources: dict[str, list[tuple[DataFrame, list[Column]]]] = defaultdict(list)
-    for frame, (name, columns_of) in zip(frames, found.values()):
-        sources[name].append((frame, columns_of(frame.columns)))
-    numbered = concurrently(spark, *[partial(_numbered_lines, listed, load_no) for listed in sources.values()])
-    return Inputs.of(spark, files_hold_extracts=True, **dict(zip(sources, numbered)))
-
-
-def _numbered_lines(sources: Sequence[tuple[DataFrame, list[Column]]], load_no: int) -> DataFrame:
-    """The chosen columns of all files, saved with a ``row_no`` that rises from part to part and from line to line."""
-    # One task reads each part from its first line to its last, so a counter per task keeps the lines in order.
-    place = F.monotonically_increasing_id().bitwiseAND(2**_PLACE_BITS - 1).alias("place")
-    lines, parts = [], []
-    for number, (frame, columns) in enumerate(sources):
-        lines.append(frame.select(*columns, place, F.expr(f"concat('{number}:', _metadata.file_name) AS part")))
-        parts += sorted(f"{number}:{path.rsplit('/', 1)[-1]}" for path in frame.inputFiles())
-    if len(parts) > 2**_PART_BITS:
-        raise ValueError(f"One load takes at most {2**_PART_BITS} files of a kind; split the folder into several loads")
-
-    listing = lines[0].sparkSession.tvf.posexplode(F.split(F.lit("/".join(parts)), "/")).toDF("part_no", "part")
-    row_no = f"shiftleft({load_no << _PART_BITS}L + part_no, {_PLACE_BITS}) + place"
-    numbered = union_all(lines).join(F.broadcast(listing), "part", "left")
-    columns = [f"{row_no} AS row_no", f"{load_no} AS load_no", "* EXCEPT (part, part_no, place)"]
-    return save(numbered.selectExpr(*columns)).rows
-
-
-def _recognised_files(spark: SparkSession, folder: str) -> dict[str, tuple[str, Callable[[list[str]], list[Column]]]]:
-    """By path: the input that a file fills, and the columns that it gives that input, depending on its headers."""
-    readers = {f"nodes/n_{label.name}": ("node_rows", partial(_node_columns, label)) for label in LABELS}
-    for relation in RELATIONS.values():
-        for name in (relation.type, f"r_{relation.source.name}_{relation.type}_{relation.target.name}"):
-            readers[f"edges/{name}"] = ("edge_rows", partial(_edge_columns, relation))
-    for name, (table, headers) in _EVENT_FILES.items():
-        readers[f"event/{name}"] = (table, partial(_columns_by_header, headers))
-
-    def normalised(name: str) -> str:
-        return name.lower().replace("_", "")
-
-    readers = {normalised(f"{name}.csv"): reader for name, reader in readers.items()}
-    found = {}
-    for kind in ("nodes", "edges", "event"):
-        for name in files.list_names(spark, f"{folder}/{kind}"):
-            if reader := readers.get(normalised(f"{kind}/{name}")):
-                found[f"{folder}/{kind}/{name}"] = reader
-            else:
-                logger.warning("Ignoring %s/%s, which is no known node, edge or event file", kind, name)
-    return found
-
-
-def _columns_by_header(wanted: Mapping[str, Sequence[str]], headers: list[str]) -> list[Column]:
-    """For each column, a line's first cell that is not missing among its headers, which match in any letter case."""
-    columns = []
-    for name, aliases in wanted.items():
-        cells = [empty_to_null(quoted(header)) for alias in aliases if (header := find_column(headers, alias))]
-        columns.append(F.coalesce(*cells, F.lit(None).cast("string")).alias(name))
-    return columns
-
-
-def _node_columns(label: Label, headers: list[str]) -> list[Column]:
-    cells = F.map_from_arrays(F.lit(headers), F.array(*map(quoted, headers)))
-    return [F.lit(label.name).alias("node_label"), cells.alias("cells")]
-
-
-def _edge_columns(relation: Relation, headers: list[str]) -> list[Column]:
-    wanted = {"src_id": relation.source.key_headers, "dst_id": relation.target_headers, "seq": ["sequence", "seq"]}
-    return [F.lit(relation.type).alias("rel_type"), *_columns_by_header(wanted, headers)]
-
-
 def account_for_rows(inputs: Inputs, graph: Snapshot, names: Sequence[str]) -> DataFrame:
     """For each label or relationship type: the lines read, those of them that were dropped, and the rows stored."""
     stored_nodes = StoredGraph(graph).node_keys([label for label in LABELS if label.name in names])

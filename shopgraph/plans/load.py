@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame
-
-from shopgraph.graph import events, merging, nodes
+from shopgraph.graph import events, merging, nodes, tables
 from shopgraph.graph.catalog import LABELS
 from shopgraph.graph.model import StoredGraph
 from shopgraph.session import concurrently
-from shopgraph.sources.inputs import Inputs
+from shopgraph.sources.inputs import PLANNING_SCHEMAS, Inputs
 from shopgraph.sources.store import Store, Transaction
 
 
@@ -27,27 +26,27 @@ def merge_inputs(txn: Transaction, inputs: Inputs, relink: Callable[[Transaction
     Nodes that only events name are created before edges are resolved. Otherwise a second, identical load would find
     edges that the first had dropped.
     """
-    steps = [lambda: merging.merge_design(txn, inputs), lambda: merging.quarantine_nodes(txn, inputs)]
-    if "shop_events" not in inputs:
-        concurrently(txn.spark, *steps, lambda: _merge_static(txn, inputs))
-        relink(txn)
-        return
-
-    raw = inputs["shop_events"]
-    accepted, *_ = concurrently(
-        txn.spark, lambda: merging.log_event_rows(txn, raw), lambda: merging.quarantine_events(txn, raw), *steps
-    )
-    concurrently(
-        txn.spark,
-        lambda: merging.merge_traces(txn, accepted, relink),
-        lambda: _merge_static(txn, inputs, events.named_keys(accepted.rows)),
-    )
-
-
-def _merge_static(txn: Transaction, inputs: Inputs, stubs: DataFrame | None = None) -> None:
-    folded = merging.node_batch(txn, nodes.folded_nodes(inputs, LABELS, stubs), LABELS)
-    concurrently(
+    has_static_inputs = any(name in inputs for name in (*PLANNING_SCHEMAS, "node_rows", "edge_rows"))
+    accepted, node_lines, _ = concurrently(
         txn.spark,
-        lambda: merging.merge_edges(txn, inputs, folded.rows),
-        lambda: merging.merge_folded_nodes(txn, folded),
+        lambda: merging.log_event_rows(txn, inputs["shop_events"]) if "shop_events" in inputs else None,
+        lambda: merging.parse_nodes(txn, inputs) if "node_rows" in inputs else None,
+        lambda: merging.merge_design(txn, inputs),
     )
+    stubs = events.named_keys(accepted.rows) if accepted else None
+
+    def merge_static() -> None:
+        if has_static_inputs:
+            folded = merging.node_batch(txn, nodes.folded_nodes(inputs, LABELS, stubs, node_lines), LABELS)
+            concurrently(
+                txn.spark,
+                lambda: merging.merge_edges(txn, inputs, folded.rows),
+                lambda: merging.merge_folded_nodes(txn, folded),
+            )
+        elif stubs is not None:
+            named = merging.insert_stubs(txn, stubs)
+            if txn.written_rows(tables.REJECTED_EDGES):
+                merging.merge_edges(txn, inputs, named)
+
+    merge_traces = partial(merging.merge_traces, txn, accepted, relink) if accepted else partial(relink, txn)
+    concurrently(txn.spark, merge_traces, merge_static)

@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopgraph.graph import events, tables
-from shopgraph.graph.model import StoredGraph, open_graph
-from shopgraph.plans import check_run, deliveries, event_store, import_folder
+from shopgraph.graph import events, links, merging, tables
+from shopgraph.graph.catalog import IN_THREAD
+from shopgraph.graph.listing import list_graph
+from shopgraph.graph.model import StoredGraph, open_graph, stored_graph
+from shopgraph.operators.skew import balanced_join
+from shopgraph.plans import check_run, deliveries, event_store, extract_folder, import_files
 from shopgraph.plans.export import export_tables
+from shopgraph.plans.import_files import DESIGN_FILES, EXTRACT_FOLDER, HAND_KEPT_FOLDER, TERMINAL_FILES, TERMINALS
 from shopgraph.plans.load import load
-from shopgraph.session import concurrently
-from shopgraph.sources.csv_lines import parse_lines
-from shopgraph.sources.inputs import SCHEMAS, Inputs
-from shopgraph.sources.scratch import scratch_path
+from shopgraph.sources import csv_lines
+from shopgraph.sources.csv_records import read_folders
+from shopgraph.sources.inputs import DESIGN_SCHEMAS, SCHEMAS, Inputs
+from shopgraph.sources.scratch import save, scratch_path
 from shopgraph.sources.store import Store, open_store
 
-logger = logging.getLogger(__name__)
+# The inputs on which events, threads and links depend.
+_TRACE_INPUTS = ("shop_events", *DESIGN_SCHEMAS)
 
 
 def load_graph(spark: SparkSession, data_dir: str, graph_dir: str | None = None) -> DataFrame:
@@ -37,29 +41,99 @@ def load_extract_folder(
 ) -> DataFrame:
     """Write all extracts into an import folder, load that folder, and account for every row of its files."""
     import_dir = import_dir or scratch_path(spark, "import")
-    names = import_folder.write_extracts(Inputs.from_folder(spark, data_dir), import_dir)
-    lines = import_folder.read_import_folder(spark, import_dir)
-    graph = load(lines, open_store(spark, graph_dir))
-    return import_folder.account_for_rows(lines, graph.snapshot, names)
+    names = extract_folder.write_extracts(Inputs.from_folder(spark, data_dir), import_dir)
+    lines = read_folders(spark, import_dir)
+    inputs, graph = import_files.load_files(lines, EXTRACT_FOLDER, open_store(spark, graph_dir))
+    return extract_folder.account_for_rows(inputs, graph.snapshot, names)
 
 
-def read_event_csv(spark: SparkSession, data_dir: str, graph_dir: str | None = None) -> DataFrame:
+def _import_lines(spark: SparkSession, data_dir: str, import_dirs: str | None) -> DataFrame:
+    if import_dirs:
+        return read_folders(spark, import_dirs)
+    return Inputs.from_folder(spark, data_dir, "import_csv_lines")["import_csv_lines"]
+
+
+def _terminal_lines(spark: SparkSession, data_dir: str, terminal_dir: str | None) -> DataFrame:
+    if terminal_dir:
+        return import_files.read_terminal_folder(spark, terminal_dir)
+    return import_files.terminal_lines(Inputs.from_folder(spark, data_dir, "event_csv_lines")["event_csv_lines"])
+
+
+def load_import_folder(
+    spark: SparkSession, data_dir: str, graph_dir: str | None = None, import_dirs: str | None = None
+) -> DataFrame:
+    """Load folders of hand-kept node, edge, design and event files into the graph, and list all that it then holds.
+
+    ``import_dirs`` is a folder or a pattern of folders. Without it, the files archived in ``data_dir`` are loaded.
+    """
+    lines = _import_lines(spark, data_dir, import_dirs)
+    return list_graph(import_files.load_files(lines, HAND_KEPT_FOLDER, open_store(spark, graph_dir))[1])
+
+
+def check_import_files(spark: SparkSession, data_dir: str, import_dirs: str | None = None) -> DataFrame:
+    """Before a load, find unknown files, missing and ignored headers and malformed lines, with the lines affected."""
+    return csv_lines.file_findings(HAND_KEPT_FOLDER.describe(_import_lines(spark, data_dir, import_dirs)))
+
+
+def read_event_csv(
+    spark: SparkSession, data_dir: str, graph_dir: str | None = None, terminal_dir: str | None = None
+) -> DataFrame:
     """Read the event exports of offline terminals, whose layouts differ, into one table of text.
 
     Malformed lines are quarantined in the store, and files that lack a required header are recorded there and logged.
+    Without ``terminal_dir``, the files archived in ``data_dir`` are read.
     """
-    lines = Inputs.from_folder(spark, data_dir)["event_csv_lines"]
-    parsed = parse_lines(lines, events.FIELDS, events.REQUIRED_FIELDS)
+    lines = _terminal_lines(spark, data_dir, terminal_dir)
+    described = save(TERMINAL_FILES.describe(lines)).rows
     with open_store(spark, graph_dir).transaction() as txn:
-        concurrently(
-            spark,
-            lambda: txn.merge(tables.MALFORMED_LINES, parsed.malformed),
-            lambda: txn.merge(tables.MISSING_HEADERS, parsed.missing_headers),
-        )
-    for table in (tables.MALFORMED_LINES, tables.MISSING_HEADERS):
-        if txn.added_rows(table):
-            logger.warning("%d new rows in %s/%s", txn.added_rows(table), txn.store.root, table.name)
-    return parsed.records
+        import_files.record_problems(txn, lines, described)
+    fields = [f"cells['{name}'] AS {name}" for name in events.FIELDS]
+    return csv_lines.parse_records(lines, described).selectExpr("file_path AS file_name", "line_no", *fields)
+
+
+def load_terminal_events(
+    spark: SparkSession, data_dir: str, graph_dir: str | None = None, terminal_dir: str | None = None
+) -> DataFrame:
+    """Merge the exports of offline terminals into a stored graph, and show the whole threads that they name.
+
+    Their rows arrive after all stored ones. Without ``graph_dir``, the graph is that of ``data_dir``.
+    """
+    lines = _terminal_lines(spark, data_dir, terminal_dir)
+    store = _kept_graph(spark, data_dir, graph_dir).snapshot.store
+    inputs, graph = import_files.load_files(lines, TERMINAL_FILES, store, merging.patch_links)
+
+    named = events.accepted_rows(inputs["shop_events"]).select("thread_id").distinct()
+    members = save(balanced_join(graph.members(IN_THREAD), named, "thread_id", "left_semi"))
+    causes = graph.snapshot.read(tables.NEXT).select(*tables.NEXT.key, "cause")
+    steps = links.successors(members.rows, members.row_count).join(causes, list(tables.NEXT.key), "left")
+    summaries = graph.with_origin(graph.event_summaries())
+    return balanced_join(steps.withColumnRenamed("src_event_id", "event_id"), summaries, "event_id").selectExpr(
+        "thread_id",
+        *events.EVENT_COLUMNS,
+        f"folder_name <=> '{TERMINALS}' AS from_terminal",
+        *("dst_event_id AS next_event_id", "cause", "edge_count", "report_qty"),
+    )
+
+
+def relink_stored_graph(
+    spark: SparkSession, data_dir: str, graph_dir: str | None = None, import_dirs: str | None = None
+) -> DataFrame:
+    """Merge revised types and rules into a stored graph, rebuild its links, and show their old and new causes.
+
+    Only the design files of ``import_dirs``, or else any that are archived in ``data_dir``, are read. Stored rules
+    stay. Without ``graph_dir``, the graph is that of ``data_dir``.
+    """
+    before = _kept_graph(spark, data_dir, graph_dir)
+    given = open_graph(spark, data_dir)
+    with before.snapshot.store.transaction() as txn:
+        if import_dirs or not isinstance(given, StoredGraph) and "import_csv_lines" in given.inputs:
+            lines = DESIGN_FILES.own_lines(_import_lines(spark, data_dir, import_dirs))
+            merging.merge_design(txn, import_files.admit_files(txn, lines, DESIGN_FILES, txn.scratch.save))
+        merging.replace_links(txn)
+    relinked = txn.read(tables.NEXT).withColumnRenamed("cause", "new_cause")
+    return links.with_cause(relinked, before.rules()).selectExpr(
+        *tables.NEXT.key, "from_type", "to_type", "cause AS old_cause", "new_cause AS cause"
+    )
 
 
 def event_store_lookup(
@@ -88,6 +162,10 @@ def _stored_graph(spark: SparkSession, data_dir: str, needed: Iterable[str] = SC
     return graph if isinstance(graph, StoredGraph) else load(graph.inputs.only(needed), open_store(spark))
 
 
+def _kept_graph(spark: SparkSession, data_dir: str, graph_dir: str | None) -> StoredGraph:
+    return stored_graph(spark, graph_dir) if graph_dir else _stored_graph(spark, data_dir, _TRACE_INPUTS)
+
+
 def run_graph_checks(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:
     """Check the graph stored in ``data_dir``, write the findings and count them. Raw tables there are loaded first."""
     graph = _stored_graph(spark, data_dir, check_run.CHECKED_INPUTS)

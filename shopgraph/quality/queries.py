@@ -13,7 +13,7 @@ from shopgraph.sources.inputs import Inputs
 
 def check_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find raw event rows with a missing required field, an unreadable time or a padded key."""
-    return input_checks.event_row_problems(Inputs.from_folder(spark, data_dir)["shop_events"])
+    return input_checks.event_row_problems(Inputs.from_folder(spark, data_dir, "shop_events")["shop_events"])
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,12 +23,12 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find renamed and unknown headers in the node files, and count the lines affected."""
-    return input_checks.header_problems(Inputs.from_folder(spark, data_dir))
+    return input_checks.header_problems(Inputs.from_folder(spark, data_dir, "node_rows"))
 
 
 def check_rejected_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the lines of the edge files that a load drops, with the reason."""
-    return input_checks.rejected_edges(Inputs.from_folder(spark, data_dir))
+    return input_checks.rejected_edges(Inputs.from_folder(spark, data_dir, "edge_rows"))
 
 
 def check_bom_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,68 +1,131 @@
 """Strict parsing of CSV records that arrive as table rows, from any number of files with layouts of their own.
 
 Spark's CSV reader takes one layout for all files and guesses its way through broken quoting. Here every file's header
-places its columns, and a record with broken quoting is set aside.
+places its columns, and a record with broken quoting is set aside. Lines are ``(folder_name, file_path, line_no,
+line_text)``, and line 1 is a file's header.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
+from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopgraph.operators.frames import with_computed
 from shopgraph.operators.skew import balanced_join
-from shopgraph.sources.csv_files import camel_case
+
+FILE = ("folder_name", "file_path")
 
 # A cell is wholly enclosed in double quotes, with inner ones doubled, or holds neither a quote nor a comma.
-_CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_IS_WELL_FORMED = rf"line_text RLIKE r'\A{_CELL}(?:,{_CELL})*+\z'"
-_CELLS = rf"regexp_extract_all(concat(line_text, ','), r'\G({_CELL}),', 1)"
+CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+
+_WITHOUT_BYTE_ORDER_MARK = r"regexp_replace(line_text, r'\A\x{FEFF}', '')"
+_IS_BODY = "line_no > 1 AND line_text <> ''"
+_FIELD = "struct<name: string, aliases: array<string>, required: boolean>"
+_LAYOUTS = f"map<string, struct<kind: string, fields: array<{_FIELD}>>>"
 
 
 @dataclass(frozen=True)
-class ParsedLines:
-    """The three outcomes of parsing."""
+class Field:
+    """A value of a record: the first cell that is not missing among those under the headers ``aliases``."""
 
-    # file_name, line_no and the wanted columns, of each well-formed record under a well-formed header
-    records: DataFrame
-    # file_name, line_no and line_text, of each line with broken quoting
-    malformed: DataFrame
-    # file_name and header_name, for each required header that a file lacks
-    missing_headers: DataFrame
+    name: str
+    aliases: Sequence[str]
+    required: bool = False
 
 
-def _unquoted(cell: str) -> str:
-    return f"""IF(startswith({cell}, '"'), replace(substring({cell}, 2, length({cell}) - 2), '""', '"'), {cell})"""
+@dataclass(frozen=True)
+class Layout:
+    """What is read from the files of one ``kind``."""
 
+    kind: str
+    fields: Sequence[Field]
 
-def parse_lines(lines: DataFrame, columns: Sequence[str], required: Sequence[str]) -> ParsedLines:
-    """Parse ``(file_name, line_no, line_text)``, where line 1 is a file's header.
 
-    Each column takes the cell under the first header that equals its name in camelCase. Absent and empty cells are
-    null, and all others stay text exactly as written.
-    """
-    headers = lines.where("line_no = 1").withColumn("line_text", F.regexp_replace("line_text", "\\A\ufeff", ""))
-    bodies = lines.where("line_no > 1 AND line_text <> ''")
+def ascii_lower(text: str) -> str:
+    """SQL for text with only A to Z lowered."""
+    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
+def _is_well_formed(text: str) -> str:
+    return rf"""(NOT contains({text}, '"') OR {text} RLIKE r'\A{CELL}(?:,{CELL})*+\z')"""
 
-    names = headers.where(_IS_WELL_FORMED).selectExpr(
-        "file_name", f"transform({_CELLS}, cell -> {_unquoted('cell')}) AS names"
-    )
-    places = names.selectExpr(
-        "file_name", *[f"int(array_position(names, '{camel_case(column)}')) - 1 AS {column}" for column in columns]
-    )
-    cells = bodies.where(_IS_WELL_FORMED).selectExpr("file_name", "line_no", f"{_CELLS} AS cells")
-    records = (
-        balanced_join(cells, places, "file_name")
-        .selectExpr("file_name", "line_no", *[f"get(cells, {column}) AS {column}" for column in columns])
-        .selectExpr("file_name", "line_no", *[f"nullif({_unquoted(column)}, '') AS {column}" for column in columns])
-    )
 
-    lacking = F.array_except(F.lit([camel_case(column) for column in required]), F.coalesce("names", F.array()))
-    all_files = lines.select("file_name").distinct().join(names, "file_name", "left")
-    return ParsedLines(
-        records=records,
-        malformed=headers.unionByName(bodies).where(f"NOT {_IS_WELL_FORMED}"),
-        missing_headers=all_files.select("file_name", F.explode(lacking).alias("header_name")),
+def _cells(text: str) -> str:
+    unquoted = """IF(startswith(cell, '"'), replace(substring(cell, 2, length(cell) - 2), '""', '"'), cell)"""
+    quoted_cells = rf"transform(regexp_extract_all(concat({text}, ','), r'\G({CELL}),', 1), cell -> {unquoted})"
+    return f"""IF(contains({text}, '"'), {quoted_cells}, split({text}, ','))"""
+
+
+def describe_files(lines: DataFrame, layouts: Mapping[str, Layout], layout_key: Column, ignore_case: bool) -> DataFrame:
+    """One row per file: its ``kind``, its header's ``names``, the ``places`` of each field's cells, and its size.
+
+    ``layout_key`` picks a file's layout, and ``kind`` is null if it picks none. ``names`` is null if line 1 is absent,
+    empty or malformed. An alias matches the first column of its name, or with ``ignore_case`` failing that the first
+    that differs only in ASCII case. ``digest`` sums up the lines below the header, whatever their order.
+    """
+    summed = lines.groupBy(*FILE).agg(
+        F.expr(f"max(IF(line_no = 1, {_WITHOUT_BYTE_ORDER_MARK}, NULL)) AS header"),
+        F.max("line_no").alias("last_line_no"),
+        F.expr(f"count_if({_IS_BODY}) AS body_lines"),
+        F.expr(f"count_if({_IS_BODY} AND NOT {_is_well_formed('line_text')}) AS malformed_lines"),
+        F.expr("sum(IF(line_no > 1, CAST(xxhash64(line_text) AS decimal(28)), 0)) AS digest"),
+        F.expr("bit_xor(xxhash64(line_no, line_text)) AS ordered_digest"),
     )
+    known = F.from_json(F.lit(json.dumps({key: asdict(layout) for key, layout in layouts.items()})), _LAYOUTS)
+    names = f"IF(header <> '' AND {_is_well_formed('header')}, {_cells('header')}, NULL)"
+    place = "nullif(array_position(names, alias), 0)"
+    if ignore_case:
+        folded = f"array_position(transform(names, name -> {ascii_lower('name')}), {ascii_lower('alias')})"
+        place = f"coalesce({place}, nullif({folded}, 0))"
+    places = f"transform(layout.fields, field -> array_compact(transform(field.aliases, alias -> int({place}) - 1)))"
+    described = summed.withColumns({"layout": known[layout_key], "names": F.expr(names)})
+    return described.selectExpr("* EXCEPT (layout)", "layout.*", f"{places} AS places")
+
+
+def parse_records(lines: DataFrame, described: DataFrame, *also: str) -> DataFrame:
+    """The well-formed lines below the header of each known file, with its ``kind`` and the columns ``also``.
+
+    ``cells`` maps each field's name to its value. Absent and empty cells are null, and others stay exactly as written.
+    """
+    readable = described.where("kind IS NOT NULL AND names IS NOT NULL")
+    layouts = readable.selectExpr(*FILE, "kind", "fields.name AS field_names", "places", *also)
+    records = balanced_join(lines.where(f"{_IS_BODY} AND {_is_well_formed('line_text')}"), layouts, FILE)
+    first_given = "aggregate(own, string(NULL), (found, place) -> coalesce(found, nullif(get(row, place), '')))"
+    cells = f"map_from_arrays(field_names, transform(places, own -> {first_given})) AS cells"
+    split = with_computed(records, "row", F.expr(_cells("line_text")))
+    return split.selectExpr(*FILE, "line_no", "kind", *also, cells)
+
+
+def malformed_lines(lines: DataFrame, described: DataFrame) -> DataFrame:
+    """The lines of known files whose quoting is broken, with that ``reason``."""
+    text = f"IF(line_no = 1, {_WITHOUT_BYTE_ORDER_MARK}, line_text)"
+    broken = lines.where(f"NOT {_is_well_formed(text)}").withColumn("reason", F.lit("malformed"))
+    return balanced_join(broken, described.where("kind IS NOT NULL"), FILE, "left_semi")
+
+
+def file_findings(described: DataFrame) -> DataFrame:
+    """What is wrong with each file, with the ``header_name`` concerned and the ``line_count`` of lines affected."""
+    if_missing = "(field, own) -> IF(field.required AND size(own) = 0, field.aliases[0], NULL)"
+    missing = f"array_compact(zip_with(fields, places, {if_missing}))"
+    ignored = "filter(names, (name, place) -> name <> '' AND NOT array_contains(flatten(places), place))"
+
+    def findings(finding: str, headers: str = "array(string(NULL))", lines: str = "body_lines") -> str:
+        entry = f"struct('{finding}' AS finding, one AS header_name, {lines} AS line_count)"
+        return f"transform(array_distinct({headers}), one -> {entry})"
+
+    if_malformed = "array_repeat(string(NULL), int(malformed_lines > 0))"
+    found = f"""CASE
+        WHEN kind IS NULL THEN {findings("unknown_file")}
+        WHEN names IS NULL THEN {findings("no_header")}
+        ELSE concat(
+            {findings("missing_header", missing)},
+            {findings("ignored_header", ignored)},
+            {findings("malformed_lines", if_malformed, "malformed_lines")}
+        )
+    END"""
+    return described.selectExpr(*FILE, f"inline({found})")

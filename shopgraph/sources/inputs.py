@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from shopgraph.operators.frames import empty_frame
 from shopgraph.session import apply_defaults
 from shopgraph.sources import files
+from shopgraph.sources.store import VERSIONS_FOLDER
 
 # Tables of the planning database. They have no row order and no enforced keys.
 PLANNING_SCHEMAS = {
@@ -54,8 +55,17 @@ SCHEMAS = {
     **DESIGN_SCHEMAS,
     **DELIVERED_SCHEMAS,
     "event_csv_lines": "file_name string, line_no bigint, line_text string",
+    "import_csv_lines": "folder_name string, file_path string, line_no bigint, line_text string",
 }
 
+# Where a row was read. Only rows that come from CSV files have these columns.
+ORIGIN = {"folder_name": "string", "file_path": "string", "line_no": "bigint"}
+
+
+def origin_columns(rows: DataFrame) -> list[str]:
+    """Those columns of ``ORIGIN`` that the rows have."""
+    return [name for name in rows.columns if name in ORIGIN]
+
 
 class Inputs:
     """Raw tables by name. Each is opened when first asked for, and one that was not supplied is empty.
@@ -77,16 +87,25 @@ class Inputs:
         return cls(spark, {name: partial(frames.get, name) for name in frames}, files_hold_extracts)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> Inputs:
-        """Inputs from a folder with one ``<table>.parquet`` file or folder per table."""
+    def from_folder(cls, spark: SparkSession, folder: str, *required: str) -> Inputs:
+        """Inputs from a folder with one ``<table>.parquet`` file or folder per table.
+
+        A job names as ``required`` the tables without which its answer would be misleadingly empty. The folder of a
+        stored graph is refused, since the raw rows cannot be had from it.
+        """
         if not files.exists(spark, folder):
             raise FileNotFoundError(folder)
+        entries = files.list_names(spark, folder)
+        names = [name.removesuffix(".parquet") for name in entries if name.endswith(".parquet")]
+        if VERSIONS_FOLDER in entries and not names:
+            raise ValueError(f"{folder} holds a stored graph, but this job reads raw tables")
+        if missing := [name for name in required if name not in names]:
+            raise FileNotFoundError(f"{folder} lacks the tables {', '.join(missing)}")
 
         def read(name: str) -> DataFrame:
             reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
             return reader.parquet(f"{folder}/{name}.parquet")
 
-        names = [name.removesuffix(".parquet") for name in files.list_names(spark, folder) if name.endswith(".parquet")]
         return cls(spark, {name: partial(read, name) for name in names})
 
     @property

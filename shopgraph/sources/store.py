@@ -17,10 +17,12 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from itertools import count
+from functools import reduce
+from itertools import batched, count
+from operator import or_
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopgraph.operators import upsert
@@ -30,13 +32,20 @@ from shopgraph.operators.upsert import CHANGE, DELETE, INSERT, Policy
 from shopgraph.session import apply_defaults
 from shopgraph.sources import files
 from shopgraph.sources.parquet import write_measured
-from shopgraph.sources.scratch import Scratch, scratch_path
+from shopgraph.sources.scratch import Saved, Scratch, scratch_path
+
+VERSIONS_FOLDER = "_versions"
 
 # Keys of updated and deleted rows are broadcast to readers up to this measured size, and shuffled beyond it.
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 BROADCAST_ROW_OVERHEAD_BYTES = 80
-# From this many stored rows on, filtering the table by a batch's keys is cheaper than shuffling it.
+# Filtering a table by a batch's keys is cheaper than shuffling it from this many stored rows on, or from this many
+# stored rows for each row of the batch.
 MIN_ROWS_TO_NARROW = 2_000_000
+MIN_RATIO_TO_NARROW = 50
+# Up to this many keys are looked up one by one in Parquet's page statistics. Beyond that, only their range is.
+MAX_KEYS_TO_SEEK = 256
+SORTED_PAGE_ROWS = 1024
 # A table with more folders than this has its newest ones rewritten as one.
 MAX_FOLDERS = 24
 
@@ -46,13 +55,15 @@ class Table:
     """The layout of a stored table.
 
     With ``split_by``, each value of that column has folders of its own and is read without touching the others,
-    although one job writes them all. With ``sorted_by``, each value's rows are also brought together and sorted.
+    although one job writes them all. ``is_gathered`` also brings each value's rows together in few files. With
+    ``sorted_by``, each file is sorted and has small pages, so a lookup by the first of those columns reads little.
     """
 
     name: str
     columns: Mapping[str, str]
     key: Sequence[str]
     split_by: str | None = None
+    is_gathered: bool = False
     sorted_by: Sequence[str] = ()
     write_options: Mapping[str, str] = field(default_factory=dict)
 
@@ -68,6 +79,7 @@ class Folder:
     write_id: str
     row_count: int
     superseding_bytes: int
+    last_row_no: int = 0
 
 
 class Snapshot:
@@ -80,13 +92,27 @@ class Snapshot:
         self.folders = dict(folders)
         self.marks = dict(marks)
 
-    def read(self, table: Table, within: Sequence[str] = ()) -> DataFrame:
-        """The table's current rows, or only those with the given values of its split column."""
-        rows = self._unsuperseded(table, self.folders.get(table.name, []))
+    def read(self, table: Table, within: Sequence[str] = (), keys_where: Column | None = None) -> DataFrame:
+        """The table's current rows, or only those with some values of its split column or a condition on its key."""
+        rows = self._unsuperseded(table, self.folders.get(table.name, []), keys_where)
         if within:
             rows = rows.where(F.col(table.split_by).isin(*within))
         return rows.where(f"{CHANGE} <> '{DELETE}'").selectExpr(*table.columns)
 
+    def lookup(self, table: Table, wanted: Saved, within: Sequence[str] = ()) -> DataFrame:
+        """At least those rows that agree with a wanted row, which has some of the key's columns. Nothing is shuffled.
+
+        The values of the first column go down to Parquet, whose statistics then skip the pages and files without them.
+        """
+        columns = wanted.rows.columns
+        rows = self.read(table, within, _covering(wanted.rows, columns[0]))
+        return narrowed_to(rows, wanted.rows, columns, wanted.row_count)
+
+    @property
+    def last_row_no(self) -> int:
+        """The highest row number that any table records, or 0. Rows numbered above it arrive after all stored ones."""
+        return max((folder.last_row_no for listed in self.folders.values() for folder in listed), default=0)
+
     def history(self, table: Table) -> DataFrame:
         """All rows in the table's folders, including those that later writes update or delete."""
         return self._scan(table, self.folders.get(table.name, []))
@@ -95,10 +121,6 @@ class Snapshot:
         """An upper bound of the table's row count that is known without reading it. 0 means empty."""
         return sum(folder.row_count for folder in self.folders.get(table.name, []))
 
-    def is_large(self, *tables: Table) -> bool:
-        """Whether the tables hold so much that they should be filtered by a batch's keys before a join with it."""
-        return sum(map(self.written_rows, tables)) >= MIN_ROWS_TO_NARROW
-
     def _scan(self, table: Table, folders: Sequence[Folder]) -> DataFrame:
         schema = f"{table.schema}, {CHANGE} string, _write string"
         if not folders:
@@ -108,13 +130,17 @@ class Snapshot:
         rows = self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
         return without_idle_tasks(rows, sum(folder.row_count for folder in folders))
 
-    def _unsuperseded(self, table: Table, folders: Sequence[Folder]) -> DataFrame:
+    def _unsuperseded(self, table: Table, folders: Sequence[Folder], keys_where: Column | None = None) -> DataFrame:
         """The folders' rows, less those whose key a later write updates or deletes."""
-        rows = self._scan(table, folders)
+
+        def scan(chosen: Sequence[Folder]) -> DataFrame:
+            return self._scan(table, chosen) if keys_where is None else self._scan(table, chosen).where(keys_where)
+
+        rows = scan(folders)
         later = [folder for folder in folders[1:] if folder.superseding_bytes]
         if not later:
             return rows
-        superseding = self._scan(table, later).where(f"{CHANGE} <> '{INSERT}'").select(*table.key, "_write")
+        superseding = scan(later).where(f"{CHANGE} <> '{INSERT}'").select(*table.key, "_write")
         if sum(folder.superseding_bytes for folder in later) <= MAX_BROADCAST_BYTES:
             superseding = F.broadcast(superseding)
         same_key = " AND ".join(f"older.{key} <=> newer.{key}" for key in table.key)
@@ -131,6 +157,15 @@ class Transaction(Snapshot):
         self.scratch = scratch
         self._write_numbers = count()
         self._written: dict[str, Table] = {}
+        self._rows_to_narrow = MIN_ROWS_TO_NARROW
+
+    def expect_batch(self, row_count: int) -> None:
+        """Say how many rows are being merged, so that tables which are far larger are looked into and not scanned."""
+        self._rows_to_narrow = min(MIN_ROWS_TO_NARROW, max(MIN_RATIO_TO_NARROW * row_count, SORTED_PAGE_ROWS))
+
+    def is_large(self, *tables: Table) -> bool:
+        """Whether the tables held so much that they should be filtered by a batch's keys before a join with it."""
+        return sum(map(self.base.written_rows, tables)) >= self._rows_to_narrow
 
     def merge(
         self,
@@ -157,23 +192,22 @@ class Transaction(Snapshot):
         """
         if not self.written_rows(table):
             return upsert.compare(None, rows, table.key, policies, delete_when)
-        stored = self.read(table, within)
-        if self.is_large(table):
-            rows, stored = self._narrow(table, rows, stored)
-        return upsert.compare(stored, rows, table.key, policies, delete_when)
+        if not self.is_large(table):
+            return upsert.compare(self.read(table, within), rows, table.key, policies, delete_when)
+        batch = self.scratch.save(rows)
+        stored = self.lookup(table, Saved(batch.rows.select(*table.key), batch.row_count), within)
+        return upsert.compare(stored, batch.rows, table.key, policies, delete_when)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows whose keys are known to be new."""
         self.write(table, upsert.as_change(rows, INSERT))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make the rows the whole table. They may derive from the table itself."""
-        self.clear(table)
-        self.append(table, rows)
-
-    def clear(self, table: Table) -> None:
-        """Empty the table in this version. Its files stay, for readers of earlier versions."""
-        self.folders[table.name] = []
+        """Make the rows the whole table. They may derive from the table itself. Only what differs is written."""
+        if self.written_rows(table):
+            self.write(table, upsert.difference(self.read(table), rows, table.key))
+        else:
+            self.append(table, rows)
 
     def write(self, table: Table, changes: DataFrame) -> None:
         """Store the rows that carry a change."""
@@ -189,6 +223,10 @@ class Transaction(Snapshot):
         """The number of rows in ``changes``."""
         return sum(folder.row_count for folder in self._added_folders(table))
 
+    def has_superseded(self, table: Table) -> bool:
+        """Whether ``changes`` holds an update or a deletion."""
+        return any(folder.superseding_bytes for folder in self._added_folders(table))
+
     def compact(self) -> None:
         """Keep reads cheap by merging a crowded table's newest folders. Much larger, older ones are left alone."""
         for name, table in self._written.items():
@@ -201,19 +239,6 @@ class Transaction(Snapshot):
             rows = self._unsuperseded(table, folders[start:]) if start else upsert.as_change(self.read(table), INSERT)
             self.folders[name] = folders[:start] + self._write_folder(table, rows)
 
-    def _narrow(self, table: Table, rows: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Save a batch, and cut the stored rows down to those that can match it.
-
-        Row numbers, times and most ids rise from batch to batch. The batch's range of the first key column therefore
-        lets Parquet's statistics skip older files altogether.
-        """
-        lead, is_instant = F.col(table.key[0]), table.columns[table.key[0]] == "timestamp"
-        measured = F.unix_micros(lead) if is_instant else lead
-        batch = self.scratch.save(rows, low=F.min(measured), high=F.max(measured))
-        bounds = [F.lit(batch.measures[end]) for end in ("low", "high")]
-        in_range = lead.isNull() | lead.between(*map(F.timestamp_micros, bounds) if is_instant else bounds)
-        return batch.rows, narrowed_to(stored.where(in_range), batch.rows, table.key, batch.row_count)
-
     def _added_folders(self, table: Table) -> list[Folder]:
         earlier = self.base.folders.get(table.name, [])
         return [folder for folder in self.folders.get(table.name, []) if folder not in earlier]
@@ -226,14 +251,37 @@ class Transaction(Snapshot):
             *[f"CAST({name if name in given else 'NULL'} AS {kind}) AS {name}" for name, kind in table.columns.items()],
             CHANGE,
         )
+        options = dict(table.write_options)
+        if table.is_gathered:
+            rows = rows.hint("rebalance", table.split_by)
         if table.sorted_by:
-            rows = rows.hint("rebalance", table.split_by).sortWithinPartitions(table.split_by, *table.sorted_by)
+            rows = rows.sortWithinPartitions(*filter(None, [table.split_by, *table.sorted_by]))
+            options["parquet.page.row.count.limit"] = str(SORTED_PAGE_ROWS)
         key_text = f"concat_ws('', {', '.join(f'string({key})' for key in table.key)})"
         key_bytes = f"IF({CHANGE} = '{INSERT}', 0, octet_length({key_text}) + {BROADCAST_ROW_OVERHEAD_BYTES})"
+        row_numbers = ", ".join(["0L", "NULL", *[name for name in table.columns if name.endswith("row_no")]])
+        measures = {"key_bytes": F.expr(f"sum({key_bytes})"), "last_row_no": F.expr(f"max(greatest({row_numbers}))")}
         path = f"{self.store.root}/{table.name}/_write={write_id}"
-        measures = {"key_bytes": F.expr(f"sum({key_bytes})")}
-        row_count, figures = write_measured(rows, path, measures, table.split_by, table.write_options)
-        return [Folder(write_id, row_count, figures["key_bytes"])] if row_count else []
+        row_count, figures = write_measured(rows, path, measures, table.split_by, options)
+        return [Folder(write_id, row_count, figures["key_bytes"], figures["last_row_no"])] if row_count else []
+
+
+def _covering(rows: DataFrame, name: str) -> Column:
+    """A condition of bounded size that every value of a column meets: one test per value if few, else their range."""
+    column, is_instant = F.col(name), dict(rows.dtypes)[name] == "timestamp"
+    values = rows.select((F.unix_micros(column) if is_instant else column).alias(name)).dropna()
+
+    def literal(value: Any) -> Column:
+        return F.timestamp_micros(F.lit(value)) if is_instant else F.lit(value)
+
+    some = values.distinct().take(MAX_KEYS_TO_SEEK + 1)
+    if len(some) > MAX_KEYS_TO_SEEK:
+        return column.isNull() | column.between(*map(literal, values.agg(F.min(name), F.max(name)).first()))
+    tests = [column.isNull(), *[column == literal(value) for (value,) in some]]
+    # Joining the tests in pairs keeps the expression shallow.
+    while len(tests) > 1:
+        tests = [reduce(or_, pair) for pair in batched(tests, 2)]
+    return tests[0]
 
 
 class Store:
@@ -242,7 +290,8 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = apply_defaults(spark)
         self.root = root.rstrip("/")
-        published = [name for name in files.list_names(spark, f"{self.root}/_versions") if name.endswith(".json")]
+        listed = files.list_names(spark, f"{self.root}/{VERSIONS_FOLDER}")
+        published = [name for name in listed if name.endswith(".json")]
         self._version = int(published[-1].removesuffix(".json")) if published else 0
 
     def snapshot(self) -> Snapshot:
@@ -271,7 +320,7 @@ class Store:
             files.publish_text(self.spark, self._version_path(transaction.version), listing)
 
     def _version_path(self, version: int) -> str:
-        return f"{self.root}/_versions/{version:08d}.json"
+        return f"{self.root}/{VERSIONS_FOLDER}/{version:08d}.json"
 
 
 def open_store(spark: SparkSession, root: str | None = None) -> Store:

@@ -12,7 +12,7 @@ from shopgraph.functions.json_objects import json_members, last_member
 from shopgraph.functions.parsing import to_number
 from shopgraph.graph.events import accepted_rows
 from shopgraph.operators import upsert
-from shopgraph.operators.skew import balanced_join, narrowed_to
+from shopgraph.operators.skew import grid_join, narrowed_to
 from shopgraph.operators.upsert import CHANGE, DELETE, INSERT, UPDATE
 from shopgraph.sources.store import Table, Transaction
 from shopgraph.streaming.runner import StreamJob
@@ -37,7 +37,7 @@ _MATCH = {
     "arrival_event_id": "string",
     "arrived_at": "timestamp",
 }
-RECEIPT_MOVES = Table("receipt_moves", _MOVE, key=list(_MOVE))
+RECEIPT_MOVES = Table("receipt_moves", _MOVE, key=list(_MOVE), sorted_by=["occurred_at"])
 RECEIPT_MATCHES = Table("receipt_matches", {**_MATCH, "lead_hours": "double"}, key=list(_MATCH))
 
 
@@ -133,25 +133,36 @@ def receipt_matching(within: timedelta = timedelta(hours=72)) -> StreamJob:
         return moves.where("receipt_id IS NOT NULL")
 
     def apply(txn: Transaction, moves: DataFrame) -> None:
-        txn.merge(RECEIPT_MOVES, moves.distinct())
-        new = txn.changes(RECEIPT_MOVES).drop(CHANGE)
-        earlier = narrowed_to(txn.base.read(RECEIPT_MOVES), new, ["receipt_id"], txn.added_rows(RECEIPT_MOVES))
-        # A match is written by the batch that brings the later of its two rows, and so exactly once.
-        matches = _matches(new, earlier.unionByName(new), within).unionByName(_matches(earlier, new, within))
-        txn.append(RECEIPT_MATCHES, matches)
+        micros = F.unix_micros("occurred_at")
+        batch = txn.scratch.save(moves.distinct(), oldest=F.min(micros), newest=F.max(micros))
+        txn.expect_batch(batch.row_count)
+        txn.merge(RECEIPT_MOVES, batch.rows)
+        if not txn.added_rows(RECEIPT_MOVES):
+            return
+        new, span = txn.changes(RECEIPT_MOVES).drop(CHANGE), within // timedelta(microseconds=1)
+        reach = batch.measures["oldest"] - span, batch.measures["newest"] + span
+        in_reach = F.col("occurred_at").between(*[F.timestamp_micros(F.lit(end)) for end in reach])
+        earlier = narrowed_to(txn.base.read(RECEIPT_MOVES, keys_where=in_reach), new, ["receipt_id"], batch.row_count)
+        both = new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+        txn.append(RECEIPT_MATCHES, _new_matches(txn.scratch.save(both).rows, within))
 
     return StreamJob("shop_events", apply, prepare)
 
 
-def _matches(issuing: DataFrame, arriving: DataFrame, within: timedelta) -> DataFrame:
-    """Join on the receipt and on periods of the allowed length, so that rows far apart in time are never compared."""
+def _new_matches(moves: DataFrame, within: timedelta) -> DataFrame:
+    """The matches with at least one new row. Each is thus written once, by the batch that brings its later row.
+
+    The join is on periods of the allowed length too, so that rows far apart in time are never compared.
+    """
     period = period_no("occurred_at", within)
-    issues = issuing.where("is_issue").withColumn("period", F.explode(F.array(period, period + 1)))
-    arrivals = arriving.where("NOT is_issue").withColumn("period", period)
-    pairs = balanced_join(
-        issues.selectExpr("receipt_id", "period", "event_id AS issue_event_id", "occurred_at AS issued_at"),
-        arrivals.selectExpr("receipt_id", "period", "event_id AS arrival_event_id", "occurred_at AS arrived_at"),
-        ["receipt_id", "period"],
+    issues = moves.where("is_issue").withColumn("period", F.explode(F.array(period, period + 1)))
+    issues = issues.withColumn("is_new", F.expr("explode(IF(is_new, array(true, false), array(true)))"))
+    arrivals = moves.where("NOT is_issue").withColumn("period", period)
+    key = ["receipt_id", "period", "is_new"]
+    pairs = grid_join(
+        issues.selectExpr(*key, "event_id AS issue_event_id", "occurred_at AS issued_at"),
+        arrivals.selectExpr(*key, "event_id AS arrival_event_id", "occurred_at AS arrived_at"),
+        key,
     )
     in_time = pairs.where(F.col("arrived_at").between(F.col("issued_at"), shifted("issued_at", within)))
     return in_time.withColumn("lead_hours", seconds_between("issued_at", "arrived_at") / SECONDS_PER_HOUR)

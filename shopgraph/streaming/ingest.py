@@ -7,27 +7,38 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopgraph.graph import events, merging
+from shopgraph.graph import merging
 from shopgraph.graph.catalog import Label
-from shopgraph.session import concurrently
+from shopgraph.graph.tables import NEXT
+from shopgraph.plans.import_files import HAND_KEPT_FOLDER, FileFormat, admit_files
+from shopgraph.plans.load import merge_inputs
 from shopgraph.sources.inputs import Inputs
 from shopgraph.sources.store import Transaction
 from shopgraph.streaming.runner import StreamJob
 
 
 def event_ingest(keep_links: bool = False) -> StreamJob:
-    """Merge events, their edges and attributes, and the nodes that they name. ``keep_links`` also maintains NEXT."""
-
-    def apply(txn: Transaction, raw: DataFrame) -> None:
-        accepted = merging.log_event_rows(txn, raw)
-        concurrently(
-            txn.spark,
-            lambda: merging.merge_traces(txn, accepted, merging.patch_links if keep_links else None),
-            lambda: merging.insert_stubs(txn, events.named_keys(accepted.rows)),
-            lambda: merging.quarantine_events(txn, raw),
-        )
-
-    return StreamJob("shop_events", apply)
+    """Merge events, their edges and attributes, and the nodes that they name.
+
+    Links that the store has are kept current. With ``keep_links``, a store that has none gets them too.
+    """
+
+    def relink(txn: Transaction) -> None:
+        if keep_links or NEXT.name in txn.folders:
+            merging.patch_links(txn)
+
+    return StreamJob("shop_events", lambda txn, raw: merge_inputs(txn, Inputs.of(txn.spark, shop_events=raw), relink))
+
+
+def from_csv_files(job: StreamJob, file_format: FileFormat = HAND_KEPT_FOLDER) -> StreamJob:
+    """The same job on the lines of whole CSV files, just as their sources write them. Other files are ignored."""
+    file_format = file_format.only(job.source)
+
+    def apply(txn: Transaction, lines: DataFrame) -> None:
+        own = txn.scratch.save(file_format.own_lines(lines)).rows
+        job.apply(txn, job.prepare(admit_files(txn, own, file_format, txn.scratch.save)[job.source]))
+
+    return StreamJob("import_csv_lines", apply)
 
 
 def node_upsert(labels: Sequence[Label]) -> StreamJob:

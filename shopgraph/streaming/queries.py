@@ -9,12 +9,11 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shopgraph.graph.catalog import EVENT_RELATIONS, STEP
+from shopgraph.graph.catalog import STEP
 from shopgraph.graph.events import EVENT_COLUMNS
 from shopgraph.graph.model import StoredGraph, open_graph
-from shopgraph.sources.inputs import Inputs
+from shopgraph.sources.inputs import ORIGIN, Inputs
 from shopgraph.sources.scratch import save
 from shopgraph.sources.store import Snapshot, open_store
 from shopgraph.streaming import activity, ingest, threads
@@ -22,7 +21,7 @@ from shopgraph.streaming.runner import REPLAY_BATCHES, StreamJob, replay
 
 
 def _replay(spark: SparkSession, job: StreamJob, data_dir: str, store_dir: str | None, batches: int) -> Snapshot:
-    return replay(job, Inputs.from_folder(spark, data_dir), open_store(spark, store_dir), batches)
+    return replay(job, Inputs.from_folder(spark, data_dir, job.source), open_store(spark, store_dir), batches)
 
 
 def fixed_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,15 +34,19 @@ def stream_ingest_events(
 ) -> DataFrame:
     """Merge arriving events into the stored graph. Returns each with its numbers of edges and attributes."""
     graph = StoredGraph(_replay(spark, ingest.event_ingest(), data_dir, store_dir, batches))
-    edges = graph.event_edges(*EVENT_RELATIONS).groupBy("event_id").agg(F.count("*").alias("edge_count"))
-    attributes = graph.attributes().groupBy("event_id").agg(F.count("*").alias("attr_count"))
-    return (
-        graph.events()
-        .selectExpr(*EVENT_COLUMNS, "first_thread_id AS thread_id")
-        .join(edges, "event_id")
-        .join(attributes, "event_id", "left")
-        .join(graph.attribute_values(report_qty="reportQty"), "event_id", "left")
-        .fillna(0, ["attr_count"])
+    return graph.event_summaries().selectExpr(
+        *EVENT_COLUMNS, "first_thread_id AS thread_id", "edge_count", "attr_count", "report_qty"
+    )
+
+
+def stream_event_csv_files(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """Merge event CSV files into the stored graph as they arrive. Returns each event with the line it came from."""
+    graph = StoredGraph(_replay(spark, ingest.from_csv_files(ingest.event_ingest()), data_dir, store_dir, batches))
+    return graph.with_origin(graph.event_summaries()).selectExpr(
+        *(*EVENT_COLUMNS, "first_thread_id AS thread_id", *ORIGIN),
+        *("accepted_rows", "edge_count", "attr_count", "report_qty"),
     )
 
 
@@ -68,7 +71,7 @@ def stream_relink_next(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Keep every thread's chain of links right while events arrive late, twice or out of order."""
-    job = threads.follow_threads(partial(threads.relink, rules=fixed_rules(spark, data_dir)))
+    job = threads.follow_threads(links=partial(threads.relink, rules=fixed_rules(spark, data_dir)))
     return _replay(spark, job, data_dir, store_dir, batches).read(threads.THREAD_LINKS)
 
 
@@ -76,7 +79,7 @@ def stream_thread_state(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Keep a board of each thread's latest event and the event types expected next."""
-    job = threads.follow_threads(partial(threads.update_board, rules=fixed_rules(spark, data_dir)))
+    job = threads.follow_threads(board=partial(threads.update_board, rules=fixed_rules(spark, data_dir)))
     return _replay(spark, job, data_dir, store_dir, batches).read(threads.BOARD)
 
 
@@ -84,7 +87,7 @@ def stream_overdue_check_ins(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Raise an alert for each check-in without a check-out in eight hours, and withdraw it if a late one comes."""
-    stored = _replay(spark, threads.follow_threads(threads.update_alerts), data_dir, store_dir, batches)
+    stored = _replay(spark, threads.follow_threads(alerts=threads.update_alerts), data_dir, store_dir, batches)
     return stored.read(threads.OPEN_CHECK_INS).where("is_overdue").drop("is_overdue")
 
 

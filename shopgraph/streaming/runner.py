@@ -12,14 +12,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopgraph.operators.frames import MIN_ROWS_PER_TASK
+from shopgraph.operators.ordered import OrderedGroups
+from shopgraph.operators.skew import balanced_join
 from shopgraph.session import concurrently
 from shopgraph.sources import files
+from shopgraph.sources.csv_lines import FILE
+from shopgraph.sources.csv_records import read_files
 from shopgraph.sources.inputs import SCHEMAS, Inputs
 from shopgraph.sources.parquet import write_measured
 from shopgraph.sources.scratch import Scratch
 from shopgraph.sources.store import Snapshot, Store, Transaction
 
 REPLAY_BATCHES = 3
+# Further files that have arrived wait for the next batch.
+FILES_PER_BATCH = 1000
+
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 @dataclass(frozen=True)
@@ -35,13 +43,28 @@ class StreamJob:
 
 
 def read_inbox(spark: SparkSession, source: str, inbox: str, file_format: str = "parquet", **options: str) -> DataFrame:
-    """A stream of the files that appear below a folder, with the declared schema of an input table."""
+    """A stream of the Parquet or JSON files that appear below a folder, with the declared schema of an input table."""
     reader = spark.readStream.format(file_format).schema(SCHEMAS[source]).option("recursiveFileLookup", True)
-    if file_format == "csv":
-        reader = reader.options(header=True, escape='"', multiLine=True, enforceSchema=False)
     return reader.options(**options).load(inbox)
 
 
+def watch_csv_files(
+    job: StreamJob, folders: str, store: Store, checkpoint: str, **trigger: str | bool
+) -> StreamingQuery:
+    """``start`` a job that takes the lines of CSV files on those that appear below a folder or a pattern of folders.
+
+    The stream only carries the files' names. Each batch then reads its files whole, each by its own header.
+    """
+
+    def apply(txn: Transaction, listed: DataFrame) -> None:
+        if paths := [path for (path,) in listed.collect()]:
+            job.apply(txn, read_files(txn.spark, paths, folders, txn.scratch.save))
+
+    reader = store.spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True)
+    reader = reader.options(pathGlobFilter="*.[cC][sS][vV]", maxFilesPerTrigger=FILES_PER_BATCH)
+    return start(StreamJob(job.source, apply), reader.load(folders).select("path"), store, checkpoint, **trigger)
+
+
 def start(job: StreamJob, arrivals: DataFrame, store: Store, checkpoint: str, **trigger: str | bool) -> StreamingQuery:
     """Start a job on a stream, or resume it from its checkpoint. ``trigger`` is passed to Spark as it is.
 
@@ -65,7 +88,9 @@ def replay(job: StreamJob, inputs: Inputs, store: Store, batches: int = REPLAY_B
     """Backfill a store by feeding an archived table through a streaming job in arrival order."""
     spark = store.spark
     with Scratch(spark) as scratch:
-        staged = _stage_batches(inputs[job.source], batches, scratch)
+        rows = inputs[job.source]
+        numbered = rows if "row_no" in rows.columns else _numbered_by_file(rows, scratch)
+        staged = _stage_batches(numbered, batches, scratch)
         inbox = scratch.path("inbox")
         files.make_folder(spark, inbox)
         query = start(job, read_inbox(spark, job.source, inbox), store, scratch.path("checkpoint"))
@@ -78,6 +103,13 @@ def replay(job: StreamJob, inputs: Inputs, store: Store, batches: int = REPLAY_B
     return store.snapshot()
 
 
+def _numbered_by_file(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """Give the lines of each file one ``row_no``, rising by folder and path, so that no batch divides a file."""
+    named = scratch.save(lines.select(*FILE).distinct().withColumn("everything", F.lit(0)))
+    numbered = OrderedGroups(named.rows, "everything", FILE, named.row_count).with_position("row_no")
+    return balanced_join(lines, scratch.save(numbered.drop("everything")).rows, FILE)
+
+
 def _stage_batches(rows: DataFrame, batches: int, scratch: Scratch) -> list[str]:
     """Write all rows to folders that hold successive ranges of ``row_no``, in enough files to occupy every core."""
     starts = F.percentile_approx("row_no", [number / batches for number in range(batches)], 100)

@@ -1,12 +1,14 @@
 """Streams that follow threads: their links, their latest events, and check-ins that nobody checked out.
 
-All three keep the events and thread memberships that they have seen, and work only on what a batch adds to those.
-Each therefore needs a store of its own, unless they run as the one job ``follow_everything``.
+A job keeps the events and thread memberships that it has seen in tables of its own, and works only on what a batch
+adds to those. It can therefore share a store with a graph or with other jobs. The tables are sorted by the keys that a
+batch looks up, so a small batch reads the pages of its own events and threads and not the whole history.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
@@ -14,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopgraph.functions.clock import period_no, shifted
-from shopgraph.graph import design, events, links, merging
+from shopgraph.graph import design, events, links, merging, tables
 from shopgraph.graph.catalog import CHECK_IN, CHECK_OUT, IN_THREAD
 from shopgraph.graph.links import EVENT_IN_ORDER
+from shopgraph.graph.merging import GrownThreads
 from shopgraph.operators import upsert
 from shopgraph.operators.frames import union_all
 from shopgraph.operators.skew import balanced_join
@@ -65,37 +68,50 @@ _OF_LATER_EVENT = Policy(
 )
 
 
-def follow_threads(*updates: Callable[[Transaction], None]) -> StreamJob:
-    """A job that records which events each batch adds to which threads, and then runs the given updates."""
+Update = Callable[[GrownThreads], None]
+
+
+def follow_threads(**updates: Update) -> StreamJob:
+    """A job that records which events each batch adds to which threads, and then runs the named updates."""
+    owner = "_and_".join(sorted(updates))
+    seen = replace(tables.EVENTS, name=f"{owner}_events")
+    members = replace(tables.EVENT_EDGES, name=f"{owner}_members", key=["target_id", "event_id"], split_by=None)
 
     def prepare(raw: DataFrame) -> DataFrame:
         return events.accepted_rows(raw).select("row_no", *events.REQUIRED_FIELDS)
 
     def apply(txn: Transaction, accepted: DataFrame) -> None:
-        variants = merging.batch_variants(txn.scratch.save(accepted), [IN_THREAD])
-        merging.merge_events_and_edges(txn, variants, [IN_THREAD])
-        concurrently(txn.spark, *[partial(update, txn) for update in updates])
+        for name in updates:
+            if txn.marks.setdefault(f"owner:{name}", owner) != owner:
+                raise ValueError(f"In this store, {name} belongs to the job for {txn.marks[f'owner:{name}']}")
+        batch = txn.scratch.save(accepted)
+        txn.expect_batch(batch.row_count)
+        merging.merge_events_and_edges(txn, merging.batch_variants(batch, [IN_THREAD]), [IN_THREAD], seen, members)
+        concurrently(txn.spark, *[partial(update, GrownThreads(txn, members)) for update in updates.values()])
 
     return StreamJob("shop_events", apply, prepare)
 
 
 def follow_everything(rules: DataFrame) -> StreamJob:
     """One job that keeps the links, the board and the alerts."""
-    return follow_threads(partial(relink, rules=rules), partial(update_board, rules=rules), update_alerts)
+    return follow_threads(
+        links=partial(relink, rules=rules), board=partial(update_board, rules=rules), alerts=update_alerts
+    )
 
 
-def relink(txn: Transaction, rules: DataFrame) -> None:
+def relink(threads: GrownThreads, rules: DataFrame) -> None:
     """Link each new event to its successor, and turn its predecessor's link toward it. No other link is written."""
-    tails = merging.reopened_tails(txn)
+    txn, tails = threads.txn, threads.reopened_tails()
     changed = links.thread_links(tails.rows, tails.row_count, leads_to_new="is_new").where("is_new OR leads_to_new")
     change = F.when(F.col("is_new"), INSERT).otherwise(UPDATE)
     txn.write(THREAD_LINKS, links.with_cause(changed, rules).withColumn(CHANGE, change))
 
 
-def update_board(txn: Transaction, rules: DataFrame) -> None:
+def update_board(threads: GrownThreads, rules: DataFrame) -> None:
     """Raise the event counts of the threads that grew, and show their latest events and what should follow."""
+    txn = threads.txn
     grown = (
-        merging.thread_arrivals(txn)
+        threads.arrivals()
         .groupBy("thread_id")
         .agg(F.count("*").alias("event_count"), F.expr(f"max({EVENT_IN_ORDER}) AS latest"))
         .selectExpr("thread_id", "event_count", "latest.*")
@@ -107,10 +123,10 @@ def update_board(txn: Transaction, rules: DataFrame) -> None:
     txn.write(BOARD, changes.withColumn("expected_next", F.coalesce("expected_next", F.array())))
 
 
-def update_alerts(txn: Transaction, within: timedelta = CHECK_OUT_WITHIN) -> None:
+def update_alerts(threads: GrownThreads, within: timedelta = CHECK_OUT_WITHIN) -> None:
     """Open the new check-ins, close those that a check-out answers, and flag those whose deadline has passed."""
-    arrivals = merging.thread_arrivals(txn)
-    newest = arrivals.agg(F.max(F.unix_micros("occurred_at"))).first()[0]
+    txn, arrivals = threads.txn, threads.arrivals()
+    oldest, newest = arrivals.agg(F.min(F.unix_micros("occurred_at")), F.max(F.unix_micros("occurred_at"))).first()
     if newest is None:
         return
     txn.marks[EVENT_CLOCK] = max(newest, txn.marks.get(EVENT_CLOCK, newest))
@@ -123,9 +139,12 @@ def update_alerts(txn: Transaction, within: timedelta = CHECK_OUT_WITHIN) -> Non
     )
     # A standing alert can only change if its thread has grown.
     stored = txn.read(OPEN_CHECK_INS)
-    alerts = merging.in_grown_threads(txn, stored.where("is_overdue"))
+    alerts = threads.narrow(stored.where("is_overdue"))
     check_ins = union_all([alerts, stored.where("NOT is_overdue"), new_check_ins])
-    check_outs = merging.earlier_members(txn).unionByName(arrivals).where(F.col("event_type") == CHECK_OUT)
+    # Earlier check-outs can only answer new check-ins, and so only matter within their reach.
+    reach = [F.timestamp_micros(F.lit(end)) for end in (oldest, newest + within // timedelta(microseconds=1))]
+    earlier = threads.earlier_members().where(F.col("occurred_at").between(*reach))
+    check_outs = earlier.unionByName(arrivals).where(F.col("event_type") == CHECK_OUT)
 
     change = f"""CASE
         WHEN is_answered THEN IF(was_overdue IS NULL, NULL, '{DELETE}')
