@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from typing import Any
 
 import duckdb
 import pyarrow
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from shopgraph.sources.inputs import SCHEMAS
 
@@ -24,6 +27,8 @@ def run_sql(statement: str, data_dir: str) -> pyarrow.Table:
 def _plain(value: Any) -> Any:
     if isinstance(value, datetime) and value.tzinfo:
         return (value - value.utcoffset()).replace(tzinfo=None)
+    if isinstance(value, dict):
+        return repr(value)
     return tuple(value) if isinstance(value, list) else value
 
 
@@ -59,3 +64,20 @@ def assert_same_rows(actual: DataFrame | pyarrow.Table, expected: DataFrame | py
 def final_plan(result: DataFrame) -> str:
     """The physical plan of a frame, as adaptive execution left it if the frame has been collected."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def on_each_write(inspect: Callable[[DataFrame], None]) -> Iterator[None]:
+    """Show every frame that is written as Parquet or CSV to a function first. A job does most of its work in those."""
+
+    def inspected(write: Callable) -> Callable:
+        def wrapper(writer: DataFrameWriter, *arguments, **options) -> None:
+            inspect(writer._df)
+            write(writer, *arguments, **options)
+
+        return wrapper
+
+    with pytest.MonkeyPatch.context() as patched:
+        for name in ("parquet", "csv"):
+            patched.setattr(DataFrameWriter, name, inspected(getattr(DataFrameWriter, name)))
+        yield

@@ -12,6 +12,7 @@ from shopgraph.operators.skew import SINGLE_TASK_ROWS_SETTING
 from shopgraph.plans.queries import load_graph
 from shopgraph.session import build_session
 from shopgraph.sources.scratch import SHARED_FOLDER_SETTING
+from shopgraph.sources.store import Store
 from tests import datasets
 
 SETTINGS = {
@@ -63,6 +64,18 @@ def medium_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(small_dir) -> str:
+    """Tables with nulls, repeated rows and repeated keys, or the small ones where the data folder has none such."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    return folder if os.path.isdir(folder) else small_dir
+
+
+@pytest.fixture
+def store(spark, tmp_path) -> Store:
+    return Store(spark, str(tmp_path / "graph"))
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(small_dir, tmp_path_factory) -> str:
     return datasets.write_awkward(small_dir, tmp_path_factory.mktemp("awkward"))

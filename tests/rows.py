@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from pathlib import Path
 
 import pyarrow
 from pyspark.sql import DataFrame, SparkSession
@@ -44,3 +45,11 @@ def node(label: str, **cells: str | None) -> dict:
 def edge(rel_type: str, src_id: str, dst_id: str, seq: str | None = None) -> dict:
     """A line of an edge file."""
     return {"rel_type": rel_type, "src_id": src_id, "dst_id": dst_id, "seq": seq}
+
+
+def write_files(folder: Path, contents: Mapping[str, str]) -> str:
+    """Write text files by their paths within a folder, and return the folder."""
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode())
+    return str(folder)

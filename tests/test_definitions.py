@@ -1,4 +1,4 @@
-"""Every job against its SQL definition: on ordinary tables, on awkward ones, on empty ones, and on a stored graph."""
+"""Every job against its SQL definition: on odd tables, on awkward ones, on empty ones, and on a stored graph."""
 
 from __future__ import annotations
 
@@ -6,12 +6,14 @@ from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame
 
 from shopgraph.definitions import defined_jobs, definition
 from shopgraph.jobs import JOBS
-from tests.comparison import assert_same_rows, final_plan, run_sql
+from tests.comparison import assert_same_rows, on_each_write, run_sql
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
+CHECKS_PLANS = "tests.checksPlans"
 
 GRAPH_REPORTS = [
     name
@@ -19,7 +21,7 @@ GRAPH_REPORTS = [
     if path.parent.parent.name in ("analytics", "quality") and "open_graph" in JOBS[name].__code__.co_names
 ]
 CASES = [
-    *[(name, folder) for folder in ("small_dir", "awkward_dir") for name in defined_jobs()],
+    *[(name, folder) for folder in ("odd_dir", "awkward_dir") for name in defined_jobs()],
     *[(name, "empty_dir") for name in defined_jobs() if name != "extract_work_orders_unique"],
     *[(name, "graph_dir") for name in GRAPH_REPORTS],
 ]
@@ -29,19 +31,26 @@ CASES = [
 def comparisons(request, spark, small_dir) -> Iterator[dict[tuple[str, str], Future]]:
     """Start the selected cases ahead of their tests. Each is too small to keep the cores busy alone."""
 
-    def compare(name: str, data_dir: str, tables_dir: str) -> None:
-        result = JOBS[name](spark, data_dir)
-        assert_same_rows(result, run_sql(definition(name), tables_dir))
-        plan = final_plan(result)
-        assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    def check_plan(frame: DataFrame) -> None:
+        if spark.sparkContext.getLocalProperty(CHECKS_PLANS):
+            plan = frame._jdf.queryExecution().sparkPlan().toString()
+            assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+
+    def compare(name: str, folder: str) -> None:
+        # The threads that a job starts inherit the property. Other raw tables would only give the same plans again.
+        spark.sparkContext.setLocalProperty(CHECKS_PLANS, "yes" if folder in ("awkward_dir", "graph_dir") else None)
+        result = JOBS[name](spark, folders[folder])
+        assert_same_rows(result, run_sql(definition(name), tables[folder]))
+        check_plan(result)
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     cases = [(case["name"], case["folder"]) for case in selected]
     folders = {folder: request.getfixturevalue(folder) for _, folder in cases}
     tables = folders | {"graph_dir": small_dir}
     pool = ThreadPoolExecutor(6)
-    yield {(name, folder): pool.submit(compare, name, folders[folder], tables[folder]) for name, folder in cases}
-    pool.shutdown(cancel_futures=True)
+    with on_each_write(check_plan):
+        yield {case: pool.submit(compare, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("name", "folder"), CASES)

@@ -10,18 +10,14 @@ from shopgraph.graph import catalog, merging, queries, tables
 from shopgraph.graph.model import StoredGraph, open_graph
 from shopgraph.plans import event_store
 from shopgraph.plans.deliveries import load_deliveries
-from shopgraph.plans.import_folder import read_import_folder
+from shopgraph.plans.import_files import EXTRACT_FOLDER, load_files
 from shopgraph.plans.load import load
 from shopgraph.plans.queries import export_graph_tables, load_extract_folder, run_graph_checks
+from shopgraph.sources.csv_records import read_folders
 from shopgraph.sources.inputs import Inputs
 from shopgraph.sources.store import Store
 from tests.comparison import assert_same_rows, final_plan, rows_of
-from tests.rows import edge, event, inputs, node, table
-
-
-@pytest.fixture
-def store(spark, tmp_path) -> Store:
-    return Store(spark, str(tmp_path / "graph"))
+from tests.rows import edge, event, inputs, node, table, write_files
 
 
 def links_in(store: Store) -> list[tuple]:
@@ -173,10 +169,7 @@ def test_a_hand_kept_import_folder_loads(spark, store, tmp_path):
             "T,E1,Out,2025-10-07T03:00:00Z,\n"
         ),
     }
-    for name, content in contents.items():
-        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / name).write_bytes(content.encode())
-    graph = load(read_import_folder(spark, str(tmp_path)), store)
+    _, graph = load_files(read_folders(spark, write_files(tmp_path / "import", contents)), EXTRACT_FOLDER, store)
     assert rows_of(graph.node(catalog.PART, "007")) == [("007", '側板, "new"', None, "Make", None)]
     assert rows_of(graph.nodes(catalog.ORDER_ITEM).select("item_id", "qtyOrdered")) == [("I1", 2.0)]
     assert rows_of(graph.edges(catalog.REQUIRED_PART)) == [("I1", "007")]
@@ -184,14 +177,14 @@ def test_a_hand_kept_import_folder_loads(spark, store, tmp_path):
     assert links_in(store) == [("E1", "E2", "triggers")]
 
 
-def test_extracting_and_loading_again_changes_nothing(spark, awkward_dir, store, tmp_path):
+def test_extracting_and_loading_again_in_other_parts_changes_nothing(spark, awkward_dir, store, tmp_path, set_conf):
     def run() -> tuple[list[tuple], dict]:
         account = rows_of(load_extract_folder(spark, awkward_dir, f"{tmp_path}/import", store.root))
-        # The quarantine of edges is written anew by every load, so its rows are compared instead of its folders.
-        waiting = {tables.REJECTED_EDGES.name: rows_of(store.read(tables.REJECTED_EDGES))}
-        return account, store.snapshot().folders | waiting
+        return account, store.snapshot().folders
 
-    assert run() == run()
+    first = run()
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "3"})
+    assert run() == first
 
 
 def test_relinking_under_changed_rules_leaves_no_older_link(spark, store, tmp_path):
@@ -226,7 +219,10 @@ def test_checks_overwrite_their_findings_and_leave_the_graph_alone(spark, graph_
     assert Store(spark, graph_dir).snapshot().version == version
 
 
-def test_the_export_holds_every_table_with_its_own_columns(spark, graph_dir, tmp_path):
+def test_the_export_holds_every_table_and_the_attributes_and_can_be_repeated(spark, graph_dir, tmp_path):
     graph = open_graph(spark, graph_dir)
-    assert_same_rows(export_graph_tables(spark, graph_dir, str(tmp_path)).drop("table_schema"), graph.table_counts())
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/ProductionReport"), graph.nodes(catalog.REPORT))
+    for run in ("export-0001", "export-0002"):
+        report = export_graph_tables(spark, graph_dir, str(tmp_path)).select("table_name", "row_count")
+        assert_same_rows(report.where("table_name <> 'EventAttribute'"), graph.table_counts())
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{run}/ProductionReport"), graph.nodes(catalog.REPORT))
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{run}/EventAttribute"), graph.attributes())

@@ -10,16 +10,18 @@ from types import SimpleNamespace
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from shopgraph.extracts.orders import DueWindow
 from shopgraph.extracts.queries import read_due_order_lines
 from shopgraph.sources.csv_files import export_csv, id_set, read_csv, write_csv
-from shopgraph.sources.csv_lines import parse_lines
+from shopgraph.sources.csv_lines import Field, Layout, describe_files, file_findings, malformed_lines, parse_records
+from shopgraph.sources.csv_records import read_folders
 from shopgraph.sources.database import Database
 from shopgraph.sources.inputs import SCHEMAS, Inputs
 from shopgraph.sources.scratch import Scratch, shared_folder
 from tests.comparison import assert_same_rows, final_plan, rows_of
-from tests.rows import frame, table
+from tests.rows import frame, table, write_files
 
 AWKWARD_TEXTS = [
     None, "", " a ", "007", "NULL", '"', 'a,"b"', "a\r\nb", "\n", "\\", '\\"', "#", "\x00", "備註", "x" * 70_000,
@@ -53,17 +55,39 @@ def test_lines_are_read_by_their_own_files_header(spark):
         "renamed": ["EventID,attrs", "E6,a"],
         "broken": ['"eventId,attrs', "E7,a"],
     }
-    rows = [(name, line_no, line) for name, lines in files.items() for line_no, line in enumerate(lines, 1)]
-    parsed = parse_lines(frame(spark, SCHEMAS["event_csv_lines"], rows), ["event_id", "attrs"], ["event_id"])
-    assert rows_of(parsed.records) == [
+    rows = [("", name, line_no, line) for name, lines in files.items() for line_no, line in enumerate(lines, 1)]
+    lines = frame(spark, SCHEMAS["import_csv_lines"], rows)
+    layout = Layout("events", [Field("event_id", ["eventId"], required=True), Field("attrs", ["attrs"])])
+    described = describe_files(lines, {"any": layout}, F.lit("any"), ignore_case=False)
+    assert rows_of(parse_records(lines, described).select("file_path", "line_no", "cells.event_id", "cells.attrs")) == [
         ("plain", 2, "007", '{"a":1,\n"b":2}'),
         ("plain", 4, "short", None),
         ("plain", 5, None, "\\"),
         ("renamed", 2, None, "a"),
         ("reordered", 2, "E2", " NULL "),
     ]
-    assert [row[:2] for row in rows_of(parsed.malformed)] == [("broken", 1), *[("reordered", n) for n in (3, 4, 5)]]
-    assert rows_of(parsed.missing_headers) == [("broken", "eventId"), ("renamed", "eventId")]
+    malformed = malformed_lines(lines, described).select("file_path", "line_no")
+    assert rows_of(malformed) == [("broken", 1), *[("reordered", n) for n in (3, 4, 5)]]
+    assert rows_of(file_findings(described).drop("folder_name")) == [
+        ("broken", "no_header", None, 1),
+        ("plain", "ignored_header", "attrs", 3),
+        ("renamed", "ignored_header", "EventID", 1),
+        ("renamed", "missing_header", "eventId", 1),
+        ("reordered", "ignored_header", "note", 4),
+        ("reordered", "malformed_lines", None, 3),
+    ]
+
+
+@pytest.mark.parametrize("split_bytes", ["134217728", "700"])
+def test_records_with_line_breaks_are_numbered_alike_however_a_file_is_split(spark, tmp_path, set_conf, split_bytes):
+    set_conf({"spark.sql.files.maxPartitionBytes": split_bytes})
+    kinds = ["plain,1", '"two\nlines",x', "", 'a,"never closed', 'b,"quoted"']
+    kinds += ['"one\n\n""two""\r\n","three\n"', 'a"b', "z"]
+    records = [f"{number},{kind}" if kind else "" for number, kind in enumerate(kinds * 40)]
+    write_files(tmp_path / "a+b 100%", {"nodes/第一.csv": "\r\n".join(records), "small.csv": "id\n7\n"})
+    expected = [("nodes/第一.csv", line_no, record) for line_no, record in enumerate(records, 1)]
+    expected += [("small.csv", 1, "id"), ("small.csv", 2, "7")]
+    assert rows_of(read_folders(spark, f"{tmp_path}/*")) == [("a+b 100%", *row) for row in expected]
 
 
 @pytest.fixture

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -11,13 +12,14 @@ from pyspark.errors import StreamingQueryException
 from shopgraph.definitions import definition
 from shopgraph.graph import tables
 from shopgraph.graph.catalog import CHECK_IN, CHECK_OUT, ISSUE_RECEIPT, RECEIVE_OUTSOURCED, STEP, WORK_ORDER
-from shopgraph.graph.events import FIELDS
+from shopgraph.graph.model import StoredGraph
+from shopgraph.plans.load import load
 from shopgraph.sources import files
 from shopgraph.sources.inputs import Inputs
 from shopgraph.sources.store import Store, Table
 from shopgraph.streaming import activity, ingest, queries, runner, threads
 from tests.comparison import assert_same_rows, rows_of, run_sql
-from tests.rows import event, frame, node, table
+from tests.rows import event, frame, inputs, node, table, write_files
 
 
 class Feed:
@@ -33,8 +35,8 @@ class Feed:
         self.rows_sent += len(rows)
         self.catch_up()
 
-    def catch_up(self, file_format: str = "parquet") -> None:
-        arrivals = runner.read_inbox(self.spark, self.job.source, f"{self.folder}/inbox", file_format)
+    def catch_up(self) -> None:
+        arrivals = runner.read_inbox(self.spark, self.job.source, f"{self.folder}/inbox")
         runner.start(self.job, arrivals, self.store, f"{self.folder}/checkpoint", availableNow=True).awaitTermination()
 
     def stored(self, stored_table: Table, *columns: str) -> list[tuple]:
@@ -56,7 +58,7 @@ def test_a_late_event_replaces_a_link_and_only_raises_the_boards_count(spark, tm
 
 
 def test_alerts_are_raised_by_event_time_and_withdrawn_by_late_answers(spark, tmp_path):
-    feed = Feed(spark, tmp_path, threads.follow_threads(threads.update_alerts))
+    feed = Feed(spark, tmp_path, threads.follow_threads(alerts=threads.update_alerts))
     feed.send(
         event("in", "07:00Z", "T", CHECK_IN),
         event("in2", "07:00Z", "U", CHECK_IN),
@@ -132,22 +134,54 @@ def test_sparse_corrections_merge_across_batches(spark, tmp_path):
     assert feed.stored(tables.REJECTED_NODES, "reason") == [("bad_time",)]
 
 
-def test_csv_files_stream_into_the_graph_with_stubs_and_links(spark, tmp_path):
-    lines = [
-        ",".join(["row_no", "load_no", *FIELDS]),
-        '1,1,a,Step,2025-10-07T01:00Z,T,,007,,A,Operator,,,"{""x"":1,""y"":2}"',
-        "2,1,b,Step,2025-10-07T02:00Z,T,,,,,,,,",
-        "3,1,c,Step,2025-10-07T02:00Z,,,,,,,,,",
+def test_event_files_of_both_layouts_stream_into_the_graph_and_can_be_replayed(spark, store, tmp_path):
+    def catch_up(checkpoint: str) -> None:
+        job = ingest.from_csv_files(ingest.event_ingest(keep_links=True))
+        folders = f"{tmp_path}/in box/*"
+        runner.watch_csv_files(job, folders, store, f"{tmp_path}/{checkpoint}", availableNow=True).awaitTermination()
+
+    rest = "workOrderId,productSegmentId,agentId,agentRole,sourceSystem,docId,attrs"
+    first = [
+        f"eventId,eventType,occurredAt,threadId,salesOrderId,{rest}",
+        'a,Step,2025-10-07T01:00Z,T,SO,007,,A,Operator,,,"{""x"":1,\n""y"":2}"',
+        'broken,"Step',
+        "c,Step,2025-10-07T02:00Z,,,,,,,,,",
+    ]
+    second = [
+        f"eventId,eventType,occurredAt,threadId,{rest}",
+        "b,Step,2025-10-07T02:00Z,T",
+        'a,Other,2025-10-07T09:00Z,T,,,,,,,"{""x"":null}"',
     ]
-    (tmp_path / "inbox").mkdir()
-    (tmp_path / "inbox" / "first.csv").write_text("\n".join(lines))
-    feed = Feed(spark, tmp_path, ingest.event_ingest(keep_links=True))
-    feed.catch_up("csv")
-    assert feed.stored(tables.NEXT, "src_event_id", "dst_event_id") == [("a", "b")]
-    assert feed.stored(tables.NODES[WORK_ORDER], "work_order_id", "status") == [("007", None)]
-    assert feed.stored(tables.ATTRIBUTES) == [("a", "x", "1"), ("a", "y", "2")]
-    assert feed.stored(tables.THREADS) + feed.stored(tables.AGENTS) == [("T",), ("A", "Operator", 1)]
-    assert feed.stored(tables.REJECTED_EVENTS, "reason") == [("missing_thread_id",)]
+    write_files(tmp_path / "in box", {"site[2]/event/e_event.csv": "\n".join(first), "site[2]/notes.csv": "x\n1"})
+    catch_up("checkpoint")
+    write_files(tmp_path / "in box", {"site1/e_event.csv": "\r\n".join(second)})
+    catch_up("checkpoint")
+
+    graph = StoredGraph(store.snapshot())
+    columns = ["event_id", "event_type", "folder_name", "line_no", "accepted_rows"]
+    origins = graph.with_origin(graph.events()).select(columns)
+    assert rows_of(origins) == [("a", "Step", "site[2]", 2, 2), ("b", "Step", "site1", 2, 1)]
+    assert rows_of(graph.links().select("src_event_id", "dst_event_id")) == [("a", "b")]
+    assert rows_of(graph.nodes(WORK_ORDER).select("work_order_id", "status")) == [("007", None)]
+    assert rows_of(graph.attributes()) == [("a", "y", "2")]
+    assert rows_of(store.read(tables.THREADS)) + rows_of(graph.agents()) == [("T",), ("A", "Operator", 1)]
+    assert rows_of(store.read(tables.REJECTED_EVENTS).select("line_no", "reason")) == [(4, "missing_thread_id")]
+    assert rows_of(store.read(tables.MALFORMED_LINES).select("file_path", "line_no")) == [("event/e_event.csv", 3)]
+
+    catch_up("new checkpoint")
+    assert store.snapshot().folders == graph.snapshot.folders
+
+
+def test_thread_jobs_share_a_store_with_a_graph_and_with_each_other(spark, store):
+    given = inputs(spark, shop_events=[event("a", "01:00Z"), event("b", "02:00Z")])
+    rules = frame(spark, "from_type string, to_type string", [])
+    load(given, store)
+    runner.replay(threads.follow_threads(links=partial(threads.relink, rules=rules)), given, store, 1)
+    runner.replay(threads.follow_threads(board=partial(threads.update_board, rules=rules)), given, store, 1)
+    assert rows_of(store.read(threads.THREAD_LINKS)) == [("T", "a", "b", "unspecified")]
+    assert rows_of(store.read(threads.BOARD)) == [("T", 2, "b", "Step", at(2), ())]
+    with pytest.raises(StreamingQueryException, match="belongs to"):
+        runner.replay(threads.follow_everything(rules), given, store, 1)
 
 
 @pytest.mark.parametrize("batches", [1, 5])
