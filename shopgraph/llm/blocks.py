@@ -6,6 +6,7 @@ each of its words once, so the commonest word weighs no more in a shuffle than a
 
 from __future__ import annotations
 
+from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -17,9 +18,9 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopgraph.llm.arrays import list_column, lists_of, offsets_of, small_batches
+from shopgraph.llm.arrays import list_column, lists_of, offsets_of, ranges, small_batches
 from shopgraph.llm.runtime import Steps
-from shopgraph.llm.words import word_hashes
+from shopgraph.llm.words import BLANK, word_hashes
 from shopgraph.sources.scratch import Saved
 
 # What a document adds to the size of its block besides its text, so that empty texts fill a block too.
@@ -27,6 +28,9 @@ _ROW_BYTES = 64
 # The words whose hash is divisible by this stand for all words when the vocabulary's size is estimated.
 _VOCABULARY_SAMPLING = 256
 
+# For each byte, whether no white space character starts with it in UTF-8.
+_STARTS_NO_SPACE = (np.arange(256) > BLANK) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+
 # A position takes one byte, its head: the number of a frequent word, or one of these marks. A lone word occurs once in
 # its block. Those are numbered last and in order, so they need no number, and only rare words have theirs written out.
 _LONE, _RARE = 254, 255
@@ -55,6 +59,18 @@ def unpack_words(word_lengths: bytes, word_bytes: bytes) -> list[bytes]:
     return [joined[start:stop] for start, stop in pairwise(offsets_of(unpack_integers(word_lengths)).tolist())]
 
 
+@dataclass(frozen=True)
+class Splitting:
+    """How a text becomes words."""
+
+    split: Callable[[bytes], list[bytes]]
+    # Whether cutting a text before a blank that no white space follows leaves its words the same. Only a block's
+    # distinct pieces are then split, which are a small part of all.
+    is_piecewise: bool = False
+    # A word to put at the end of every text.
+    end: bytes | None = None
+
+
 @dataclass(frozen=True)
 class Block:
     """One row of a table of blocks. Each part is unpacked when asked for, and only needs its own columns."""
@@ -94,7 +110,7 @@ def blocks_in(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
             yield Block(batch.slice(index, 1))
 
 
-def save_blocks(steps: Steps, texts: DataFrame, split: Callable[[bytes], list[bytes]], block_bytes: int) -> Saved:
+def save_blocks(steps: Steps, texts: DataFrame, splitting: Splitting, block_bytes: int) -> Saved:
     """Split every ``text`` into words, and save whole documents in blocks of about ``block_bytes`` of text.
 
     Saving fixes which documents form a block, whatever tasks are repeated later. The measure ``positions`` counts all
@@ -107,10 +123,10 @@ def save_blocks(steps: Steps, texts: DataFrame, split: Callable[[bytes], list[by
             pending.append(batch)
             size += batch["text"].nbytes + _ROW_BYTES * batch.num_rows
             if size >= block_bytes:
-                yield _block_row(pending, split)
+                yield _block_row(pending, splitting)
                 pending, size = [], 0
         if pending:
-            yield _block_row(pending, split)
+            yield _block_row(pending, splitting)
 
     schema = (
         f"documents array<{texts.drop('text').schema.simpleString()}>, lengths binary, heads binary, rare binary, "
@@ -123,15 +139,46 @@ def save_blocks(steps: Steps, texts: DataFrame, split: Callable[[bytes], list[by
     )
 
 
-def _block_row(batches: Sequence[pa.RecordBatch], split: Callable[[bytes], list[bytes]]) -> pa.RecordBatch:
+def _pieces(texts: pa.BinaryArray, is_piecewise: bool) -> tuple[pa.BinaryArray, np.ndarray]:
+    """The texts' pieces, without copying them, and the number of each text's first, followed by their total."""
+    if not is_piecewise:
+        return texts, np.arange(len(texts) + 1)
+    _, offset_buffer, content = texts.buffers()
+    bounds = np.frombuffer(offset_buffer, np.int32, len(texts) + 1, 4 * texts.offset)
+    data = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]]
+    blanks = np.flatnonzero(data[:-1] == BLANK)
+    cuts = blanks[_STARTS_NO_SPACE[data[blanks + 1]]] + bounds[0]
+    cuts = cuts[~np.isin(cuts + 1, bounds)]
+    starts = np.insert(cuts, np.searchsorted(cuts, bounds), bounds).astype(np.int32)
+    pieces = pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(starts), content])
+    return pieces, np.searchsorted(cuts, bounds) + np.arange(len(bounds))
+
+
+def _numbered(batches: Sequence[pa.RecordBatch], splitting: Splitting) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The distinct words in order of appearance, each text's number of words, and the word at every position."""
+    pieces, firsts = zip(*[_pieces(batch["text"].cast(pa.binary()), splitting.is_piecewise) for batch in batches])
+    coded = pa.chunked_array(pieces).dictionary_encode().chunks
     numbers: dict[bytes, int] = defaultdict(count().__next__)
-    texts = (text for batch in batches for text in batch["text"].to_pylist())
-    numbered = [np.fromiter(map(numbers.__getitem__, split(text)), np.uint32) for text in texts]
-    positions = np.concatenate(numbered)
-
+    spelled, sizes = array("I"), array("q")
+    for piece in coded[-1].dictionary.to_numpy(zero_copy_only=False):
+        words = splitting.split(piece)
+        spelled.extend(map(numbers.__getitem__, words))
+        sizes.append(len(words))
+
+    spelled, sizes, starts, lengths, positions = np.array(spelled), np.array(sizes), offsets_of(sizes), [], []
+    for chunk, first in zip(coded, firsts, strict=True):
+        codes = chunk.indices.to_numpy()
+        offsets, words = offsets_of(sizes[codes])[first], spelled[ranges(starts[codes], sizes[codes])]
+        lengths.append(np.diff(offsets) + (splitting.end is not None))
+        positions.append(words if splitting.end is None else np.insert(words, offsets[1:], numbers[splitting.end]))
+    return list(numbers), np.concatenate(lengths), np.concatenate(positions)
+
+
+def _block_row(batches: Sequence[pa.RecordBatch], splitting: Splitting) -> pa.RecordBatch:
+    words, lengths, positions = _numbered(batches, splitting)
     counts = np.bincount(positions)
     by_frequency = np.argsort(-counts, kind="stable")
-    words = np.array(list(numbers), object)[by_frequency].tolist()
+    words = np.array(words, object)[by_frequency].tolist()
     renumbered = np.argsort(by_frequency).astype(np.uint32)
     heads = np.where(counts == 1, _LONE, np.where(renumbered < _LONE, renumbered, _RARE)).astype(np.uint8)[positions]
 
@@ -140,7 +187,7 @@ def _block_row(batches: Sequence[pa.RecordBatch], split: Callable[[bytes], list[
     return pa.record_batch(
         {
             "documents": list_column(offsets_of([len(documents)]), documents),
-            "lengths": [pack_integers(list(map(len, numbered)))],
+            "lengths": [pack_integers(lengths)],
             "heads": [zstandard.compress(heads.tobytes(), 1)],
             "rare": [pack_integers(renumbered[positions[heads == _RARE]])],
             **{name: [packed] for name, packed in pack_words(words).items()},

@@ -28,6 +28,7 @@ from shopgraph.llm.arrays import list_column, offsets_of, ranges, run_offsets, s
 from shopgraph.llm.blocks import (
     LAYOUT,
     Block,
+    Splitting,
     blocks_in,
     pack_integers,
     pack_words,
@@ -83,7 +84,8 @@ def encode(
             return encoded
         return encoded.append_column("decoded", [_joined(lists, token_bytes.value) for lists in encoded["ids"].chunks])
 
-    blocks = save_blocks(Steps(spark), texts_of(docs), split, block_bytes).rows
+    splitting = Splitting(split, is_piecewise=pattern == SPLIT_PATTERN)
+    blocks = save_blocks(Steps(spark), texts_of(docs), splitting, block_bytes).rows
     shards = max(spark.sparkContext.defaultParallelism, rough_vocabulary_size(blocks) // WORDS_PER_SHARD)
     replies = _encoded_words(_words_by_shard(blocks, shards), spark.sparkContext.broadcast(dict(ranks)), id_type)
     layouts = blocks.select(*LAYOUT).groupBy("block_id")

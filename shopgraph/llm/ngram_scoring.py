@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shopgraph.llm.arrays import flattened, list_column, offsets_of, run_offsets
 from shopgraph.llm.automaton import BackoffAutomaton, Ngrams
-from shopgraph.llm.blocks import Block, blocks_in, save_blocks
+from shopgraph.llm.blocks import Block, Splitting, blocks_in, save_blocks
 from shopgraph.llm.runtime import Steps, prepare, save_result, texts_of
 from shopgraph.llm.words import scrambled, word_hashes
 from shopgraph.operators.frames import union_all
@@ -57,7 +57,7 @@ def score_documents(
     flag = F.lit(True) if is_training is None else F.coalesce(is_training, F.lit(False))
     texts = texts_of(docs, flag.alias("is_training"))
     with Steps(prepare(docs.sparkSession)) as steps:
-        blocks = save_blocks(steps, texts, lambda text: [*text.lower().split(), _END], block_bytes)
+        blocks = save_blocks(steps, texts, Splitting(lambda text: text.lower().split(), end=_END), block_bytes)
         # One length after the other, so that only one of the large shuffles is on disk at a time.
         replies = []
         for length in range(1, order + 1):

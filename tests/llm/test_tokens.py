@@ -46,9 +46,10 @@ def ranks(spark) -> dict[bytes, int]:
     return byte_bpe.read_ranks(spark, tokenizer_file(BYTE_RANKS))
 
 
-def test_ids_equal_the_librarys_and_decode_to_the_text(spark, rows, ranks):
-    library = tiktoken.Encoding("whole", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    encoded = byte_bpe.encode(documents(spark, rows), ranks, block_bytes=1)
+@pytest.mark.parametrize("pattern", [byte_bpe.SPLIT_PATTERN, r"\S+ ?|\s"], ids=["usual", "blanks trail"])
+def test_ids_equal_the_librarys_and_decode_to_the_text(spark, rows, ranks, pattern):
+    library = tiktoken.Encoding("whole", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    encoded = byte_bpe.encode(documents(spark, rows), ranks, pattern, block_bytes=1)
     expected = [(doc_id, tuple(library.encode_ordinary(text or "")), (text or "").encode()) for doc_id, text in rows]
     assert rows_of(byte_bpe.decode(encoded, ranks)) == [expected[-1], *expected[:-1]]
 
