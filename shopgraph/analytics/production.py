@@ -85,7 +85,8 @@ def stale_steps(graph: Graph, as_of: datetime, days: int, limit: int) -> DataFra
     stale = save(graph.keys(STEP).join(reported, "step_id", "left_anti"))
     listed = stale.rows.orderBy("step_id").limit(limit)
 
-    work_orders = graph.follow(listed, STEP_OF_WORK_ORDER).groupBy("step_id")
+    work_orders = listed.join(graph.edges(STEP_OF_WORK_ORDER, known=[STEP, WORK_ORDER]), "step_id")
+    work_orders = graph.existing(work_orders, WORK_ORDER).groupBy("step_id")
     segments = listed.join(graph.edges(STEP_OF_SEGMENT, known=[STEP, SEGMENT]), "step_id")
     segments = balanced_join(segments, graph.described_nodes(SEGMENT), "segment_id").groupBy("step_id")
     return (

@@ -29,7 +29,7 @@ from shopgraph.sources.scratch import save
 
 def timeline(graph: Graph, thread_id: str | None = None) -> DataFrame:
     """The events of every thread, or of one, numbered from 1 in the order in which they happened."""
-    members = matching(graph.members(IN_THREAD), thread_id=thread_id)
+    members = graph.for_reuse(matching(graph.members(IN_THREAD), thread_id=thread_id))
     numbered = links.in_thread_order(members, graph.rough_event_count).with_position("event_no")
     return numbered.select("thread_id", "event_no", *EVENT_COLUMNS)
 

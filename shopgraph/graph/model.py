@@ -28,7 +28,7 @@ from shopgraph.graph.catalog import (
 from shopgraph.graph.events import EVENT_COLUMNS
 from shopgraph.graph.extracted import IMPLIED_ENDS
 from shopgraph.operators.frames import aggregate_sorted, matching, names_frame, union_all
-from shopgraph.operators.skew import balanced_join, hot_keys, narrowed_to
+from shopgraph.operators.skew import balanced_join, hot_keys, narrowed_to, with_match_flag
 from shopgraph.sources.inputs import SCHEMAS, Inputs, origin_columns
 from shopgraph.sources.scratch import save
 from shopgraph.sources.store import Snapshot, Store
@@ -110,6 +110,14 @@ class Graph(ABC):
         """The keys of a label's nodes."""
         return self.node_keys([label]).selectExpr(f"node_key AS {label.id_column}")
 
+    def existing(self, rows: DataFrame, label: Label) -> DataFrame:
+        """Those rows that name a node of the label."""
+        return balanced_join(rows, self.keys(label), label.id_column, "left_semi")
+
+    def for_reuse(self, rows: DataFrame) -> DataFrame:
+        """One of the graph's frames in a form that is cheap to read several times."""
+        return rows
+
     def follow(self, rows: DataFrame, *path: Relation, optional: bool = False) -> DataFrame:
         """Extend rows of existing nodes along a path, in either direction, giving one row per way through it.
 
@@ -181,6 +189,19 @@ class DerivedGraph(Graph):
         described, stubs = nodes.described_keys(self.inputs, labels), self._stubs(labels)
         return (described if stubs is None else described.unionByName(stubs)).distinct()
 
+    def existing(self, rows: DataFrame, label: Label) -> DataFrame:
+        # The events are only parsed if some key is described nowhere else.
+        described = nodes.described_keys(self.inputs, [label]).selectExpr(f"node_key AS {label.id_column}")
+        flagged = save(with_match_flag(rows, described, label.id_column, "_known"), known=F.count_if("_known"))
+        found = [flagged.rows.where("_known")]
+        if flagged.measures["known"] < flagged.row_count and (stubs := self._stubs([label])) is not None:
+            named = stubs.selectExpr(f"node_key AS {label.id_column}")
+            found.append(balanced_join(flagged.rows.where("NOT _known"), named, label.id_column, "left_semi"))
+        return union_all(found).drop("_known")
+
+    def for_reuse(self, rows: DataFrame) -> DataFrame:
+        return save(rows).rows
+
     def edges(self, relation: Relation, known: Collection[Label] = ()) -> DataFrame:
         offered = edges.with_keys(edges.edge_rows(self.inputs, relation)).dropna(subset=["src_key", "dst_key"])
         rows = _named_edges(edges.folded_edges(offered), relation)

@@ -172,7 +172,7 @@ def missing_successors(graph: Graph) -> DataFrame:
     It is enough to compare each event with its thread's last event of the expected type, so no thread is put in order.
     """
     rules = _guarded_rules(graph)
-    members = graph.members(IN_THREAD)
+    members = graph.for_reuse(graph.members(IN_THREAD))
     latest = members.groupBy("thread_id", F.col("event_type").alias("to_type")).agg(
         F.expr("max(struct(occurred_at, event_id)) AS latest")
     )

@@ -82,8 +82,8 @@ def imported_dir(odd_dir, tmp_path_factory) -> str:
 def test_import_folders_give_the_graph_of_their_records(spark, odd_dir, imported_dir, store):
     listing = save(queries.load_import_folder(spark, odd_dir, store.root)).rows
 
-    def assert_listed(condition: str, job: str, *columns: str) -> None:
-        expected = run_sql(definition(job), imported_dir)
+    def assert_listed(condition: str, statement: str, *columns: str) -> None:
+        expected = run_sql(statement, imported_dir)
         assert expected.num_rows
         assert_same_rows(listing.where(condition).selectExpr(*columns).toDF(*expected.column_names), expected)
 
@@ -94,13 +94,13 @@ def test_import_folders_give_the_graph_of_their_records(spark, odd_dir, imported
     existing = listing.where("property = 'exists'").groupBy("table_name").agg(F.count("*").alias("row_count"))
     assert_same_rows(existing, counts.where("row_count > 0"))
     assert_listed(
-        f"table_name IN {tuple(label.name for label in catalog.LABELS)}",
-        "load_static_nodes",
-        *("table_name", "node_key", "IF(property = 'exists', 'key', property)"),
-        *("IF(property = 'exists', node_key, text_value)", "number_value", "time_value"),
+        f"property <> 'exists' AND table_name IN {tuple(label.name for label in catalog.LABELS)}",
+        definition("load_static_nodes") + " WHERE property <> 'key'",
+        "* EXCEPT (target_key)",
     )
-    assert_listed("property = 'cause'", "link_next_events", "node_key", "target_key", "text_value")
-    assert_listed("property LIKE 'attrs.%'", "merge_event_attrs", "node_key", "substring(property, 7)", "text_value")
+    assert_listed("property = 'cause'", definition("link_next_events"), "node_key", "target_key", "text_value")
+    attribute = ["node_key", "substring(property, 7)", "text_value"]
+    assert_listed("property LIKE 'attrs.%'", definition("merge_event_attrs"), *attribute)
     times = listing.where("property = 'occurredAt'").selectExpr("node_key AS event_id", "time_value AS occurred_at")
     assert_same_rows(times, run_sql(expand("SELECT event_id, occurred_at FROM happenings"), imported_dir))
 
@@ -152,7 +152,7 @@ def test_terminal_files_fall_between_stored_events_once(spark, store, tmp_path):
     assert merge() == first
     assert store.read(tables.NODES[catalog.PART]).count() == 1
     rejected = store.read(tables.REJECTED_EVENTS).select("file_path", "line_no", "reason")
-    assert rows_of(rejected) == [("t1.csv", 4, "bad_time")]
+    assert rows_of(rejected) == [("t1.csv", 4, "bad_time"), ("t2.csv", 2, "missing_event_id")]
     assert store.read(tables.FILE_FINDINGS).where("file_path = 't2.csv' AND finding = 'missing_header'").count() == 4
 
 
