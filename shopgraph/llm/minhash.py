@@ -116,13 +116,14 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHash = MinHash()) -> Dat
     """Each row's ``doc_id``, ``n_shingles``, ``component_id`` (the lowest id that links reach) and ``kept``.
 
     A to Z are lowered first. A null text or one without words has no shingles and links with nothing. A row without
-    an id links with nothing and is kept. Rows that repeat an id share its component. An empty input gives no rows.
+    an id links with nothing and is kept. Repeated rows get the same result each, and different texts under one id are
+    each judged as that id. An empty input gives no rows.
     """
     return _saved_groups(docs, settings).rows
 
 
 def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
-    """The input rows that ``near_duplicate_groups`` keeps, with all their columns."""
+    """The input rows, with all their columns, but for those whose id ``near_duplicate_groups`` finds to be a copy."""
     groups, name = _saved_groups(docs, settings), unused_name(docs, "copy")
     copies = groups.rows.where("NOT kept").select("doc_id")
     return with_lookup(docs, copies, name, groups.measures["copies"], "left_anti")

@@ -98,7 +98,7 @@ def _targets(steps: Steps, sources: DataFrame, total_share: float, max_epochs: f
 
     Sources reach their limits in the order of limit per weight. Supposing that exactly those before some source are
     full gives a level that is never too high, and right for the first source that is not full. So the level is the
-    greatest of these, and nothing needs to be reshared in rounds.
+    greatest of these, and nothing needs to be reshared step by step.
     """
     limited = sources.withColumn("limit", F.col("source_size") * float(max_epochs))
     saved = steps.save(limited, words=F.expr("coalesce(sum(source_size), 0)"), weight=F.sum("weight"))

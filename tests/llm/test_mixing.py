@@ -1,4 +1,4 @@
-"""Mixing against resharing the budget round by round."""
+"""Mixing against resharing the budget step by step."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from tests.comparison import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
 
 
-def targets_by_rounds(sizes: dict[str | None, int]) -> dict[str | None, float]:
+def reshared_targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
     weights = dict(zip(sorted(sizes, key=lambda source: (source is None, source)), cycle([5, 2, 1])))
     budget, targets = 1.5 * sum(sizes.values()), {}
     while True:
@@ -36,7 +36,7 @@ def test_each_source_gives_exactly_its_target_however_rows_are_partitioned(spark
     sizes = Counter()
     for _, text, _, source in rows:
         sizes[source] += len(words_of(text))
-    targets = targets_by_rounds(sizes)
+    targets = reshared_targets(sizes)
 
     docs = documents(spark, [*rows, rows[20], (None, "no id", None, "hot")])
     plan, taken = rows_of(plan_mixture(docs, [5, 2, 1], 1.5, 2)), Counter()
