@@ -60,12 +60,12 @@ def node_batch(txn: Transaction, rows: DataFrame, labels: Sequence[Label]) -> No
 
 def merge_nodes(txn: Transaction, inputs: Inputs, labels: Sequence[Label] = LABELS) -> None:
     """Merge extracts and node files into the stored nodes, and quarantine rejected lines. Files beat extracts."""
-    parsed = parse_nodes(txn, inputs, labels)
-    merge_folded_nodes(txn, node_batch(txn, nodes.folded_nodes(inputs, labels, parsed=parsed), labels))
+    sources = [parse_nodes(txn, inputs, labels), *nodes.extracted_rows(inputs, labels)]
+    merge_folded_nodes(txn, nodes.folded_nodes(sources, labels), labels)
 
 
 def parse_nodes(txn: Transaction, inputs: Inputs, labels: Sequence[Label] = LABELS) -> DataFrame:
-    """Parse the lines of the node files once, mark those not seen before, and set aside those that load nothing."""
+    """Parse the lines of the node files once, set aside those that load nothing, and return the good ones."""
     compared = txn.compare(tables.NODE_LOG, nodes.parsed_node_rows(inputs, labels))
     parsed = txn.scratch.save(compared).rows
     concurrently(
@@ -73,16 +73,17 @@ def parse_nodes(txn: Transaction, inputs: Inputs, labels: Sequence[Label] = LABE
         lambda: txn.write(tables.NODE_LOG, parsed),
         lambda: txn.merge(tables.REJECTED_NODES, parsed.where("reason IS NOT NULL").drop(CHANGE)),
     )
-    return parsed.withColumn("is_new_line", F.isnotnull(CHANGE))
+    return nodes.good_lines(parsed, labels, is_new=f"{CHANGE} IS NOT NULL")
 
 
-def merge_folded_nodes(txn: Transaction, folded: NodeBatch) -> None:
+def merge_folded_nodes(txn: Transaction, folded: DataFrame, labels: Sequence[Label]) -> None:
     """Merge rows of ``nodes.folded_nodes`` into their labels' tables."""
 
     def merge(label: Label, rows: DataFrame) -> None:
         txn.merge(tables.NODES[label], nodes.typed_nodes(rows, label), nodes.merge_policies(label))
 
-    concurrently(txn.spark, *[partial(merge, label, rows) for label, rows in folded.by_label.items()])
+    batch = node_batch(txn, folded, labels)
+    concurrently(txn.spark, *[partial(merge, label, rows) for label, rows in batch.by_label.items()])
 
 
 def insert_stubs(txn: Transaction, keys: DataFrame) -> DataFrame:
@@ -97,14 +98,14 @@ def insert_stubs(txn: Transaction, keys: DataFrame) -> DataFrame:
     return batch.rows
 
 
-def merge_edges(txn: Transaction, inputs: Inputs, new_nodes: DataFrame) -> None:
+def merge_edges(txn: Transaction, edge_rows: DataFrame, new_nodes: DataFrame) -> None:
     """Add the edges whose ends are stored or among the saved ``new_nodes``, and quarantine the other rows.
 
     Rows that only lacked a node are tried again by every load, so such an edge appears once its node does.
     """
     waiting = txn.read(tables.REJECTED_EDGES).where(F.col("reason").isin(*edges.CURABLE_REASONS))
     retried = waiting.selectExpr("* EXCEPT (reason)", "true AS is_listed", "true AS was_waiting")
-    offered = union_all([edges.edge_rows(inputs), retried])
+    offered = union_all([edge_rows, retried])
     node_keys = new_nodes.select("node_label", "node_key")
     if stored_labels := [label for label in LABELS if txn.base.written_rows(tables.NODES[label])]:
         stored = StoredGraph(txn.base).node_keys(stored_labels)

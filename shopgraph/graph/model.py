@@ -179,11 +179,12 @@ class DerivedGraph(Graph):
         self.inputs = inputs
 
     def nodes(self, label: Label) -> DataFrame:
-        folded = nodes.folded_nodes(self.inputs, [label], self._stubs([label]))
+        folded = nodes.folded_nodes(nodes.node_sources(self.inputs, [label]), [label], self._stubs([label]))
         return nodes.typed_nodes(folded, label).select(*label.columns)
 
     def described_nodes(self, label: Label) -> DataFrame:
-        return nodes.typed_nodes(nodes.folded_nodes(self.inputs, [label]), label).select(*label.columns)
+        folded = nodes.folded_nodes(nodes.node_sources(self.inputs, [label]), [label])
+        return nodes.typed_nodes(folded, label).select(*label.columns)
 
     def node_keys(self, labels: Sequence[Label]) -> DataFrame:
         described, stubs = nodes.described_keys(self.inputs, labels), self._stubs(labels)

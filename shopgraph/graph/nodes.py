@@ -95,12 +95,15 @@ def parsed_node_rows(inputs: Inputs, labels: Sequence[Label] = LABELS) -> DataFr
     return rows.selectExpr(*columns, cells_if_rejected)
 
 
-def _node_sources(inputs: Inputs, labels: Sequence[Label], parsed: DataFrame | None = None) -> list[DataFrame]:
-    """The good lines of the node files and the rows of the extracts, all in slots. Only lines have a ``row_no``."""
-    if parsed is None:
-        parsed = parsed_node_rows(inputs, labels).withColumn("is_new_line", F.lit(True))
-    columns = ["row_no", "node_label", "node_key", *_slot_kinds(labels), "is_new_line", "false AS in_extract"]
-    sources = [parsed.where("reason IS NULL").selectExpr(*columns)]
+def good_lines(parsed: DataFrame, labels: Sequence[Label], is_new: str = "true") -> DataFrame:
+    """The parsed lines that load, as a source of nodes. ``is_new`` tells those that a store has not counted yet."""
+    columns = ["row_no", "node_label", "node_key", *_slot_kinds(labels)]
+    return parsed.where("reason IS NULL").selectExpr(*columns, f"{is_new} AS is_new_line", "false AS in_extract")
+
+
+def extracted_rows(inputs: Inputs, labels: Sequence[Label]) -> list[DataFrame]:
+    """The rows of the extracts, as sources of nodes. Unlike lines they have no ``row_no``."""
+    sources = []
     for label in labels:
         extract = extracted_nodes(inputs, label)
         if extract is None:
@@ -114,22 +117,23 @@ def _node_sources(inputs: Inputs, labels: Sequence[Label], parsed: DataFrame | N
     return sources
 
 
+def node_sources(inputs: Inputs, labels: Sequence[Label]) -> list[DataFrame]:
+    """Everything among the inputs that describes nodes of the labels, in slots."""
+    return [good_lines(parsed_node_rows(inputs, labels), labels), *extracted_rows(inputs, labels)]
+
+
 def described_keys(inputs: Inputs, labels: Sequence[Label]) -> DataFrame:
     """``(node_label, node_key)`` of the nodes that a file or an extract describes, possibly repeated."""
-    return union_all(source.select("node_label", "node_key") for source in _node_sources(inputs, labels))
+    return union_all(source.select("node_label", "node_key") for source in node_sources(inputs, labels))
 
 
-def folded_nodes(
-    inputs: Inputs, labels: Sequence[Label], stubs: DataFrame | None = None, parsed: DataFrame | None = None
-) -> DataFrame:
-    """One row of slots per node of the inputs or of ``stubs``.
+def folded_nodes(sources: Sequence[DataFrame], labels: Sequence[Label], stubs: DataFrame | None = None) -> DataFrame:
+    """One row of slots per node of the sources or of ``stubs``.
 
-    Extracts count as arriving before all node files, and each slot takes the last value given. ``parsed`` are the node
-    files' lines if they are at hand, with ``is_new_line`` marking those that a store has not counted yet.
+    Extracts count as arriving before all node files, and each slot takes the last value given.
     """
-    sources = _node_sources(inputs, labels, parsed)
     if stubs is not None:
-        sources.append(stubs.selectExpr("node_label", "node_key", "false AS in_extract"))
+        sources = [*sources, stubs.selectExpr("node_label", "node_key", "false AS in_extract")]
     policies = upsert.last_given(*_slot_kinds(labels)) | _PROVENANCE
     return upsert.fold(union_all(sources), ["node_label", "node_key"], policies, f"coalesce(row_no, {-(2**63)})")
 

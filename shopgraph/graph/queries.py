@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shopgraph.graph import catalog, design, events, history, links, merging, nodes, tables
+from shopgraph.graph import catalog, design, edges, events, history, links, merging, nodes, tables
 from shopgraph.graph.catalog import EVENT_RELATIONS, IN_THREAD, LABELS, STUB_LABELS, STUB_RELATIONS, Label
 from shopgraph.graph.model import DerivedGraph, Graph, StoredGraph, open_graph
 from shopgraph.operators.frames import union_all
@@ -123,7 +123,8 @@ def load_static_edges(spark: SparkSession, data_dir: str, graph_dir: str | None
     """Load all static relationships whose two nodes are stored or among the inputs, and quarantine the other rows."""
     inputs = Inputs.from_folder(spark, data_dir)
     with open_store(spark, graph_dir).transaction() as txn:
-        merging.merge_edges(txn, inputs, txn.scratch.save(DerivedGraph(inputs).node_keys(LABELS)).rows)
+        node_keys = txn.scratch.save(DerivedGraph(inputs).node_keys(LABELS)).rows
+        merging.merge_edges(txn, edges.edge_rows(inputs), node_keys)
     return txn.read(tables.EDGES).drop("first_row_no")
 
 

@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
-from shopgraph.graph import events, merging, nodes, tables
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame
+
+from shopgraph.graph import edges, events, merging, nodes, tables
 from shopgraph.graph.catalog import LABELS
 from shopgraph.graph.model import StoredGraph
+from shopgraph.operators.frames import union_all
 from shopgraph.session import concurrently
 from shopgraph.sources.inputs import PLANNING_SCHEMAS, Inputs
+from shopgraph.sources.scratch import Saved
 from shopgraph.sources.store import Store, Transaction
 
 
@@ -27,26 +33,53 @@ def merge_inputs(txn: Transaction, inputs: Inputs, relink: Callable[[Transaction
     edges that the first had dropped.
     """
     has_static_inputs = any(name in inputs for name in (*PLANNING_SCHEMAS, "node_rows", "edge_rows"))
-    accepted, node_lines, _ = concurrently(
+    # Both sides need the logged events, and each works ahead until it does.
+    with ThreadPoolExecutor(1) as pool:
+        logged = pool.submit(inheritable_thread_target(txn.spark)(partial(_log_events, txn, inputs)))
+
+        def stubs() -> DataFrame | None:
+            return events.named_keys(logged.result().rows) if logged.result() else None
+
+        def merge_traces() -> None:
+            merging.merge_design(txn, inputs)
+            if logged.result():
+                merging.merge_traces(txn, logged.result(), relink)
+            else:
+                relink(txn)
+
+        merge_static = _merge_static if has_static_inputs else _merge_stubs
+        concurrently(txn.spark, merge_traces, partial(merge_static, txn, inputs, stubs))
+
+
+def _log_events(txn: Transaction, inputs: Inputs) -> Saved | None:
+    return merging.log_event_rows(txn, inputs["shop_events"]) if "shop_events" in inputs else None
+
+
+def _merge_static(txn: Transaction, inputs: Inputs, stubs: Callable[[], DataFrame | None]) -> None:
+    """Read every source of nodes and edges once, and then merge the nodes while their keys resolve the edges."""
+
+    def saved(*frames: DataFrame | None) -> DataFrame | None:
+        return txn.scratch.save(union_all(frames)).rows if frames and frames[0] is not None else None
+
+    *sources, named, edge_rows = concurrently(
         txn.spark,
-        lambda: merging.log_event_rows(txn, inputs["shop_events"]) if "shop_events" in inputs else None,
-        lambda: merging.parse_nodes(txn, inputs) if "node_rows" in inputs else None,
-        lambda: merging.merge_design(txn, inputs),
+        lambda: merging.parse_nodes(txn, inputs),
+        lambda: saved(*nodes.extracted_rows(inputs, LABELS)),
+        lambda: saved(stubs()),
+        lambda: saved(edges.edge_rows(inputs)),
     )
-    stubs = events.named_keys(accepted.rows) if accepted else None
-
-    def merge_static() -> None:
-        if has_static_inputs:
-            folded = merging.node_batch(txn, nodes.folded_nodes(inputs, LABELS, stubs, node_lines), LABELS)
-            concurrently(
-                txn.spark,
-                lambda: merging.merge_edges(txn, inputs, folded.rows),
-                lambda: merging.merge_folded_nodes(txn, folded),
-            )
-        elif stubs is not None:
-            named = merging.insert_stubs(txn, stubs)
-            if txn.written_rows(tables.REJECTED_EDGES):
-                merging.merge_edges(txn, inputs, named)
-
-    merge_traces = partial(merging.merge_traces, txn, accepted, relink) if accepted else partial(relink, txn)
-    concurrently(txn.spark, merge_traces, merge_static)
+    sources = [source for source in sources if source is not None]
+    keys = union_all(rows.select("node_label", "node_key") for rows in (*sources, named) if rows is not None)
+    concurrently(
+        txn.spark,
+        lambda: merging.merge_folded_nodes(txn, nodes.folded_nodes(sources, LABELS, named), LABELS),
+        lambda: merging.merge_edges(txn, edge_rows, saved(keys.distinct())),
+    )
+
+
+def _merge_stubs(txn: Transaction, inputs: Inputs, stubs: Callable[[], DataFrame | None]) -> None:
+    """Add the nodes that events name, and any edges that were waiting for them."""
+    if (keys := stubs()) is not None:
+        named = merging.insert_stubs(txn, keys)
+        if txn.written_rows(tables.REJECTED_EDGES):
+            merging.merge_edges(txn, edges.edge_rows(inputs), named)

@@ -111,7 +111,7 @@ class Snapshot:
     @property
     def last_row_no(self) -> int:
         """The highest row number that any table records, or 0. Rows numbered above it arrive after all stored ones."""
-        return max((folder.last_row_no for listed in self.folders.values() for folder in listed), default=0)
+        return max((folder.last_row_no for listed in list(self.folders.values()) for folder in listed), default=0)
 
     def history(self, table: Table) -> DataFrame:
         """All rows in the table's folders, including those that later writes update or delete."""

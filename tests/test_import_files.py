@@ -23,6 +23,7 @@ from shopgraph.plans import queries
 from shopgraph.plans.import_files import HAND_KEPT_FOLDER, TERMINAL_FILES
 from shopgraph.plans.load import load
 from shopgraph.sources.csv_lines import Layout
+from shopgraph.sources.csv_records import read_folders
 from shopgraph.sources.inputs import ORIGIN
 from shopgraph.sources.scratch import save
 from shopgraph.streaming.queries import stream_event_csv_files
@@ -36,14 +37,22 @@ def cells_of(line: str) -> list[str] | None:
     return (next(csv.reader([line])) if '"' in line else line.split(",")) if is_sound else None
 
 
+def header_of(lines: list[dict]) -> list[str] | None:
+    return cells_of(lines[0]["line_text"].removeprefix("\ufeff")) if lines[0]["line_no"] == 1 else None
+
+
+def place_of(alias: str, header: list[str], ignore_case: bool = True) -> int | None:
+    places = [place for place, name in enumerate(header) if name == alias]
+    places += [place for place, name in enumerate(header) if ignore_case and name.lower() == alias.lower()]
+    return next(iter(places), None)
+
+
 def records_of(lines: list[dict], layout: Layout, ignore_case: bool) -> list[dict]:
     """One file's records, by their fields' names."""
-    header = cells_of(lines[0]["line_text"].removeprefix("\ufeff")) if lines[0]["line_no"] == 1 else None
+    header = header_of(lines)
 
     def cell(cells: list[str], alias: str) -> str | None:
-        places = [place for place, name in enumerate(header) if name == alias]
-        places += [place for place, name in enumerate(header) if ignore_case and name.lower() == alias.lower()]
-        return cells[places[0]] if places and places[0] < len(cells) else None
+        return dict(enumerate(cells)).get(place_of(alias, header, ignore_case))
 
     return [
         {it.name: next(filter(None, (cell(cells, alias) for alias in it.aliases)), None) for it in layout.fields}
@@ -105,6 +114,36 @@ def test_import_folders_give_the_graph_of_their_records(spark, odd_dir, imported
     assert_same_rows(times, run_sql(expand("SELECT event_id, occurred_at FROM happenings"), imported_dir))
 
 
+def test_findings_about_the_archived_files(spark, odd_dir):
+    expected = set()
+    for file, lines in files_in(odd_dir, "import_csv_lines", "folder_name", "file_path").items():
+        layout, header = HAND_KEPT_FOLDER.layouts.get(file[1].lower()), header_of(lines)
+        body = [line["line_text"] for line in lines if line["line_no"] > 1 and line["line_text"]]
+        if not (layout and header):
+            expected.add((*file, "no_header" if layout else "unknown_file", None, len(body)))
+            continue
+        unread = dict(enumerate(header))
+        for field in layout.fields:
+            places = {place_of(alias, header) for alias in field.aliases} - {None}
+            unread = {place: name for place, name in unread.items() if place not in places}
+            if field.required and not places:
+                expected.add((*file, "missing_header", field.aliases[0], len(body)))
+        expected |= {(*file, "ignored_header", name, len(body)) for name in unread.values() if name}
+        if malformed := sum(cells_of(line) is None for line in body):
+            expected.add((*file, "malformed_lines", None, malformed))
+    found = rows_of(queries.check_import_files(spark, odd_dir))
+    assert (set(found), len(found)) == (expected, len(expected))
+
+
+def test_real_files_are_read_as_the_lines_that_were_archived_of_them(spark, odd_dir, tmp_path):
+    archived = files_in(odd_dir, "import_csv_lines", "folder_name", "file_path")
+    contents = {"/".join(file): "".join(f"{it['line_text']}\r\n" for it in lines) for file, lines in archived.items()}
+    read = read_folders(spark, f"{write_files(tmp_path, contents)}/*")
+    expected = spark.read.parquet(f"{odd_dir}/import_csv_lines.parquet")
+    unmarked = F.when(F.col("line_no") == 1, F.regexp_replace("line_text", "^\ufeff", "")).otherwise(F.col("line_text"))
+    assert_same_rows(read, expected.withColumn("line_text", unmarked))
+
+
 def test_streamed_event_files_give_the_events_of_their_records(spark, odd_dir, imported_dir):
     streamed = save(stream_event_csv_files(spark, odd_dir)).rows
     for job in ("stream_ingest_events", "load_events"):
