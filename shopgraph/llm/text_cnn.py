@@ -1,8 +1,9 @@
 """A small convolutional text classifier in NumPy (after Kim, EMNLP 2014).
 
 A word's embedding is the sum of rows of one table, found by hashing the word and its beginnings, so inflected and
-unseen forms share what was learned. Filters of several widths slide over the whole text, each keeps its strongest
-response, and a logistic layer weighs those and the text's length.
+unseen forms share what was learned. Filters of several widths slide over the whole text, and max pooling keeps
+each one's few strongest responses (Kalchbrenner et al., ACL 2014), which tells one stray word from several. A logistic
+layer weighs those and the text's length.
 """
 
 from __future__ import annotations
@@ -20,11 +21,12 @@ DIMENSIONS = 8
 BEGINNINGS = (5, 7)
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
+POOLED = 3
 
 RATE = 0.03
-TABLE_RATE = 0.2
+TABLE_RATE = 0.1
 # Before training, every word counts as if it had also been seen in this many texts of the usual mix of labels.
-PRIOR_TEXTS = 10
+PRIOR_TEXTS = 30
 
 _WIDEST = max(WIDTHS)
 # All filters are stored at the widest width, with zeros at the taps that they lack.
@@ -35,11 +37,11 @@ _WORDS_AT_ONCE = 16_384
 
 
 def table_rows(text: bytes | None) -> np.ndarray:
-    """The embedding rows of each lower-cased run of letters, followed by padding so that even no text has a window."""
+    """The embedding rows of each lower-cased run of letters, followed by padding so that any text can be pooled."""
     words = spelling(lowered(text)).tobytes().decode("utf-32-le").encode().split()
     leading = np.array(words, "S8").view("<u8")
     beginnings = [scrambled(scrambled(leading % np.uint64(256**size) + np.uint64(size << 56))) for size in BEGINNINGS]
-    rows = np.full((1 + len(BEGINNINGS), len(words) + _WIDEST), _PADDING, np.int32)
+    rows = np.full((1 + len(BEGINNINGS), len(words) + _WIDEST + POOLED - 1), _PADDING, np.int32)
     rows[:, : len(words)] = np.stack([word_hashes(words), *beginnings]) >> np.uint64(64 - TABLE_BITS)
     return rows
 
@@ -50,7 +52,7 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class TextCnn:
-    """The network's parameters. ``output`` weighs each filter, then the log of the length, then a constant."""
+    """The network's parameters. ``output`` weighs each pooled response, then the log of the length, then a constant."""
 
     table: np.ndarray
     filters: np.ndarray
@@ -60,15 +62,20 @@ class TextCnn:
     def pooled(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """What the last layer sees of one text, and where each filter responded most. Long texts go piece by piece."""
         windows, everyone = rows.shape[1] - _WIDEST + 1, np.arange(len(self.filters))
-        strongest, places = np.full(len(everyone), -np.inf, np.float32), np.zeros(len(everyone), np.int64)
+        peaks, places = [], []
         for start in range(0, windows, _WORDS_AT_ONCE):
             count = min(_WORDS_AT_ONCE, windows - start)
             embedded = self.table.take(rows[:, start : start + count + _WIDEST - 1], axis=0).sum(axis=0)
             responses = self.filters @ np.hstack([embedded[tap : tap + count] for tap in range(_WIDEST)]).T
-            best = responses.argmax(axis=1)
-            places = np.where(responses[everyone, best] > strongest, start + best, places)
-            strongest = np.maximum(responses[everyone, best], strongest)
-        return np.append(np.maximum(strongest + self.biases, 0), [np.log10(windows) - 2, 1]), places
+            for _ in range(POOLED):
+                best = responses.argmax(axis=1)
+                peaks.append(responses[everyone, best])
+                places.append(start + best)
+                responses[everyone, best] = -np.inf
+        peaks, places = np.array(peaks), np.array(places)
+        strongest = np.argsort(-peaks, axis=0, kind="stable")[:POOLED]
+        features = np.maximum(peaks[strongest, everyone] + self.biases, 0)
+        return np.append(features, [np.log10(windows) - 2, 1]), places[strongest, everyone]
 
     def logit(self, rows: np.ndarray) -> float:
         return float(self.pooled(rows)[0] @ self.output)
@@ -113,19 +120,19 @@ def _initial(texts: Sequence[np.ndarray], labels: np.ndarray, random: np.random.
     table[_PADDING] = 0
     filters = 0.1 * random.standard_normal(_TAPS.shape, np.float32) * _TAPS
     filters[::FILTERS_PER_WIDTH, 0] = 1
-    return TextCnn(table, filters, np.zeros(len(filters), np.float32), np.zeros(len(filters) + 2))
+    return TextCnn(table, filters, np.zeros(len(filters), np.float32), np.zeros(POOLED * len(filters) + 2))
 
 
 def _gradients(network: TextCnn, texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple:
     """The mean log loss's gradients for filters, biases and output, and the table rows it touches with theirs."""
     features, places = zip(*map(network.pooled, texts))
     features = np.stack(features)
-    # Axes: hash, text, filter, tap.
-    rows = np.stack([text[:, best[:, None] + np.arange(_WIDEST)] for text, best in zip(texts, places)], axis=1)
-    windows = network.table[rows].sum(axis=0).reshape(len(texts), *_TAPS.shape)
+    # Axes: hash, text, rank in the pool, filter, tap.
+    rows = np.stack([text[:, best[..., None] + np.arange(_WIDEST)] for text, best in zip(texts, places)], axis=1)
+    windows = network.table[rows].sum(axis=0).reshape(-1, *_TAPS.shape)
 
     errors = (sigmoid(features @ network.output) - labels) / len(texts)
-    by_filter = errors[:, None] * network.output[:-2] * (features[:, :-2] > 0)
+    by_filter = (errors[:, None] * network.output[:-2] * (features[:, :-2] > 0)).reshape(len(windows), -1)
     dense = ((by_filter[:, :, None] * windows).sum(axis=0) * _TAPS, by_filter.sum(axis=0), errors @ features)
     by_word = (by_filter[:, :, None] * network.filters).reshape(*rows.shape[1:], DIMENSIONS)
     return dense, rows, by_word.astype(np.float32)
