@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shopgraph.analytics import production, queries, traces
 from shopgraph.graph.model import DerivedGraph
 from shopgraph.quality import graph_checks
-from tests.comparison import assert_same_rows, final_plan, rows_of
+from tests.comparison import assert_same_rows, final_plan, on_each_write, rows_of
 from tests.rows import edge, event, inputs, node
 
 
@@ -41,7 +41,10 @@ def test_a_stored_timeline_reads_only_its_thread(spark, graph_dir, set_conf):
 
 def test_a_derived_timeline_reads_only_the_columns_that_it_needs(spark, small_dir):
     read = "ReadSchema: struct<row_no:bigint,event_id:string,event_type:string,occurred_at:string,thread_id:string>"
-    plan = final_plan(queries.thread_timeline(spark, small_dir))
+    plans = []
+    with on_each_write(lambda frame: plans.append(final_plan(frame))):
+        plans.append(final_plan(queries.thread_timeline(spark, small_dir)))
+    [plan] = [plan for plan in plans if "shop_events" in plan]
     assert plan.count(read) == plan.count("ReadSchema")
 
 
