@@ -238,16 +238,16 @@ class GrownThreads:
         written = self.txn.changes(self.table)
         return _as_members(written.where(F.col(CHANGE).isin(*changes)) if changes else written)
 
-    def narrow(self, rows: DataFrame) -> DataFrame:
-        """At least those rows whose ``thread_id`` has arrivals."""
-        return narrowed_to(rows, self.arrivals(), ["thread_id"], self.txn.added_rows(self.table))
+    def earlier_rows(self, table: Table, thread_column: str = "thread_id") -> DataFrame:
+        """At least what a table held of the threads with arrivals. Of a large one, only their pages are read."""
+        threads = Saved(self.arrivals().selectExpr(f"thread_id AS {thread_column}"), self.txn.added_rows(self.table))
+        if self.txn.is_large(table):
+            return self.txn.base.lookup(table, threads)
+        return narrowed_to(self.txn.base.read(table), threads.rows, [thread_column], threads.row_count)
 
     def earlier_members(self) -> DataFrame:
-        """What the threads with arrivals held before. Of a large table, only the pages that hold them are read."""
-        if not self.txn.is_large(self.table):
-            return self.narrow(_as_members(self.txn.base.read(self.table)))
-        threads = Saved(self.arrivals().selectExpr("thread_id AS target_id"), self.txn.added_rows(self.table))
-        return _as_members(self.txn.base.lookup(self.table, threads))
+        """The events that the threads with arrivals held before."""
+        return _as_members(self.earlier_rows(self.table, "target_id"))
 
     def reopened_tails(self) -> Saved:
         """``links.reopened_tails``, in which ``is_gone`` marks the old places of restated events."""

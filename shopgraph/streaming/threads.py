@@ -44,6 +44,7 @@ BOARD = Table(
         "expected_next": "array<string>",
     },
     key=["thread_id"],
+    sorted_by=["thread_id"],
 )
 # The check-ins that are unanswered so far. Those with is_overdue are the standing alerts.
 OPEN_CHECK_INS = Table(
@@ -55,7 +56,8 @@ OPEN_CHECK_INS = Table(
         "deadline": "timestamp",
         "is_overdue": "boolean",
     },
-    key=["event_id", "thread_id"],
+    key=["thread_id", "event_id"],
+    sorted_by=["is_overdue", "thread_id"],
 )
 
 CHECK_OUT_WITHIN = timedelta(hours=8)
@@ -138,9 +140,8 @@ def update_alerts(threads: GrownThreads, within: timedelta = CHECK_OUT_WITHIN) -
         shifted("occurred_at", within).alias("deadline"),
     )
     # A standing alert can only change if its thread has grown.
-    stored = txn.read(OPEN_CHECK_INS)
-    alerts = threads.narrow(stored.where("is_overdue"))
-    check_ins = union_all([alerts, stored.where("NOT is_overdue"), new_check_ins])
+    alerts = threads.earlier_rows(OPEN_CHECK_INS).where("is_overdue")
+    check_ins = union_all([alerts, txn.read(OPEN_CHECK_INS).where("NOT is_overdue"), new_check_ins])
     # Earlier check-outs can only answer new check-ins, and so only matter within their reach.
     reach = [F.timestamp_micros(F.lit(end)) for end in (oldest, newest + within // timedelta(microseconds=1))]
     earlier = threads.earlier_members().where(F.col("occurred_at").between(*reach))
