@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopgraph.llm.arrays import list_column, lists_of, offsets_of, ranges, small_batches
+from shopgraph.llm.arrays import list_column, lists_of, offsets_of, ranges, small_batches, text_slices
 from shopgraph.llm.runtime import Steps
 from shopgraph.llm.words import BLANK, word_hashes
 from shopgraph.sources.scratch import Saved
@@ -160,10 +160,11 @@ def _numbered(batches: Sequence[pa.RecordBatch], splitting: Splitting) -> tuple[
     coded = pa.chunked_array(pieces).dictionary_encode().chunks
     numbers: dict[bytes, int] = defaultdict(count().__next__)
     spelled, sizes = array("I"), array("q")
-    for piece in coded[-1].dictionary.to_numpy(zero_copy_only=False):
-        words = splitting.split(piece)
-        spelled.extend(map(numbers.__getitem__, words))
-        sizes.append(len(words))
+    distinct = coded[-1].dictionary
+    for part in text_slices(distinct):
+        for words in map(splitting.split, distinct[part].to_numpy(zero_copy_only=False)):
+            spelled.extend(map(numbers.__getitem__, words))
+            sizes.append(len(words))
 
     spelled, sizes, starts, lengths, positions = np.array(spelled), np.array(sizes), offsets_of(sizes), [], []
     for chunk, first in zip(coded, firsts, strict=True):

@@ -11,8 +11,9 @@ Words and ids cross the shuffle as compressed lists per block and shard, never a
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator, Mapping
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -154,19 +155,23 @@ def _encoded_words(requests: DataFrame, ranks: Broadcast, id_type: np.dtype) ->
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merger = tiktoken.Encoding("one_word", pat_str=r"(?s).+", mergeable_ranks=ranks.value, special_tokens={})
-        known: dict[bytes, list[int]] = {}
+        known: dict[bytes, bytes] = {}
+
+        def merged(word: bytes) -> bytes:
+            return array(id_type.char, merger.encode_ordinary(word.decode())).tobytes()
+
         for batch in batches:
             replies = []
             for row in batch.to_pylist():
                 words = unpack_words(row["word_lengths"], row["word_bytes"])
-                known.update({word: merger.encode_ordinary(word.decode()) for word in words if word not in known})
+                known.update({word: merged(word) for word in words if word not in known})
                 lists = [known[word] for word in words]
                 replies.append(
                     {
                         "block_id": row["block_id"],
                         "gaps": row["gaps"],
-                        "id_counts": pack_integers(list(map(len, lists))),
-                        "ids": zstandard.compress(np.fromiter(chain.from_iterable(lists), id_type).tobytes()),
+                        "id_counts": pack_integers(np.fromiter(map(len, lists), np.int64) // id_type.itemsize),
+                        "ids": zstandard.compress(b"".join(lists)),
                     }
                 )
             yield pa.RecordBatch.from_pylist(replies)

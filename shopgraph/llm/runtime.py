@@ -24,6 +24,8 @@ from shopgraph.sources.scratch import Saved, Scratch, scratch_path
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 BROADCAST_ROW_BYTES = 96
 
+# Both the JVM, outside its heap, and each Python worker hold a few batches at once. Spark's default is 64 MB each.
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _preparing = threading.Lock()
@@ -42,6 +44,8 @@ def prepare(spark: SparkSession) -> SparkSession:
             files.write_bytes(spark, path, content.getvalue())
             spark.sparkContext.addPyFile(files.full_uri(spark, path))
             _prepared.add(spark.sparkContext)
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
     return apply_defaults(spark)
 
 
