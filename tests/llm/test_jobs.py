@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from shopgraph.llm import __main__ as command_line
 from shopgraph.llm import byte_bpe, definitions, queries
 from shopgraph.llm.runtime import save_result
 from tests.comparison import assert_same_rows, rows_of
@@ -79,6 +80,12 @@ def test_the_mix_and_the_embedding_groups_cover_their_tables(spark, small_dir):
     assert_same_rows(queries.group_similar_embeddings(spark, small_dir).select("vec_id"), ids)
 
 
+def test_a_job_runs_from_the_command_line(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main(["search_neighbours", small_dir, f"{tmp_path}/found", "--every", "1000000", "--k", "2"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/found").select("query_id", "rank")) == [(0, 1), (0, 2)]
+
+
 def test_each_stages_decisions_take_effect(spark):
     dice = random.Random(18)
     story, other = prose(dice, 200), prose(dice, 100)
