@@ -44,6 +44,7 @@ def test_next_types_beat_the_commonest_successor(spark, medium_dir, tmp_path):
 
 
 def test_run_durations_beat_the_median(spark, medium_dir, tmp_path):
+    (tmp_path / "report.json").write_text("the report of an earlier run")
     rows = rows_of(queries.predict_run_duration(spark, medium_dir, report_path=f"{tmp_path}/report.json"))
     is_run = f"from_type = '{CHECK_IN}' AND to_type = '{CHECK_OUT}'"
     held_out = links_where(f"{is_run} AND to_at >= '2025-12-01'", "src_event_id, dst_event_id, seconds", medium_dir)
