@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shopgraph.llm.arrays import offsets_of, places_in_runs, ranges, run_offsets, small_batches, text_slices
 from shopgraph.llm.runtime import prepare, texts_of, unused_name
-from shopgraph.llm.sampling import collect_sample
+from shopgraph.llm.sampling import bounded_sample, fitted_in_task
 from shopgraph.llm.words import BLANK, letter_table, lowered, spelling
 
 UNDETERMINED = "und"
@@ -109,10 +110,13 @@ def fit_language_model(docs: DataFrame, settings: Ftrl = Ftrl()) -> LanguageMode
     usable = docs.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
     labelled = texts_of(usable, F.col("lang").cast("string").alias("label"), F.lit(1.0).alias("weight"))
     idf = _inverse_document_frequencies(labelled)
-    sample = collect_sample(labelled, settings.max_rows, settings.max_bytes).sort_by("label")
-    if not sample.num_rows:
-        return LanguageModel((), idf, np.zeros(FEATURES, np.int32), np.zeros((0, 1), np.float32))
+    sample = bounded_sample(labelled, settings.max_rows, settings.max_bytes)
+    model = fitted_in_task(sample, partial(_fitted, idf=idf, settings=settings))
+    return model or LanguageModel((), idf, np.zeros(FEATURES, np.int32), np.zeros((0, 1), np.float32))
 
+
+def _fitted(sample: pa.Table, idf: np.ndarray, settings: Ftrl) -> LanguageModel:
+    sample = sample.sort_by("label")
     languages, labels = np.unique(sample["label"].to_numpy(), return_inverse=True)
     parts = [tf_idf(ngram_counts(sample["text"][part].to_pylist())[0], idf) for part in text_slices(sample["text"])]
     rows = SparseRows(

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +29,18 @@ def thinned(rows: DataFrame, identity: Column, cost: Column, max_rows: int) -> D
     return drawn.withColumn("weight", F.col("weight") / rate).orderBy("draw").limit(max_rows).drop("draw")
 
 
-def collect_sample(rows: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
+def bounded_sample(rows: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     """A ``thinned`` sample of at most ``max_rows`` whole texts, which together hold about ``max_bytes`` at most."""
     cost = F.greatest(F.lit(1 / max_rows), F.octet_length("text") / max_bytes)
-    return thinned(rows, F.xxhash64("doc_id", "text"), cost, max_rows).toArrow()
+    return thinned(rows, F.xxhash64("doc_id", "text"), cost, max_rows)
+
+
+def fitted_in_task[Model](sample: DataFrame, fit: Callable[[pa.Table], Model]) -> Model | None:
+    """Fit a model to a bounded sample on an executor, so that only the model comes back. ``None`` without rows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if filled := [batch for batch in batches if batch.num_rows]:
+            yield pa.record_batch({"model": [pickle.dumps(fit(pa.Table.from_batches(filled)))]})
+
+    fitted = sample.coalesce(1).mapInArrow(run, "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else None

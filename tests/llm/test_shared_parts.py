@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shopgraph.llm.components import components
 from shopgraph.llm.prefix_sums import with_prefix_sums
 from shopgraph.llm.runtime import Steps, with_lookup
-from shopgraph.llm.sampling import collect_sample
+from shopgraph.llm.sampling import bounded_sample
 from tests.comparison import final_plan, rows_of
 from tests.llm.corpus import lowest_reachable
 from tests.rows import frame
@@ -44,11 +44,11 @@ def test_prefix_sums_of_a_group_that_spans_many_ranges(spark, set_conf):
 
 def test_a_sample_is_bounded_keeps_rare_labels_and_ignores_partitioning(spark):
     rows = spark.range(5000).selectExpr("id AS doc_id", "repeat('x', 100) AS text", "id < 20 AS label", "1D AS weight")
-    sample = collect_sample(rows, max_rows=400, max_bytes=20_000)
+    sample = bounded_sample(rows, max_rows=400, max_bytes=20_000).toArrow()
     labels = Counter(sample["label"].to_pylist())
     assert labels[True] == 20 and 60 < labels[False] < 140
     assert sum(sample["weight"].to_pylist()) == pytest.approx(5000, rel=0.4)
-    assert collect_sample(rows.repartition(5), max_rows=400, max_bytes=20_000).equals(sample)
+    assert bounded_sample(rows.repartition(5), max_rows=400, max_bytes=20_000).toArrow().equals(sample)
 
 
 @pytest.mark.parametrize(("row_count", "join"), [(10, "BroadcastHashJoin"), (10**9, "ShuffledHashJoin")])
