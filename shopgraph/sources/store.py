@@ -17,7 +17,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from functools import reduce
+from functools import partial, reduce
 from itertools import batched, count
 from operator import or_
 from typing import Any
@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from shopgraph.operators import upsert
 from shopgraph.operators.frames import empty_frame, without_idle_tasks
-from shopgraph.operators.skew import narrowed_to
+from shopgraph.operators.key_filter import EVERY_KEY, KeyFilter
+from shopgraph.operators.skew import MAX_BROADCAST_HASHES, MAX_LISTED_HASHES, is_small, narrowed_to, repeated_keys
 from shopgraph.operators.upsert import CHANGE, DELETE, INSERT, Policy
 from shopgraph.session import apply_defaults
 from shopgraph.sources import files
@@ -36,13 +37,16 @@ from shopgraph.sources.scratch import Saved, Scratch, scratch_path
 
 VERSIONS_FOLDER = "_versions"
 
-# Keys of updated and deleted rows are broadcast to readers up to this measured size, and shuffled beyond it.
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+# Keys of updated and deleted rows are broadcast to readers up to this measured size, and shuffled beyond it. A load
+# reads a dozen tables at once.
+MAX_BROADCAST_BYTES = 4 * 1024 * 1024
 BROADCAST_ROW_OVERHEAD_BYTES = 80
 # Filtering a table by a batch's keys is cheaper than shuffling it from this many stored rows on, or from this many
 # stored rows for each row of the batch.
-MIN_ROWS_TO_NARROW = 2_000_000
+MIN_ROWS_TO_NARROW = 500_000
 MIN_RATIO_TO_NARROW = 50
+# All keys of a large batch are only broadcast if the table has this many rows for each. Otherwise the shared ones are.
+MIN_RATIO_TO_LOOK_UP = 8
 # Up to this many keys are looked up one by one in Parquet's page statistics. Beyond that, only their range is.
 MAX_KEYS_TO_SEEK = 256
 SORTED_PAGE_ROWS = 1024
@@ -105,7 +109,7 @@ class Snapshot:
         The values of the first column go down to Parquet, whose statistics then skip the pages and files without them.
         """
         columns = wanted.rows.columns
-        rows = self.read(table, within, _covering(wanted.rows, columns[0]))
+        rows = self.read(table, within, _covering(wanted, columns[0]))
         return narrowed_to(rows, wanted.rows, columns, wanted.row_count)
 
     @property
@@ -141,11 +145,15 @@ class Snapshot:
         if not later:
             return rows
         superseding = scan(later).where(f"{CHANGE} <> '{INSERT}'").select(*table.key, "_write")
-        if sum(folder.superseding_bytes for folder in later) <= MAX_BROADCAST_BYTES:
-            superseding = F.broadcast(superseding)
         same_key = " AND ".join(f"older.{key} <=> newer.{key}" for key in table.key)
         is_superseded = F.expr(f"{same_key} AND older._write < newer._write")
-        return rows.alias("older").join(superseding.alias("newer"), is_superseded, "left_anti")
+        key_bytes = sum(folder.superseding_bytes for folder in later)
+        if key_bytes <= MAX_BROADCAST_BYTES:
+            return rows.alias("older").join(F.broadcast(superseding).alias("newer"), is_superseded, "left_anti")
+        touched = KeyFilter.of(superseding.select(*table.key), key_bytes // BROADCAST_ROW_OVERHEAD_BYTES)
+        older = touched.matching(rows, table.key).alias("older")
+        current = older.join(superseding.alias("newer").hint("merge"), is_superseded, "left_anti")
+        return current.unionByName(touched.others(rows, table.key))
 
 
 class Transaction(Snapshot):
@@ -167,6 +175,19 @@ class Transaction(Snapshot):
         """Whether the tables held so much that they should be filtered by a batch's keys before a join with it."""
         return sum(map(self.base.written_rows, tables)) >= self._rows_to_narrow
 
+    def is_few(self, row_count: int, *tables: Table) -> bool:
+        """Whether a batch is small enough, in itself or beside the tables, for all its keys to be looked up in them."""
+        stored_rows = sum(map(self.base.written_rows, tables))
+        most = min(stored_rows // MIN_RATIO_TO_LOOK_UP, MAX_BROADCAST_HASHES)
+        return row_count <= most or is_small(self.spark, row_count)
+
+    def contested_keys(self, table: Table, batch: Saved, within: Sequence[str] = ()) -> KeyFilter:
+        """At least the keys that a batch repeats or shares with the table. Its other rows are plain inserts."""
+        if self.is_few(batch.row_count, table):
+            return EVERY_KEY
+        keys = batch.rows.select(*table.key).unionByName(self.read(table, within).select(*table.key))
+        return repeated_keys(keys, batch.row_count, self.scratch.save)
+
     def merge(
         self,
         table: Table,
@@ -194,9 +215,15 @@ class Transaction(Snapshot):
             return upsert.compare(None, rows, table.key, policies, delete_when)
         if not self.is_large(table):
             return upsert.compare(self.read(table, within), rows, table.key, policies, delete_when)
-        batch = self.scratch.save(rows)
-        stored = self.lookup(table, Saved(batch.rows.select(*table.key), batch.row_count), within)
-        return upsert.compare(stored, batch.rows, table.key, policies, delete_when)
+        compare = partial(upsert.compare, keys=table.key, policies=policies, delete_when=delete_when)
+        # Equal keys only hash alike if their types are the same.
+        batch = self.scratch.save(rows.withColumns({key: F.col(key).cast(table.columns[key]) for key in table.key}))
+        if self.is_few(batch.row_count, table):
+            keys = Saved(batch.rows.select(*table.key), batch.row_count)
+            return compare(self.lookup(table, keys, within), batch.rows)
+        shared = self.contested_keys(table, batch, within)
+        known = compare(shared.matching(self.read(table, within), table.key), shared.matching(batch.rows, table.key))
+        return known.unionByName(compare(None, shared.others(batch.rows, table.key)))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows whose keys are known to be new."""
@@ -266,16 +293,16 @@ class Transaction(Snapshot):
         return [Folder(write_id, row_count, figures["key_bytes"], figures["last_row_no"])] if row_count else []
 
 
-def _covering(rows: DataFrame, name: str) -> Column:
+def _covering(wanted: Saved, name: str) -> Column:
     """A condition of bounded size that every value of a column meets: one test per value if few, else their range."""
-    column, is_instant = F.col(name), dict(rows.dtypes)[name] == "timestamp"
-    values = rows.select((F.unix_micros(column) if is_instant else column).alias(name)).dropna()
+    column, is_instant = F.col(name), dict(wanted.rows.dtypes)[name] == "timestamp"
+    values = wanted.rows.select((F.unix_micros(column) if is_instant else column).alias(name)).dropna()
 
     def literal(value: Any) -> Column:
         return F.timestamp_micros(F.lit(value)) if is_instant else F.lit(value)
 
-    some = values.distinct().take(MAX_KEYS_TO_SEEK + 1)
-    if len(some) > MAX_KEYS_TO_SEEK:
+    some = values.distinct().take(MAX_KEYS_TO_SEEK + 1) if wanted.row_count <= MAX_LISTED_HASHES else None
+    if some is None or len(some) > MAX_KEYS_TO_SEEK:
         return column.isNull() | column.between(*map(literal, values.agg(F.min(name), F.max(name)).first()))
     tests = [column.isNull(), *[column == literal(value) for (value,) in some]]
     # Joining the tests in pairs keeps the expression shallow.

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from shopgraph.operators import upsert
 from shopgraph.operators.key_filter import KeyFilter
 from shopgraph.operators.skew import narrowed_to
+from shopgraph.sources.store import Table
 from tests.comparison import rows_of
 from tests.traffic import traffic_of
 
@@ -32,3 +34,15 @@ def test_a_key_filter_divides_rows_and_misses_no_key(spark, monkeypatch, max_blo
     assert held.blocks.count() <= max_blocks
     assert matching[:600] == rows_of(rows)[:600]
     assert others and sorted(matching + others) == rows_of(rows)
+
+
+def test_a_delivery_as_large_as_the_table_is_merged_without_collecting_its_keys(spark, store, monkeypatch):
+    monkeypatch.setattr("shopgraph.sources.store.MIN_ROWS_TO_NARROW", 1)
+    monkeypatch.setattr("shopgraph.sources.store.MAX_BROADCAST_BYTES", 0)
+    table = Table("numbers", {"id": "bigint", "load_no": "int"}, key=["id"])
+    for load_no, first in enumerate((0, 199_000)):
+        delivered = spark.range(first, first + 200_000).selectExpr("id", f"{load_no} AS load_no")
+        with traffic_of(spark) as traffic, store.transaction() as txn:
+            txn.merge(table, delivered, {"load_no": upsert.LAST_ROW})
+    assert rows_of(store.read(table).groupBy("load_no").count()) == [(0, 199_000), (1, 200_000)]
+    assert traffic.collected < 200_000
