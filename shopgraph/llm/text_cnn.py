@@ -8,7 +8,8 @@ layer weighs those and the text's length.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,6 +35,9 @@ _TAPS = np.repeat(np.arange(_WIDEST) < np.repeat(WIDTHS, FILTERS_PER_WIDTH)[:, N
 # The table's extra last row stays zero, and pads every text.
 _PADDING = 2**TABLE_BITS
 _WORDS_AT_ONCE = 16_384
+TABLE_ROWS = _PADDING + 1
+# How many numbers the filters, the biases and the output have.
+_DENSE_SIZES = (_TAPS.size, len(_TAPS), POOLED * len(_TAPS) + 2)
 
 
 def table_rows(text: bytes | None) -> np.ndarray:
@@ -59,6 +63,12 @@ class TextCnn:
     biases: np.ndarray
     output: np.ndarray
 
+    @classmethod
+    def over(cls, parameters: np.ndarray) -> TextCnn:
+        """A network that is a view of one matrix: the table's rows, followed by rows that hold everything else."""
+        filters, biases, output, _ = np.split(parameters[TABLE_ROWS:].ravel(), np.cumsum(_DENSE_SIZES))
+        return cls(parameters[:TABLE_ROWS], filters.reshape(_TAPS.shape), biases, output)
+
     def pooled(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """What the last layer sees of one text, and where each filter responded most. Long texts go piece by piece."""
         windows, everyone = rows.shape[1] - _WIDEST + 1, np.arange(len(self.filters))
@@ -81,17 +91,33 @@ class TextCnn:
         return float(self.pooled(rows)[0] @ self.output)
 
 
-def train(texts: Sequence[np.ndarray], labels: np.ndarray, batches: int, batch_rows: int = 16) -> TextCnn:
-    """Fit a network to ``table_rows`` of texts of both labels, by Adam on batches that hold each label equally."""
+def train(
+    texts: Sequence[np.ndarray],
+    labels: np.ndarray,
+    batches: int,
+    batch_rows: int = 16,
+    network: TextCnn | None = None,
+    progress: tuple[float, float] = (0, 1),
+) -> TextCnn:
+    """Fit a network to ``table_rows`` of texts, by Adam on batches that hold each label equally.
+
+    There are as many batches as it takes to see every text, and at least ``batches``. A given ``network`` is trained
+    further in place. ``progress`` is this call's stretch of the whole training, over which the rate falls to zero.
+    """
     random = np.random.default_rng(0)
-    network = _initial(texts, labels, random)
+    network = network or TextCnn.over(initial_parameters(count_holders(zip(texts, labels))))
     dense = (network.filters, network.biases, network.output)
     means, squares = [np.zeros_like(part) for part in dense], [np.zeros_like(part) for part in dense]
-    by_label = [np.flatnonzero(labels == label) for label in (0, 1)]
+    by_label, each = [np.flatnonzero(labels == label) for label in np.unique(labels)], batch_rows // 2
+    batches = max(batches, math.ceil(max(map(len, by_label)) / each))
+    turns = [
+        np.concatenate([random.permutation(numbers) for _ in range(math.ceil(batches * each / len(numbers)))])
+        for numbers in by_label
+    ]
 
     for step in range(1, batches + 1):
-        rate = RATE * (1 - step / (batches + 1))
-        chosen = np.concatenate([random.choice(numbers, batch_rows // 2) for numbers in by_label])
+        rate = RATE * (1 - np.interp(step, (0, batches + 1), progress))
+        chosen = np.concatenate([numbers[(step - 1) * each : step * each] for numbers in turns])
         gradients, rows, row_gradients = _gradients(network, [texts[number] for number in chosen], labels[chosen])
         for part, gradient, mean, square in zip(dense, gradients, means, squares):
             mean += 0.1 * (gradient - mean)
@@ -103,24 +129,33 @@ def train(texts: Sequence[np.ndarray], labels: np.ndarray, batches: int, batch_r
     return network
 
 
-def _initial(texts: Sequence[np.ndarray], labels: np.ndarray, random: np.random.Generator) -> TextCnn:
-    """A network whose first dimension and first filter of each width already point at words typical of label 1.
+def count_holders(labelled: Iterable[tuple[np.ndarray, int]]) -> np.ndarray:
+    """For each label and row of the table, the number of texts that hold the row."""
+    holding = np.zeros((2, TABLE_ROWS), np.int32)
+    for rows, label in labelled:
+        holding[label, rows.ravel()] += 1
+    return holding
+
+
+def initial_parameters(holding: np.ndarray) -> np.ndarray:
+    """Parameters whose first dimension and first filter of each width already point at words typical of label 1.
 
     Max pooling only teaches the words that win it. From a random start, a rare word that matters would seldom win.
+    The same ``count_holders`` always give the same parameters.
     """
-    holding = np.zeros((2, _PADDING + 1), np.float32)
-    for rows, label in zip(texts, labels):
-        holding[label, rows.ravel()] += 1
+    random = np.random.default_rng(0)
     share = holding[1].sum() / holding.sum()
     lift = np.log((holding[1] + PRIOR_TEXTS * share) / (holding.sum(axis=0) + PRIOR_TEXTS) / share)
 
-    table = random.standard_normal((_PADDING + 1, DIMENSIONS), np.float32)
+    parameters = np.zeros((TABLE_ROWS + math.ceil(sum(_DENSE_SIZES) / DIMENSIONS), DIMENSIONS), np.float32)
+    network = TextCnn.over(parameters)
+    table = random.standard_normal(dtype=np.float32, out=network.table)
     table *= 0.01 * holding.any(axis=0)[:, None]
     table[:, 0] = np.maximum(lift, 0) / -np.log(share)
     table[_PADDING] = 0
-    filters = 0.1 * random.standard_normal(_TAPS.shape, np.float32) * _TAPS
-    filters[::FILTERS_PER_WIDTH, 0] = 1
-    return TextCnn(table, filters, np.zeros(len(filters), np.float32), np.zeros(POOLED * len(filters) + 2))
+    network.filters[:] = 0.1 * random.standard_normal(_TAPS.shape, np.float32) * _TAPS
+    network.filters[::FILTERS_PER_WIDTH, 0] = 1
+    return parameters
 
 
 def _gradients(network: TextCnn, texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple:

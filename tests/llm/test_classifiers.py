@@ -104,6 +104,23 @@ def test_insults_are_found_anywhere_in_held_out_texts(spark):
     assert found[-1][2] == found[-2][2]
 
 
+def test_every_labelled_text_trains_or_calibrates_however_little_one_task_holds(spark):
+    dice, rows, labels = random.Random(17), [], []
+    own_words = ["".join(dice.choices("bcdfghjpqvwxz", k=9)) for _ in range(900)]
+    for doc_id, word in enumerate(own_words):
+        is_toxic = doc_id % 4 == 0
+        rows.append((doc_id, " ".join([word, *speech(dice, "aa", 12), *["snarf"] * is_toxic]), word))
+        labels.append((doc_id, int(is_toxic)))
+    marks = frame(spark, "doc_id bigint, toxic int", labels[:800])
+    model = fit_toxicity_model(documents(spark, rows), marks, max_rows=70)
+
+    # Each text has a word and a language of its own. Training embeds the word, and calibrating lists the language.
+    trained = {word for word in own_words if model.network.table[text_cnn.table_rows(word.encode())[:, 0], 1].all()}
+    assert sorted([*trained, *model.thresholds]) == sorted(own_words[:800])
+    assert model.base_rate == 200.5 / 802
+    assert [(doc_id, int(model.score(text.encode()) >= 0.5)) for doc_id, text, _ in rows[800:]] == labels[800:]
+
+
 @pytest.mark.parametrize("labels", [[], [(3, 0)]], ids=["no labels", "one label"])
 def test_with_nothing_to_tell_apart_no_text_is_flagged(spark, labels):
     docs = documents(spark, enumerate(ODD_TEXTS))
