@@ -11,7 +11,7 @@ from dataclasses import replace
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopgraph.functions.json_objects import is_json_object, json_members, last_member
@@ -20,6 +20,7 @@ from shopgraph.functions.text import stripped, stripped_columns
 from shopgraph.graph.catalog import ISSUE_RECEIPT, RECEIVE_OUTSOURCED, STUB_RELATIONS, EventRelation
 from shopgraph.operators import upsert
 from shopgraph.operators.frames import with_computed
+from shopgraph.operators.key_filter import EVERY_KEY, KeyFilter
 from shopgraph.operators.skew import balanced_join
 from shopgraph.sources.inputs import origin_columns
 
@@ -122,6 +123,13 @@ def variants(accepted: DataFrame, relations: Sequence[EventRelation], hot_ids: S
     return _variants_by_window(accepted.where(~is_hot), targets).unionByName(hot_variants)
 
 
+def lone_variants(accepted: DataFrame, relations: Sequence[EventRelation]) -> DataFrame:
+    """``variants`` of rows whose ids are known to be unique. Nothing is shuffled."""
+    kept = ["event_id", *[relation.column for relation in relations], "row_no"]
+    rows = upsert.fold_lone(accepted.withColumn("first_thread_id", F.col("thread_id")), kept, EVENT_POLICIES)
+    return rows.selectExpr("* EXCEPT (row_no)", "false AS varies", "row_no = first_row_no AS is_first")
+
+
 def _variants_by_window(accepted: DataFrame, targets: Sequence[str]) -> DataFrame:
     in_order = f"PARTITION BY xxhash64(event_id), event_id ORDER BY {', '.join(targets)}, row_no"
     whole_event = f"OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
@@ -169,11 +177,31 @@ def agents(accepted: DataFrame) -> DataFrame:
     return upsert.fold(accepted.where("agent_id IS NOT NULL"), ["agent_id"], AGENT_POLICIES)
 
 
-def attribute_patches(accepted: DataFrame) -> DataFrame:
-    """``(event_id, attr_key, attr_value)`` with the last value given for each key. Null means "remove the key"."""
-    members = accepted.select("event_id", "row_no", F.posexplode(json_members("attrs")).alias("place", "member"))
+def attribute_patches(accepted: DataFrame, repeated: KeyFilter = EVERY_KEY) -> DataFrame:
+    """``(event_id, attr_key, attr_value)`` with the last value given for each key. Null means "remove the key".
+
+    ``repeated`` holds at least the ids that have several rows. Only their attributes are shuffled.
+    """
+    resent = repeated.matching(accepted, ["event_id"])
+    members = resent.select("event_id", "row_no", F.posexplode(json_members("attrs")).alias("place", "member"))
     members = members.selectExpr("event_id", "row_no", "place", "member.key AS attr_key", "member.value AS attr_value")
-    return upsert.fold(members, ["event_id", "attr_key"], ATTRIBUTE_POLICIES, "struct(row_no, place)")
+    folded = upsert.fold(members, ["event_id", "attr_key"], ATTRIBUTE_POLICIES, "struct(row_no, place)")
+    if repeated is EVERY_KEY:
+        return folded
+    return folded.unionByName(_lone_patches(repeated.others(accepted, ["event_id"])))
+
+
+def _lone_patches(accepted: DataFrame) -> DataFrame:
+    """``attribute_patches`` of rows whose ids are unique. Of a key that one text gives twice, the later value wins."""
+
+    def placed(member: Column, place: Column) -> Column:
+        return F.struct(member["key"].alias("attr_key"), place.alias("place"), member["value"].alias("attr_value"))
+
+    by_key = F.sort_array(F.transform(json_members("attrs"), placed))
+    rows = with_computed(accepted.select("event_id", "row_no", "attrs"), "members", by_key)
+    last_of_each_key = "filter(members, (member, place) -> NOT member.attr_key <=> get(members, place + 1).attr_key)"
+    members = rows.selectExpr("event_id", "row_no AS last_row_no", f"inline({last_of_each_key})")
+    return members.select("event_id", "attr_key", "attr_value", "last_row_no")
 
 
 def attribute_values(accepted: DataFrame, keys: Mapping[str, str]) -> DataFrame:

@@ -18,6 +18,7 @@ from shopgraph.graph.catalog import EVENT_RELATIONS, IN_THREAD, LABELS, STUB_LAB
 from shopgraph.graph.model import StoredGraph
 from shopgraph.operators import upsert
 from shopgraph.operators.frames import union_all, without_idle_tasks
+from shopgraph.operators.key_filter import EVERY_KEY, KeyFilter
 from shopgraph.operators.skew import balanced_join, hot_keys, narrowed_to
 from shopgraph.operators.upsert import CHANGE, INSERT, UPDATE
 from shopgraph.session import concurrently
@@ -141,9 +142,15 @@ def _quarantine_logged(txn: Transaction) -> None:
     quarantine_events(txn, rejected.select("row_no", "rejected.*", *ORIGIN))
 
 
-def batch_variants(accepted: Saved, relations: Sequence[EventRelation]) -> DataFrame:
-    """``events.variants`` of a saved batch of accepted rows."""
-    return events.variants(accepted.rows, relations, hot_keys(accepted.rows.select("event_id"), accepted.row_count))
+def batch_variants(accepted: Saved, relations: Sequence[EventRelation], contested: KeyFilter = EVERY_KEY) -> DataFrame:
+    """``events.variants`` of the ``contested`` ids in a saved batch of accepted rows."""
+    hot_ids = hot_keys(accepted.rows.select("event_id"), accepted.row_count)
+    return events.variants(contested.matching(accepted.rows, ["event_id"]), relations, hot_ids)
+
+
+def _new_events(accepted: Saved, relations: Sequence[EventRelation], contested: KeyFilter) -> DataFrame:
+    """The variants of all other ids. Each has one row and is not stored yet, so it is inserted as it is."""
+    return upsert.as_change(events.lone_variants(contested.others(accepted.rows, ["event_id"]), relations), INSERT)
 
 
 def merge_events_and_edges(
@@ -162,9 +169,9 @@ def merge_events_and_edges(
     )
 
 
-def _merge_logged_events(txn: Transaction, accepted: Saved) -> None:
+def _merge_logged_events(txn: Transaction, accepted: Saved, contested: KeyFilter) -> None:
     """Merge newly logged rows. One that precedes all stored rows of its event restates the event, edges included."""
-    variants = batch_variants(accepted, EVENT_RELATIONS)
+    variants = batch_variants(accepted, EVENT_RELATIONS, contested)
     counted = variants.selectExpr("*", "accepted_rows AS logged_rows", "first_row_no AS first_in_batch")
     is_restated = f"is_first AND {CHANGE} = '{UPDATE}' AND first_row_no = first_in_batch"
     compared = txn.compare(tables.EVENTS, counted, events.LOGGED_EVENT_POLICIES)
@@ -174,10 +181,12 @@ def _merge_logged_events(txn: Transaction, accepted: Saved) -> None:
         stored = txn.lookup(tables.EVENT_EDGES, Saved(restated.select("event_id"), count))
         moved = balanced_join(stored.select(*tables.EVENT_EDGES.key), restated, "event_id")
         txn.write(tables.EVENT_EDGES, upsert.as_change(moved, UPDATE))
+    new = _new_events(accepted, EVENT_RELATIONS, contested).withColumn("logged_rows", F.col("accepted_rows"))
+    rows = saved.rows.drop("first_in_batch").unionByName(new)
     concurrently(
         txn.spark,
-        lambda: _add_event_edges(txn, saved.rows, EVENT_RELATIONS, tables.EVENT_EDGES),
-        lambda: txn.write(tables.EVENTS, saved.rows.where("is_first")),
+        lambda: _add_event_edges(txn, rows, EVENT_RELATIONS, tables.EVENT_EDGES),
+        lambda: txn.write(tables.EVENTS, rows.where("is_first")),
     )
 
 
@@ -194,26 +203,27 @@ def _add_event_edges(txn: Transaction, compared: DataFrame, relations: Sequence[
     txn.write(table, certain.unionByName(checked))
 
 
-def merge_attributes(txn: Transaction, accepted: DataFrame) -> None:
+def merge_attributes(txn: Transaction, accepted: DataFrame, repeated: KeyFilter = EVERY_KEY) -> None:
     """Patch the stored attributes, and set aside the rows whose ``attrs`` cannot be read."""
     concurrently(
         txn.spark,
-        lambda: txn.merge(tables.ATTRIBUTES, events.attribute_patches(accepted), events.ATTRIBUTE_POLICIES),
+        lambda: txn.merge(tables.ATTRIBUTES, events.attribute_patches(accepted, repeated), events.ATTRIBUTE_POLICIES),
         lambda: txn.merge(tables.UNREADABLE_ATTRS, events.unreadable_attrs(accepted)),
     )
 
 
 def merge_traces(txn: Transaction, accepted: Saved, relink: Callable[[Transaction], None]) -> None:
     """Merge all that the rows just logged say about events, threads and agents. ``relink`` then updates NEXT."""
+    contested = txn.contested_keys(tables.EVENTS, accepted)
 
     def merge_and_link() -> None:
-        _merge_logged_events(txn, accepted)
+        _merge_logged_events(txn, accepted, contested)
         relink(txn)
 
     concurrently(
         txn.spark,
         merge_and_link,
-        lambda: merge_attributes(txn, accepted.rows),
+        lambda: merge_attributes(txn, accepted.rows, contested),
         lambda: txn.merge(tables.AGENTS, events.agents(accepted.rows), events.AGENT_POLICIES),
         lambda: txn.merge(tables.THREADS, accepted.rows.select("thread_id").distinct()),
         lambda: _quarantine_logged(txn),

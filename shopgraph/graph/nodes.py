@@ -32,7 +32,7 @@ VALUE_COLUMNS = {"text_value": [TEXT], "number_value": [NUMBER, INTEGER], "time_
 # Where a node comes from: whether an extract holds it, and which lines of node files were merged into it.
 _PROVENANCE = {
     "in_extract": upsert.GREATEST,
-    "file_rows": Policy("count_if(is_new_line)", upsert.SUM.combine),
+    "file_rows": Policy("count_if(is_new_line)", upsert.SUM.combine, "IF(is_new_line, 1L, 0L)"),
     "first_row_no": upsert.FIRST_ROW_NO,
     "last_row_no": upsert.LAST_ROW_NO,
 }

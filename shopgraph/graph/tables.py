@@ -25,7 +25,9 @@ def _set_by(*names: str) -> dict[str, str]:
 
 def _log(name: str, line: dict[str, str], **more: str) -> Table:
     """A table of input lines. A line's number and content are its key, so loading it again adds nothing."""
-    return Table(name, {"row_no": "bigint", **line, **more, **ORIGIN}, key=["row_no", *line])
+    # Texts in order of arrival compress better whole than as differences from the one before.
+    options = {"parquet.writer.version": "v1"}
+    return Table(name, {"row_no": "bigint", **line, **more, **ORIGIN}, key=["row_no", *line], write_options=options)
 
 
 _ROW_RANGE = {"first_row_no": "bigint", "last_row_no": "bigint"}

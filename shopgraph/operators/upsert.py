@@ -6,7 +6,7 @@ Rows have no order in Spark, so arrival order is always an explicit column.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,47 +20,50 @@ INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
 @dataclass(frozen=True)
 class Policy:
-    """How a column's value is chosen. Both fields are SQL in which ``{column}`` stands for the column's name."""
+    """How a column's value is chosen. All fields are SQL in which ``{column}`` stands for the column's name."""
 
     # An aggregate over one key's rows in a batch; ``{order}`` is their arrival order.
     fold: str
     # The value to keep when the key is already stored, in terms of the rows ``stored`` and ``new``.
     combine: str
+    # What ``fold`` gives for a key with one row, in terms of that row.
+    alone: str
 
     def aggregate(self, column: str, order: str = "row_no") -> str:
         """SQL for the column's value in a batch."""
         return self.fold.format(column=quoted(column), order=order)
 
 
-FIRST_ROW = Policy("min_by({column}, {order})", "stored.{column}")
-LAST_ROW = Policy("max_by({column}, {order})", "new.{column}")
+_IF_ORDERED = "IF({order} IS NULL, NULL, {column})"
+FIRST_ROW = Policy("min_by({column}, {order})", "stored.{column}", _IF_ORDERED)
+LAST_ROW = Policy("max_by({column}, {order})", "new.{column}", _IF_ORDERED)
 FIRST_NON_NULL = Policy(
-    "min_by({column}, IF({column} IS NULL, NULL, {order}))", "coalesce(stored.{column}, new.{column})"
+    "min_by({column}, IF({column} IS NULL, NULL, {order}))", "coalesce(stored.{column}, new.{column})", _IF_ORDERED
 )
 LAST_NON_NULL = Policy(
-    "max_by({column}, IF({column} IS NULL, NULL, {order}))", "coalesce(new.{column}, stored.{column})"
+    "max_by({column}, IF({column} IS NULL, NULL, {order}))", "coalesce(new.{column}, stored.{column})", _IF_ORDERED
 )
-GREATEST = Policy("max({column})", "greatest(stored.{column}, new.{column})")
-SUM = Policy("sum({column})", "stored.{column} + new.{column}")
+GREATEST = Policy("max({column})", "greatest(stored.{column}, new.{column})", "{column}")
+SUM = Policy("sum({column})", "stored.{column} + new.{column}", "{column}")
 
 # The first and last ``row_no`` of a key's rows, to be named first_row_no and last_row_no, and how many rows there
 # were. The count only adds up when a batch lies wholly before or after the stored rows. Any other batch is taken to
 # repeat them, so that loading a file again, or again with more lines, counts no row twice.
-FIRST_ROW_NO = Policy("min(row_no)", "least(stored.{column}, new.{column})")
-LAST_ROW_NO = Policy("max(row_no)", GREATEST.combine)
+FIRST_ROW_NO = Policy("min(row_no)", "least(stored.{column}, new.{column})", "row_no")
+LAST_ROW_NO = Policy("max(row_no)", GREATEST.combine, "row_no")
 _IS_APART = "new.first_row_no > stored.last_row_no OR new.last_row_no < stored.first_row_no"
-ROW_COUNT = Policy("count(row_no)", f"IF({_IS_APART}, {SUM.combine}, {GREATEST.combine})")
+ROW_COUNT = Policy("count(row_no)", f"IF({_IS_APART}, {SUM.combine}, {GREATEST.combine})", "bigint(isnotnull(row_no))")
 
 
 def of_first_row(*columns: str) -> dict[str, Policy]:
     """Policies under which the row with the lowest ``row_no`` decides, in whichever batch it comes."""
-    earlier = Policy(FIRST_ROW.fold, "IF(new.first_row_no < stored.first_row_no, new.{column}, stored.{column})")
+    earlier = replace(FIRST_ROW, combine="IF(new.first_row_no < stored.first_row_no, new.{column}, stored.{column})")
     return dict.fromkeys(columns, earlier) | {"first_row_no": FIRST_ROW_NO}
 
 
 def of_last_row(*columns: str) -> dict[str, Policy]:
     """Policies under which the row with the highest ``row_no`` decides, in whichever batch it comes."""
-    later = Policy(LAST_ROW.fold, "IF(new.last_row_no < stored.last_row_no, stored.{column}, new.{column})")
+    later = replace(LAST_ROW, combine="IF(new.last_row_no < stored.last_row_no, stored.{column}, new.{column})")
     return dict.fromkeys(columns, later) | {"last_row_no": LAST_ROW_NO}
 
 
@@ -73,8 +76,9 @@ def last_given(*columns: str) -> dict[str, Policy]:
     for column in columns:
         number = f"{column}_row_no"
         is_later = f"new.{number} >= coalesce(stored.{number}, new.{number})"
-        policies[column] = Policy(LAST_NON_NULL.fold, f"IF({is_later}, new.{{column}}, stored.{{column}})")
-        policies[number] = Policy(f"max(IF({quoted(column)} IS NULL, NULL, {{order}}))", GREATEST.combine)
+        policies[column] = replace(LAST_NON_NULL, combine=f"IF({is_later}, new.{{column}}, stored.{{column}})")
+        given_at = f"IF({quoted(column)} IS NULL, NULL, {{order}})"
+        policies[number] = Policy(f"max({given_at})", GREATEST.combine, given_at)
     return policies
 
 
@@ -84,6 +88,12 @@ def fold(rows: DataFrame, keys: Sequence[str], policies: Mapping[str, Policy], o
     return aggregate_sorted(rows, keys, *values)
 
 
+def fold_lone(rows: DataFrame, kept: Sequence[str], policies: Mapping[str, Policy], order: str = "row_no") -> DataFrame:
+    """What ``fold`` gives for rows whose keys are known to be unique, beside the ``kept`` columns, with no shuffle."""
+    values = {quoted(name): policy.alone.format(column=quoted(name), order=order) for name, policy in policies.items()}
+    return rows.selectExpr(*map(quoted, kept), *[f"{value} AS {name}" for name, value in values.items()])
+
+
 def compare(
     stored: DataFrame | None,
     rows: DataFrame,

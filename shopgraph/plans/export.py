@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from shopgraph.graph.model import StoredGraph
 from shopgraph.graph.tables import TABLE_NAMES
 from shopgraph.operators.frames import report_frame
 from shopgraph.session import concurrently
 from shopgraph.sources import files
+from shopgraph.sources.parquet import write_measured
 
 ATTRIBUTES_NAME = "EventAttribute"
+# Other tools tell by this file that a table is complete.
+_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def export_tables(graph: StoredGraph, output_folder: str) -> DataFrame:
@@ -26,10 +28,10 @@ def export_tables(graph: StoredGraph, output_folder: str) -> DataFrame:
     run = f"export-{max((int(name.removeprefix('export-')) for name in earlier), default=0) + 1:04d}"
 
     def export(name: str) -> tuple[str, str, int, str]:
-        rows, observation = graph.attributes() if name == ATTRIBUTES_NAME else graph.table(name), Observation()
-        rows.observe(observation, F.count("*").alias("rows")).write.parquet(f"{output_folder}/{run}/{name}")
+        rows = graph.attributes() if name == ATTRIBUTES_NAME else graph.table(name)
+        row_count, _ = write_measured(rows, f"{output_folder}/{run}/{name}", options=_SUCCESS_FILE)
         columns = ", ".join(f"{column} {kind}" for column, kind in rows.dtypes)
-        return name, columns, observation.get["rows"], f"{run}/{name}"
+        return name, columns, row_count, f"{run}/{name}"
 
     exported = concurrently(graph.spark, *[partial(export, name) for name in (*TABLE_NAMES, ATTRIBUTES_NAME)])
     schema = "table_name string, table_schema string, row_count bigint, folder string"

@@ -67,6 +67,7 @@ EVENT_CLOCK = "event_clock"
 _OF_LATER_EVENT = Policy(
     upsert.LAST_ROW.fold,
     "IF((new.last_at, new.last_event_id) > (stored.last_at, stored.last_event_id), new.{column}, stored.{column})",
+    upsert.LAST_ROW.alone,
 )
 
 

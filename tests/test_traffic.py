@@ -3,14 +3,41 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrame
 
+from shopgraph.graph.model import StoredGraph
 from shopgraph.operators import upsert
 from shopgraph.operators.key_filter import KeyFilter
 from shopgraph.operators.skew import narrowed_to
-from shopgraph.sources.store import Table
+from shopgraph.plans.export import export_tables
+from shopgraph.plans.load import merge_inputs
+from shopgraph.sources.inputs import Inputs
+from shopgraph.sources.store import Store, Table
 from tests.comparison import rows_of
 from tests.traffic import traffic_of
 
+# Ids are long and random, so that each copy of them that a job moves stands out.
+ROWS = 20_000
+LONG_ID = "sha2(string(id), 256)"
+ALL_IDS_BYTES = ROWS * 64
+
+
+def shop_events(spark, first: int = 0, count: int = ROWS) -> DataFrame:
+    """Events a second apart in threads of eight. Every hundredth names no segment."""
+    return spark.range(first, first + count, numPartitions=2).selectExpr(
+        *("id AS row_no", "1 AS load_no", f"{LONG_ID} AS event_id", "'Step' AS event_type"),
+        "replace(string(TIMESTAMP_NTZ '2025-10-07' + INTERVAL 1 SECOND * id), ' ', 'T') || 'Z' AS occurred_at",
+        *("'T' || (id div 8) AS thread_id", "string(NULL) AS sales_order_id", "'W' AS work_order_id"),
+        *("IF(id % 100 = 0, NULL, 'S') AS product_segment_id", "'A' AS agent_id", "'Operator' AS agent_role"),
+        *("'Desk' AS source_system", "string(NULL) AS doc_id", """'{"qty":1,"qty":2}' AS attrs"""),
+    )
+
+
+def merge_unlinked(store: Store, rows: DataFrame) -> StoredGraph:
+    with store.transaction() as txn:
+        merge_inputs(txn, Inputs.of(store.spark, shop_events=rows), relink=lambda txn: None)
+    return StoredGraph(txn)
+
 
 @pytest.fixture(autouse=True)
 def only_tiny_tables_are_broadcast(set_conf):
@@ -46,3 +73,15 @@ def test_a_delivery_as_large_as_the_table_is_merged_without_collecting_its_keys(
             txn.merge(table, delivered, {"load_no": upsert.LAST_ROW})
     assert rows_of(store.read(table).groupBy("load_no").count()) == [(0, 199_000), (1, 200_000)]
     assert traffic.collected < 200_000
+
+
+def test_events_that_were_sent_once_are_stored_unshuffled_and_exported_compactly(spark, store, tmp_path):
+    with traffic_of(spark) as loading:
+        graph = merge_unlinked(store, shop_events(spark))
+    assert rows_of(graph.attributes().groupBy("attr_key", "attr_value").count()) == [("qty", "2", ROWS)]
+    assert loading.shuffled < 0.5 * ALL_IDS_BYTES
+    with traffic_of(spark) as exporting:
+        exported = export_tables(graph, f"{tmp_path}/tables")
+    large = exported.where(f"row_count > {ROWS // 2}").groupBy("row_count").count()
+    assert rows_of(large) == [(ROWS - ROWS // 100, 1), (ROWS, 6)]
+    assert exporting.written < 0.75 * 7 * ALL_IDS_BYTES
