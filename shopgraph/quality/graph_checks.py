@@ -27,7 +27,8 @@ from shopgraph.graph.catalog import (
 )
 from shopgraph.graph.events import EVENT_COLUMNS
 from shopgraph.graph.model import Graph
-from shopgraph.operators.frames import aggregate_sorted
+from shopgraph.operators.frames import aggregate_sorted, empty_frame
+from shopgraph.operators.key_filter import KeyFilter
 from shopgraph.operators.ordered import OrderedGroups
 from shopgraph.operators.skew import balanced_join, with_match_flag
 from shopgraph.sources.scratch import Saved, save
@@ -70,8 +71,10 @@ def unlinked_steps(graph: Graph) -> DataFrame:
 
 def unlinked_events(graph: Graph) -> DataFrame:
     """The events for which no row names a work order, or none names a segment."""
+    rows = graph.for_reuse(graph.event_rows().select("event_id", "event_type", "row_no", "work_order_id", "segment_id"))
+    lacking = save(rows.where("work_order_id IS NULL OR segment_id IS NULL").select("event_id"))
     flagged = aggregate_sorted(
-        graph.event_rows(),
+        KeyFilter.of(lacking.rows, lacking.row_count).matching(rows, ["event_id"]),
         ["event_id"],
         F.min_by("event_type", "row_no").alias("event_type"),
         F.expr("count(work_order_id) = 0 AS missing_work_order"),
@@ -149,6 +152,16 @@ def _with_actual_value(graph: Graph, rows: DataFrame, rules: Saved) -> DataFrame
     return rows.withColumn("actual_value", F.coalesce(*values, F.lit(None).cast("string")))
 
 
+def _met_guards(graph: Graph, rules: Saved) -> Saved:
+    """The distinct ``(event_id, guard_key, guard_value)`` for which an event has the attribute that a rule asks for."""
+    tested = {f"tested_{number}": key for number, key in enumerate(rules.measures["tested"])}
+    if not tested:
+        return Saved(empty_frame(graph.spark, "event_id string, guard_key string, guard_value string"), 0)
+    pairs = [F.struct(F.lit(key).alias("guard_key"), F.col(name).alias("guard_value")) for name, key in tested.items()]
+    given = graph.attribute_values(**tested).select("event_id", F.inline(F.array(*pairs)))
+    return save(given.join(rules.rows, ["guard_key", "guard_value"], "left_semi").select(*given.columns))
+
+
 def broken_guards(graph: Graph) -> DataFrame:
     """The designed steps that were taken although their rule's guard did not hold for the first event."""
     rules = _guarded_rules(graph)
@@ -178,11 +191,15 @@ def missing_successors(graph: Graph) -> DataFrame:
     )
     supported = rules.rows.where("guard IS NULL OR guard_key IS NOT NULL")
     expectations = members.join(supported.withColumnRenamed("from_type", "event_type"), "event_type")
+    # An expectation whose guard certainly fails is dropped before anything is shuffled.
+    met = _met_guards(graph, rules)
+    expectations = KeyFilter.of(met.rows, met.row_count).flagged(expectations, met.rows.columns, "may_hold")
+    expectations = expectations.where("guard IS NULL OR may_hold")
     unmet = balanced_join(expectations, latest, ["thread_id", "to_type"], "left").where(
         "latest IS NULL OR latest <= struct(occurred_at, event_id)"
     )
     return (
-        _with_actual_value(graph, unmet, rules)
-        .where("guard IS NULL OR actual_value = guard_value")
+        balanced_join(unmet, met.rows.withColumn("holds", F.lit(True)), met.rows.columns, "left")
+        .where("guard IS NULL OR holds")
         .selectExpr("thread_id", *EVENT_COLUMNS, "to_type AS expected_type")
     )

@@ -5,12 +5,13 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import DataFrame
 
-from shopgraph.graph.model import StoredGraph
+from shopgraph.graph.model import DerivedGraph, StoredGraph
 from shopgraph.operators import upsert
 from shopgraph.operators.key_filter import KeyFilter
 from shopgraph.operators.skew import narrowed_to
 from shopgraph.plans.export import export_tables
 from shopgraph.plans.load import merge_inputs
+from shopgraph.quality import graph_checks
 from shopgraph.sources.inputs import Inputs
 from shopgraph.sources.store import Store, Table
 from tests.comparison import rows_of
@@ -85,3 +86,10 @@ def test_events_that_were_sent_once_are_stored_unshuffled_and_exported_compactly
     large = exported.where(f"row_count > {ROWS // 2}").groupBy("row_count").count()
     assert rows_of(large) == [(ROWS - ROWS // 100, 1), (ROWS, 6)]
     assert exporting.written < 0.75 * 7 * ALL_IDS_BYTES
+
+
+def test_only_events_with_an_incomplete_row_are_shuffled_to_find_unlinked_ones(spark):
+    graph = DerivedGraph(Inputs.of(spark, shop_events=shop_events(spark)))
+    with traffic_of(spark) as traffic:
+        assert len(rows_of(graph_checks.unlinked_events(graph))) == ROWS // 100
+    assert traffic.shuffled < 0.2 * ALL_IDS_BYTES
