@@ -44,11 +44,15 @@ def bom_components(bom: DataFrame) -> DataFrame:
     )
 
 
-def bom_edges(bom: DataFrame) -> dict[str, DataFrame]:
-    """Distinct non-null ``(src_id, dst_id)`` by relationship type: part to bill, bill to component, and on to part."""
+def bom_edges(bom: DataFrame, with_repeats: bool = False) -> dict[str, DataFrame]:
+    """Distinct non-null ``(src_id, dst_id)`` by relationship type: part to bill, bill to component, and on to part.
+
+    ``with_repeats`` spares a shuffle for callers that fold the pairs themselves.
+    """
 
     def pairs(rows: DataFrame, source: str, target: str) -> DataFrame:
-        return rows.selectExpr(f"{source} AS src_id", f"{target} AS dst_id").dropna().distinct()
+        named = rows.selectExpr(f"{source} AS src_id", f"{target} AS dst_id").dropna()
+        return named if with_repeats else named.distinct()
 
     return {
         "HAS_BOM": pairs(balanced_join(bom, _parents(bom), "bom_uuid", "left_semi"), "trim(part_no)", "bom_uuid"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopgraph.functions.parsing import to_integer
@@ -11,14 +11,18 @@ from shopgraph.graph.catalog import FILE_RELATIONS, HAS_SEGMENT, RELATIONS, Rela
 from shopgraph.graph.extracted import extracted_edges
 from shopgraph.operators import upsert
 from shopgraph.operators.frames import union_all
+from shopgraph.operators.key_filter import KeyFilter
 from shopgraph.operators.skew import balanced_join
 from shopgraph.sources.inputs import Inputs, origin_columns
 
 EDGE_ROW_COLUMNS = ("row_no", "rel_type", "src_id", "dst_id", "seq")
+EDGE_KEY = ("rel_type", "src_key", "dst_key")
 EDGE_POLICIES = upsert.of_first_row("seq")
 # Rows that were rejected for these reasons can still yield an edge once their nodes arrive.
 CURABLE_REASONS = ("both_unknown", "source_unknown", "target_unknown")
 
+_SIDES = {"src": "source", "dst": "target"}
+
 
 def file_edge_rows(inputs: Inputs) -> DataFrame:
     """The lines of the edge files. ``is_listed`` tells whether they may supply the line's relationship type.
@@ -32,7 +36,7 @@ def file_edge_rows(inputs: Inputs) -> DataFrame:
 
 def edge_rows(inputs: Inputs, relation: Relation | None = None) -> DataFrame:
     """Everything that offers an edge, or an edge of one relation. Rows from extracts have no ``row_no``."""
-    extracts = {} if relation in FILE_RELATIONS else extracted_edges(inputs)
+    extracts = {} if relation in FILE_RELATIONS else extracted_edges(inputs, with_repeats=True)
     rows = union_all(
         [file_edge_rows(inputs)]
         + [pairs.selectExpr("*", f"'{name}' AS rel_type", "true AS is_listed") for name, pairs in extracts.items()]
@@ -45,12 +49,43 @@ def with_keys(rows: DataFrame) -> DataFrame:
     return rows.select("*", *stripped_columns(src_key="src_id", dst_key="dst_id"))
 
 
+def _label_at(end: str) -> Column:
+    labels = ", ".join(f"'{name}', '{getattr(relation, _SIDES[end]).name}'" for name, relation in RELATIONS.items())
+    return F.expr(f"map({labels})[rel_type]")
+
+
+def named_ends(rows: DataFrame) -> DataFrame:
+    """``(node_label, node_key)`` for both ends of each row that has a known type, unless the key is blank."""
+    ends = [F.struct(_label_at(end).alias("node_label"), F.col(f"{end}_key").alias("node_key")) for end in _SIDES]
+    return with_keys(rows).select(F.inline(F.array(*ends))).dropna()
+
+
+def unknown_ends(rows: DataFrame, node_keys: DataFrame) -> DataFrame:
+    """The distinct ``named_ends`` that are no nodes. Unlike in a join, each task shuffles a key only once."""
+    both = union_all([named_ends(rows), node_keys.withColumn("is_node", F.lit(True))])
+    grouped = both.groupBy("node_label", "node_key").agg(F.max("is_node").alias("is_node"))
+    return grouped.where("is_node IS NULL").drop("is_node")
+
+
+def with_plain_flag(rows: DataFrame, unknown: KeyFilter, repeated: KeyFilter) -> DataFrame:
+    """Add ``is_plain``, which only holds for rows that certainly yield an edge, and one that no other row yields.
+
+    ``unknown`` holds at least the ``unknown_ends``, and ``repeated`` each ``EDGE_KEY`` that several rows have.
+    """
+    flagged = repeated.flagged(with_keys(rows), EDGE_KEY, "is_repeated")
+    is_plain = F.expr("is_listed <=> true AND NOT is_repeated")
+    for end in _SIDES:
+        node = [f"{end}_label", f"{end}_key"]
+        flagged = unknown.flagged(flagged.withColumn(node[0], _label_at(end)), node, f"{end}_unknown")
+        is_plain &= F.expr(f"{end}_label IS NOT NULL AND {end}_key IS NOT NULL AND NOT {end}_unknown")
+    return flagged.select(*rows.columns, is_plain.alias("is_plain"))
+
+
 def with_reason(rows: DataFrame, node_keys: DataFrame) -> DataFrame:
     """Add the keys, and the ``reason`` for which a row yields no edge. ``node_keys`` holds each node once."""
     rows = with_keys(rows)
-    for end, side in (("src", "source"), ("dst", "target")):
-        labels = ", ".join(f"'{name}', '{getattr(relation, side).name}'" for name, relation in RELATIONS.items())
-        rows = rows.withColumn(f"{end}_label", F.expr(f"map({labels})[rel_type]"))
+    for end in _SIDES:
+        rows = rows.withColumn(f"{end}_label", _label_at(end))
         nodes = node_keys.selectExpr(f"node_key AS {end}_key", f"node_label AS {end}_label", f"true AS {end}_found")
         rows = balanced_join(rows, nodes, [f"{end}_key", f"{end}_label"], "left")
     reason = """CASE
@@ -65,7 +100,15 @@ def with_reason(rows: DataFrame, node_keys: DataFrame) -> DataFrame:
 
 def folded_edges(rows: DataFrame) -> DataFrame:
     """One edge per type and pair of keys. A routing's first row for a segment fixes its ``seq``, even to null."""
+    return upsert.fold(_typed(rows), ["rel_type", "src_id", "dst_id"], EDGE_POLICIES)
+
+
+def plain_edges(rows: DataFrame) -> DataFrame:
+    """``folded_edges`` of rows for which ``is_plain`` holds. Nothing is shuffled."""
+    return upsert.fold_lone(_typed(with_keys(rows)), ["rel_type", "src_id", "dst_id"], EDGE_POLICIES)
+
+
+def _typed(rows: DataFrame) -> DataFrame:
     keyed = rows.selectExpr("row_no", "rel_type", "src_key AS src_id", "dst_key AS dst_id", "seq")
     has_seq = F.col("rel_type") == HAS_SEGMENT.type
-    typed = keyed.withColumns({"seq": F.when(has_seq, to_integer("seq")), "row_no": F.when(has_seq, F.col("row_no"))})
-    return upsert.fold(typed, ["rel_type", "src_id", "dst_id"], EDGE_POLICIES)
+    return keyed.withColumns({"seq": F.when(has_seq, to_integer("seq")), "row_no": F.when(has_seq, F.col("row_no"))})

@@ -133,11 +133,11 @@ def extracted_nodes(inputs: Inputs, label: Label) -> DataFrame | None:
     return extract(inputs) if table in inputs else None
 
 
-def extracted_edges(inputs: Inputs) -> dict[str, DataFrame]:
+def extracted_edges(inputs: Inputs, with_repeats: bool = False) -> dict[str, DataFrame]:
     """``(src_id, dst_id)`` for each relationship type that a table among the inputs supplies."""
     edges = {}
     if "salesorder" in inputs or "kanban_produceinstruction" in inputs:
         edges |= orders.order_edges(inputs["salesorder"], inputs["kanban_produceinstruction"])
     if "bom" in inputs:
-        edges |= bills.bom_edges(inputs["bom"])
+        edges |= bills.bom_edges(inputs["bom"], with_repeats)
     return edges

@@ -19,7 +19,7 @@ from shopgraph.graph.model import StoredGraph
 from shopgraph.operators import upsert
 from shopgraph.operators.frames import union_all, without_idle_tasks
 from shopgraph.operators.key_filter import EVERY_KEY, KeyFilter
-from shopgraph.operators.skew import balanced_join, hot_keys, narrowed_to
+from shopgraph.operators.skew import balanced_join, hot_keys, is_small, narrowed_to, repeated_keys
 from shopgraph.operators.upsert import CHANGE, INSERT, UPDATE
 from shopgraph.session import concurrently
 from shopgraph.sources.inputs import ORIGIN, Inputs
@@ -99,23 +99,28 @@ def insert_stubs(txn: Transaction, keys: DataFrame) -> DataFrame:
     return batch.rows
 
 
-def merge_edges(txn: Transaction, edge_rows: DataFrame, new_nodes: DataFrame) -> None:
+def merge_edges(txn: Transaction, edge_rows: Saved, new_nodes: DataFrame) -> None:
     """Add the edges whose ends are stored or among the saved ``new_nodes``, and quarantine the other rows.
 
     Rows that only lacked a node are tried again by every load, so such an edge appears once its node does.
     """
     waiting = txn.read(tables.REJECTED_EDGES).where(F.col("reason").isin(*edges.CURABLE_REASONS))
     retried = waiting.selectExpr("* EXCEPT (reason)", "true AS is_listed", "true AS was_waiting")
-    offered = union_all([edge_rows, retried])
-    node_keys = new_nodes.select("node_label", "node_key")
+    offered = Saved(union_all([edge_rows.rows, retried]), edge_rows.row_count + txn.written_rows(tables.REJECTED_EDGES))
+    node_keys = new_nodes.select(*nodes.NODE_KEY)
     if stored_labels := [label for label in LABELS if txn.base.written_rows(tables.NODES[label])]:
-        stored = StoredGraph(txn.base).node_keys(stored_labels)
-        if txn.is_large(*tables.NODES.values()):
-            ends = txn.scratch.save(edges.with_keys(offered).selectExpr("explode(array(src_key, dst_key)) AS node_key"))
-            stored = narrowed_to(stored, ends.rows, ["node_key"], ends.row_count)
-        node_keys = txn.scratch.save(node_keys.unionByName(stored).distinct()).rows
-    rows = txn.scratch.save(edges.with_reason(offered, node_keys)).rows
+        stored = StoredGraph(txn.base).written_keys(stored_labels)
+        if txn.is_large(*tables.NODES.values()) and txn.is_few(2 * offered.row_count, *tables.NODES.values()):
+            stored = _named_by(stored, offered)
+        node_keys = node_keys.unionByName(stored)
+    plain = None
+    if not is_small(txn.spark, offered.row_count):
+        plain, offered = _split_off_plain_edges(txn, offered, node_keys)
+        node_keys = _named_by(node_keys, offered)
+    rows = txn.scratch.save(edges.with_reason(offered.rows, txn.scratch.save(node_keys.distinct()).rows)).rows
     resolved = edges.folded_edges(rows.where("reason IS NULL"))
+    if plain is not None:
+        resolved = resolved.unionByName(plain)
     judged = rows.where("reason IS NOT NULL OR was_waiting").dropDuplicates(list(tables.REJECTED_EDGES.key))
     concurrently(
         txn.spark,
@@ -124,6 +129,25 @@ def merge_edges(txn: Transaction, edge_rows: DataFrame, new_nodes: DataFrame) ->
     )
 
 
+def _named_by(node_keys: DataFrame, edge_rows: Saved) -> DataFrame:
+    """At least those of the nodes that are an end of some row."""
+    return KeyFilter.of(edges.named_ends(edge_rows.rows), 2 * edge_rows.row_count).matching(node_keys, nodes.NODE_KEY)
+
+
+def _split_off_plain_edges(txn: Transaction, offered: Saved, node_keys: DataFrame) -> tuple[DataFrame, Saved]:
+    """The edges that need neither a join nor folding, and the remaining rows. Only keys are shuffled to tell them."""
+    edge_keys = edges.with_keys(offered.rows).select(*edges.EDGE_KEY)
+    unknown, repeated = concurrently(
+        txn.spark,
+        lambda: txn.scratch.save(edges.unknown_ends(offered.rows, node_keys)),
+        lambda: repeated_keys(edge_keys, offered.row_count, txn.scratch.save),
+    )
+    rows = edges.with_plain_flag(offered.rows, KeyFilter.of(unknown.rows, unknown.row_count), repeated)
+    # A row that was waiting must also be taken out of the quarantine.
+    is_plain = F.expr("is_plain AND was_waiting IS NULL")
+    return edges.plain_edges(rows.where(is_plain)), txn.scratch.save(rows.where(~is_plain).drop("is_plain"))
+
+
 def quarantine_events(txn: Transaction, raw: DataFrame) -> None:
     """Set aside the event rows that are not accepted, with the reason."""
     txn.merge(tables.REJECTED_EVENTS, events.rejected_rows(raw))

@@ -302,13 +302,17 @@ class StoredGraph(Graph):
         return self.snapshot.read(tables.NODES[label]).select(*label.columns)
 
     def node_keys(self, labels: Sequence[Label]) -> DataFrame:
+        return self.written_keys(labels).distinct()
+
+    def written_keys(self, labels: Sequence[Label]) -> DataFrame:
+        """``node_keys``, possibly repeated."""
         # Nodes are never deleted, so superseded rows have the right keys too and need not be weeded out.
         return union_all(
             self.snapshot.history(tables.NODES[label]).selectExpr(
                 f"'{label.name}' AS node_label", f"{label.id_column} AS node_key"
             )
             for label in labels
-        ).distinct()
+        )
 
     def keys(self, label: Label) -> DataFrame:
         return self.nodes(label).select(label.id_column)

@@ -19,6 +19,7 @@ from shopgraph.graph.catalog import DATE, INTEGER, LABELS, NUMBER, TEXT, TIME, L
 from shopgraph.graph.extracted import extracted_nodes
 from shopgraph.operators import upsert
 from shopgraph.operators.frames import union_all, with_computed
+from shopgraph.operators.key_filter import EVERY_KEY, KeyFilter
 from shopgraph.operators.upsert import Policy
 from shopgraph.sources.inputs import Inputs, origin_columns
 
@@ -27,6 +28,7 @@ from shopgraph.sources.inputs import Inputs, origin_columns
 _READ_PER_LINE = {DATE: to_date, TIME: to_time}
 _READ_PER_NODE = {NUMBER: to_number, INTEGER: to_integer}
 
+NODE_KEY = ("node_label", "node_key")
 VALUE_COLUMNS = {"text_value": [TEXT], "number_value": [NUMBER, INTEGER], "time_value": [TIME, DATE]}
 
 # Where a node comes from: whether an extract holds it, and which lines of node files were merged into it.
@@ -127,15 +129,25 @@ def described_keys(inputs: Inputs, labels: Sequence[Label]) -> DataFrame:
     return union_all(source.select("node_label", "node_key") for source in node_sources(inputs, labels))
 
 
-def folded_nodes(sources: Sequence[DataFrame], labels: Sequence[Label], stubs: DataFrame | None = None) -> DataFrame:
+def folded_nodes(
+    sources: Sequence[DataFrame],
+    labels: Sequence[Label],
+    stubs: DataFrame | None = None,
+    repeated: KeyFilter = EVERY_KEY,
+) -> DataFrame:
     """One row of slots per node of the sources or of ``stubs``.
 
-    Extracts count as arriving before all node files, and each slot takes the last value given.
+    Extracts count as arriving before all node files, and each slot takes the last value given. ``repeated`` holds at
+    least the nodes that have several rows. Only those are shuffled.
     """
     if stubs is not None:
         sources = [*sources, stubs.selectExpr("node_label", "node_key", "false AS in_extract")]
     policies = upsert.last_given(*_slot_kinds(labels)) | _PROVENANCE
-    return upsert.fold(union_all(sources), ["node_label", "node_key"], policies, f"coalesce(row_no, {-(2**63)})")
+    rows, order = union_all(sources), f"coalesce(row_no, {-(2**63)})"
+    folded = upsert.fold(repeated.matching(rows, NODE_KEY), NODE_KEY, policies, order)
+    if repeated is EVERY_KEY:
+        return folded
+    return folded.unionByName(upsert.fold_lone(repeated.others(rows, NODE_KEY), NODE_KEY, policies, order))
 
 
 def typed_nodes(folded: DataFrame, label: Label) -> DataFrame:

@@ -124,7 +124,7 @@ def load_static_edges(spark: SparkSession, data_dir: str, graph_dir: str | None
     inputs = Inputs.from_folder(spark, data_dir)
     with open_store(spark, graph_dir).transaction() as txn:
         node_keys = txn.scratch.save(DerivedGraph(inputs).node_keys(LABELS)).rows
-        merging.merge_edges(txn, edges.edge_rows(inputs), node_keys)
+        merging.merge_edges(txn, txn.scratch.save(edges.edge_rows(inputs)), node_keys)
     return txn.read(tables.EDGES).drop("first_row_no")
 
 

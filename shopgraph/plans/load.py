@@ -13,6 +13,7 @@ from shopgraph.graph import edges, events, merging, nodes, tables
 from shopgraph.graph.catalog import LABELS
 from shopgraph.graph.model import StoredGraph
 from shopgraph.operators.frames import union_all
+from shopgraph.operators.skew import repeated_keys
 from shopgraph.session import concurrently
 from shopgraph.sources.inputs import PLANNING_SCHEMAS, Inputs
 from shopgraph.sources.scratch import Saved
@@ -66,15 +67,16 @@ def _merge_static(txn: Transaction, inputs: Inputs, stubs: Callable[[], DataFram
         lambda: merging.parse_nodes(txn, inputs),
         lambda: saved(*nodes.extracted_rows(inputs, LABELS)),
         lambda: saved(stubs()),
-        lambda: saved(edges.edge_rows(inputs)),
+        lambda: txn.scratch.save(edges.edge_rows(inputs)),
     )
     sources = [source for source in sources if source is not None]
     keys = union_all(rows.select("node_label", "node_key") for rows in (*sources, named) if rows is not None)
-    concurrently(
-        txn.spark,
-        lambda: merging.merge_folded_nodes(txn, nodes.folded_nodes(sources, LABELS, named), LABELS),
-        lambda: merging.merge_edges(txn, edge_rows, saved(keys.distinct())),
-    )
+
+    def merge_nodes() -> None:
+        repeated = repeated_keys(keys, keys.count(), txn.scratch.save)
+        merging.merge_folded_nodes(txn, nodes.folded_nodes(sources, LABELS, named, repeated), LABELS)
+
+    concurrently(txn.spark, merge_nodes, lambda: merging.merge_edges(txn, edge_rows, keys))
 
 
 def _merge_stubs(txn: Transaction, inputs: Inputs, stubs: Callable[[], DataFrame | None]) -> None:
@@ -82,4 +84,4 @@ def _merge_stubs(txn: Transaction, inputs: Inputs, stubs: Callable[[], DataFrame
     if (keys := stubs()) is not None:
         named = merging.insert_stubs(txn, keys)
         if txn.written_rows(tables.REJECTED_EDGES):
-            merging.merge_edges(txn, edges.edge_rows(inputs), named)
+            merging.merge_edges(txn, Saved(edges.edge_rows(inputs), 0), named)

@@ -5,12 +5,13 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import DataFrame
 
+from shopgraph.graph import tables
 from shopgraph.graph.model import DerivedGraph, StoredGraph
 from shopgraph.operators import upsert
 from shopgraph.operators.key_filter import KeyFilter
 from shopgraph.operators.skew import narrowed_to
 from shopgraph.plans.export import export_tables
-from shopgraph.plans.load import merge_inputs
+from shopgraph.plans.load import load, merge_inputs
 from shopgraph.quality import graph_checks
 from shopgraph.sources.inputs import Inputs
 from shopgraph.sources.store import Store, Table
@@ -93,3 +94,16 @@ def test_only_events_with_an_incomplete_row_are_shuffled_to_find_unlinked_ones(s
     with traffic_of(spark) as traffic:
         assert len(rows_of(graph_checks.unlinked_events(graph))) == ROWS // 100
     assert traffic.shuffled < 0.2 * ALL_IDS_BYTES
+
+
+def test_only_repeated_and_dangling_edges_are_joined_with_their_nodes(spark, store):
+    label = "IF(id = 0, 'ProductionKanban', 'ProductionReport') AS node_label"
+    node_rows = spark.range(ROWS).selectExpr("id AS row_no", "1 AS load_no", label, f"map('id', {LONG_ID}) AS cells")
+    sources = spark.range(1, ROWS + 20).selectExpr("id AS row_no", f"IF(id < {ROWS + 10}, id, 1) AS id")
+    ends = [f"{LONG_ID} AS src_id", "sha2('0', 256) AS dst_id"]
+    edge_rows = sources.selectExpr("row_no", "1 AS load_no", "'RELATES_TO' AS rel_type", *ends, "string(NULL) AS seq")
+    with traffic_of(spark) as traffic:
+        load(Inputs.of(spark, node_rows=node_rows, edge_rows=edge_rows), store)
+    assert store.read(tables.EDGES).count() == ROWS - 1
+    assert rows_of(store.read(tables.REJECTED_EDGES).groupBy("reason").count()) == [("source_unknown", 10)]
+    assert traffic.shuffled < 3.5 * ALL_IDS_BYTES
