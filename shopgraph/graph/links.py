@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopgraph.operators.frames import aggregate_sorted
 from shopgraph.operators.ordered import OrderedGroups
 from shopgraph.operators.skew import balanced_join
 
@@ -56,10 +57,8 @@ def reopened_tails(stored: DataFrame, arrivals: DataFrame, departures: DataFrame
     """
     touched = arrivals if departures is None else arrivals.unionByName(departures)
     earliest = touched.groupBy("thread_id").agg(F.min("occurred_at").alias("reopened_at"))
-    tails = (
-        balanced_join(stored, earliest, "thread_id")
-        .groupBy("thread_id", F.expr("IF(occurred_at >= reopened_at, event_id, NULL)"))
-        .agg(F.expr(f"max({EVENT_IN_ORDER}) AS event"))
-        .selectExpr("thread_id", "event.*", "false AS is_new")
-    )
+    joined = balanced_join(stored, earliest, "thread_id")
+    placed = joined.withColumn("reopened_id", F.expr("IF(occurred_at >= reopened_at, event_id, NULL)"))
+    latest = aggregate_sorted(placed, ["thread_id", "reopened_id"], F.expr(f"max({EVENT_IN_ORDER}) AS event"))
+    tails = latest.selectExpr("thread_id", "event.*", "false AS is_new")
     return tails.unionByName(arrivals.withColumn("is_new", F.lit(True)))

@@ -166,7 +166,7 @@ def _quarantine_logged(txn: Transaction) -> None:
     quarantine_events(txn, rejected.select("row_no", "rejected.*", *ORIGIN))
 
 
-def batch_variants(accepted: Saved, relations: Sequence[EventRelation], contested: KeyFilter = EVERY_KEY) -> DataFrame:
+def batch_variants(accepted: Saved, relations: Sequence[EventRelation], contested: KeyFilter) -> DataFrame:
     """``events.variants`` of the ``contested`` ids in a saved batch of accepted rows."""
     hot_ids = hot_keys(accepted.rows.select("event_id"), accepted.row_count)
     return events.variants(contested.matching(accepted.rows, ["event_id"]), relations, hot_ids)
@@ -179,13 +179,15 @@ def _new_events(accepted: Saved, relations: Sequence[EventRelation], contested:
 
 def merge_events_and_edges(
     txn: Transaction,
-    variants: DataFrame,
+    accepted: Saved,
     relations: Sequence[EventRelation] = EVENT_RELATIONS,
     event_table: Table = tables.EVENTS,
     edge_table: Table = tables.EVENT_EDGES,
 ) -> None:
-    """Merge events, whose stored type and time win, and add their edges of the given relations."""
-    rows = txn.scratch.save(txn.compare(event_table, variants, events.EVENT_POLICIES)).rows
+    """Merge the events of accepted rows, whose stored type and time win, and add their edges of the given relations."""
+    contested = txn.contested_keys(event_table, accepted)
+    compared = txn.compare(event_table, batch_variants(accepted, relations, contested), events.EVENT_POLICIES)
+    rows = txn.scratch.save(compared).rows.unionByName(_new_events(accepted, relations, contested))
     concurrently(
         txn.spark,
         lambda: _add_event_edges(txn, rows, relations, edge_table),
@@ -287,7 +289,10 @@ class GrownThreads:
         """``links.reopened_tails``, in which ``is_gone`` marks the old places of restated events."""
         stored, arrivals = self.earlier_members(), self.arrivals()
         if not self.txn.has_superseded(self.table):
-            return self.txn.scratch.save(links.reopened_tails(stored, arrivals).withColumn("is_gone", F.lit(False)))
+            # The arrivals have just been written, so only the stored part of the tails is saved.
+            earlier = self.txn.scratch.save(links.reopened_tails(stored, arrivals).where("NOT is_new"))
+            tails = earlier.rows.unionByName(arrivals.withColumn("is_new", F.lit(True)))
+            return Saved(tails.withColumn("is_gone", F.lit(False)), earlier.row_count + self.txn.added_rows(self.table))
         member = ["thread_id", "event_id"]
         moved = self.arrivals(UPDATE).selectExpr(*member, "true AS has_moved")
         tails = links.reopened_tails(stored, arrivals, stored.join(moved, member, "left_semi"))

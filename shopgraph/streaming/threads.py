@@ -89,7 +89,7 @@ def follow_threads(**updates: Update) -> StreamJob:
                 raise ValueError(f"In this store, {name} belongs to the job for {txn.marks[f'owner:{name}']}")
         batch = txn.scratch.save(accepted)
         txn.expect_batch(batch.row_count)
-        merging.merge_events_and_edges(txn, merging.batch_variants(batch, [IN_THREAD]), [IN_THREAD], seen, members)
+        merging.merge_events_and_edges(txn, batch, [IN_THREAD], seen, members)
         concurrently(txn.spark, *[partial(update, GrownThreads(txn, members)) for update in updates.values()])
 
     return StreamJob("shop_events", apply, prepare)

@@ -15,7 +15,9 @@ from shopgraph.plans.load import load, merge_inputs
 from shopgraph.quality import graph_checks
 from shopgraph.sources.inputs import Inputs
 from shopgraph.sources.store import Store, Table
+from shopgraph.streaming import threads
 from tests.comparison import rows_of
+from tests.rows import frame
 from tests.traffic import traffic_of
 
 # Ids are long and random, so that each copy of them that a job moves stands out.
@@ -107,3 +109,14 @@ def test_only_repeated_and_dangling_edges_are_joined_with_their_nodes(spark, sto
     assert store.read(tables.EDGES).count() == ROWS - 1
     assert rows_of(store.read(tables.REJECTED_EDGES).groupBy("reason").count()) == [("source_unknown", 10)]
     assert traffic.shuffled < 3.5 * ALL_IDS_BYTES
+
+
+def test_a_large_micro_batch_is_shuffled_only_to_chain_it(spark, store, monkeypatch):
+    monkeypatch.setattr("shopgraph.sources.store.MIN_ROWS_TO_NARROW", 1)
+    rules = frame(spark, "from_type string, to_type string", [("Step", "Step")]).hint("broadcast")
+    job = threads.follow_threads(links=lambda grown: threads.relink(grown, rules))
+    for first in (4, ROWS + 4):
+        with traffic_of(spark) as traffic, store.transaction() as txn:
+            job.apply(txn, job.prepare(shop_events(spark, first)))
+    assert store.read(threads.THREAD_LINKS).count() == 2 * ROWS - (2 * ROWS // 8 + 1)
+    assert traffic.shuffled < 2.1 * ALL_IDS_BYTES
