@@ -28,6 +28,7 @@ from shopgraph.graph.catalog import (
 from shopgraph.graph.events import EVENT_COLUMNS
 from shopgraph.graph.extracted import IMPLIED_ENDS
 from shopgraph.operators.frames import aggregate_sorted, matching, names_frame, union_all
+from shopgraph.operators.key_filter import EVERY_KEY, KeyFilter
 from shopgraph.operators.skew import balanced_join, hot_keys, narrowed_to, with_match_flag
 from shopgraph.sources.inputs import SCHEMAS, Inputs, origin_columns
 from shopgraph.sources.scratch import save
@@ -354,13 +355,14 @@ class StoredGraph(Graph):
         last = save(_last_events(matching(self.members(IN_THREAD), thread_id=thread_id)))
         return _with_next_types(last.rows, narrowed_to(self.links(), last.rows, ["src_event_id"], last.row_count))
 
-    def event_summaries(self) -> DataFrame:
-        """Each event with its ``edge_count``, its ``attr_count`` and its ``report_qty`` as text."""
-        edge_counts = self.event_edges(*EVENT_RELATIONS).groupBy("event_id").agg(F.count("*").alias("edge_count"))
-        attributes = self.attributes().groupBy("event_id").agg(
+    def event_summaries(self, wanted: KeyFilter = EVERY_KEY) -> DataFrame:
+        """At least the events with ``wanted`` ids, with ``edge_count``, ``attr_count`` and ``report_qty`` as text."""
+        event_edges = wanted.matching(self.event_edges(*EVENT_RELATIONS), ["event_id"])
+        edge_counts = event_edges.groupBy("event_id").agg(F.count("*").alias("edge_count"))
+        attributes = wanted.matching(self.attributes(), ["event_id"]).groupBy("event_id").agg(
             F.count("*").alias("attr_count"), F.expr("max(IF(attr_key = 'reportQty', attr_value, NULL)) AS report_qty")
         )
-        with_edges = self.events().join(edge_counts, "event_id")
+        with_edges = wanted.matching(self.events(), ["event_id"]).join(edge_counts, "event_id")
         return with_edges.join(attributes, "event_id", "left").fillna(0, ["attr_count"])
 
     def with_origin(self, rows: DataFrame) -> DataFrame:

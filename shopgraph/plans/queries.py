@@ -11,7 +11,8 @@ from shopgraph.graph import events, links, merging, tables
 from shopgraph.graph.catalog import IN_THREAD
 from shopgraph.graph.listing import list_graph
 from shopgraph.graph.model import StoredGraph, open_graph, stored_graph
-from shopgraph.operators.skew import balanced_join
+from shopgraph.operators.key_filter import KeyFilter
+from shopgraph.operators.skew import balanced_join, narrowed_to
 from shopgraph.plans import check_run, deliveries, event_store, extract_folder, import_files
 from shopgraph.plans.export import export_tables
 from shopgraph.plans.import_files import DESIGN_FILES, EXTRACT_FOLDER, HAND_KEPT_FOLDER, TERMINAL_FILES, TERMINALS
@@ -102,11 +103,13 @@ def load_terminal_events(
     store = _kept_graph(spark, data_dir, graph_dir).snapshot.store
     inputs, graph = import_files.load_files(lines, TERMINAL_FILES, store, merging.patch_links)
 
-    named = events.accepted_rows(inputs["shop_events"]).select("thread_id").distinct()
-    members = save(balanced_join(graph.members(IN_THREAD), named, "thread_id", "left_semi"))
-    causes = graph.snapshot.read(tables.NEXT).select(*tables.NEXT.key, "cause")
+    named = save(events.accepted_rows(inputs["shop_events"]).select("thread_id").distinct())
+    candidates = narrowed_to(graph.members(IN_THREAD), named.rows, ["thread_id"], named.row_count)
+    members = save(balanced_join(candidates, named.rows, "thread_id", "left_semi"))
+    shown = KeyFilter.of(members.rows.select("event_id"), members.row_count).kept_by(save)
+    causes = shown.matching(graph.snapshot.read(tables.NEXT), ["src_event_id"]).select(*tables.NEXT.key, "cause")
     steps = links.successors(members.rows, members.row_count).join(causes, list(tables.NEXT.key), "left")
-    summaries = graph.with_origin(graph.event_summaries())
+    summaries = graph.with_origin(graph.event_summaries(shown))
     return balanced_join(steps.withColumnRenamed("src_event_id", "event_id"), summaries, "event_id").selectExpr(
         "thread_id",
         *events.EVENT_COLUMNS,

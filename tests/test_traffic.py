@@ -12,12 +12,13 @@ from shopgraph.operators.key_filter import KeyFilter
 from shopgraph.operators.skew import narrowed_to
 from shopgraph.plans.export import export_tables
 from shopgraph.plans.load import load, merge_inputs
+from shopgraph.plans.queries import load_terminal_events
 from shopgraph.quality import graph_checks
 from shopgraph.sources.inputs import Inputs
 from shopgraph.sources.store import Store, Table
 from shopgraph.streaming import threads
 from tests.comparison import rows_of
-from tests.rows import frame
+from tests.rows import frame, write_files
 from tests.traffic import traffic_of
 
 # Ids are long and random, so that each copy of them that a job moves stands out.
@@ -120,3 +121,13 @@ def test_a_large_micro_batch_is_shuffled_only_to_chain_it(spark, store, monkeypa
             job.apply(txn, job.prepare(shop_events(spark, first)))
     assert store.read(threads.THREAD_LINKS).count() == 2 * ROWS - (2 * ROWS // 8 + 1)
     assert traffic.shuffled < 2.1 * ALL_IDS_BYTES
+
+
+def test_showing_a_terminals_thread_shuffles_no_other(spark, store, tmp_path):
+    load(Inputs.of(spark, shop_events=shop_events(spark)), store)
+    export = "eventId,eventType,occurredAt,threadId\nlate,Step,2025-10-07T00:00:03Z,T0\n"
+    folder = write_files(tmp_path / "terminals", {"one.csv": export})
+    with traffic_of(spark) as traffic:
+        shown = rows_of(load_terminal_events(spark, store.root, store.root, folder))
+    assert [row[0] for row in shown] == ["T0"] * 9
+    assert traffic.shuffled < 0.5 * ALL_IDS_BYTES
