@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopgraph.operators.frames import aggregate_sorted
+from shopgraph.operators.key_filter import EVERY_KEY, KeyFilter
 from shopgraph.operators.ordered import OrderedGroups
 from shopgraph.operators.skew import balanced_join
 
@@ -37,9 +38,16 @@ def thread_links(members: DataFrame, row_count: int, **also: str) -> DataFrame:
     return successors(members, row_count, **also).where("dst_event_id IS NOT NULL")
 
 
-def distinct_links(per_thread: DataFrame) -> DataFrame:
-    """One row per pair of events, with the ``thread_count`` of threads in which they are neighbours."""
-    return per_thread.groupBy(*LINK_COLUMNS).agg(F.count("*").alias("thread_count"))
+def distinct_links(per_thread: DataFrame, shared: KeyFilter = EVERY_KEY) -> DataFrame:
+    """One row per pair of events, with the ``thread_count`` of threads in which they are neighbours.
+
+    ``shared`` holds at least the events that lie in several threads. Only their links can repeat, and are shuffled.
+    """
+    source = ["src_event_id"]
+    counted = shared.matching(per_thread, source).groupBy(*LINK_COLUMNS).agg(F.count("*").alias("thread_count"))
+    if shared is EVERY_KEY:
+        return counted
+    return counted.unionByName(shared.others(per_thread, source).selectExpr(*LINK_COLUMNS, "1L AS thread_count"))
 
 
 def with_cause(links: DataFrame, rules: DataFrame) -> DataFrame:

@@ -259,7 +259,8 @@ def merge_traces(txn: Transaction, accepted: Saved, relink: Callable[[Transactio
 def replace_links(txn: Transaction) -> None:
     """Chain all stored threads anew under the stored rules."""
     graph = StoredGraph(txn)
-    txn.replace(tables.NEXT, links.with_cause(links.distinct_links(graph.thread_links()), graph.rules()))
+    shared = repeated_keys(graph.members(IN_THREAD).select("event_id"), graph.rough_event_count, txn.scratch.save)
+    txn.replace(tables.NEXT, links.with_cause(links.distinct_links(graph.thread_links(), shared), graph.rules()))
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import DataFrame
 
-from shopgraph.graph import tables
+from shopgraph.graph import merging, tables
 from shopgraph.graph.model import DerivedGraph, StoredGraph
 from shopgraph.operators import upsert
 from shopgraph.operators.key_filter import KeyFilter
@@ -131,3 +131,11 @@ def test_showing_a_terminals_thread_shuffles_no_other(spark, store, tmp_path):
         shown = rows_of(load_terminal_events(spark, store.root, store.root, folder))
     assert [row[0] for row in shown] == ["T0"] * 9
     assert traffic.shuffled < 0.5 * ALL_IDS_BYTES
+
+
+def test_links_of_events_in_one_thread_are_not_shuffled_again(spark, store):
+    merge_unlinked(store, shop_events(spark))
+    with traffic_of(spark) as traffic, store.transaction() as txn:
+        merging.replace_links(txn)
+    assert rows_of(store.read(tables.NEXT).groupBy("thread_count").count()) == [(1, ROWS - ROWS // 8)]
+    assert traffic.shuffled < 2 * ALL_IDS_BYTES
