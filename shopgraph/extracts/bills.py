@@ -22,7 +22,7 @@ def _parents(bom: DataFrame) -> DataFrame:
 
 def bom_headers(bom: DataFrame) -> DataFrame:
     """The distinct rows that are named as a parent. All parents that are missing together give one row of nulls."""
-    rows = bom.selectExpr("bom_uuid", "bom_uuid AS bom_id", "trim(part_no) AS for_part_id").distinct()
+    rows = bom.selectExpr("bom_uuid", "bom_uuid AS bom_id", "trim(part_no) AS for_part_id")
     return balanced_join(_parents(bom), rows, "bom_uuid", "left").drop("bom_uuid").distinct()
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopgraph.operators.frames import union_all
+from shopgraph.operators.key_filter import KeyFilter
 from shopgraph.operators.ordered import OrderedGroups
 from shopgraph.operators.skew import balanced_join
 from shopgraph.sources import files
@@ -83,10 +84,13 @@ def _joined(lines: Saved) -> DataFrame:
     """Join the lines of each record that has several.
 
     A line with a quote that cannot leave a cell open ends a record for certain. So only the stretch from an opening
-    line to the next such end is in doubt. If some line of it closes a record, it is parsed as one text.
+    line to the next such end is in doubt. If some line of it closes a record, it is parsed as one text. Files
+    without an opening line are passed through unsorted.
     """
     place = F.struct("block", "serial")
-    marked = OrderedGroups(lines.rows, "file", ["block", "serial"], lines.row_count).with_maxima_before(
+    opening = KeyFilter.of(lines.rows.where("leaves_open").select("file"), lines.measures["open"])
+    in_doubt = opening.matching(lines.rows, ["file"])
+    marked = OrderedGroups(in_doubt, "file", ["block", "serial"], lines.row_count).with_maxima_before(
         last_open=F.when(F.col("leaves_open"), place),
         last_end=F.when(F.expr(f"NOT (leaves_open OR {_IS_ALL_INSIDE})"), place),
     )
@@ -104,5 +108,9 @@ def _joined(lines: Saved) -> DataFrame:
         # A stretch has no more records than lines, so the n-th record can take the place of the n-th line.
         .selectExpr("file", "lines[pos].block", "lines[pos].serial", "col")
     )
-    single = [marked.where("NOT (leaves_open OR follows_open)"), doubtful.where("is_closed IS NULL")]
+    single = [
+        opening.others(lines.rows, ["file"]),
+        marked.where("NOT (leaves_open OR follows_open)"),
+        doubtful.where("is_closed IS NULL"),
+    ]
     return union_all(rows.select("file", "block", "serial", "text") for rows in single).union(parsed)

@@ -14,6 +14,7 @@ from shopgraph.plans.export import export_tables
 from shopgraph.plans.load import load, merge_inputs
 from shopgraph.plans.queries import load_terminal_events
 from shopgraph.quality import graph_checks
+from shopgraph.sources.csv_records import read_folders
 from shopgraph.sources.inputs import Inputs
 from shopgraph.sources.store import Store, Table
 from shopgraph.streaming import threads
@@ -139,3 +140,12 @@ def test_links_of_events_in_one_thread_are_not_shuffled_again(spark, store):
         merging.replace_links(txn)
     assert rows_of(store.read(tables.NEXT).groupBy("thread_count").count()) == [(1, ROWS - ROWS // 8)]
     assert traffic.shuffled < 2 * ALL_IDS_BYTES
+
+
+def test_only_files_with_a_broken_line_are_sorted_to_join_lines(spark, tmp_path):
+    ids = "".join(f"{text}\n" for (text,) in rows_of(spark.range(ROWS).selectExpr(LONG_ID)))
+    folder = write_files(tmp_path, {"plain.csv": ids, "notes.csv": 'note\n"two\nlines"\n'})
+    with traffic_of(spark) as traffic:
+        records = read_folders(spark, folder)
+    assert rows_of(records.groupBy("file_path").count()) == [("notes.csv", 2), ("plain.csv", ROWS)]
+    assert traffic.shuffled < 1.7 * ALL_IDS_BYTES
