@@ -148,7 +148,9 @@ def load_event_edges(spark: SparkSession, data_dir: str, graph_dir: str | None =
     """Tie events to their threads, work orders, segments, agents, systems and outsourced goods receipts."""
     graph = DerivedGraph(Inputs.from_folder(spark, data_dir))
     with open_store(spark, graph_dir).transaction() as txn:
-        merging.merge_events_and_edges(txn, txn.scratch.save(graph.event_rows()), EVENT_RELATIONS)
+        targets = [relation.column for relation in EVENT_RELATIONS]
+        accepted = txn.scratch.save(graph.event_rows().select("row_no", *events.EVENT_COLUMNS, *targets))
+        merging.merge_events_and_edges(txn, accepted)
     return txn.read(tables.EVENT_EDGES).select("event_id", "rel_type", "target_id")
 
 

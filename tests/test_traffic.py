@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from shopgraph.graph import merging, tables
 from shopgraph.graph.model import DerivedGraph, StoredGraph
+from shopgraph.graph.queries import load_event_edges
 from shopgraph.operators import upsert
 from shopgraph.operators.key_filter import KeyFilter
 from shopgraph.operators.skew import narrowed_to
@@ -149,3 +150,11 @@ def test_only_files_with_a_broken_line_are_sorted_to_join_lines(spark, tmp_path)
         records = read_folders(spark, folder)
     assert rows_of(records.groupBy("file_path").count()) == [("notes.csv", 2), ("plain.csv", ROWS)]
     assert traffic.shuffled < 1.7 * ALL_IDS_BYTES
+
+
+def test_edges_of_events_that_were_sent_once_need_no_shuffle(spark, tmp_path):
+    shop_events(spark).write.parquet(f"{tmp_path}/shop_events.parquet")
+    with traffic_of(spark) as traffic:
+        loaded = load_event_edges(spark, str(tmp_path))
+    assert loaded.count() == 5 * ROWS - ROWS // 100
+    assert traffic.shuffled < 0.5 * ALL_IDS_BYTES
