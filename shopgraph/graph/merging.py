@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from shopgraph.graph.model import StoredGraph
 from shopgraph.operators import upsert
 from shopgraph.operators.frames import union_all, without_idle_tasks
 from shopgraph.operators.key_filter import EVERY_KEY, KeyFilter
-from shopgraph.operators.skew import balanced_join, hot_keys, is_small, narrowed_to, repeated_keys
+from shopgraph.operators.skew import MAX_LISTED_HASHES, balanced_join, hot_keys, is_small, narrowed_to, repeated_keys
 from shopgraph.operators.upsert import CHANGE, INSERT, UPDATE
 from shopgraph.session import concurrently
 from shopgraph.sources.inputs import ORIGIN, Inputs
@@ -275,9 +275,15 @@ class GrownThreads:
         written = self.txn.changes(self.table)
         return _as_members(written.where(F.col(CHANGE).isin(*changes)) if changes else written)
 
+    @cached_property
+    def _thread_ids(self) -> Saved:
+        """The threads with arrivals. Those of a large batch are listed once each, since they are broadcast."""
+        ids, row_count = self.arrivals().select("thread_id"), self.txn.added_rows(self.table)
+        return Saved(ids, row_count) if row_count <= MAX_LISTED_HASHES else self.txn.scratch.save(ids.distinct())
+
     def earlier_rows(self, table: Table, thread_column: str = "thread_id") -> DataFrame:
         """At least what a table held of the threads with arrivals. Of a large one, only their pages are read."""
-        threads = Saved(self.arrivals().selectExpr(f"thread_id AS {thread_column}"), self.txn.added_rows(self.table))
+        threads = Saved(self._thread_ids.rows.toDF(thread_column), self._thread_ids.row_count)
         if self.txn.is_large(table):
             return self.txn.base.lookup(table, threads)
         return narrowed_to(self.txn.base.read(table), threads.rows, [thread_column], threads.row_count)

@@ -97,3 +97,14 @@ def test_a_small_batch_reads_as_little_of_a_tenfold_history(spark, store):
             rows_read.append(max(measured(earlier, "FileScan", "numOutputRows")))
             assert rows_of(earlier.select("event_id")) == [("e2",), ("e3",), ("e4",)]
     assert rows_read[0] == rows_read[1] <= 1024
+
+
+def test_a_large_batch_broadcasts_each_of_its_threads_once(spark, store):
+    columns = ["'IN_THREAD' AS rel_type", "'e' || id AS event_id"]
+    with store.transaction() as txn:
+        txn.append(tables.EVENT_EDGES, spark.range(100).selectExpr(*columns, "string(id) AS target_id"))
+    with store.transaction() as txn:
+        txn.append(tables.EVENT_EDGES, spark.range(100, 60_000).selectExpr(*columns, "string(id % 40) AS target_id"))
+        earlier = GrownThreads(txn).earlier_members()
+        assert measured(earlier, "BroadcastExchange", "numOutputRows") == [40]
+        assert earlier.count() == 40
