@@ -85,9 +85,9 @@ def agent_sessions(gap: timedelta = timedelta(minutes=60)) -> StreamJob:
             F.count("*").alias("activity_count"),
         )
         new = txn.scratch.save(spans.drop("period"))
-        reach = new.rows.groupBy("agent_id").agg(shifted("min(session_start)", -gap).alias("reach"))
-        stored = narrowed_to(txn.read(SESSIONS), new.rows, ["agent_id"], new.row_count)
-        touched = stored.join(reach, "agent_id").where("session_end > reach").drop("reach")
+        reach = txn.scratch.save(new.rows.groupBy("agent_id").agg(shifted("min(session_start)", -gap).alias("reach")))
+        stored = narrowed_to(txn.read(SESSIONS), reach.rows, ["agent_id"], reach.row_count)
+        touched = stored.join(reach.rows, "agent_id").where("session_end > reach").drop("reach")
         both = touched.withColumn("is_stored", F.lit(True)).unionByName(new.rows.withColumn("is_stored", F.lit(False)))
         txn.write(SESSIONS, _session_changes(both, gap))
 

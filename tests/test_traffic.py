@@ -18,7 +18,7 @@ from shopgraph.quality import graph_checks
 from shopgraph.sources.csv_records import read_folders
 from shopgraph.sources.inputs import Inputs
 from shopgraph.sources.store import Store, Table
-from shopgraph.streaming import threads
+from shopgraph.streaming import activity, threads
 from tests.comparison import rows_of
 from tests.rows import frame, write_files
 from tests.traffic import traffic_of
@@ -158,3 +158,13 @@ def test_edges_of_events_that_were_sent_once_need_no_shuffle(spark, tmp_path):
         loaded = load_event_edges(spark, str(tmp_path))
     assert loaded.count() == 5 * ROWS - ROWS // 100
     assert traffic.shuffled < 0.5 * ALL_IDS_BYTES
+
+
+def test_sessions_are_kept_without_collecting_a_key_per_activity(spark, store, monkeypatch):
+    monkeypatch.setattr("shopgraph.sources.store.MIN_ROWS_TO_NARROW", 1)
+    job = activity.agent_sessions()
+    for first in (0, 99_900):
+        with traffic_of(spark) as traffic, store.transaction() as txn:
+            job.apply(txn, job.prepare(shop_events(spark, first, 100_000)))
+    assert rows_of(store.read(activity.SESSIONS).select("agent_id", "activity_count")) == [("A", 199_900)]
+    assert traffic.collected < 200_000
