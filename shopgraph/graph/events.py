Read each event batch fewer times in stream_ingest_events

Symptom: Every merge step scanned the whole event batch, even when it needed only a few rows, and rows that were certainly new were still compared with the stored ones.
Evidence: On 0.2 million event rows the query read 6,758,938 rows in 114 stages and 84 scans, and shuffled 121.9 MB.
Fix: Each step now gets only the rows it needs. One pass lists threads, agents and named nodes, one sets aside resent and broken rows, and new log rows and attributes are appended without a lookup. Batch loads share this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4600 -> 3180 s, shuffle 3.94 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 8.63 -> 6.02 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 17168 -> 12321 s, shuffle 24.09 -> 21.48 GB, spill 0.00 -> 0.00 GB, read 54.91 -> 39.02 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 441 -> 441 MB; with hot keys, at 1 GB of input CPU 3545 -> 2531 s, shuffle 4.11 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 8.65 -> 6.07 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 437 -> 437 MB.

@@ -17,10 +17,16 @@ from pyspark.sql import functions as F
 from shopgraph.functions.json_objects import is_json_object, json_members, last_member
 from shopgraph.functions.parsing import to_instant
 from shopgraph.functions.text import stripped, stripped_columns
-from shopgraph.graph.catalog import ISSUE_RECEIPT, RECEIVE_OUTSOURCED, STUB_RELATIONS, EventRelation
+from shopgraph.graph.catalog import (
+    BY_AGENT,
+    EVENT_RELATIONS,
+    ISSUE_RECEIPT,
+    RECEIVE_OUTSOURCED,
+    STUB_RELATIONS,
+    EventRelation,
+)
 from shopgraph.operators import upsert
 from shopgraph.operators.frames import with_computed
-from shopgraph.operators.key_filter import EVERY_KEY, KeyFilter
 from shopgraph.operators.skew import balanced_join
 from shopgraph.sources.inputs import origin_columns
 
@@ -167,6 +173,17 @@ def named_keys(accepted: DataFrame, relations: Sequence[EventRelation] = STUB_RE
     return named_nodes(accepted, relations).select("node_label", "node_key").distinct()
 
 
+def first_mentions(accepted: DataFrame) -> DataFrame:
+    """One row for each node that the rows name, and for an agent one per role, with the first ``row_no`` to do so.
+
+    Each key stands in its relation's column, so these few rows give the same threads, agents and stubs as all do.
+    """
+    role = F.expr(f"IF(node_label = '{BY_AGENT.target}', agent_role, NULL) AS agent_role")
+    named = named_nodes(accepted, EVENT_RELATIONS).groupBy("node_label", "node_key", role)
+    keys = [f"IF(node_label = '{it.target}', node_key, NULL) AS {it.column}" for it in EVENT_RELATIONS]
+    return named.agg(F.min("row_no").alias("row_no")).selectExpr("row_no", "agent_role", *keys)
+
+
 def with_targets(events: DataFrame, targets: Sequence[DataFrame]) -> DataFrame:
     """Each event with every combination of one target from each frame, or null where a frame has none for it."""
     return reduce(lambda rows, members: balanced_join(rows, members, "event_id", "left"), targets, events)
@@ -177,21 +194,14 @@ def agents(accepted: DataFrame) -> DataFrame:
     return upsert.fold(accepted.where("agent_id IS NOT NULL"), ["agent_id"], AGENT_POLICIES)
 
 
-def attribute_patches(accepted: DataFrame, repeated: KeyFilter = EVERY_KEY) -> DataFrame:
-    """``(event_id, attr_key, attr_value)`` with the last value given for each key. Null means "remove the key".
-
-    ``repeated`` holds at least the ids that have several rows. Only their attributes are shuffled.
-    """
-    resent = repeated.matching(accepted, ["event_id"])
-    members = resent.select("event_id", "row_no", F.posexplode(json_members("attrs")).alias("place", "member"))
+def attribute_patches(accepted: DataFrame) -> DataFrame:
+    """``(event_id, attr_key, attr_value)`` with the last value given for each key. Null means "remove the key"."""
+    members = accepted.select("event_id", "row_no", F.posexplode(json_members("attrs")).alias("place", "member"))
     members = members.selectExpr("event_id", "row_no", "place", "member.key AS attr_key", "member.value AS attr_value")
-    folded = upsert.fold(members, ["event_id", "attr_key"], ATTRIBUTE_POLICIES, "struct(row_no, place)")
-    if repeated is EVERY_KEY:
-        return folded
-    return folded.unionByName(_lone_patches(repeated.others(accepted, ["event_id"])))
+    return upsert.fold(members, ["event_id", "attr_key"], ATTRIBUTE_POLICIES, "struct(row_no, place)")
 
 
-def _lone_patches(accepted: DataFrame) -> DataFrame:
+def lone_patches(accepted: DataFrame) -> DataFrame:
     """``attribute_patches`` of rows whose ids are unique. Of a key that one text gives twice, the later value wins."""
 
     def placed(member: Column, place: Column) -> Column:
@@ -214,7 +224,11 @@ def attribute_values(accepted: DataFrame, keys: Mapping[str, str]) -> DataFrame:
     return merged.selectExpr("event_id", *[f"{name}.value AS {name}" for name in keys])
 
 
+def has_unreadable_attrs() -> Column:
+    """Whether a row's ``attrs`` is neither blank nor one JSON object."""
+    return stripped("attrs").isNotNull() & ~is_json_object("attrs")
+
+
 def unreadable_attrs(accepted: DataFrame) -> DataFrame:
     """The rows whose ``attrs`` is neither blank nor one JSON object."""
-    is_unreadable = stripped("attrs").isNotNull() & ~is_json_object("attrs")
-    return accepted.where(is_unreadable).select("row_no", "event_id", "attrs", *origin_columns(accepted))
+    return accepted.where(has_unreadable_attrs()).select("row_no", "event_id", "attrs", *origin_columns(accepted))

@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shopgraph.graph import design, edges, events, links, nodes, tables
@@ -153,16 +153,49 @@ def quarantine_events(txn: Transaction, raw: DataFrame) -> None:
     txn.merge(tables.REJECTED_EVENTS, events.rejected_rows(raw))
 
 
-def log_event_rows(txn: Transaction, raw: DataFrame) -> Saved:
+@dataclass(frozen=True)
+class EventBatch:
+    """The accepted rows that were just logged, and their saved ``events.first_mentions``."""
+
+    accepted: Saved
+    mentions: DataFrame
+
+
+def log_event_rows(txn: Transaction, raw: DataFrame) -> EventBatch:
     """Parse event rows into the log, and return the accepted ones that the store has not seen before."""
-    txn.merge(tables.EVENT_LOG, events.parsed_rows(raw))
+    if txn.written_rows(tables.EVENT_LOG):
+        _extend_log(txn, raw)
+    else:
+        txn.merge(tables.EVENT_LOG, events.parsed_rows(raw))
     txn.expect_batch(txn.added_rows(tables.EVENT_LOG))
     accepted = txn.changes(tables.EVENT_LOG).where("occurred_at IS NOT NULL").drop(CHANGE, "line_hash", "rejected")
-    return Saved(accepted, txn.added_rows(tables.EVENT_LOG))
+    mentions = txn.scratch.save(events.first_mentions(accepted))
+    return EventBatch(Saved(accepted, txn.added_rows(tables.EVENT_LOG)), mentions.rows)
+
+
+def _extend_log(txn: Transaction, raw: DataFrame) -> None:
+    """Append the rows that are numbered above all logged ones. Only if there are others is the log read, for those."""
+    may_be_logged = F.isnull("row_no") | (F.col("row_no") <= txn.last_row_no_of(tables.EVENT_LOG))
+    others = Observation()
+    later = raw.observe(others, F.count_if(may_be_logged).alias("rows")).where(~may_be_logged)
+    txn.append(tables.EVENT_LOG, events.parsed_rows(later))
+    if others.get["rows"]:
+        txn.merge(tables.EVENT_LOG, events.parsed_rows(raw.where(may_be_logged)))
+
+
+def _unusual_rows(txn: Transaction, contested: KeyFilter) -> Saved:
+    """At least the newly logged rows that are rejected, have unreadable attributes or are marked ``is_contested``.
+
+    Several steps need only these, so one pass over the batch sets them aside for all.
+    """
+    logged = contested.flagged(txn.changes(tables.EVENT_LOG).drop(CHANGE, "line_hash"), ["event_id"], "is_contested")
+    if contested is EVERY_KEY:
+        return Saved(logged, txn.added_rows(tables.EVENT_LOG))
+    return txn.scratch.save(logged.where(F.expr("is_contested OR occurred_at IS NULL") | events.has_unreadable_attrs()))
 
 
-def _quarantine_logged(txn: Transaction) -> None:
-    rejected = txn.changes(tables.EVENT_LOG).where("occurred_at IS NULL")
+def _quarantine_logged(txn: Transaction, logged: DataFrame) -> None:
+    rejected = logged.where("occurred_at IS NULL")
     quarantine_events(txn, rejected.select("row_no", "rejected.*", *ORIGIN))
 
 
@@ -195,9 +228,12 @@ def merge_events_and_edges(
     )
 
 
-def _merge_logged_events(txn: Transaction, accepted: Saved, contested: KeyFilter) -> None:
-    """Merge newly logged rows. One that precedes all stored rows of its event restates the event, edges included."""
-    variants = batch_variants(accepted, EVENT_RELATIONS, contested)
+def _merge_logged_events(txn: Transaction, accepted: Saved, contested: KeyFilter, resent: Saved) -> None:
+    """Merge newly logged rows. One that precedes all stored rows of its event restates the event, edges included.
+
+    ``resent`` are those of the accepted rows whose ids are ``contested``.
+    """
+    variants = batch_variants(resent, EVENT_RELATIONS, EVERY_KEY)
     counted = variants.selectExpr("*", "accepted_rows AS logged_rows", "first_row_no AS first_in_batch")
     is_restated = f"is_first AND {CHANGE} = '{UPDATE}' AND first_row_no = first_in_batch"
     compared = txn.compare(tables.EVENTS, counted, events.LOGGED_EVENT_POLICIES)
@@ -229,30 +265,40 @@ def _add_event_edges(txn: Transaction, compared: DataFrame, relations: Sequence[
     txn.write(table, certain.unionByName(checked))
 
 
-def merge_attributes(txn: Transaction, accepted: DataFrame, repeated: KeyFilter = EVERY_KEY) -> None:
-    """Patch the stored attributes, and set aside the rows whose ``attrs`` cannot be read."""
-    concurrently(
-        txn.spark,
-        lambda: txn.merge(tables.ATTRIBUTES, events.attribute_patches(accepted, repeated), events.ATTRIBUTE_POLICIES),
-        lambda: txn.merge(tables.UNREADABLE_ATTRS, events.unreadable_attrs(accepted)),
-    )
+def merge_attributes(txn: Transaction, accepted: DataFrame, lone: DataFrame | None = None) -> None:
+    """Patch the stored attributes, and set aside the ``accepted`` rows whose ``attrs`` cannot be read.
+
+    Each row of ``lone`` is the only one of an id without stored attributes, so what it gives is inserted as it is.
+    """
+
+    def patch() -> None:
+        changes = txn.compare(tables.ATTRIBUTES, events.attribute_patches(accepted), events.ATTRIBUTE_POLICIES)
+        if lone is not None:
+            changes = changes.unionByName(upsert.as_change(events.lone_patches(lone), INSERT))
+        txn.write(tables.ATTRIBUTES, changes)
+
+    concurrently(txn.spark, patch, lambda: txn.merge(tables.UNREADABLE_ATTRS, events.unreadable_attrs(accepted)))
 
 
-def merge_traces(txn: Transaction, accepted: Saved, relink: Callable[[Transaction], None]) -> None:
+def merge_traces(txn: Transaction, batch: EventBatch, relink: Callable[[Transaction], None]) -> None:
     """Merge all that the rows just logged say about events, threads and agents. ``relink`` then updates NEXT."""
-    contested = txn.contested_keys(tables.EVENTS, accepted)
+    contested = txn.contested_keys(tables.EVENTS, batch.accepted, details=tables.ATTRIBUTES)
+    if contested is not EVERY_KEY:
+        contested = contested.kept_by(txn.scratch.save)
+    unusual = _unusual_rows(txn, contested)
+    doubtful = unusual.rows.where("occurred_at IS NOT NULL")
 
     def merge_and_link() -> None:
-        _merge_logged_events(txn, accepted, contested)
+        _merge_logged_events(txn, batch.accepted, contested, Saved(doubtful.where("is_contested"), unusual.row_count))
         relink(txn)
 
     concurrently(
         txn.spark,
         merge_and_link,
-        lambda: merge_attributes(txn, accepted.rows, contested),
-        lambda: txn.merge(tables.AGENTS, events.agents(accepted.rows), events.AGENT_POLICIES),
-        lambda: txn.merge(tables.THREADS, accepted.rows.select("thread_id").distinct()),
-        lambda: _quarantine_logged(txn),
+        lambda: merge_attributes(txn, doubtful, lone=contested.others(batch.accepted.rows, ["event_id"])),
+        lambda: txn.merge(tables.AGENTS, events.agents(batch.mentions), events.AGENT_POLICIES),
+        lambda: txn.merge(tables.THREADS, batch.mentions.select("thread_id").dropna()),
+        lambda: _quarantine_logged(txn, unusual.rows),
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from shopgraph.operators.frames import quoted
+from shopgraph.operators.frames import quoted, union_all
 from shopgraph.operators.key_filter import EVERY_KEY, KeyFilter, fingerprint
 from shopgraph.sources.scratch import Saved
 
@@ -144,13 +144,20 @@ def narrowed_to(large: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted
     return large.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted_hash"), "left_semi")
 
 
-def repeated_keys(keys: DataFrame, row_count: int, keep: Callable[[DataFrame], Saved]) -> KeyFilter:
-    """At least the keys that occur more than once, found by shuffling only their fingerprints.
+def repeated_keys(
+    keys: DataFrame, row_count: int, keep: Callable[[DataFrame], Saved], known: DataFrame | None = None
+) -> KeyFilter:
+    """At least the keys that occur more than once or are also ``known``, found by shuffling only their fingerprints.
 
     A row with any other key has nothing to be grouped or joined with. Of a small input, every key is returned.
     """
     if is_small(keys.sparkSession, row_count):
         return EVERY_KEY
-    counts = keys.groupBy(fingerprint(keys.columns).alias("fingerprint")).count()
+    hashed = fingerprint(keys.columns).alias("fingerprint")
+    if known is None:
+        counts = keys.groupBy(hashed).count()
+    else:
+        both = union_all([keys.withColumn("is_given", F.lit(True)), known])
+        counts = both.groupBy(hashed).agg(F.expr("IF(any(is_given), count(*), 0) AS count"))
     repeated = keep(counts.where("count > 1").drop("count"))
     return KeyFilter.of_fingerprints(repeated.rows, repeated.row_count)

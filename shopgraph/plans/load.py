@@ -39,7 +39,7 @@ def merge_inputs(txn: Transaction, inputs: Inputs, relink: Callable[[Transaction
         logged = pool.submit(inheritable_thread_target(txn.spark)(partial(_log_events, txn, inputs)))
 
         def stubs() -> DataFrame | None:
-            return events.named_keys(logged.result().rows) if logged.result() else None
+            return events.named_keys(logged.result().mentions) if logged.result() else None
 
         def merge_traces() -> None:
             merging.merge_design(txn, inputs)
@@ -52,7 +52,7 @@ def merge_inputs(txn: Transaction, inputs: Inputs, relink: Callable[[Transaction
         concurrently(txn.spark, merge_traces, partial(merge_static, txn, inputs, stubs))
 
 
-def _log_events(txn: Transaction, inputs: Inputs) -> Saved | None:
+def _log_events(txn: Transaction, inputs: Inputs) -> merging.EventBatch | None:
     return merging.log_event_rows(txn, inputs["shop_events"]) if "shop_events" in inputs else None
 
 

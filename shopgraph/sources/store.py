@@ -117,6 +117,10 @@ class Snapshot:
         """The highest row number that any table records, or 0. Rows numbered above it arrive after all stored ones."""
         return max((folder.last_row_no for listed in list(self.folders.values()) for folder in listed), default=0)
 
+    def last_row_no_of(self, table: Table) -> int:
+        """The highest row number that one table records, or 0."""
+        return max((folder.last_row_no for folder in self.folders.get(table.name, [])), default=0)
+
     def history(self, table: Table) -> DataFrame:
         """All rows in the table's folders, including those that later writes update or delete."""
         return self._scan(table, self.folders.get(table.name, []))
@@ -181,11 +185,20 @@ class Transaction(Snapshot):
         most = min(stored_rows // MIN_RATIO_TO_LOOK_UP, MAX_BROADCAST_HASHES)
         return row_count <= most or is_small(self.spark, row_count)
 
-    def contested_keys(self, table: Table, batch: Saved, within: Sequence[str] = ()) -> KeyFilter:
-        """At least the keys that a batch repeats or shares with the table. Its other rows are plain inserts."""
+    def contested_keys(
+        self, table: Table, batch: Saved, within: Sequence[str] = (), details: Table | None = None
+    ) -> KeyFilter:
+        """At least the keys that a batch repeats or shares with the table. Its other rows are plain inserts.
+
+        ``details`` is a second table with any number of rows for such a key. Keys shared with it are included.
+        """
         if self.is_few(batch.row_count, table):
             return EVERY_KEY
-        keys = batch.rows.select(*table.key).unionByName(self.read(table, within).select(*table.key))
+        keys = batch.rows.select(*table.key)
+        if details and self.written_rows(details):
+            known = self.history(table).select(*table.key).unionByName(self.history(details).select(*table.key))
+            return repeated_keys(keys, batch.row_count, self.scratch.save, known)
+        keys = keys.unionByName(self.read(table, within).select(*table.key))
         return repeated_keys(keys, batch.row_count, self.scratch.save)
 
     def merge(

@@ -10,7 +10,7 @@ from shopgraph.graph import catalog, events, merging, queries, tables
 from shopgraph.graph.model import StoredGraph
 from shopgraph.jobs import JOBS
 from shopgraph.plans.deliveries import load_deliveries
-from shopgraph.plans.load import load
+from shopgraph.plans.load import load, merge_inputs
 from shopgraph.plans.queries import relink_stored_graph
 from shopgraph.sources.store import Store
 from tests.comparison import assert_same_rows, rows_of
@@ -123,3 +123,34 @@ def test_a_job_that_needs_raw_tables_refuses_a_stored_graph(spark, graph_dir, na
 def test_a_folder_without_the_tables_gives_no_empty_answer(spark, tmp_path, name):
     with pytest.raises(FileNotFoundError):
         JOBS[name](spark, str(tmp_path))
+
+
+def test_overlapping_batches_of_odd_rows_add_each_row_and_attribute_once(spark, store, monkeypatch):
+    monkeypatch.setattr("shopgraph.sources.store.MIN_ROWS_TO_NARROW", 1)
+    # The broken rows are made up for the test.
+    rows = [
+        event("a", "08:00Z", agent_id="P", attrs='{"x":1,"y":1}'),
+        event(None, "08:01Z", agent_id="rejected"),
+        event("b", "08:02Z", agent_id="P", agent_role="Clerk", attrs="{broken"),
+        event("a", "08:03Z", "U", attrs='{"x":null,"y":2}'),
+        event("c", "08:04Z", agent_id="T", agent_role="Operator", work_order_id="T", attrs='{"x":3}'),
+        event("d", "08:05Z", agent_id="T", agent_role="Clerk", attrs='{"x":4}'),
+        event("e", "never", attrs="{broken"),
+        event("f", "08:06Z", attrs="[]", row_no=0),
+    ]
+    with store.transaction() as txn:
+        early = inputs(spark, shop_events=[event("c", "08:04Z", attrs='{"x":0,"z":0}')])
+        merging.merge_attributes(txn, events.accepted_rows(early["shop_events"]))
+    for batch in (rows[:3], [], rows):
+        with store.transaction() as txn:
+            merge_inputs(txn, inputs(spark, shop_events=batch), relink=lambda txn: None)
+
+    graph = StoredGraph(txn)
+    assert rows_of(txn.read(tables.EVENT_LOG).select("row_no")) == [(number,) for number in range(8)]
+    assert rows_of(graph.events().select("event_id", "accepted_rows")) == [("a", 2), *[(name, 1) for name in "bcdf"]]
+    assert rows_of(graph.attributes()) == [("a", "y", "2"), ("c", "x", "3"), ("c", "z", "0"), ("d", "x", "4")]
+    assert rows_of(graph.agents()) == [("P", None, 1), ("T", "Operator", 5)]
+    assert rows_of(txn.read(tables.THREADS)) == [("T",), ("U",)]
+    assert rows_of(graph.node_keys(catalog.STUB_LABELS)) == [("WorkOrder", "T")]
+    assert rows_of(txn.read(tables.REJECTED_EVENTS).select("row_no")) == [(2,), (7,)]
+    assert rows_of(txn.read(tables.UNREADABLE_ATTRS).select("event_id")) == [("b",), ("f",)]

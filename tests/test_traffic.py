@@ -168,3 +168,14 @@ def test_sessions_are_kept_without_collecting_a_key_per_activity(spark, store, m
             job.apply(txn, job.prepare(shop_events(spark, first, 100_000)))
     assert rows_of(store.read(activity.SESSIONS).select("agent_id", "activity_count")) == [("A", 199_900)]
     assert traffic.collected < 200_000
+
+
+def test_event_batches_in_arrival_order_are_read_only_a_few_times(spark, store, monkeypatch):
+    monkeypatch.setattr("shopgraph.sources.store.MIN_ROWS_TO_NARROW", 1)
+    with traffic_of(spark) as first:
+        merge_unlinked(store, shop_events(spark))
+    with traffic_of(spark) as second:
+        graph = merge_unlinked(store, shop_events(spark, ROWS))
+    assert rows_of(graph.event_summaries().groupBy("attr_count").count()) == [(1, 2 * ROWS)]
+    assert first.rows_read < 8 * ROWS
+    assert second.rows_read < 12 * ROWS

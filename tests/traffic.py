@@ -1,4 +1,4 @@
-"""Measuring what a job shuffles, writes and collects."""
+"""Measuring what a job reads, shuffles, writes and collects."""
 
 from __future__ import annotations
 
@@ -14,11 +14,12 @@ _TASK_REPORT_BYTES = 10_000
 
 @dataclass
 class Traffic:
-    """Bytes, added up over all stages."""
+    """Bytes, and the rows read from files, added up over all stages."""
 
     shuffled: int = 0
     written: int = 0
     collected: int = 0
+    rows_read: int = 0
 
 
 def _stages_from_newest(spark: SparkSession) -> Iterator:
@@ -39,5 +40,6 @@ def traffic_of(spark: SparkSession) -> Iterator[Traffic]:
         if stage.stageId() <= last_before:
             break
         traffic.shuffled += stage.shuffleWriteBytes()
+        traffic.rows_read += stage.inputRecords()
         traffic.written += stage.outputBytes()
         traffic.collected += max(stage.resultSize() - _TASK_REPORT_BYTES * stage.numCompleteTasks(), 0)
