@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shopgraph.graph.model import Graph
@@ -21,6 +21,8 @@ CHECKS = {
     "check_time_regressions": graph_checks.time_regressions,
     "check_attrs": graph_checks.attr_problems,
 }
+# The checks that test the rules' guards, and so need the same attributes.
+_GUARD_CHECKS = ("check_guards", "check_missing_successors")
 
 # The inputs on which the findings depend.
 CHECKED_INPUTS = ("material", "bom", "event_types", "trigger_rules", "shop_events", "node_rows")
@@ -28,17 +30,15 @@ CHECKED_INPUTS = ("material", "bom", "event_types", "trigger_rules", "shop_event
 
 def run_checks(graph: Graph, output_folder: str) -> DataFrame:
     """Overwrite one Parquet table of findings per check, and count them. The graph is only read."""
+    guards = graph_checks.Guards.of(graph).saved()
+    checks = CHECKS | {name: partial(CHECKS[name], guards=guards) for name in _GUARD_CHECKS}
 
     def run(name: str) -> DataFrame:
-        findings, path = CHECKS[name](graph), f"{output_folder}/{name}"
-        findings.write.parquet(path, mode="overwrite")
-        written = graph.spark.read.schema(findings.schema).parquet(path)
-        return written.selectExpr(f"'{name}' AS check_name", "true AS is_finding")
-
-    findings = concurrently(graph.spark, *[partial(run, name) for name in CHECKS])
-    return (
-        union_all([names_frame(graph.spark, "check_name", list(CHECKS)), *findings])
-        .groupBy("check_name")
-        .agg(F.count_if("is_finding").alias("finding_count"))
-        .withColumn("passed", F.col("finding_count") == 0)
-    )
+        written = Observation()
+        findings = checks[name](graph).observe(written, F.count("*").alias("rows"))
+        findings.write.parquet(f"{output_folder}/{name}", mode="overwrite")
+        count = F.lit(written.get["rows"]).cast("bigint")
+        return names_frame(graph.spark, "check_name", [name]).withColumn("finding_count", count)
+
+    counts = concurrently(graph.spark, *[partial(run, name) for name in checks])
+    return union_all(counts).coalesce(1).withColumn("passed", F.col("finding_count") == 0)

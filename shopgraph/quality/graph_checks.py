@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -143,29 +144,48 @@ def _guarded_rules(graph: Graph) -> Saved:
     return save(design.with_guard_terms(graph.rules()), tested=F.collect_set("guard_key"))
 
 
-def _with_actual_value(graph: Graph, rows: DataFrame, rules: Saved) -> DataFrame:
+@dataclass(frozen=True)
+class Guards:
+    """The rules with their guards' terms, and the events' ``values``: one column for each ``tested`` attribute."""
+
+    rules: DataFrame
+    tested: Mapping[str, str]
+    values: DataFrame | None
+
+    @classmethod
+    def of(cls, graph: Graph) -> Guards:
+        """The guards of a graph's rules. If they test no attribute, there are no ``values``."""
+        rules = _guarded_rules(graph)
+        tested = {f"tested_{number}": key for number, key in enumerate(rules.measures["tested"])}
+        return cls(rules.rows, tested, graph.attribute_values(**tested) if tested else None)
+
+    def saved(self) -> Guards:
+        """The same guards, with the values gathered once for several checks."""
+        return replace(self, values=save(self.values).rows) if self.tested else self
+
+
+def _with_actual_value(rows: DataFrame, guards: Guards) -> DataFrame:
     """Add ``actual_value`` to rows with an ``event_id`` and a ``guard_key``: that attribute of that event."""
-    tested = {f"tested_{number}": key for number, key in enumerate(rules.measures["tested"])}
-    if tested:
-        rows = balanced_join(rows, graph.attribute_values(**tested), "event_id", "left")
-    values = [F.when(F.col("guard_key") == key, F.col(name)) for name, key in tested.items()]
+    if guards.tested:
+        rows = balanced_join(rows, guards.values, "event_id", "left")
+    values = [F.when(F.col("guard_key") == key, F.col(name)) for name, key in guards.tested.items()]
     return rows.withColumn("actual_value", F.coalesce(*values, F.lit(None).cast("string")))
 
 
-def _met_guards(graph: Graph, rules: Saved) -> Saved:
+def _met_guards(graph: Graph, guards: Guards) -> Saved:
     """The distinct ``(event_id, guard_key, guard_value)`` for which an event has the attribute that a rule asks for."""
-    tested = {f"tested_{number}": key for number, key in enumerate(rules.measures["tested"])}
+    tested = guards.tested
     if not tested:
         return Saved(empty_frame(graph.spark, "event_id string, guard_key string, guard_value string"), 0)
     pairs = [F.struct(F.lit(key).alias("guard_key"), F.col(name).alias("guard_value")) for name, key in tested.items()]
-    given = graph.attribute_values(**tested).select("event_id", F.inline(F.array(*pairs)))
-    return save(given.join(rules.rows, ["guard_key", "guard_value"], "left_semi").select(*given.columns))
+    given = guards.values.select("event_id", F.inline(F.array(*pairs)))
+    return save(given.join(guards.rules, ["guard_key", "guard_value"], "left_semi").select(*given.columns))
 
 
-def broken_guards(graph: Graph) -> DataFrame:
+def broken_guards(graph: Graph, guards: Guards | None = None) -> DataFrame:
     """The designed steps that were taken although their rule's guard did not hold for the first event."""
-    rules = _guarded_rules(graph)
-    guarded = graph.links().join(rules.rows.where("guard IS NOT NULL"), ["from_type", "to_type"])
+    guards = guards or Guards.of(graph)
+    guarded = graph.links().join(guards.rules.where("guard IS NOT NULL"), ["from_type", "to_type"])
     guarded = guarded.withColumnRenamed("src_event_id", "event_id")
     finding = """CASE
         WHEN guard_key IS NULL THEN 'unsupported'
@@ -173,26 +193,26 @@ def broken_guards(graph: Graph) -> DataFrame:
         WHEN actual_value <> guard_value THEN 'wrong_value'
     END"""
     return (
-        _with_actual_value(graph, guarded, rules)
+        _with_actual_value(guarded, guards)
         .selectExpr("event_id AS src_event_id", "dst_event_id", "guard", f"{finding} AS finding", "actual_value")
         .where("finding IS NOT NULL")
     )
 
 
-def missing_successors(graph: Graph) -> DataFrame:
+def missing_successors(graph: Graph, guards: Guards | None = None) -> DataFrame:
     """The events that call for a follow-up which never comes later in their thread.
 
     It is enough to compare each event with its thread's last event of the expected type, so no thread is put in order.
     """
-    rules = _guarded_rules(graph)
+    guards = guards or Guards.of(graph)
     members = graph.for_reuse(graph.members(IN_THREAD))
     latest = members.groupBy("thread_id", F.col("event_type").alias("to_type")).agg(
         F.expr("max(struct(occurred_at, event_id)) AS latest")
     )
-    supported = rules.rows.where("guard IS NULL OR guard_key IS NOT NULL")
+    supported = guards.rules.where("guard IS NULL OR guard_key IS NOT NULL")
     expectations = members.join(supported.withColumnRenamed("from_type", "event_type"), "event_type")
     # An expectation whose guard certainly fails is dropped before anything is shuffled.
-    met = _met_guards(graph, rules)
+    met = _met_guards(graph, guards)
     expectations = KeyFilter.of(met.rows, met.row_count).flagged(expectations, met.rows.columns, "may_hold")
     expectations = expectations.where("guard IS NULL OR may_hold")
     unmet = balanced_join(expectations, latest, ["thread_id", "to_type"], "left").where(
