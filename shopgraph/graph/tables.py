@@ -133,6 +133,13 @@ NAME_OF_ROW = {
     EVENT_EDGES: _name_by_type(EVENT_RELATIONS),
     **{table: f"'{name}'" for name, table in SINGLE_TABLES.items()},
 }
+# The other way round: for each stored table, the names that it is reported under, with SQL that selects their rows.
+ROWS_OF_NAME = {
+    **{table: {label.name: "true"} for label, table in NODES.items()},
+    EDGES: {relation.name: f"rel_type = '{relation.type}'" for relation in RELATIONS.values()},
+    EVENT_EDGES: {relation.name: f"rel_type = '{relation.type}'" for relation in EVENT_RELATIONS},
+    **{table: {name: "true"} for name, table in SINGLE_TABLES.items()},
+}
 
 
 def named_rows(read: Callable[[Table], DataFrame], size: Callable[[Table], int], *also: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopgraph.graph import merging, tables
 from shopgraph.graph.model import StoredGraph
-from shopgraph.operators.frames import union_all
+from shopgraph.operators.frames import report_frame, union_all
 from shopgraph.operators.upsert import CHANGE, DELETE, INSERT
 from shopgraph.plans.load import merge_inputs
 from shopgraph.sources.inputs import DELIVERED_SCHEMAS, Inputs
@@ -44,14 +44,14 @@ def load_deliveries(inputs: Inputs, store: Store) -> DataFrame:
 
 
 def _apply(txn: Transaction, delivered: Inputs, load_no: int) -> None:
+    _count_changes(txn)
     if DELIVERIES in txn.marks:
         merge_inputs(txn, delivered.only(DELIVERED_SCHEMAS), merging.patch_links)
     else:
         merge_inputs(txn, delivered, merging.replace_links)
 
-    written = tables.named_rows(txn.changes, txn.added_rows, CHANGE).selectExpr(
-        "table_name", f"int({CHANGE} = '{INSERT}') AS added", f"int({CHANGE} = '{DELETE}') AS removed"
-    )
+    changes = [(name, txn.tally[f"{INSERT} {name}"], txn.tally[f"{DELETE} {name}"]) for name in tables.TABLE_NAMES]
+    written = report_frame(txn.spark, changes, "table_name string, added bigint, removed bigint")
     tally = union_all([_counts_before(txn), written.withColumn("row_count", F.expr("added - removed"))])
     counts = tally.groupBy("table_name").agg(
         *[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("row_count", "added", "removed")]
@@ -60,6 +60,17 @@ def _apply(txn: Transaction, delivered: Inputs, load_no: int) -> None:
     txn.marks |= {DELIVERIES: [*txn.marks.get(DELIVERIES, []), load_no], DELIVERED_VERSION: txn.version}
 
 
+def _count_changes(txn: Transaction) -> None:
+    """Have each table's inserted and deleted rows counted as they are written, so that they are not read back."""
+    for table, parts in tables.ROWS_OF_NAME.items():
+        conditions = {
+            f"{change} {name}": f"{CHANGE} = '{change}' AND {is_part}"
+            for name, is_part in parts.items()
+            for change in (INSERT, DELETE)
+        }
+        txn.count_writes(table, conditions)
+
+
 def _counts_before(txn: Transaction) -> DataFrame:
     """Each table's rows before a delivery. The log knows them, unless another job has written to the store since."""
     if txn.marks.get(DELIVERED_VERSION) != txn.base.version:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -167,6 +168,8 @@ class Transaction(Snapshot):
         super().__init__(base.store, base.version + 1, base.folders, base.marks)
         self.base = base
         self.scratch = scratch
+        self.tally: Counter[str] = Counter()
+        self._tallied: dict[str, Mapping[str, str]] = {}
         self._write_numbers = count()
         self._written: dict[str, Table] = {}
         self._rows_to_narrow = MIN_ROWS_TO_NARROW
@@ -175,6 +178,10 @@ class Transaction(Snapshot):
         """Say how many rows are being merged, so that tables which are far larger are looked into and not scanned."""
         self._rows_to_narrow = min(MIN_ROWS_TO_NARROW, max(MIN_RATIO_TO_NARROW * row_count, SORTED_PAGE_ROWS))
 
+    def count_writes(self, table: Table, conditions: Mapping[str, str]) -> None:
+        """Have later writes to a table add to ``tally``, under each name, the rows that meet its SQL condition."""
+        self._tallied[table.name] = conditions
+
     def is_large(self, *tables: Table) -> bool:
         """Whether the tables held so much that they should be filtered by a batch's keys before a join with it."""
         return sum(map(self.base.written_rows, tables)) >= self._rows_to_narrow
@@ -301,8 +308,10 @@ class Transaction(Snapshot):
         key_bytes = f"IF({CHANGE} = '{INSERT}', 0, octet_length({key_text}) + {BROADCAST_ROW_OVERHEAD_BYTES})"
         row_numbers = ", ".join(["0L", "NULL", *[name for name in table.columns if name.endswith("row_no")]])
         measures = {"key_bytes": F.expr(f"sum({key_bytes})"), "last_row_no": F.expr(f"max(greatest({row_numbers}))")}
+        counts = {name: F.expr(f"count_if({test})") for name, test in self._tallied.get(table.name, {}).items()}
         path = f"{self.store.root}/{table.name}/_write={write_id}"
-        row_count, figures = write_measured(rows, path, measures, table.split_by, options)
+        row_count, figures = write_measured(rows, path, measures | counts, table.split_by, options)
+        self.tally.update({name: figures[name] for name in counts})
         return [Folder(write_id, row_count, figures["key_bytes"], figures["last_row_no"])] if row_count else []
 
 

@@ -18,6 +18,7 @@ from shopgraph.sources.inputs import Inputs
 from shopgraph.sources.store import Store
 from tests.comparison import assert_same_rows, final_plan, rows_of
 from tests.rows import edge, event, inputs, node, table, write_files
+from tests.traffic import traffic_of
 
 
 def links_in(store: Store) -> list[tuple]:
@@ -153,6 +154,18 @@ def test_a_delivery_with_older_rows_gives_what_a_whole_load_would(spark, store):
     assert links_in(store) == [("b", "a", "unspecified")]
 
 
+def test_a_deliverys_changes_are_counted_without_reading_them_back(spark, store, tmp_path):
+    rows = [event(f"e{number}", "01:00Z", agent_id="A") for number in range(100)]
+    # The repeated and incomplete rows are made up for the test.
+    rows += [rows[0] | {"row_no": 1}, event("e1", "02:00Z", "U"), event(None, "01:00Z"), event("x", "01:00Z", None)]
+    with traffic_of(spark) as loading:
+        whole = load(inputs(spark, shop_events=rows), Store(spark, f"{tmp_path}/whole"))
+    with traffic_of(spark) as delivering:
+        log = load_deliveries(inputs(spark, shop_events=rows), store)
+    assert rows_of(log) == [(1, name, count, count, 0) for name, count in rows_of(whole.table_counts())]
+    assert delivering.rows_read - loading.rows_read < len(rows)
+
+
 def test_a_hand_kept_import_folder_loads(spark, store, tmp_path):
     contents = {
         "nodes/n_Part.csv": '\ufeffpartNo,partName,partType\r\n007,first,Make\r\n007,"側板, ""new""",\r\n',
